@@ -1,0 +1,34 @@
+"""A Spark session for running the jobs."""
+
+from collections.abc import Mapping
+
+from pyspark.sql import SparkSession
+
+from tallymark.settings import SHUFFLE_PARTITIONS
+
+# Recording the Python call site of every column expression takes longer than planning most of these jobs.
+_STARTUP_SETTINGS = {"spark.python.sql.dataFrameDebugging.enabled": "false"}
+
+
+def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Start a session, or return the running one.
+
+    Without ``master``, the cluster and its sizing come from ``spark-submit`` and ``spark-defaults.conf``.
+    On a single machine, partitioning that nobody has set is fitted to the number of cores.
+    """
+    builder = SparkSession.builder.appName("tallymark").config(map={**_STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if is_single_machine(spark):
+        fitted = {
+            SHUFFLE_PARTITIONS: str(spark.sparkContext.defaultParallelism),
+            "spark.sql.files.openCostInBytes": "512k",
+        }
+        for name, value in fitted.items():
+            if spark.conf.get(name, None) is None:
+                spark.conf.set(name, value)
+    return spark
+
+
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether all tasks run on this machine and so see its disk."""
+    return spark.sparkContext.master.startswith("local")

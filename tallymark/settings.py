@@ -1,0 +1,49 @@
+"""The Spark settings that steer how operators distribute their work. None of them changes a result."""
+
+import re
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import SparkSession
+
+from tallymark.errors import ConfigError
+
+HEAVY_KEY_ROWS = "spark.tallymark.heavyKeyRows"
+BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+SHARED_FOLDER = "spark.checkpoint.dir"
+
+_DEFAULT_HEAVY_KEY_ROWS = 100_000
+_SIZE_UNITS = ("", "k", "m", "g", "t", "p")
+
+
+def heavy_key_rows(spark: SparkSession) -> int:
+    """The number of rows from which one key is spread over several tasks."""
+    text = spark.conf.get(HEAVY_KEY_ROWS, str(_DEFAULT_HEAVY_KEY_ROWS))
+    if not text.isdecimal() or int(text) < 1:
+        raise ConfigError(f"{HEAVY_KEY_ROWS} must be a positive whole number, not {text!r}")
+    return int(text)
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that may be broadcast; negative when broadcasting is switched off."""
+    number, unit = re.match(r"\s*(-?\d+)([kmgtp]?)", spark.conf.get(BROADCAST_LIMIT).lower()).groups()
+    return int(number) * 1024 ** _SIZE_UNITS.index(unit)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions of a shuffle before Spark merges small ones."""
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
+
+
+@contextmanager
+def unless_configured(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Give a setting this value inside the block, unless the user has chosen one."""
+    if spark.conf.get(name, None) is not None:
+        yield
+        return
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(name)

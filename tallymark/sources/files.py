@@ -1,0 +1,81 @@
+"""The few file operations that DataFrames do not offer, on any file system Spark can reach."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from uuid import uuid4
+
+from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
+
+
+class StoragePath:
+    """A file or folder on local disk, HDFS or an object store, resolved as Spark would resolve it."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
+        given = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._files = given.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._path = self._files.makeQualified(given)
+
+    def __str__(self) -> str:
+        return self._path.toString()
+
+    def __truediv__(self, name: str) -> StoragePath:
+        return StoragePath(self._spark, f"{self}/{name}")
+
+    def exists(self) -> bool:
+        """Whether there is a file or folder here."""
+        return self._files.exists(self._path)
+
+    def is_file(self) -> bool:
+        """Whether there is a plain file here."""
+        return self._files.isFile(self._path)
+
+    def holds(self, other: StoragePath) -> bool:
+        """Whether ``other`` is this path or lies below it."""
+        return f"{other}/".startswith(str(self).rstrip("/") + "/")
+
+    def names(self) -> list[str]:
+        """The sorted names directly inside this folder; none if it does not exist."""
+        if not self.exists():
+            return []
+        entries = self._files.listStatus(self._path)
+        return sorted(entries[position].getPath().getName() for position in range(len(entries)))
+
+    def read_text(self) -> str:
+        """The content of a small UTF-8 file."""
+        stream = self._files.open(self._path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def write_text(self, text: str) -> None:
+        """Write a small UTF-8 file, creating the folders above it."""
+        stream = self._files.create(self._path)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
+
+class OwnFolder(StoragePath):
+    """A uniquely named folder that this application creates, and so the only kind that it ever removes."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        super().__init__(spark, f"{parent}/{prefix}-{uuid4().hex}")
+        self._files.mkdirs(self._path)
+        self._files.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        """Remove the folder now instead of when the application ends."""
+        self._files.delete(self._path, True)
+        self._files.cancelDeleteOnExit(self._path)
+
+
+def files_digest(spark: SparkSession, paths: Sequence[str]) -> str:
+    """A short text that changes with the name, size or time of any data file under ``paths``. No file is opened."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
+    hashed = F.hex(F.zeroifnull(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))))
+    return files.agg(F.concat_ws("-", F.count("*").cast("string"), hashed)).first()[0]

@@ -1,0 +1,56 @@
+"""Scratch space on the storage that the whole cluster shares."""
+
+import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tallymark.errors import ConfigError
+from tallymark.session import is_single_machine
+from tallymark.settings import SHARED_FOLDER
+from tallymark.sources.files import OwnFolder
+
+_scope: ContextVar[list[OwnFolder] | None] = ContextVar("scratch_scope", default=None)
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A new, empty folder below ``spark.checkpoint.dir`` that lasts until the application ends."""
+    folder = OwnFolder(spark, _shared_folder(spark), f"tallymark-{purpose}")
+    if (scope := _scope.get()) is not None:
+        scope.append(folder)
+    return str(folder)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made inside the block when it ends, so that a long-running job leaves no trail."""
+    made: list[OwnFolder] = []
+    token = _scope.set(made)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        for folder in made:
+            folder.remove()
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into scratch space and read them from there.
+
+    The result has no lineage and does not depend on any executor, so losing one costs only a reread.
+    """
+    spark = rows.sparkSession
+    path = f"{scratch_folder(spark, 'step')}/rows"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    folder = spark.conf.get(SHARED_FOLDER, None) or spark.sparkContext.getCheckpointDir()
+    if folder:
+        return folder
+    if is_single_machine(spark):
+        return f"file:{tempfile.gettempdir()}"
+    raise ConfigError(f"set {SHARED_FOLDER} to a folder that every executor can reach")
