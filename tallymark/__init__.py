@@ -9,7 +9,7 @@ from tallymark.operators.relational import count_by, filter_equal, preview, sele
 from tallymark.plans.clean import CleanTable, clean_master
 from tallymark.plans.report import run_report, run_reports
 from tallymark.plans.spec import CleanSpec, InputSpec, ReportSpec
-from tallymark.session import build_session
+from tallymark.runtime.session import build_session
 
 __all__ = [
     "CleanSpec",

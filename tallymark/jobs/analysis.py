@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallymark.functions.times import day_of, hour_start, period_number, week_start
+from tallymark.functions.times import hour_start, period_number, week_start
 from tallymark.operators.cooccurrence import cooccurrence
 from tallymark.operators.lookup import Master
 from tallymark.operators.ranking import RANK, rank_rows, rank_rows_per_group

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from tallymark.operators.duplicates import CONFLICTING, FLAG, IDENTICAL, VALID, KeepRule, exceptions, flag_duplicates
 from tallymark.operators.sampling import sample_per_stratum
 from tallymark.plans.network import EARLIEST_DETECTION, LAST_DETECTION, LAST_LOCATION, SIGHTING
+from tallymark.runtime.scratch import scratch_folder
 from tallymark.sources.parquet import write_parquet
-from tallymark.sources.scratch import scratch_folder
 from tallymark.sources.tables import (
     CAMERA_ID,
     DETECTED_AT,

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tallymark.functions.times import day_of, seconds_between
 from tallymark.operators.frequent import frequent_groups
+from tallymark.runtime.scratch import scratch_folder
 from tallymark.sources.parquet import replace_partitions
-from tallymark.sources.scratch import scratch_folder
 from tallymark.sources.tables import (
     CAMERA_ID,
     DETECTED_AT,

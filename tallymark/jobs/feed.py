@@ -1,44 +1,25 @@
 """Bringing the daily batches of the detection feed into stored results."""
 
 from functools import reduce
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymark.operators.lookup import Master, semi_join
+from tallymark.operators.lookup import Master
 from tallymark.plans.network import EARLIEST_DETECTION, clean_table
 from tallymark.plans.spec import DEFAULT_LIMIT
-from tallymark.plans.stored import LiveReport, StoredOds
+from tallymark.plans.stored import LiveReport, StoredOds, batch_label
+from tallymark.runtime.scratch import materialize, scratch_folder
 from tallymark.sources.parquet import write_parquet
-from tallymark.sources.scratch import materialize, scratch_folder
 from tallymark.sources.tables import BATCH_NO, DELIVERY_ID, DETECTION_FEED, DETECTION_ID, DETECTIONS
 
 
-class Batch(NamedTuple):
-    """One daily load of the feed."""
-
-    number: int
-    deliveries: DataFrame
-
-    @property
-    def label(self) -> str:
-        """The label under which stored tables record the batch."""
-        return f"batch-{self.number}"
-
-
-def feed_batches(feed: DataFrame) -> list[Batch]:
-    """The batches of ``feed`` in the order in which they are applied. Only their numbers are collected."""
-    numbers = sorted(number for (number,) in feed.select(BATCH_NO).distinct().collect())
-    return [Batch(number, feed.filter(F.col(BATCH_NO) == number)) for number in numbers]
-
-
 def ods_feed_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the clean table, merge every feed batch that it has not seen yet, and return the final table."""
-    table, ods = clean_table(spark, data_dir), StoredOds(spark, output or scratch_folder(spark, "ods"))
+    table, feed = clean_table(spark, data_dir), DETECTION_FEED.read(spark, data_dir)
+    ods = StoredOds(spark, output or scratch_folder(spark, "ods"))
     ods.load(table.rows())
-    for batch in feed_batches(DETECTION_FEED.read(spark, data_dir)):
-        ods.merge(batch.label, batch.deliveries, table.master)
+    ods.merge(feed, batch_numbers(feed), table.master)
     return ods.read()
 
 
@@ -46,13 +27,15 @@ def report_counts_refresh(
     spark: SparkSession, data_dir: str, output: str | None = None, limit: int = DEFAULT_LIMIT
 ) -> DataFrame:
     """Update the stored counts and the top report batch by batch, and return what each batch changed."""
-    table, report = clean_table(spark, data_dir), LiveReport(spark, output or scratch_folder(spark, "counts"), limit)
-    no_changes = report.load(table.rows()).limit(0).select(F.lit(0).alias(BATCH_NO), "*")
-    changes = [
-        report.merge(batch.label, batch.deliveries, table.master).select(F.lit(batch.number).alias(BATCH_NO), "*")
-        for batch in feed_batches(DETECTION_FEED.read(spark, data_dir))
-    ]
-    return reduce(DataFrame.union, changes, no_changes)
+    table, feed = clean_table(spark, data_dir), DETECTION_FEED.read(spark, data_dir)
+    report, batches = LiveReport(spark, output or scratch_folder(spark, "counts"), limit), batch_numbers(feed)
+    report.load(table.rows())
+    report.merge(feed, batches, table.master)
+
+    def changed_by(number: int) -> DataFrame:
+        return report.counts.table.written_by(batch_label(number)).select(F.lit(number).alias(BATCH_NO), "*")
+
+    return reduce(DataFrame.union, map(changed_by, batches), changed_by(0).limit(0))
 
 
 def feed_duplicate_screening(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -63,13 +46,20 @@ def feed_duplicate_screening(spark: SparkSession, data_dir: str, output: str | N
     return screened.select(DELIVERY_ID, BATCH_NO, DETECTION_ID, "status")
 
 
+def batch_numbers(feed: DataFrame) -> list[int]:
+    """The numbers of the daily loads in ``feed``, in the order in which they are applied."""
+    return sorted(number for (number,) in feed.select(BATCH_NO).distinct().collect())
+
+
 def screen_deliveries(deliveries: DataFrame, detections: DataFrame) -> DataFrame:
     """Add to each delivery a ``status``, comparing it with ``detections`` but not with other deliveries.
 
     It is ``new`` if its id is unknown, ``identical`` if the very record is known, ``supersedes`` if it would replace
     the valid record of its id, and ``conflicting`` otherwise.
     """
-    history = materialize(semi_join(detections, deliveries.select(DETECTION_ID)).distinct())
+    ids = deliveries.select(DETECTION_ID)
+    resent = Master(ids.distinct(), [DETECTION_ID], sized_by=ids).lookup(detections, matched_as="is_resent")
+    history = materialize(resent.filter("is_resent").drop("is_resent").distinct())
     record, valid = EARLIEST_DETECTION.record(DETECTIONS.columns), F.col("valid_record")
     valid_records = history.groupBy(DETECTION_ID).agg(EARLIEST_DETECTION.best(record).alias("valid_record"))
 

@@ -11,9 +11,9 @@ from tallymark.operators.temporal import VALID_FROM, lookup_as_of, validity_peri
 from tallymark.plans.clean import clean_master
 from tallymark.plans.network import EARLIEST_DETECTION, LATEST_UPDATE, PAIR, clean_table, valid_locations
 from tallymark.plans.stored import REPLACED, StoredLocations, StoredOds
-from tallymark.sources.files import files_digest
+from tallymark.runtime.files import files_digest
+from tallymark.runtime.scratch import scratch_folder
 from tallymark.sources.parquet import write_parquet
-from tallymark.sources.scratch import scratch_folder
 from tallymark.sources.tables import (
     DETECTED_AT,
     DETECTION_ID,

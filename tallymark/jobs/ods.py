@@ -8,8 +8,8 @@ from tallymark.functions.ordering import ascending
 from tallymark.operators.ranking import rank_rows
 from tallymark.operators.relational import filter_equal, preview, select_columns
 from tallymark.plans.network import camera_master, clean_table, named_detections_in, valid_detections
+from tallymark.runtime.scratch import scratch_folder
 from tallymark.sources.parquet import require_apart, require_columns, write_parquet
-from tallymark.sources.scratch import scratch_folder
 from tallymark.sources.tables import CAMERA_ID, CAMERAS, DETECTED_AT, DETECTION_ID, DETECTIONS, ITEM, LOCATION
 
 

@@ -15,8 +15,8 @@ from tallymark.operators.profile import profile_columns
 from tallymark.operators.relational import COUNT, count_by
 from tallymark.operators.skew import with_group_values
 from tallymark.plans.network import EARLIEST_DETECTION, camera_master, valid_detections, valid_locations
+from tallymark.runtime.scratch import materialize
 from tallymark.sources.parquet import read_parquet, schema_differences
-from tallymark.sources.scratch import materialize
 from tallymark.sources.tables import (
     CAMERA_ID,
     DETECTED_AT,

@@ -24,8 +24,8 @@ from tallymark.plans.network import (
 from tallymark.plans.report import report_order, run_report
 from tallymark.plans.spec import DEFAULT_LIMIT, CleanSpec, InputSpec, ReportSpec
 from tallymark.plans.staged import StagedRun
+from tallymark.runtime.scratch import materialize, scratch_folder
 from tallymark.sources.parquet import replace_partitions, write_parquet, write_single_file
-from tallymark.sources.scratch import materialize, scratch_folder
 from tallymark.sources.tables import (
     CAMERA_ID,
     CAMERA_MODEL,

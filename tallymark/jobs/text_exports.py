@@ -8,7 +8,7 @@ from tallymark.functions.ordering import as_text
 from tallymark.operators.relational import count_by
 from tallymark.plans.clean import clean_master
 from tallymark.plans.network import LAST_LOCATION
-from tallymark.sources.scratch import scratch_folder
+from tallymark.runtime.scratch import scratch_folder
 from tallymark.sources.tables import (
     DETECTED_AT,
     DETECTION_LINES,

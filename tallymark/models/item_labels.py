@@ -15,7 +15,7 @@ from tallymark.operators.lookup import Master
 from tallymark.operators.relational import COUNT, count_by, total_by
 from tallymark.operators.skew import with_group_values
 from tallymark.plans.network import valid_detections
-from tallymark.sources.scratch import materialize
+from tallymark.runtime.scratch import materialize
 from tallymark.sources.tables import CAMERA_ID, DETECTED_AT, DETECTION_ID, ITEM, LOCATION_ID
 
 # The mix of a location counts as this many detections of each of its cameras.

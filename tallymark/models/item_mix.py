@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallymark.operators.relational import COUNT, count_by, total_by
 from tallymark.plans.network import valid_detections
-from tallymark.sources.scratch import materialize
+from tallymark.runtime.scratch import materialize
 from tallymark.sources.tables import ITEM, LOCATION_ID
 
 _MAX_ITERATIONS = 50

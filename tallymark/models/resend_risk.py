@@ -16,7 +16,7 @@ from tallymark.operators.duplicates import keep_valid_with_count
 from tallymark.operators.lookup import Master
 from tallymark.operators.relational import total_by
 from tallymark.plans.network import EARLIEST_DETECTION, camera_master
-from tallymark.sources.scratch import materialize
+from tallymark.runtime.scratch import materialize
 from tallymark.sources.tables import CAMERA_ID, CAMERA_MODEL, DETECTED_AT, DETECTION_ID, DETECTIONS
 
 # A prior weighs as much as the number of detections among which it expects this many resent ones.

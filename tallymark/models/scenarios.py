@@ -16,7 +16,7 @@ from tallymark.operators.ranking import top_rows_per_group
 from tallymark.operators.relational import count_by, total_by
 from tallymark.operators.skew import with_group_values
 from tallymark.plans.network import EARLIEST_DETECTION, camera_master
-from tallymark.sources.scratch import materialize
+from tallymark.runtime.scratch import materialize
 from tallymark.sources.tables import CAMERA_ID, CAMERA_MODEL, DETECTED_AT, DETECTION_ID, DETECTIONS, ITEM, LOCATION_ID
 
 _PLACEHOLDER_ID = 0

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tallymark.models import DEFAULT_CUTOFF
 from tallymark.operators.relational import COUNT
 from tallymark.plans.network import daily_location_counts, valid_detections
-from tallymark.sources.scratch import materialize
+from tallymark.runtime.scratch import materialize
 from tallymark.sources.tables import LOCATION_ID
 
 _HALF_LIFE_DAYS = 28

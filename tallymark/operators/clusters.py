@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tallymark.functions.columns import column, columns
 from tallymark.operators.lookup import Master
 from tallymark.operators.skew import with_group_values
-from tallymark.sources.scratch import materialize
+from tallymark.runtime.scratch import materialize
 
 CLUSTER_ID = "cluster_id"
 CLUSTER_SIZE = "cluster_size"

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from tallymark.functions.columns import column, columns
 from tallymark.operators.lookup import Master
 from tallymark.operators.relational import count_by, total_by
-from tallymark.settings import shuffle_partitions
-from tallymark.sources.scratch import materialize
+from tallymark.runtime.scratch import materialize
+from tallymark.runtime.settings import shuffle_partitions
 
 BAND_WIDTH = 256
 

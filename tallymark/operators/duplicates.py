@@ -1,7 +1,9 @@
 """Choosing the one valid record of each key, and flagging the others."""
 
+from __future__ import annotations
+
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window
@@ -42,6 +44,10 @@ class KeepRule:
         if self.keep not in ("first", "last"):
             raise ConfigError(f"keep must be 'first' or 'last', not {self.keep!r}")
 
+    def within(self, *names: str) -> KeepRule:
+        """The same rule, applied separately to each combination of the columns ``names``."""
+        return replace(self, keys=(*self.keys, *names))
+
     def compared(self, names: Sequence[str]) -> list[str | Column]:
         """What is compared, in turn, between records of one key that have the columns ``names``."""
         typed = [name for name in dict.fromkeys([*self.order_by, *names]) if name not in self.keys]

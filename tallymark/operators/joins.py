@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampNTZType, TimestampType
 
 from tallymark.functions.columns import column
-from tallymark.settings import broadcast_limit
+from tallymark.runtime.settings import broadcast_limit
 
 _FIXED_WIDTH_TYPES = (BooleanType, NumericType, DateType, TimestampType, TimestampNTZType)
 _BYTES_PER_FIELD = 8

@@ -1,27 +1,35 @@
 """Many-to-one lookups that keep every row, whatever the size of the master and the skew of the rows."""
 
+from __future__ import annotations
+
 from collections.abc import Mapping, Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import AtomicType, StringType
 
 from tallymark.errors import ConfigError
 from tallymark.functions.columns import column, columns
 from tallymark.operators.joins import fits_broadcast
+from tallymark.operators.salting import salt_of
 from tallymark.operators.skew import find_heavy_keys
+from tallymark.runtime.scratch import materialize
+from tallymark.runtime.settings import shuffle_partitions
 
 # What a text column holds when no master row matches, and the ending of a master column whose name is taken.
 NOT_FOUND = "not found"
 CLASH_SUFFIX = "_joined"
 
+# Salts fall on partitions by chance, so it takes several per partition to load them evenly.
+_SALTS_PER_PARTITION = 8
+
 
 class Master:
     """A table with at most one row per combination of ``keys``, to look other rows up in.
 
-    A master that is measured to fit is broadcast. A larger one is joined by shuffle, except for heavy keys:
-    their rows stay where they are and meet a broadcast of just their master rows.
+    A master that is measured to fit is broadcast. A larger one is joined by shuffle, with the rows of heavy keys
+    salted and just their master rows repeated for every salt.
 
     Null keys match each other. Key columns of different types compare as text.
     ``sized_by`` names a table that is at least as large as ``rows`` and cheaper to measure.
@@ -37,6 +45,10 @@ class Master:
         """Whether the master may be broadcast; measured once."""
         return fits_broadcast(self._sized_by)
 
+    def snapshot(self) -> Master:
+        """This master as it is now, computed once, for a job that looks rows up in it again and again."""
+        return Master(materialize(self.rows), self.keys)
+
     def names_beside(self, taken: Sequence[str], wanted: Sequence[str] | None = None) -> dict[str, str]:
         """What the ``wanted`` master columns, by default all but the keys, are called beside the ``taken`` ones."""
         wanted = [name for name in self.rows.columns if name not in self.keys] if wanted is None else wanted
@@ -70,7 +82,7 @@ class Master:
         """
         names = take if isinstance(take, Mapping) else self.names_beside(rows.columns, take)
         carried = [column(source).alias(name) for source, name in names.items()]
-        joined = self._join(rows, on, [*carried, F.lit(True).alias("_matched")], "left", sample_from)
+        joined = self._join(rows, on or self.keys, [*carried, F.lit(True).alias("_matched")], sample_from)
 
         matched = F.col("_matched").isNotNull()
         marks = {
@@ -82,27 +94,24 @@ class Master:
             marks[matched_as] = matched
         return joined.withColumns(marks).select(columns(dict.fromkeys([*rows.columns, *names.values(), *marks])))
 
-    def matching(self, rows: DataFrame, on: Sequence[str] | None = None) -> DataFrame:
-        """The rows of ``rows`` that have a master row."""
-        return self._join(rows, on, [], "left_semi", None)
-
     def _join(
-        self, rows: DataFrame, on: Sequence[str] | None, carried: list[Column], how: str, sample_from: DataFrame | None
+        self, rows: DataFrame, on: Sequence[str], carried: list[Column], sample_from: DataFrame | None
     ) -> DataFrame:
-        row_key, own_key = self._comparable_keys(rows, self.keys if on is None else on)
+        row_key, own_key = self._comparable_keys(rows, on)
         aliases = [f"_master_key_{position}" for position in range(len(own_key))]
         master = self.rows.select(*(key.alias(alias) for key, alias in zip(own_key, aliases)), *carried)
         same = [key.eqNullSafe(column(alias)) for key, alias in zip(row_key, aliases)]
         if self.is_small:
-            return rows.join(F.broadcast(master), same, how)
+            return rows.join(F.broadcast(master), same, "left")
 
-        heavy_keys = find_heavy_keys(rows if sample_from is None else sample_from, row_key)
-        if not heavy_keys:
-            return rows.join(master.hint("merge"), same, how)
-        is_heavy = heavy_keys.include(row_key)
-        heavy_master = F.broadcast(master.filter(heavy_keys.include(columns(aliases))))
-        light = rows.filter(~is_heavy).join(master.hint("merge"), same, how)
-        return light.unionByName(rows.filter(is_heavy).join(heavy_master, same, how))
+        if heavy_keys := find_heavy_keys(rows if sample_from is None else sample_from, row_key):
+            salts = _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+            row_salt = F.when(heavy_keys.include(row_key), salt_of(_identity(rows), salts)).otherwise(0)
+            last_salt = F.when(heavy_keys.include(columns(aliases)), salts - 1).otherwise(0)
+            rows = rows.withColumn("_row_salt", row_salt)
+            master = master.withColumn("_master_salt", F.explode(F.sequence(F.lit(0), last_salt)))
+            same.append(F.col("_row_salt") == F.col("_master_salt"))
+        return rows.join(master.hint("merge"), same, "left")
 
     def _comparable_keys(self, rows: DataFrame, on: Sequence[str]) -> tuple[list[Column], list[Column]]:
         if len(on) != len(self.keys):
@@ -116,6 +125,7 @@ class Master:
         return row_key, own_key
 
 
-def semi_join(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows whose values in the columns of ``keys`` occur there. ``keys`` may hold repeats."""
-    return Master(keys.distinct(), keys.columns, sized_by=keys).matching(rows)
+def _identity(rows: DataFrame) -> list[Column]:
+    """What a row's salt is made from. The partition separates identical rows, and is the same when a task is rerun."""
+    plain = (field.name for field in rows.schema if isinstance(field.dataType, AtomicType))
+    return [F.spark_partition_id(), *columns(plain)]

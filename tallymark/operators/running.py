@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tallymark.functions.columns import column, columns
 from tallymark.operators.joins import join_on
 from tallymark.operators.skew import route_by_weight
-from tallymark.sources.scratch import materialize
+from tallymark.runtime.scratch import materialize
 
 
 class Over(Enum):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallymark.errors import ConfigError
 from tallymark.functions.columns import column, columns
 from tallymark.operators.relational import COUNT, count_by
-from tallymark.settings import shuffle_partitions
+from tallymark.runtime.settings import shuffle_partitions
 
 SALT = "salt"
 DEFAULT_SALTS = 10

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallymark.functions.columns import column, columns
 from tallymark.operators.joins import join_on
-from tallymark.settings import heavy_key_rows, shuffle_partitions
+from tallymark.runtime.settings import heavy_key_rows, shuffle_partitions
 
 # Bounds what is collected and broadcast. A key that misses the list holds under 0.01% of the rows.
 MAX_HEAVY_KEYS = 10_000

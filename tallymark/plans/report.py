@@ -11,8 +11,8 @@ from tallymark.operators.ranking import RANK, top_rows
 from tallymark.operators.relational import COUNT, count_by, filter_equal, total_by
 from tallymark.plans.clean import CleanTable
 from tallymark.plans.spec import CleanSpec, ReportSpec
+from tallymark.runtime.scratch import materialize
 from tallymark.sources.parquet import require_apart, require_columns, write_parquet, write_single_file
-from tallymark.sources.scratch import materialize
 
 _log = logging.getLogger(__name__)
 

@@ -11,7 +11,7 @@ from tallymark.operators.relational import count_by
 from tallymark.plans.clean import CleanTable
 from tallymark.plans.report import write_report
 from tallymark.plans.spec import CleanSpec, ReportSpec
-from tallymark.sources.files import StoragePath, files_digest
+from tallymark.runtime.files import StoragePath, files_digest
 from tallymark.sources.parquet import read_parquet, require_apart, require_columns, write_parquet
 
 _log = logging.getLogger(__name__)

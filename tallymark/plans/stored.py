@@ -1,23 +1,23 @@
 """Stored tables that batch jobs and streams keep current.
 
-Every step takes a label, such as the number of a batch. A step whose label is recorded does nothing, so a sequence
-of steps can be started again after a stop and goes on with the first one that is missing.
+Every step is recorded under a label, such as that of a batch. A step whose label is recorded does nothing, so a
+sequence of steps can be started again after a stop and goes on with the first one that is missing.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegerType, LongType, StringType
 
-from tallymark.operators.duplicates import KeepRule, keep_valid
-from tallymark.operators.joins import join_on
+from tallymark.operators.duplicates import keep_valid
 from tallymark.operators.lookup import Master
-from tallymark.operators.ranking import RANK
+from tallymark.operators.ranking import RANK, top_rows_per_group
 from tallymark.operators.relational import COUNT, total_by
-from tallymark.plans.network import EARLIEST_DETECTION, LATEST_UPDATE, PAIR
+from tallymark.plans.network import EARLIEST_DETECTION, PAIR
 from tallymark.plans.report import write_report
 from tallymark.plans.spec import DEFAULT_LIMIT, ReportSpec
+from tallymark.runtime.scratch import materialize
 from tallymark.sources.keyed_table import KeyedTable
 from tallymark.sources.parquet import read_output, write_parquet
 from tallymark.sources.tables import (
@@ -40,8 +40,13 @@ REPLACED = "replaced"
 _PAIR_TYPES = dict.fromkeys(PAIR, StringType())
 
 
+def batch_label(number: int) -> str:
+    """The label under which stored tables record a batch."""
+    return f"batch-{number}"
+
+
 class StoredOds:
-    """The clean table at ``path``. Each step returns the rows it wrote, with the pair they ``replaced``, if any."""
+    """The clean table at ``path``. The rows that a step wrote carry the pair they ``replaced``, if any."""
 
     def __init__(self, spark: SparkSession, path: str):
         types = {**DETECTIONS.types, LOCATION: StringType(), BATCH_NO: IntegerType(), REPLACED: schema_of(_PAIR_TYPES)}
@@ -51,29 +56,51 @@ class StoredOds:
         """The current rows; ``batch_no`` is the batch that delivered one, or null for the initial load."""
         return self.table.read().drop(REPLACED)
 
-    def load(self, clean_rows: DataFrame) -> DataFrame:
+    def load(self, clean_rows: DataFrame) -> None:
         """Store the first content."""
         self.table.replace(INITIAL, clean_rows.withColumns({BATCH_NO: F.lit(None), REPLACED: F.lit(None)}))
-        return self.table.written_by(INITIAL)
 
-    def merge(self, label: str, deliveries: DataFrame, locations: Master) -> DataFrame:
-        """Insert new detections, and replace those for which ``deliveries`` holds an earlier record."""
-        if label not in self.table.labels():
-            winners = _improvements(self.table, deliveries.select(*DETECTIONS.columns, BATCH_NO), EARLIEST_DETECTION)
-            stored = F.col("_stored")
-            replaced = F.when(stored.isNotNull(), F.struct(*(stored[name].alias(name) for name in PAIR)))
-            changes = winners.withColumn(REPLACED, replaced).drop("_stored")
-            self.table.upsert(label, locations.lookup(changes, sample_from=deliveries))
-        return self.table.written_by(label)
+    def merge(self, deliveries: DataFrame, batches: Sequence[int], locations: Master) -> None:
+        """Insert new detections and replace those for which an earlier record arrives, one ``batch_no`` at a time.
+
+        The stored table is read once, however many of the ``batches`` are still to be applied.
+        """
+        applied = self.table.labels()
+        pending = [number for number in sorted(batches) if batch_label(number) not in applied]
+        if not pending:
+            return
+        deliveries = deliveries.filter(F.col(BATCH_NO).isin(pending)).select(*DETECTIONS.columns, BATCH_NO)
+        changes = self._changes(deliveries, locations)
+        if len(pending) > 1:
+            changes = materialize(changes, partition_by=[BATCH_NO])
+        for number in pending:
+            self.table.upsert(batch_label(number), changes.filter(F.col(BATCH_NO) == number))
 
     def rename(self, label: str, names: Master) -> DataFrame:
-        """Give the rows of each location id in ``names`` that name, where they have another."""
+        """Give the rows of each location id in ``names`` that name where they have another, and return those rows."""
         if label not in self.table.labels():
             compared = names.lookup(self.read(), take={LOCATION: "_name"}, matched_as="_renamed")
             outdated = compared.filter(F.col("_renamed") & ~F.col("_name").eqNullSafe(F.col(LOCATION)))
             self.table.upsert(label, outdated.withColumns({REPLACED: F.struct(*PAIR), LOCATION: F.col("_name")}))
         return self.table.written_by(label)
 
+    def _changes(self, deliveries: DataFrame, locations: Master) -> DataFrame:
+        """Each batch's best record per id, where it beats the stored row and the records of all earlier batches."""
+        rule, holder = EARLIEST_DETECTION, F.col("_holder")
+        record = rule.record(DETECTIONS.columns)
+        arrivals = locations.lookup(keep_valid(deliveries, rule.within(BATCH_NO)), sample_from=deliveries)
+        stored = self.table.rows_for(deliveries).drop(BATCH_NO, REPLACED)
+
+        # An id has one row per batch here. The stored row comes first, because it has no batch number.
+        before = Window.partitionBy(DETECTION_ID).orderBy(BATCH_NO).rowsBetween(Window.unboundedPreceding, -1)
+        entry = F.struct(record.alias("record"), F.struct(*PAIR).alias("pair"))
+        return (
+            stored.unionByName(arrivals, allowMissingColumns=True)
+            .withColumn("_holder", rule.best(entry).over(before))
+            .filter(F.col(BATCH_NO).isNotNull() & (holder.isNull() | rule.beats(record, holder["record"])))
+            .select(*arrivals.columns, holder["pair"].alias(REPLACED))
+        )
+
 
 class StoredLocations:
     """The location master at ``folder``, in which each id carries the name of its latest update."""
@@ -87,44 +114,46 @@ class StoredLocations:
         self.table.replace(INITIAL, locations.withColumns({UPDATE_ID: F.lit(None), UPDATED_AT: F.lit(None)}))
         return self.table.written_by(INITIAL)
 
-    def merge(self, label: str, updates: DataFrame) -> DataFrame:
+    def merge(self, label: str, updates: DataFrame) -> None:
         """Apply the updates that are later than what is stored, and quarantine those without a time."""
-        if label not in self.table.labels():
-            is_dated = F.col(UPDATED_AT).isNotNull()
-            write_parquet(updates.filter(~is_dated), f"{self.quarantine}/label={label}")
-            self.table.upsert(label, _improvements(self.table, updates.filter(is_dated), LATEST_UPDATE, is_dated))
-        return self.table.written_by(label)
+        if label in self.table.labels():
+            return
+        is_dated = F.col(UPDATED_AT).isNotNull()
+        write_parquet(updates.filter(~is_dated), f"{self.quarantine}/label={label}")
+
+        dated = updates.filter(is_dated).withColumn("_is_new", F.lit(True))
+        rivals = self.table.rows_for(dated).withColumn("_is_new", F.lit(False)).unionByName(dated)
+        latest_first = [F.desc_nulls_last(UPDATED_AT), F.desc(UPDATE_ID), F.asc("_is_new")]
+        self.table.upsert(label, top_rows_per_group(rivals, [LOCATION_ID], latest_first, 1).filter("_is_new"))
 
 
 class StoredTotals:
     """Totals per key at ``path``. Beside each of its ``measures``, a row has the last ``<measure>_change``."""
 
     def __init__(self, spark: SparkSession, path: str, key_types: dict[str, DataType], measures: Sequence[str]):
-        self._changes = {measure: f"{measure}_change" for measure in measures}
-        types = {**key_types, **dict.fromkeys([*measures, *self._changes.values()], LongType())}
+        self._measures = list(measures)
+        self._changes = {f"{measure}_change": F.col(measure) for measure in measures}
+        types = {**key_types, **dict.fromkeys([*measures, *self._changes], LongType())}
         self.table = KeyedTable(spark, path, schema_of(types), list(key_types))
 
     def read(self) -> DataFrame:
         """The current totals."""
-        return self.table.read().drop(*self._changes.values())
+        return self.table.read().drop(*self._changes)
 
-    def add(self, label: str, amounts: DataFrame, key_filter: Column | None = None) -> DataFrame:
-        """Add ``amounts``, which may be negative and repeat keys, and return the totals that changed."""
-        if label not in self.table.labels():
-            keys, measures = self.table.keys, list(self._changes)
-            net = total_by(amounts, keys, measures).filter(F.exists(F.array(*measures), lambda amount: amount != 0))
-            before = self.table.rows_for(net, key_filter=key_filter).select(*keys, *measures)
-            after = {measure: F.zeroifnull(measure) + F.col(change) for measure, change in self._changes.items()}
-            compared = join_on(net.withColumnsRenamed(self._changes), before, keys, "left")
-            self.table.upsert(label, compared.withColumns(after))
-        return self.table.written_by(label)
+    def load(self, amounts: DataFrame) -> None:
+        """Store the sums of ``amounts`` as the first totals."""
+        self.table.replace(INITIAL, total_by(amounts, self.table.keys, self._measures).withColumns(self._changes))
 
+    def add(self, label: str, amounts: DataFrame, key_filter: Column | None = None) -> None:
+        """Add ``amounts``, which may be negative and repeat keys. Only the totals that change are written."""
+        before = self.table.rows_for(amounts, key_filter).drop(*self._changes)
+        entries = before.unionByName(amounts.withColumns(self._changes), allowMissingColumns=True)
+        after = total_by(entries, self.table.keys, [*self._measures, *self._changes])
+        self.table.upsert(label, after.filter(F.exists(F.array(*self._changes), lambda change: change != 0)))
 
-class LiveReport:
-    """The top report at ``folder``, with the clean table and the counts from which it is kept current.
 
-    Each step rewrites the report and returns the counts that changed.
-    """
+class LiveReport:
+    """The top report at ``folder``, with the clean table and the counts from which it is kept current."""
 
     def __init__(self, spark: SparkSession, folder: str, limit: int = DEFAULT_LIMIT):
         self.ods = StoredOds(spark, f"{folder}/ods")
@@ -138,31 +167,31 @@ class LiveReport:
         schema = schema_of({**_PAIR_TYPES, COUNT: LongType(), RANK: IntegerType()})
         return read_output(self._spark, self.report_path, schema)
 
-    def load(self, clean_rows: DataFrame) -> DataFrame:
+    def load(self, clean_rows: DataFrame) -> None:
         """Start from a clean table."""
-        return self._recount(INITIAL, self.ods.load(clean_rows))
-
-    def merge(self, label: str, deliveries: DataFrame, locations: Master) -> DataFrame:
-        """Count new detections, and take back the count of any that an earlier record replaces."""
-        return self._recount(label, self.ods.merge(label, deliveries, locations))
-
-    def _recount(self, label: str, written: DataFrame) -> DataFrame:
+        self.ods.load(clean_rows)
+        self.counts.load(self._count_changes(INITIAL))
+        self._publish()
+
+    def merge(self, deliveries: DataFrame, batches: Sequence[int], locations: Master) -> None:
+        """Count new detections, take back the count of any that is replaced, and rewrite the report after each batch.
+
+        With no batch left to count the report is still rewritten, in case a stop fell just before that step.
+        """
+        self.ods.merge(deliveries, batches, locations)
+        counted = self.counts.table.labels()
+        pending = [label for label in map(batch_label, sorted(batches)) if label not in counted]
+        for label in pending:
+            self.counts.add(label, self._count_changes(label))
+            self._publish()
+        if not pending:
+            self._publish()
+
+    def _count_changes(self, label: str) -> DataFrame:
+        written = self.ods.table.written_by(label)
         gained = written.select(*PAIR, F.lit(1).alias(COUNT))
         lost = written.filter(F.col(REPLACED).isNotNull()).select(f"{REPLACED}.*", F.lit(-1).alias(COUNT))
-        changed = self.counts.add(label, gained.unionByName(lost))
-        write_report(self.counts.read().filter(F.col(COUNT) > 0), self._report, self.report_path)
-        return changed
-
+        return gained.unionByName(lost)
 
-def _improvements(table: KeyedTable, records: DataFrame, rule: KeepRule, competes: Column | None = None) -> DataFrame:
-    """The best of ``records`` per key, where it beats the stored row or there is none; that row is ``_stored``.
-
-    Stored rows that do not meet ``competes`` lose to any record.
-    """
-    stored = table.rows_for(records)
-    rivals = (stored if competes is None else stored.filter(competes)).select(
-        *rule.keys, rule.record(rule.order_by).alias("_to_beat"), F.struct(*stored.columns).alias("_stored")
-    )
-    to_beat = F.col("_to_beat")
-    compared = join_on(keep_valid(records, rule), rivals, rule.keys, "left")
-    return compared.filter(to_beat.isNull() | rule.beats(rule.record(rule.order_by), to_beat)).drop("_to_beat")
+    def _publish(self) -> None:
+        write_report(self.counts.read().filter(F.col(COUNT) > 0), self._report, self.report_path)

@@ -1,16 +1,16 @@
 """Scratch space on the storage that the whole cluster shares."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymark.errors import ConfigError
-from tallymark.session import is_single_machine
-from tallymark.settings import SHARED_FOLDER
-from tallymark.sources.files import OwnFolder
+from tallymark.runtime.files import OwnFolder
+from tallymark.runtime.session import is_single_machine
+from tallymark.runtime.settings import SHARED_FOLDER
 
 _scope: ContextVar[list[OwnFolder] | None] = ContextVar("scratch_scope", default=None)
 
@@ -36,14 +36,15 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``rows`` once into scratch space and read them from there.
 
     The result has no lineage and does not depend on any executor, so losing one costs only a reread.
+    A filter on the ``partition_by`` columns, which move to the end, reads only its own part.
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark, 'step')}/rows"
-    rows.write.parquet(path)
+    rows.write.partitionBy(*partition_by).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

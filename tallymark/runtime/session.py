@@ -4,7 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-from tallymark.settings import SHUFFLE_PARTITIONS
+from tallymark.runtime.settings import SHUFFLE_PARTITIONS
 
 # Recording the Python call site of every column expression takes longer than planning most of these jobs.
 _STARTUP_SETTINGS = {"spark.python.sql.dataFrameDebugging.enabled": "false"}

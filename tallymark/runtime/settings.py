@@ -1,7 +1,7 @@
 """The Spark settings that steer how operators distribute their work. None of them changes a result."""
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
@@ -37,13 +37,13 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 @contextmanager
-def unless_configured(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """Give a setting this value inside the block, unless the user has chosen one."""
-    if spark.conf.get(name, None) is not None:
-        yield
-        return
-    spark.conf.set(name, value)
+def unless_configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply inside the block those of the ``settings`` for which the user has chosen no value."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
     try:
         yield
     finally:
-        spark.conf.unset(name)
+        for name in unset:
+            spark.conf.unset(name)

@@ -1 +1 @@
-"""Reading and writing: Parquet tables, text exports, keyed tables and scratch space."""
+"""Reading and writing: Parquet files, text exports, and tables that are kept current by key."""

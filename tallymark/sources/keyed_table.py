@@ -2,44 +2,50 @@
 
 Every write is a folder of its own, and counts once an empty file of the same name appears in ``_commits``::
 
-    _commits/000000.full.initial        000000.full.initial/part-*.parquet
-    _commits/000001.changes.batch-1     000001.changes.batch-1/part-*.parquet
+    _commits/000000.buckets-200.initial     000000.buckets-200.initial/part-*.parquet
+    _commits/000001.changes.batch-1         000001.changes.batch-1/part-*.parquet
 
 Readers therefore never see half a write, and a write that was stopped is simply made again. Committed folders are
 never changed. There may be any number of readers but only one writer at a time.
+
+The last full write, the base, is bucketed by a hash of the key. Lookups and reads bring the changes to the base and
+never shuffle the base itself, however many keys are involved.
 """
 
 import re
 from collections.abc import Sequence
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from tallymark.errors import ConfigError
 from tallymark.functions.columns import column, columns
-from tallymark.operators.joins import join_on
-from tallymark.operators.lookup import semi_join
 from tallymark.operators.ranking import top_rows_per_group
-from tallymark.sources.files import StoragePath
+from tallymark.runtime.files import StoragePath
+from tallymark.sources.bucketed import bucket_count, read_bucketed, write_bucketed
 from tallymark.sources.parquet import no_rows
 
 MAX_CHANGE_SETS = 16
 
-_FULL = "full"
-_CHANGES = "changes"
+_KEY_HASH = "_key_hash"
+_COMMIT = "_commit"
+_LABEL = r"[\w-]+"
+_COMMIT_NAME = re.compile(rf"(\d+)\.(?:buckets-(\d+)|changes)\.({_LABEL})")
 
 
 class _Commit(NamedTuple):
+    """A write of the whole table in so many ``buckets``, or with none a write of changes."""
+
     number: int
-    kind: str
+    buckets: int
     label: str
 
     @property
     def name(self) -> str:
-        return f"{self.number:06d}.{self.kind}.{self.label}"
+        kind = f"buckets-{self.buckets}" if self.buckets else "changes"
+        return f"{self.number:06d}.{kind}.{self.label}"
 
 
 class KeyedTable:
@@ -62,6 +68,8 @@ class KeyedTable:
         self._path = path
         self._markers = StoragePath(spark, f"{path}/_commits")
         self._max_change_sets = max_change_sets
+        self._key_hash = F.xxhash64(*columns(keys)).alias(_KEY_HASH)
+        self._in_files = StructType([*schema, StructField(_KEY_HASH, LongType()), StructField(_COMMIT, IntegerType())])
 
     def labels(self) -> list[str]:
         """The labels of all writes so far, oldest first."""
@@ -69,76 +77,93 @@ class KeyedTable:
 
     def replace(self, label: str, rows: DataFrame) -> None:
         """Make ``rows``, one per key, the whole table."""
-        self._commit(_FULL, label, rows)
+        self._commit(label, rows, bucket_count(self._spark))
 
     def upsert(self, label: str, rows: DataFrame) -> None:
         """Insert ``rows``, one per key, each in place of the stored row with its key."""
-        self._commit(_CHANGES, label, rows)
-        live = self._live_commits()
-        if sum(commit.kind == _CHANGES for commit in live) >= self._max_change_sets:
-            self.replace(f"compacted-{live[-1].number}", self.read())
+        self._commit(label, rows, buckets=0)
+        _, change_sets = self._live_commits()
+        if len(change_sets) >= self._max_change_sets:
+            self.replace(f"compacted-{change_sets[-1].number}", self.read())
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not change the result."""
-        live = self._live_commits()
-        if len(live) <= 1:
-            return self._newest(live)
-        newer = self._newest(live[1:])
-        changed_keys = self._scan(live[1:]).select(columns(self.keys))
-        return join_on(self._scan(live[:1]), changed_keys, self.keys, "left_anti").unionByName(newer)
-
-    def rows_for(self, wanted: DataFrame, on: Sequence[str] = (), key_filter: Column | None = None) -> DataFrame:
-        """The current rows that agree with some row of ``wanted`` in the keys, or in the part of them named ``on``.
-
-        While the wanted keys fit a broadcast, the table is scanned but not shuffled. ``key_filter`` is a condition
-        that all of them meet; it lets Parquet skip the files that cannot hold them.
+        base, change_sets = self._live_commits()
+        changes = self._scan(change_sets)
+        if base is None:
+            return self._newest(changes, len(change_sets))
+        if not change_sets:
+            return self.written_by(base.label)
+
+        key, changed_key = F.struct(*columns(self.keys)), F.col("_changed_key")
+        changed = changes.select(F.col(_KEY_HASH).alias("_changed_hash"), key.alias("_changed_key"))
+        # Tested for equality, the key would become part of the join's partitioning and the buckets would not serve.
+        is_changed = (F.col(_KEY_HASH) == F.col("_changed_hash")) & key.between(changed_key, changed_key)
+        unchanged = self._buckets(base).join(changed, is_changed, "left_anti").select(columns(self.schema.names))
+        return unchanged.union(self._newest(changes, len(change_sets)))
+
+    def rows_for(self, wanted: DataFrame, key_filter: Column | None = None) -> DataFrame:
+        """The current rows whose key occurs in ``wanted`` and, rarely, another one whose key has the same hash.
+
+        ``key_filter`` is a condition that all wanted keys meet; it lets Parquet skip data that cannot hold them.
         """
-        live = self._live_commits()
-        if not live:
-            return self._scan(live)
-        keys = wanted.select(columns(on or self.keys))
-        stored = self._numbered(live) if key_filter is None else self._numbered(live).filter(key_filter)
-        return self._last_per_key(semi_join(stored, keys))
+        base, change_sets = self._live_commits()
+        stored = self._scan(change_sets) if base is None else self._buckets(base).union(self._scan(change_sets))
+        if key_filter is not None:
+            stored = stored.filter(key_filter)
+        hashes = self._conformed(wanted, self.keys).select(self._key_hash).distinct()
+        return self._newest(stored.join(hashes, _KEY_HASH, "left_semi"), len(change_sets) + (base is not None))
 
     def written_by(self, label: str) -> DataFrame:
         """The rows of the write with this label."""
-        return self._scan([commit for commit in self._commits() if commit.label == label])
+        written = self._scan([commit for commit in self._commits() if commit.label == label])
+        return written.select(columns(self.schema.names))
 
     def superseded_folders(self) -> list[str]:
         """The folders that ``read`` no longer needs. Nothing here removes them; that is for a retention policy."""
-        live = self._live_commits()
-        return [f"{self._path}/{commit.name}" for commit in self._commits() if commit.number < live[0].number]
+        base, _ = self._live_commits()
+        return [self._folder(commit) for commit in self._commits() if base and commit.number < base.number]
 
-    def _commit(self, kind: str, label: str, rows: DataFrame) -> None:
-        if not re.fullmatch(r"[\w-]+", label):
+    def _commit(self, label: str, rows: DataFrame, buckets: int) -> None:
+        if not re.fullmatch(_LABEL, label):
             raise ConfigError(f"a label may hold only letters, digits, '_' and '-', not {label!r}")
         commits = self._commits()
         if any(commit.label == label for commit in commits):
             return
-        commit = _Commit(commits[-1].number + 1 if commits else 0, kind, label)
-        conformed = rows.select(*(column(field.name).cast(field.dataType) for field in self.schema))
-        conformed.write.parquet(f"{self._path}/{commit.name}", mode="overwrite")
+        commit = _Commit(commits[-1].number + 1 if commits else 0, buckets, label)
+        rows = self._conformed(rows, self.schema.names).select("*", self._key_hash, F.lit(commit.number).alias(_COMMIT))
+        if buckets:
+            write_bucketed(rows, self._folder(commit), _KEY_HASH, buckets, sort_by=self.keys)
+        else:
+            rows.write.parquet(self._folder(commit), mode="overwrite")
         (self._markers / commit.name).write_text("")
 
     def _commits(self) -> list[_Commit]:
-        parts = (name.split(".") for name in self._markers.names() if name[0].isdigit())
-        return sorted(_Commit(int(number), kind, label) for number, kind, label in parts)
+        parts = (match.groups() for match in map(_COMMIT_NAME.fullmatch, self._markers.names()) if match)
+        return sorted(_Commit(int(number), int(buckets or 0), label) for number, buckets, label in parts)
 
-    def _live_commits(self) -> list[_Commit]:
+    def _live_commits(self) -> tuple[_Commit | None, list[_Commit]]:
+        """The base, if there is one, and the writes of changes since."""
         commits = self._commits()
-        return commits[max((place for place, commit in enumerate(commits) if commit.kind == _FULL), default=0) :]
+        base = max((commit for commit in commits if commit.buckets), default=None)
+        return base, [commit for commit in commits if base is None or commit.number > base.number]
+
+    def _folder(self, commit: _Commit) -> str:
+        return f"{self._path}/{commit.name}"
+
+    def _buckets(self, base: _Commit) -> DataFrame:
+        return read_bucketed(self._spark, self._folder(base), self._in_files, _KEY_HASH, base.buckets)
 
     def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
         if not commits:
-            return no_rows(self._spark, self.schema)
-        return self._spark.read.schema(self.schema).parquet(*(f"{self._path}/{commit.name}" for commit in commits))
-
-    def _numbered(self, commits: Sequence[_Commit]) -> DataFrame:
-        scans = (self._scan([commit]).withColumn("_commit", F.lit(commit.number)) for commit in commits)
-        return reduce(DataFrame.union, scans)
+            return no_rows(self._spark, self._in_files)
+        return self._spark.read.schema(self._in_files).parquet(*map(self._folder, commits))
 
-    def _newest(self, commits: Sequence[_Commit]) -> DataFrame:
-        return self._scan(commits) if len(commits) <= 1 else self._last_per_key(self._numbered(commits))
+    def _conformed(self, rows: DataFrame, names: Sequence[str]) -> DataFrame:
+        return rows.select(*(column(name).cast(self.schema[name].dataType) for name in names))
 
-    def _last_per_key(self, numbered: DataFrame) -> DataFrame:
-        return top_rows_per_group(numbered, self.keys, [column("_commit").desc()], 1, "_age").drop("_commit", "_age")
+    def _newest(self, stored: DataFrame, writes: int) -> DataFrame:
+        """The last row per key among the ``stored`` rows of so many ``writes``; a single one has no others."""
+        if writes > 1:
+            stored = top_rows_per_group(stored, self.keys, [F.desc(_COMMIT)], 1, "_age")
+        return stored.select(columns(self.schema.names))

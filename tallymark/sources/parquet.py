@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from tallymark.errors import InputError, OutputError
 from tallymark.functions.columns import columns
 from tallymark.operators.salting import DEFAULT_SALTS, spread_by_salt
-from tallymark.sources.files import StoragePath
+from tallymark.runtime.files import StoragePath
 
 _READ_FAILURES = {"PATH_NOT_FOUND": "does not exist", "UNABLE_TO_INFER_SCHEMA": "holds no Parquet data"}
 

@@ -5,73 +5,76 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType
 
 from tallymark.operators.duplicates import CONFLICTING, FLAG, IDENTICAL
+from tallymark.operators.ranking import top_rows_per_group
 from tallymark.operators.running import running_min, running_total, with_running
+from tallymark.plans.stored import batch_label
+from tallymark.runtime.scratch import materialize, scratch_folder
 from tallymark.sources.keyed_table import KeyedTable
 from tallymark.sources.parquet import read_output, write_parquet
-from tallymark.sources.scratch import materialize, scratch_folder
 from tallymark.sources.tables import DELIVERY_ID, DETECTION_FEED, DETECTION_ID, DETECTIONS, RECEIVED_AT, schema_of
 from tallymark.streaming.job import MicroBatchJob
 
 _FIRST = "first_delivery_id"
-_ALERT = schema_of(
-    {DELIVERY_ID: LongType(), DETECTION_ID: LongType(), FLAG: StringType(), _FIRST: LongType(), "repeat_no": LongType()}
-)
-_VERSION = schema_of({**DETECTIONS.types, "deliveries": LongType(), _FIRST: LongType()})
+_REPEAT = "repeat_no"
+_ID_HISTORY = {_FIRST: LongType(), _REPEAT: LongType()}
+_ALERT = schema_of({DELIVERY_ID: LongType(), DETECTION_ID: LongType(), FLAG: StringType(), **_ID_HISTORY})
+
+# What is remembered has no arrival time, which puts it before every new delivery in this order.
+_ARRIVAL = [RECEIVED_AT, DELIVERY_ID]
 
 
 class DuplicateAlertStream(MicroBatchJob):
     """Appends an alert for every delivery of an id after its first: ``X`` if that very record came before, else ``N``.
 
-    Within a micro-batch, deliveries count in order of ``received_at`` and ``delivery_id``. The job remembers each
-    different record with how often it came and with the first delivery of its id.
+    Within a micro-batch, deliveries count in order of ``received_at`` and ``delivery_id``. The job remembers one row
+    per id and one per different record, so an id with millions of versions is spread like any other rows.
     """
 
     def __init__(self, spark: SparkSession, output: str, landing: str | None = None):
         super().__init__(spark, output, landing)
-        self._versions = KeyedTable(spark, f"{output}/versions", _VERSION, DETECTIONS.columns)
+        ids = schema_of({DETECTION_ID: LongType(), **_ID_HISTORY})
+        versions = schema_of({**DETECTIONS.types, DELIVERY_ID: LongType()})
+        self._ids = KeyedTable(spark, f"{output}/ids", ids, [DETECTION_ID])
+        self._versions = KeyedTable(spark, f"{output}/versions", versions, DETECTIONS.columns)
         self._alerts = f"{output}/alerts"
 
-    def apply(self, label: str, records: DataFrame) -> None:
-        if label in self._versions.labels():
+    def apply(self, number: int, records: DataFrame) -> None:
+        label = batch_label(number)
+        if label in self._ids.labels():
             return
-        numbered = materialize(_number_deliveries(records, self._versions.rows_for(records, on=[DETECTION_ID])))
-
-        # The alerts go first: until the memory below is committed, a repeat of this micro-batch writes the same ones.
-        flag = F.when(F.col("copy_no") > 1, IDENTICAL).otherwise(CONFLICTING)
-        alerts = numbered.filter(F.col("repeat_no") > 0).withColumn(FLAG, flag).select(_ALERT.names)
-        write_parquet(alerts, f"{self._alerts}/label={label}")
+        self._versions.upsert(label, self._new_versions(records))
+        novel = self._versions.written_by(label).select(DELIVERY_ID, F.lit(CONFLICTING).alias(FLAG))
+        numbered = materialize(self._numbered(records))
 
-        versions = numbered.groupBy(*DETECTIONS.columns, _FIRST).agg(F.max("copy_no").alias("deliveries"))
-        self._versions.upsert(label, versions)
+        # The alerts go before the ids: until those are committed, a repeat of this micro-batch writes the same ones.
+        alerts = numbered.filter(F.col(_REPEAT) > 0).join(novel, DELIVERY_ID, "left").fillna({FLAG: IDENTICAL})
+        write_parquet(alerts.select(_ALERT.names), f"{self._alerts}/label={label}")
+        self._ids.upsert(label, numbered.groupBy(DETECTION_ID, _FIRST).agg(F.max(_REPEAT).alias(_REPEAT)))
 
     def result(self) -> DataFrame:
         return read_output(self.spark, self._alerts, _ALERT)
 
+    def _new_versions(self, deliveries: DataFrame) -> DataFrame:
+        """The deliveries that bring a record for the first time."""
+        timeline = self._versions.rows_for(deliveries).unionByName(deliveries, allowMissingColumns=True)
+        firsts = top_rows_per_group(timeline, DETECTIONS.columns, list(map(F.asc_nulls_first, _ARRIVAL)), 1)
+        return firsts.dropna(subset=[RECEIVED_AT])
+
+    def _numbered(self, deliveries: DataFrame) -> DataFrame:
+        """Each delivery with the first delivery of its id and the number of deliveries of that id before it."""
+        known = self._ids.rows_for(deliveries).select(
+            DETECTION_ID, F.col(_FIRST).alias(DELIVERY_ID), (F.col(_REPEAT) + 1).alias("deliveries")
+        )
+        arrived = deliveries.select(DETECTION_ID, *_ARRIVAL, F.lit(1).alias("deliveries"))
+        history = {"so_far": running_total(F.col("deliveries")), "first": running_min(F.struct(*_ARRIVAL))}
+        timeline = known.unionByName(arrived, allowMissingColumns=True)
+        numbered = with_running(timeline, [DETECTION_ID], _ARRIVAL, history, sample_from=deliveries)
+        return numbered.dropna(subset=[RECEIVED_AT]).select(
+            DELIVERY_ID, DETECTION_ID, F.col("first")[DELIVERY_ID].alias(_FIRST), (F.col("so_far") - 1).alias(_REPEAT)
+        )
+
 
 def stream_duplicate_alerts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stream the feed and return one alert per repeated detection id, marked identical or conflicting."""
     job = DuplicateAlertStream(spark, output or scratch_folder(spark, "stream"))
     return job.backfill(DETECTION_FEED.read(spark, data_dir))
-
-
-def _number_deliveries(deliveries: DataFrame, known: DataFrame) -> DataFrame:
-    """Number new deliveries within their id (``repeat_no``, from 0) and their record (``copy_no``, from 1).
-
-    ``known`` versions join the timeline without an arrival time, which puts them before every new delivery.
-    """
-    timeline = materialize(
-        deliveries.withColumn("deliveries", F.lit(1))
-        .unionByName(known.withColumnRenamed(_FIRST, DELIVERY_ID), allowMissingColumns=True)
-        .withColumn("tie", F.hash(*DETECTIONS.columns))
-    )
-    order, so_far = [RECEIVED_AT, DELIVERY_ID, "tie"], running_total(F.col("deliveries"))
-    of_id = {"delivery_no": so_far, "first": running_min(F.struct(RECEIVED_AT, DELIVERY_ID))}
-    numbered = with_running(timeline, [DETECTION_ID], order, of_id)
-    numbered = with_running(numbered, DETECTIONS.columns, order, {"copy_no": so_far}, sample_from=timeline)
-    return numbered.filter(F.col(RECEIVED_AT).isNotNull()).select(
-        DELIVERY_ID,
-        *DETECTIONS.columns,
-        "copy_no",
-        F.col("first")[DELIVERY_ID].alias(_FIRST),
-        (F.col("delivery_no") - 1).alias("repeat_no"),
-    )

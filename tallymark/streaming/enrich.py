@@ -5,8 +5,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tallymark.operators.lookup import Master
 from tallymark.plans.network import camera_master, location_master
+from tallymark.runtime.scratch import scratch_folder
 from tallymark.sources.parquet import read_output
-from tallymark.sources.scratch import scratch_folder
 from tallymark.sources.tables import CAMERA_MODEL, CAMERAS, DETECTION_FEED, LOCATION, LOCATIONS, RECEIVED_AT, schema_of
 from tallymark.streaming.job import StreamJob
 
@@ -18,8 +18,8 @@ class EnrichStream(StreamJob):
         self, spark: SparkSession, locations: Master, cameras: Master, output: str, landing: str | None = None
     ):
         super().__init__(spark, output, landing)
-        self._locations = locations
-        self._cameras = cameras
+        self._locations = locations.snapshot()
+        self._cameras = cameras.snapshot()
         self._path = f"{output}/deliveries"
 
     def result(self) -> DataFrame:
@@ -28,8 +28,7 @@ class EnrichStream(StreamJob):
         return read_output(self.spark, self._path, schema_of(types))
 
     def _writer(self, records: DataFrame) -> DataStreamWriter:
-        # A stream cannot be sampled, so the keys that are heavy in what has landed so far stand in.
-        landed = self.spark.read.schema(self.source.schema).option("recursiveFileLookup", True).parquet(self.landing)
+        landed = self._landed()
         named = self._locations.lookup(records.drop(RECEIVED_AT), take=[LOCATION], sample_from=landed)
         enriched = self._cameras.lookup(named, take=[CAMERA_MODEL], sample_from=landed)
         return enriched.writeStream.format("parquet").option("path", self._path)

@@ -6,17 +6,20 @@ from pyspark.sql.types import LongType, TimestampNTZType
 
 from tallymark.functions.times import hour_start
 from tallymark.operators.joins import without_keys
-from tallymark.plans.stored import StoredTotals
+from tallymark.plans.stored import StoredTotals, batch_label
+from tallymark.runtime.scratch import scratch_folder
 from tallymark.sources.keyed_table import KeyedTable
 from tallymark.sources.parquet import read_output, write_parquet
-from tallymark.sources.scratch import scratch_folder
 from tallymark.sources.tables import DETECTED_AT, DETECTION_FEED, DETECTION_ID, LOCATION_ID, RECEIVED_AT, schema_of
 from tallymark.streaming.job import MicroBatchJob
 
 MAX_DELAY_HOURS = 24
 
 _HOUR = "hour_start"
-_GROUP = {LOCATION_ID: LongType(), _HOUR: TimestampNTZType()}
+_MEASURES = ["delivery_count", "detection_count"]
+
+# The hour comes first, because stored tables are sorted by their keys and only recent hours are looked up.
+_GROUP = {_HOUR: TimestampNTZType(), LOCATION_ID: LongType()}
 
 
 class HourlyCountStream(MicroBatchJob):
@@ -33,11 +36,12 @@ class HourlyCountStream(MicroBatchJob):
         super().__init__(spark, output, landing)
         counted_ids = schema_of({**_GROUP, DETECTION_ID: LongType()})
         self._counted_ids = KeyedTable(spark, f"{output}/counted_ids", counted_ids, counted_ids.names)
-        self._counts = StoredTotals(spark, f"{output}/counts", _GROUP, ["delivery_count", "detection_count"])
+        self._counts = StoredTotals(spark, f"{output}/counts", _GROUP, _MEASURES)
         self._quarantine = f"{output}/quarantine"
         self._max_delay_hours = max_delay_hours
 
-    def apply(self, label: str, records: DataFrame) -> None:
+    def apply(self, number: int, records: DataFrame) -> None:
+        label = batch_label(number)
         if label in self._counts.table.labels():
             return
         oldest_allowed = F.col(RECEIVED_AT) - F.make_dt_interval(hours=F.lit(self._max_delay_hours))
@@ -57,7 +61,7 @@ class HourlyCountStream(MicroBatchJob):
         self._counts.add(label, deliveries.union(detections), is_recent)
 
     def result(self) -> DataFrame:
-        return self._counts.read()
+        return self._counts.read().select(LOCATION_ID, _HOUR, *_MEASURES)
 
     def quarantined(self) -> DataFrame:
         """The deliveries that were set aside."""

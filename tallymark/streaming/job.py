@@ -7,13 +7,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tallymark.errors import OutputError
-from tallymark.sources.files import StoragePath
-from tallymark.sources.scratch import scratch_scope
+from tallymark.plans.stored import batch_label
+from tallymark.runtime.files import StoragePath
+from tallymark.runtime.scratch import scratch_scope
+from tallymark.runtime.settings import unless_configured
+from tallymark.sources.keyed_table import KeyedTable
+from tallymark.sources.parquet import write_parquet
 from tallymark.sources.tables import DETECTION_FEED, RECEIVED_AT, Table
 
 BACKFILL_INCREMENTS = 3
 
+# State lives on disk instead of the heap, and a micro-batch uploads only what it changed.
+_LARGE_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class StreamJob(ABC):
     """A job that reads the Parquet files arriving in ``landing`` and keeps its results in ``output``.
@@ -47,47 +58,79 @@ class StreamJob(ABC):
         if max_files:
             reader = reader.option("maxFilesPerTrigger", max_files)
         writer = self._writer(reader.parquet(self.landing)).option("checkpointLocation", f"{self.output}/checkpoint")
-        return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
+        with unless_configured(self.spark, _LARGE_STATE):
+            return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
     def catch_up(self, max_files: int | None = None) -> None:
         """Process what has landed and wait until that is done."""
         self.start(max_files=max_files).awaitTermination()
 
     def backfill(self, records: DataFrame, increments: int = BACKFILL_INCREMENTS) -> DataFrame:
-        """Land stored ``records`` in order of arrival, catching up after each increment, and return the result."""
-        if StoragePath(self.spark, self.landing).names():
-            raise OutputError(f"{self.landing} already holds records; a backfill would deliver them twice")
-        for increment in _cut_in_order(records, self.arrival_column, increments):
-            increment.write.parquet(self.landing, mode="append")
+        """Land stored ``records`` in order of arrival, catching up after each increment, and return the result.
+
+        The cuts and the landed increments are noted in ``output``, so a stopped backfill can be started again.
+        """
+        notes = StoragePath(self.spark, f"{self.output}/backfill")
+        if not (notes / "landed-0").exists():
+            (notes / "cuts").write_text("\n".join(_even_cuts(records, self.arrival_column, increments)))
+        pieces = _cut_at(records, self.arrival_column, (notes / "cuts").read_text().splitlines())
+        missing = [number for number in range(len(pieces)) if not (notes / f"landed-{number}").exists()]
+        for number in missing:
+            write_parquet(pieces[number], f"{self.landing}/backfill-{number}")
+            (notes / f"landed-{number}").write_text("")
+            self.catch_up()
+        if not missing:
             self.catch_up()
         return self.result()
 
+    def _landed(self) -> DataFrame:
+        """What has landed so far. A stream cannot be sampled, so heavy keys are looked for here."""
+        return self.spark.read.schema(self.source.schema).option("recursiveFileLookup", True).parquet(self.landing)
+
 
 class MicroBatchJob(StreamJob):
     """A job that applies each micro-batch to stored tables.
 
-    Spark repeats a micro-batch that was stopped, under the same label, so ``apply`` must be safe to repeat.
+    Spark repeats a micro-batch that was stopped, under the same number, so ``apply`` must be safe to repeat.
     """
 
     @abstractmethod
-    def apply(self, label: str, records: DataFrame) -> None:
+    def apply(self, number: int, records: DataFrame) -> None:
         """Bring the stored tables up to date with one micro-batch."""
 
     def _writer(self, records: DataFrame) -> DataStreamWriter:
-        def apply_micro_batch(batch: DataFrame, batch_id: int) -> None:
+        def apply_micro_batch(batch: DataFrame, number: int) -> None:
             with scratch_scope():
-                self.apply(f"increment-{batch_id}", batch)
+                self.apply(number, batch)
 
         return records.writeStream.foreachBatch(apply_micro_batch)
 
 
-def _cut_in_order(records: DataFrame, name: str, pieces: int) -> list[DataFrame]:
-    """Up to ``pieces`` consecutive ranges of about equal size of the non-null column ``name``."""
+def upsert_into(table: KeyedTable, aggregated: DataFrame) -> DataStreamWriter:
+    """A writer that keeps ``table`` equal to a streaming aggregation, writing the rows that each micro-batch changes.
+
+    The aggregation's state knows every key, so a micro-batch costs what it brings and never looks into the table.
+    """
+
+    def upsert(changed: DataFrame, number: int) -> None:
+        if batch_label(number) in table.labels():
+            # Spark saves its state while the rows are computed, so a repeated micro-batch must compute them too.
+            changed.write.format("noop").mode("append").save()
+        else:
+            table.upsert(batch_label(number), changed)
+
+    return aggregated.writeStream.outputMode("update").foreachBatch(upsert)
+
+
+def _even_cuts(records: DataFrame, name: str, pieces: int) -> list[str]:
+    """Values that cut a column into up to ``pieces`` ranges of about equal size. As text, they meet no time zone."""
     if pieces <= 1:
-        return [records]
-    shares = [number / pieces for number in range(1, pieces)]
-    # As text, the borders make the trip through Python without meeting a time zone.
-    texts = records.agg(F.percentile_approx(name, shares, 100).cast("array<string>")).first()[0] or []
-    borders = [F.lit(text).cast(records.schema[name].dataType) for text in dict.fromkeys(texts)]
-    passed = [F.lit(True), *(F.col(name) > border for border in borders), F.lit(False)]
-    return [records.filter(after_start & ~after_end) for after_start, after_end in pairwise(passed)]
+        return []
+    quantiles = F.percentile_approx(name, [number / pieces for number in range(1, pieces)], accuracy=100)
+    return list(dict.fromkeys(records.agg(quantiles.cast("array<string>")).first()[0] or []))
+
+
+def _cut_at(records: DataFrame, name: str, cuts: list[str]) -> list[DataFrame]:
+    """The consecutive ranges of the non-null column ``name`` that end at the ``cuts``, and the rest."""
+    beyond = (F.col(name) > F.lit(cut).cast(records.schema[name].dataType) for cut in cuts)
+    return [records.filter(start & ~end) for start, end in pairwise([F.lit(True), *beyond, F.lit(False)])]

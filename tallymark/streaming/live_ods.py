@@ -1,53 +1,36 @@
 """A clean table that follows the live feed."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import LongType, StringType
 
 from tallymark.operators.duplicates import keep_valid_with_count
 from tallymark.operators.lookup import Master
 from tallymark.plans.network import EARLIEST_DETECTION, location_master
-from tallymark.settings import unless_configured
+from tallymark.runtime.scratch import scratch_folder
 from tallymark.sources.keyed_table import KeyedTable
-from tallymark.sources.scratch import scratch_folder
 from tallymark.sources.tables import DETECTION_FEED, DETECTION_ID, DETECTIONS, LOCATION, schema_of
-from tallymark.streaming.job import MicroBatchJob
+from tallymark.streaming.job import StreamJob, upsert_into
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-
-class OdsStream(MicroBatchJob):
+class OdsStream(StreamJob):
     """One valid, named row per detection with its ``delivery_count``, corrected when an earlier record arrives.
 
-    Spark's state holds the best record of every id, so a micro-batch costs what it brings and never reads the table.
-    A record may come at any later time, so no state expires; it is kept on disk, not on the heap.
+    Spark's state holds the best record of every id. A better one may come at any later time, so no state expires.
     """
 
     def __init__(self, spark: SparkSession, locations: Master, output: str, landing: str | None = None):
         super().__init__(spark, output, landing)
         schema = schema_of({**DETECTIONS.types, LOCATION: StringType(), "delivery_count": LongType()})
         self._table = KeyedTable(spark, f"{output}/ods", schema, [DETECTION_ID])
-        self._locations = locations
-
-    def start(self, every: str | None = None, max_files: int | None = None) -> StreamingQuery:
-        with unless_configured(self.spark, _STATE_STORE, _ON_DISK):
-            return super().start(every, max_files)
-
-    def apply(self, label: str, records: DataFrame) -> None:
-        # Spark saves its state while the records are computed, so that must happen even if they are already stored.
-        records.persist().count()
-        try:
-            self._table.upsert(label, self._locations.lookup(records))
-        finally:
-            records.unpersist()
+        self._locations = locations.snapshot()
 
     def result(self) -> DataFrame:
         return self._table.read()
 
     def _writer(self, records: DataFrame) -> DataStreamWriter:
-        changed = keep_valid_with_count(records.select(*DETECTIONS.columns), EARLIEST_DETECTION, "delivery_count")
-        return super()._writer(changed).outputMode("update")
+        valid = keep_valid_with_count(records.select(*DETECTIONS.columns), EARLIEST_DETECTION, "delivery_count")
+        return upsert_into(self._table, self._locations.lookup(valid, sample_from=self._landed()))
 
 
 def stream_ods_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

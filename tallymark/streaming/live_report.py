@@ -1,13 +1,14 @@
 """The top report on the live feed."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallymark.operators.lookup import Master
 from tallymark.plans.network import location_master
 from tallymark.plans.spec import DEFAULT_LIMIT
 from tallymark.plans.stored import LiveReport
-from tallymark.sources.scratch import scratch_folder
-from tallymark.sources.tables import DETECTION_FEED
+from tallymark.runtime.scratch import scratch_folder
+from tallymark.sources.tables import BATCH_NO, DETECTION_FEED
 from tallymark.streaming.job import MicroBatchJob
 
 
@@ -28,10 +29,10 @@ class ReportStream(MicroBatchJob):
     ):
         super().__init__(spark, output, landing)
         self._report = LiveReport(spark, output, limit)
-        self._locations = locations
+        self._locations = locations.snapshot()
 
-    def apply(self, label: str, records: DataFrame) -> None:
-        self._report.merge(label, records, self._locations)
+    def apply(self, number: int, records: DataFrame) -> None:
+        self._report.merge(records.withColumn(BATCH_NO, F.lit(number)), [number], self._locations)
 
     def result(self) -> DataFrame:
         return self._report.read()

@@ -2,18 +2,22 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
+from tallymark.operators.duplicates import keep_valid_with_count
 from tallymark.operators.lookup import Master
-from tallymark.plans.network import location_master
+from tallymark.plans.network import LATEST_UPDATE, location_master
 from tallymark.plans.stored import StoredLocations
-from tallymark.sources.scratch import scratch_folder
-from tallymark.sources.tables import LOCATION, LOCATION_ID, LOCATION_UPDATES, UPDATE_ID
-from tallymark.streaming.job import MicroBatchJob
+from tallymark.runtime.scratch import scratch_folder
+from tallymark.sources.tables import LOCATION, LOCATION_ID, LOCATION_UPDATES, UPDATE_ID, UPDATED_AT
+from tallymark.streaming.job import StreamJob, upsert_into
 
 
-class LocationStream(MicroBatchJob):
-    """Starts from ``locations`` and applies updates that arrive out of order or twice; older ones never win."""
+class LocationStream(StreamJob):
+    """Starts from ``locations`` and applies updates that arrive out of order or twice; undated ones are ignored.
+
+    Spark's state holds the latest update of every id, so an older one that arrives later never wins.
+    """
 
     source = LOCATION_UPDATES
     arrival_column = UPDATE_ID
@@ -21,18 +25,15 @@ class LocationStream(MicroBatchJob):
     def __init__(self, spark: SparkSession, locations: Master, output: str, landing: str | None = None):
         super().__init__(spark, output, landing)
         self._master = StoredLocations(spark, output)
-        self._locations = locations
-
-    def start(self, every: str | None = None, max_files: int | None = None) -> StreamingQuery:
-        self._master.load(self._locations.rows)
-        return super().start(every, max_files)
-
-    def apply(self, label: str, records: DataFrame) -> None:
-        self._master.merge(label, records)
+        self._master.load(locations.rows)
 
     def result(self) -> DataFrame:
         return self._master.table.read().select(LOCATION_ID, LOCATION, F.col(UPDATE_ID).alias("last_update_id"))
 
+    def _writer(self, records: DataFrame) -> DataStreamWriter:
+        latest = keep_valid_with_count(records.dropna(subset=[UPDATED_AT]), LATEST_UPDATE, "updates")
+        return upsert_into(self._master.table, latest.drop("updates"))
+
 
 def stream_location_master(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stream the location updates into a stored master, and return the final master."""
