@@ -22,6 +22,7 @@ from tallymark.jobs import (
 from tallymark.models import item_labels, item_mix, resend_risk, scenarios, volume
 from tallymark.plans import network
 from tallymark.streaming import alerts, enrich, hourly, live_ods, live_report, locations
+from tallymark.streaming.job import StreamJob
 
 Job = Callable[..., DataFrame]
 
@@ -32,6 +33,15 @@ _MODULES = (
     *(resend_risk, scenarios, item_labels, item_mix, volume),
 )
 
+STREAMS: dict[str, type[StreamJob]] = {
+    "ods": live_ods.OdsStream,
+    "enrich": enrich.EnrichStream,
+    "report": live_report.ReportStream,
+    "hourly": hourly.HourlyCountStream,
+    "alerts": alerts.DuplicateAlertStream,
+    "locations": locations.LocationStream,
+}
+
 
 def all_jobs() -> dict[str, Job]:
     """Every public function that starts with the parameters ``spark, data_dir`` and returns a DataFrame, by name."""

@@ -1,34 +1,19 @@
 """Jobs on the comma-joined text exports of detections."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DoubleType, IntegerType, LongType, StructType
 
 from tallymark.functions.ordering import as_text
 from tallymark.operators.relational import count_by
 from tallymark.plans.clean import clean_master
 from tallymark.plans.network import LAST_LOCATION
 from tallymark.runtime.scratch import scratch_folder
-from tallymark.sources.tables import (
-    DETECTED_AT,
-    DETECTION_LINES,
-    DETECTIONS,
-    LOCATION,
-    LOCATION_ID,
-    LOCATIONS,
-    schema_of,
-)
-from tallymark.sources.text_lines import TextLines
+from tallymark.sources.tables import DETECTION_LINES, LOCATION, LOCATION_ID, LOCATIONS
+from tallymark.sources.text_lines import TextLines, parse_schema
 
 # The fields of an export line. Its time is in milliseconds since 1970.
-EXPORT_SCHEMA = schema_of(
-    {
-        **DETECTIONS.types,
-        DETECTED_AT: LongType(),
-        "frame_no": IntegerType(),
-        "confidence": DoubleType(),
-        "verified": BooleanType(),
-    }
+EXPORT_SCHEMA = (
+    "geographical_location_oid bigint, video_camera_oid bigint, detection_oid bigint, item_name string, "
+    "timestamp_detected bigint, frame_no int, confidence double, verified boolean"
 )
 
 
@@ -36,26 +21,30 @@ def text_lines_typed_load(
     spark: SparkSession,
     data_dir: str,
     output: str | None = None,
-    schema: StructType = EXPORT_SCHEMA,
+    schema: str = EXPORT_SCHEMA,
     has_header: bool = True,
 ) -> DataFrame:
     """Load the export lines into the typed table ``typed``, and set malformed lines aside in ``quarantine``."""
     folder = output or scratch_folder(spark, "lines")
-    lines = TextLines(DETECTION_LINES.read(spark, data_dir), schema, has_header)
+    lines = _export_lines(spark, data_dir, schema, has_header)
     return lines.load(f"{folder}/typed", f"{folder}/quarantine", keep=["line_id"]).typed
 
 
 def cast_default_audit(
-    spark: SparkSession, data_dir: str, schema: StructType = EXPORT_SCHEMA, has_header: bool = True
+    spark: SparkSession, data_dir: str, schema: str = EXPORT_SCHEMA, has_header: bool = True
 ) -> DataFrame:
     """Per export file and field, the values that the typed load would silently replace with a default."""
-    return TextLines(DETECTION_LINES.read(spark, data_dir), schema, has_header).default_counts()
+    return _export_lines(spark, data_dir, schema, has_header).default_counts()
 
 
 def text_key_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export lines per location key as it was written, with the name of the location whose id reads exactly so."""
-    lines = TextLines(DETECTION_LINES.read(spark, data_dir), EXPORT_SCHEMA).well_formed()
-    keys = lines.select(F.get("fields", EXPORT_SCHEMA.names.index(LOCATION_ID)).alias("location_key"))
+    lines = _export_lines(spark, data_dir, EXPORT_SCHEMA, has_header=True)
+    keys = lines.well_formed().select(lines.text_of(LOCATION_ID).alias("location_key"))
     master = clean_master(LOCATIONS.read(spark, data_dir).withColumn(LOCATION_ID, as_text(LOCATION_ID)), LAST_LOCATION)
     named = master.lookup(count_by(keys, ["location_key"], "line_count"), ["location_key"], sample_from=keys)
     return named.select("location_key", LOCATION, "line_count")
+
+
+def _export_lines(spark: SparkSession, data_dir: str, schema: str, has_header: bool) -> TextLines:
+    return TextLines(DETECTION_LINES.read(spark, data_dir), parse_schema(schema), has_header)

@@ -13,7 +13,7 @@ from pyspark.sql.types import DataType, IntegerType, LongType, StringType
 from tallymark.operators.duplicates import keep_valid
 from tallymark.operators.lookup import Master
 from tallymark.operators.ranking import RANK, top_rows_per_group
-from tallymark.operators.relational import COUNT, total_by
+from tallymark.operators.relational import COUNT, count_by, total_by
 from tallymark.plans.network import EARLIEST_DETECTION, PAIR
 from tallymark.plans.report import write_report
 from tallymark.plans.spec import DEFAULT_LIMIT, ReportSpec
@@ -140,9 +140,9 @@ class StoredTotals:
         """The current totals."""
         return self.table.read().drop(*self._changes)
 
-    def load(self, amounts: DataFrame) -> None:
-        """Store the sums of ``amounts`` as the first totals."""
-        self.table.replace(INITIAL, total_by(amounts, self.table.keys, self._measures).withColumns(self._changes))
+    def load(self, totals: DataFrame) -> None:
+        """Store the first totals, one row per key."""
+        self.table.replace(INITIAL, totals.withColumns(self._changes))
 
     def add(self, label: str, amounts: DataFrame, key_filter: Column | None = None) -> None:
         """Add ``amounts``, which may be negative and repeat keys. Only the totals that change are written."""
@@ -170,7 +170,7 @@ class LiveReport:
     def load(self, clean_rows: DataFrame) -> None:
         """Start from a clean table."""
         self.ods.load(clean_rows)
-        self.counts.load(self._count_changes(INITIAL))
+        self.counts.load(count_by(self.ods.table.written_by(INITIAL), PAIR))
         self._publish()
 
     def merge(self, deliveries: DataFrame, batches: Sequence[int], locations: Master) -> None:
@@ -188,10 +188,9 @@ class LiveReport:
             self._publish()
 
     def _count_changes(self, label: str) -> DataFrame:
-        written = self.ods.table.written_by(label)
-        gained = written.select(*PAIR, F.lit(1).alias(COUNT))
-        lost = written.filter(F.col(REPLACED).isNotNull()).select(f"{REPLACED}.*", F.lit(-1).alias(COUNT))
-        return gained.unionByName(lost)
+        gained = F.struct(*PAIR, F.lit(1).alias(COUNT))
+        lost = F.when(F.col(REPLACED).isNotNull(), F.col(REPLACED).withField(COUNT, F.lit(-1)))
+        return self.ods.table.written_by(label).select(F.inline(F.array(gained, lost))).dropna(subset=[COUNT])
 
     def _publish(self) -> None:
         write_report(self.counts.read().filter(F.col(COUNT) > 0), self._report, self.report_path)

@@ -4,10 +4,17 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-from tallymark.runtime.settings import SHUFFLE_PARTITIONS
+from tallymark.runtime.settings import SHUFFLE_PARTITIONS, set_defaults
 
-# Recording the Python call site of every column expression takes longer than planning most of these jobs.
-_STARTUP_SETTINGS = {"spark.python.sql.dataFrameDebugging.enabled": "false"}
+_STARTUP_SETTINGS = {
+    # Recording the Python call site of every column expression takes longer than planning most of these jobs.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A merge generates more classes than Spark keeps by default, and the next batch needs the same ones.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
+# Left alone, every sort and aggregation of every task starts by clearing a page of up to 64 MB.
+_SINGLE_MACHINE_STARTUP_SETTINGS = {"spark.buffer.pageSize": "4m"}
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -16,19 +23,20 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     Without ``master``, the cluster and its sizing come from ``spark-submit`` and ``spark-defaults.conf``.
     On a single machine, partitioning that nobody has set is fitted to the number of cores.
     """
-    builder = SparkSession.builder.appName("tallymark").config(map={**_STARTUP_SETTINGS, **(settings or {})})
-    spark = (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("tallymark").config(map=_STARTUP_SETTINGS)
+    if master:
+        builder = builder.master(master).config(map=_SINGLE_MACHINE_STARTUP_SETTINGS if _is_local(master) else {})
+    spark = builder.config(map=dict(settings or {})).getOrCreate()
     if is_single_machine(spark):
-        fitted = {
-            SHUFFLE_PARTITIONS: str(spark.sparkContext.defaultParallelism),
-            "spark.sql.files.openCostInBytes": "512k",
-        }
-        for name, value in fitted.items():
-            if spark.conf.get(name, None) is None:
-                spark.conf.set(name, value)
+        cores = spark.sparkContext.defaultParallelism
+        set_defaults(spark, {SHUFFLE_PARTITIONS: str(cores), "spark.sql.files.openCostInBytes": "1m"})
     return spark
 
 
 def is_single_machine(spark: SparkSession) -> bool:
     """Whether all tasks run on this machine and so see its disk."""
-    return spark.sparkContext.master.startswith("local")
+    return _is_local(spark.sparkContext.master)
+
+
+def _is_local(master: str) -> bool:
+    return master.startswith("local")

@@ -5,11 +5,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
+from pyspark.errors import ParseException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
-from tallymark.errors import OutputError
+from tallymark.errors import ConfigError, OutputError
 from tallymark.functions.columns import columns
 from tallymark.functions.parsing import parse_or_default, parse_or_null
 from tallymark.sources.parquet import require_apart, write_parquet
@@ -17,6 +18,17 @@ from tallymark.sources.parquet import require_apart, write_parquet
 _log = logging.getLogger(__name__)
 
 
+def parse_schema(text: str) -> StructType:
+    """The schema that ``text`` describes, as in ``"id bigint, name string"``."""
+    try:
+        schema = StructType.fromDDL(text)
+    except ParseException as error:
+        raise ConfigError(f"{text!r} is not a list of column names with their types") from error
+    if not isinstance(schema, StructType):
+        raise ConfigError(f"{text!r} names no columns")
+    return schema
+
+
 class LoadedLines(NamedTuple):
     """The two outputs of a load, as stored."""
 
@@ -41,6 +53,10 @@ class TextLines:
         """The data lines that have one field per column, with their texts as the array ``fields``."""
         return self._data_lines().filter(self._is_well_formed())
 
+    def text_of(self, name: str) -> Column:
+        """The unparsed text of the field ``name`` in a row of ``well_formed``."""
+        return F.get("fields", self.schema.names.index(name))
+
     def malformed(self) -> DataFrame:
         """The data lines that are null or have another number of fields, with that ``field_count``."""
         rejected = self._data_lines().filter(~self._is_well_formed())
@@ -75,5 +91,5 @@ class TextLines:
     def _is_well_formed(self) -> Column:
         return F.array_size("fields").eqNullSafe(len(self.schema))
 
-    def _fields(self) -> list[tuple]:
-        return [(field, F.get("fields", position)) for position, field in enumerate(self.schema)]
+    def _fields(self) -> list[tuple[StructField, Column]]:
+        return [(field, self.text_of(field.name)) for field in self.schema]

@@ -11,7 +11,7 @@ from tallymark.plans.stored import batch_label
 from tallymark.runtime.scratch import materialize, scratch_folder
 from tallymark.sources.keyed_table import KeyedTable
 from tallymark.sources.parquet import read_output, write_parquet
-from tallymark.sources.tables import DELIVERY_ID, DETECTION_FEED, DETECTION_ID, DETECTIONS, RECEIVED_AT, schema_of
+from tallymark.sources.tables import DELIVERY_ID, DETECTION_ID, DETECTIONS, RECEIVED_AT, schema_of
 from tallymark.streaming.job import MicroBatchJob
 
 _FIRST = "first_delivery_id"
@@ -30,8 +30,8 @@ class DuplicateAlertStream(MicroBatchJob):
     per id and one per different record, so an id with millions of versions is spread like any other rows.
     """
 
-    def __init__(self, spark: SparkSession, output: str, landing: str | None = None):
-        super().__init__(spark, output, landing)
+    def __init__(self, spark: SparkSession, data_dir: str, output: str, landing: str | None = None):
+        super().__init__(spark, data_dir, output, landing)
         ids = schema_of({DETECTION_ID: LongType(), **_ID_HISTORY})
         versions = schema_of({**DETECTIONS.types, DELIVERY_ID: LongType()})
         self._ids = KeyedTable(spark, f"{output}/ids", ids, [DETECTION_ID])
@@ -76,5 +76,4 @@ class DuplicateAlertStream(MicroBatchJob):
 
 def stream_duplicate_alerts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stream the feed and return one alert per repeated detection id, marked identical or conflicting."""
-    job = DuplicateAlertStream(spark, output or scratch_folder(spark, "stream"))
-    return job.backfill(DETECTION_FEED.read(spark, data_dir))
+    return DuplicateAlertStream(spark, data_dir, output or scratch_folder(spark, "stream")).backfill()

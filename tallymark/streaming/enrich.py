@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallymark.operators.lookup import Master
 from tallymark.plans.network import camera_master, location_master
 from tallymark.runtime.scratch import scratch_folder
 from tallymark.sources.parquet import read_output
@@ -14,12 +13,10 @@ from tallymark.streaming.job import StreamJob
 class EnrichStream(StreamJob):
     """Appends each delivery exactly once, with its location name and camera model, to a Parquet folder."""
 
-    def __init__(
-        self, spark: SparkSession, locations: Master, cameras: Master, output: str, landing: str | None = None
-    ):
-        super().__init__(spark, output, landing)
-        self._locations = locations.snapshot()
-        self._cameras = cameras.snapshot()
+    def __init__(self, spark: SparkSession, data_dir: str, output: str, landing: str | None = None):
+        super().__init__(spark, data_dir, output, landing)
+        self._locations = location_master(spark, data_dir).snapshot()
+        self._cameras = camera_master(spark, data_dir).snapshot()
         self._path = f"{output}/deliveries"
 
     def result(self) -> DataFrame:
@@ -36,6 +33,4 @@ class EnrichStream(StreamJob):
 
 def stream_feed_enrich(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stream every delivery into a table with its location name and camera model, and return the table."""
-    masters = location_master(spark, data_dir), camera_master(spark, data_dir)
-    job = EnrichStream(spark, *masters, output or scratch_folder(spark, "stream"))
-    return job.backfill(DETECTION_FEED.read(spark, data_dir))
+    return EnrichStream(spark, data_dir, output or scratch_folder(spark, "stream")).backfill()

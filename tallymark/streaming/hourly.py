@@ -10,7 +10,7 @@ from tallymark.plans.stored import StoredTotals, batch_label
 from tallymark.runtime.scratch import scratch_folder
 from tallymark.sources.keyed_table import KeyedTable
 from tallymark.sources.parquet import read_output, write_parquet
-from tallymark.sources.tables import DETECTED_AT, DETECTION_FEED, DETECTION_ID, LOCATION_ID, RECEIVED_AT, schema_of
+from tallymark.sources.tables import DETECTED_AT, DETECTION_ID, LOCATION_ID, RECEIVED_AT, schema_of
 from tallymark.streaming.job import MicroBatchJob
 
 MAX_DELAY_HOURS = 24
@@ -31,9 +31,14 @@ class HourlyCountStream(MicroBatchJob):
     """
 
     def __init__(
-        self, spark: SparkSession, output: str, landing: str | None = None, max_delay_hours: int = MAX_DELAY_HOURS
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        output: str,
+        landing: str | None = None,
+        max_delay_hours: int = MAX_DELAY_HOURS,
     ):
-        super().__init__(spark, output, landing)
+        super().__init__(spark, data_dir, output, landing)
         counted_ids = schema_of({**_GROUP, DETECTION_ID: LongType()})
         self._counted_ids = KeyedTable(spark, f"{output}/counted_ids", counted_ids, counted_ids.names)
         self._counts = StoredTotals(spark, f"{output}/counts", _GROUP, _MEASURES)
@@ -72,5 +77,5 @@ def stream_hourly_counts(
     spark: SparkSession, data_dir: str, output: str | None = None, max_delay_hours: int = MAX_DELAY_HOURS
 ) -> DataFrame:
     """Stream the feed into counts per location and hour, setting late deliveries aside, and return the counts."""
-    job = HourlyCountStream(spark, output or scratch_folder(spark, "stream"), max_delay_hours=max_delay_hours)
-    return job.backfill(DETECTION_FEED.read(spark, data_dir))
+    output = output or scratch_folder(spark, "stream")
+    return HourlyCountStream(spark, data_dir, output, max_delay_hours=max_delay_hours).backfill()

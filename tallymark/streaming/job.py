@@ -30,14 +30,15 @@ class StreamJob(ABC):
     """A job that reads the Parquet files arriving in ``landing`` and keeps its results in ``output``.
 
     The checkpoint lies in ``output`` too, so a job started again on the same folders goes on where it stopped.
-    ``landing`` defaults to a folder inside ``output``.
+    Masters are read once from ``data_dir``. ``landing`` defaults to a folder inside ``output``.
     """
 
     source: Table = DETECTION_FEED
     arrival_column: str = RECEIVED_AT
 
-    def __init__(self, spark: SparkSession, output: str, landing: str | None = None):
+    def __init__(self, spark: SparkSession, data_dir: str, output: str, landing: str | None = None):
         self.spark = spark
+        self.data_dir = data_dir
         self.output = output
         self.landing = landing or f"{output}/landing"
 
@@ -65,11 +66,12 @@ class StreamJob(ABC):
         """Process what has landed and wait until that is done."""
         self.start(max_files=max_files).awaitTermination()
 
-    def backfill(self, records: DataFrame, increments: int = BACKFILL_INCREMENTS) -> DataFrame:
-        """Land stored ``records`` in order of arrival, catching up after each increment, and return the result.
+    def backfill(self, increments: int = BACKFILL_INCREMENTS) -> DataFrame:
+        """Land the source table of the data folder in order of arrival, piece by piece, and return the result.
 
         The cuts and the landed increments are noted in ``output``, so a stopped backfill can be started again.
         """
+        records = self.source.read(self.spark, self.data_dir)
         notes = StoragePath(self.spark, f"{self.output}/backfill")
         if not (notes / "landed-0").exists():
             (notes / "cuts").write_text("\n".join(_even_cuts(records, self.arrival_column, increments)))

@@ -5,11 +5,10 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import LongType, StringType
 
 from tallymark.operators.duplicates import keep_valid_with_count
-from tallymark.operators.lookup import Master
 from tallymark.plans.network import EARLIEST_DETECTION, location_master
 from tallymark.runtime.scratch import scratch_folder
 from tallymark.sources.keyed_table import KeyedTable
-from tallymark.sources.tables import DETECTION_FEED, DETECTION_ID, DETECTIONS, LOCATION, schema_of
+from tallymark.sources.tables import DETECTION_ID, DETECTIONS, LOCATION, schema_of
 from tallymark.streaming.job import StreamJob, upsert_into
 
 
@@ -19,11 +18,11 @@ class OdsStream(StreamJob):
     Spark's state holds the best record of every id. A better one may come at any later time, so no state expires.
     """
 
-    def __init__(self, spark: SparkSession, locations: Master, output: str, landing: str | None = None):
-        super().__init__(spark, output, landing)
+    def __init__(self, spark: SparkSession, data_dir: str, output: str, landing: str | None = None):
+        super().__init__(spark, data_dir, output, landing)
         schema = schema_of({**DETECTIONS.types, LOCATION: StringType(), "delivery_count": LongType()})
         self._table = KeyedTable(spark, f"{output}/ods", schema, [DETECTION_ID])
-        self._locations = locations.snapshot()
+        self._locations = location_master(spark, data_dir).snapshot()
 
     def result(self) -> DataFrame:
         return self._table.read()
@@ -35,5 +34,4 @@ class OdsStream(StreamJob):
 
 def stream_ods_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stream the feed into a clean table with one valid, named row per detection, and return the table."""
-    job = OdsStream(spark, location_master(spark, data_dir), output or scratch_folder(spark, "stream"))
-    return job.backfill(DETECTION_FEED.read(spark, data_dir))
+    return OdsStream(spark, data_dir, output or scratch_folder(spark, "stream")).backfill()

@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymark.operators.lookup import Master
 from tallymark.plans.network import location_master
 from tallymark.plans.spec import DEFAULT_LIMIT
 from tallymark.plans.stored import LiveReport
 from tallymark.runtime.scratch import scratch_folder
-from tallymark.sources.tables import BATCH_NO, DETECTION_FEED
+from tallymark.sources.tables import BATCH_NO
 from tallymark.streaming.job import MicroBatchJob
 
 
@@ -20,16 +19,11 @@ class ReportStream(MicroBatchJob):
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        locations: Master,
-        output: str,
-        landing: str | None = None,
-        limit: int = DEFAULT_LIMIT,
+        self, spark: SparkSession, data_dir: str, output: str, landing: str | None = None, limit: int = DEFAULT_LIMIT
     ):
-        super().__init__(spark, output, landing)
+        super().__init__(spark, data_dir, output, landing)
         self._report = LiveReport(spark, output, limit)
-        self._locations = locations.snapshot()
+        self._locations = location_master(spark, data_dir).snapshot()
 
     def apply(self, number: int, records: DataFrame) -> None:
         self._report.merge(records.withColumn(BATCH_NO, F.lit(number)), [number], self._locations)
@@ -42,5 +36,4 @@ def stream_top_items_report(
     spark: SparkSession, data_dir: str, output: str | None = None, limit: int = DEFAULT_LIMIT
 ) -> DataFrame:
     """Stream the feed through the main job, and return the final top report."""
-    job = ReportStream(spark, location_master(spark, data_dir), output or scratch_folder(spark, "stream"), limit=limit)
-    return job.backfill(DETECTION_FEED.read(spark, data_dir))
+    return ReportStream(spark, data_dir, output or scratch_folder(spark, "stream"), limit=limit).backfill()

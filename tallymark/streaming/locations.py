@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallymark.operators.duplicates import keep_valid_with_count
-from tallymark.operators.lookup import Master
-from tallymark.plans.network import LATEST_UPDATE, location_master
+from tallymark.plans.network import LATEST_UPDATE, valid_locations
 from tallymark.plans.stored import StoredLocations
 from tallymark.runtime.scratch import scratch_folder
 from tallymark.sources.tables import LOCATION, LOCATION_ID, LOCATION_UPDATES, UPDATE_ID, UPDATED_AT
@@ -22,10 +21,10 @@ class LocationStream(StreamJob):
     source = LOCATION_UPDATES
     arrival_column = UPDATE_ID
 
-    def __init__(self, spark: SparkSession, locations: Master, output: str, landing: str | None = None):
-        super().__init__(spark, output, landing)
+    def __init__(self, spark: SparkSession, data_dir: str, output: str, landing: str | None = None):
+        super().__init__(spark, data_dir, output, landing)
         self._master = StoredLocations(spark, output)
-        self._master.load(locations.rows)
+        self._master.load(valid_locations(spark, data_dir))
 
     def result(self) -> DataFrame:
         return self._master.table.read().select(LOCATION_ID, LOCATION, F.col(UPDATE_ID).alias("last_update_id"))
@@ -37,5 +36,4 @@ class LocationStream(StreamJob):
 
 def stream_location_master(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stream the location updates into a stored master, and return the final master."""
-    job = LocationStream(spark, location_master(spark, data_dir), output or scratch_folder(spark, "stream"))
-    return job.backfill(LOCATION_UPDATES.read(spark, data_dir))
+    return LocationStream(spark, data_dir, output or scratch_folder(spark, "stream")).backfill()
