@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from tallymark.jobs import (
     analysis,
+    cameras,
     duplicate_causes,
     duplicates,
     estimates,
@@ -21,15 +22,15 @@ from tallymark.jobs import (
 )
 from tallymark.models import item_labels, item_mix, resend_risk, scenarios, volume
 from tallymark.plans import network
-from tallymark.streaming import alerts, enrich, hourly, live_ods, live_report, locations
+from tallymark.streaming import alerts, arrivals, enrich, hourly, live_ods, live_report, locations
 from tallymark.streaming.job import StreamJob
 
 Job = Callable[..., DataFrame]
 
 _MODULES = (
-    *(reports, network, ods, duplicates, duplicate_causes, skew, text_exports, quality, analysis, estimates),
+    *(reports, network, ods, duplicates, duplicate_causes, skew, text_exports, quality, cameras, analysis, estimates),
     *(feed, master_updates),
-    *(live_ods, enrich, live_report, hourly, alerts, locations),
+    *(live_ods, enrich, live_report, hourly, arrivals, alerts, locations),
     *(resend_risk, scenarios, item_labels, item_mix, volume),
 )
 
@@ -38,6 +39,7 @@ STREAMS: dict[str, type[StreamJob]] = {
     "enrich": enrich.EnrichStream,
     "report": live_report.ReportStream,
     "hourly": hourly.HourlyCountStream,
+    "arrivals": arrivals.ArrivalStream,
     "alerts": alerts.DuplicateAlertStream,
     "locations": locations.LocationStream,
 }

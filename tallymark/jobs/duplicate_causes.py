@@ -1,28 +1,29 @@
 """Where duplicates come from, and what they do to the report."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallymark.functions.ordering import ascending, descending
 from tallymark.operators.clusters import linked_clusters
-from tallymark.operators.duplicates import CONFLICTING, FLAG, IDENTICAL, flag_duplicates
+from tallymark.operators.duplicates import CONFLICTING, FLAG, IDENTICAL, flag_duplicates, keep_valid
 from tallymark.operators.ranking import rank_rows
 from tallymark.operators.relational import count_by, total_by
 from tallymark.operators.skew import route_by_weight
 from tallymark.operators.temporal import episodes
-from tallymark.plans.network import EARLIEST_DETECTION, LAST_DETECTION, PAIR, SIGHTING, clean_table, valid_detections
+from tallymark.plans.network import EARLIEST_DETECTION, LAST_DETECTION, PAIR, SIGHTING, clean_table
 from tallymark.sources.tables import CAMERA_ID, DETECTED_AT, DETECTION_ID, DETECTIONS, ITEM, LOCATION_ID
 
 
 def duplicate_conflict_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each detection id with different rows: how many versions it has and in which columns they disagree."""
-    # Once the rows of an id lie together, both groupings need no further shuffle. Heavy ids must not lie together.
-    return route_by_weight(
-        DETECTIONS.read(spark, data_dir),
-        [DETECTION_ID],
-        light=lambda rows: _conflict_patterns(rows.repartition(DETECTION_ID)),
-        heavy=_conflict_patterns,
-    )
+
+    def of_repeated_ids(rows: DataFrame) -> DataFrame:
+        """With the rows of each id together, the many ids that occur once are dropped without a further shuffle."""
+        counted = rows.withColumn("rows_of_id", F.count("*").over(Window.partitionBy(DETECTION_ID)))
+        return _conflict_patterns(counted.filter(F.col("rows_of_id") > 1))
+
+    detections = DETECTIONS.read(spark, data_dir)
+    return route_by_weight(detections, [DETECTION_ID], light=of_repeated_ids, heavy=_conflict_patterns)
 
 
 def camera_duplicate_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,8 +58,9 @@ def keep_rule_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeat_sighting_episodes(spark: SparkSession, data_dir: str, gap_seconds: int = 30) -> DataFrame:
     """A camera's rapid repeat detections of one item as episodes, so that a lingering object counts once."""
-    attributed = valid_detections(spark, data_dir).filter(F.col(CAMERA_ID).isNotNull())
-    return episodes(attributed, [CAMERA_ID, ITEM], DETECTED_AT, gap_seconds, "detection_count")
+    detections = DETECTIONS.read(spark, data_dir)
+    attributed = keep_valid(detections, EARLIEST_DETECTION).dropna(subset=[CAMERA_ID])
+    return episodes(attributed, [CAMERA_ID, ITEM], DETECTED_AT, gap_seconds, "detection_count", sample_from=detections)
 
 
 def duplicate_chain_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

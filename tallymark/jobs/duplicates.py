@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallymark.operators.duplicates import CONFLICTING, FLAG, IDENTICAL, VALID, KeepRule, exceptions, flag_duplicates
 from tallymark.operators.sampling import sample_per_stratum
 from tallymark.plans.network import EARLIEST_DETECTION, LAST_DETECTION, LAST_LOCATION, SIGHTING
-from tallymark.runtime.scratch import scratch_folder
+from tallymark.runtime.scratch import materialize, scratch_folder
 from tallymark.sources.parquet import write_parquet
 from tallymark.sources.tables import (
     CAMERA_ID,
@@ -57,7 +57,7 @@ def duplicate_exception_export(spark: SparkSession, data_dir: str, output: str |
 def exception_review_sample(spark: SparkSession, data_dir: str, size: int = 5, seed: int = 0) -> DataFrame:
     """A repeatable random sample of the rejected detections of each location and flag, for people to look at."""
     flagged = flag_duplicates(DETECTIONS.read(spark, data_dir), EARLIEST_DETECTION, copy_number_as="copy_no")
-    drawn = sample_per_stratum(exceptions(flagged), [LOCATION_ID, FLAG], size, seed)
+    drawn = sample_per_stratum(materialize(exceptions(flagged)), [LOCATION_ID, FLAG], size, seed)
     return drawn.select(LOCATION_ID, FLAG, "sample_no", "stratum_rows", CAMERA_ID, DETECTION_ID, ITEM, DETECTED_AT)
 
 

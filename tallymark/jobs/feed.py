@@ -2,27 +2,44 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallymark.operators.lookup import Master
 from tallymark.plans.network import EARLIEST_DETECTION, clean_table
 from tallymark.plans.spec import DEFAULT_LIMIT
-from tallymark.plans.stored import LiveReport, StoredOds, batch_label
+from tallymark.plans.stored import INITIAL, REPLACED, LiveReport, StoredOds, batch_label
 from tallymark.runtime.scratch import materialize, scratch_folder
 from tallymark.sources.parquet import write_parquet
 from tallymark.sources.tables import BATCH_NO, DELIVERY_ID, DETECTION_FEED, DETECTION_ID, DETECTIONS
 
+_ROW_KINDS = ("delivered_rows", "inserted_rows", "replacing_rows")
+
 
 def ods_feed_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the clean table, merge every feed batch that it has not seen yet, and return the final table."""
-    table, feed = clean_table(spark, data_dir), DETECTION_FEED.read(spark, data_dir)
-    ods = StoredOds(spark, output or scratch_folder(spark, "ods"))
-    ods.load(table.rows())
-    ods.merge(feed, batch_numbers(feed), table.master)
+    ods, _ = _merge_feed(spark, data_dir, output)
     return ods.read()
 
 
+def feed_batch_reconciliation(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Control totals of the merge: each batch's deliveries as inserted, replacing or rejected, and the table's size.
+
+    They are read from what the table in ``output`` has recorded; batches that it lacks are merged first.
+    """
+    ods, batches = _merge_feed(spark, data_dir, output)
+    written = ods.table.written_by(INITIAL, *map(batch_label, batches))
+    kind = F.when(F.col(REPLACED).isNull(), "inserted_rows").otherwise("replacing_rows")
+    delivered = DETECTION_FEED.read(spark, data_dir).select(BATCH_NO, F.lit("delivered_rows").alias("kind"))
+    tallies = (F.count_if(F.col("kind") == name).alias(name) for name in _ROW_KINDS)
+    one_row_per_batch = delivered.union(written.select(BATCH_NO, kind)).groupBy(BATCH_NO).agg(*tallies)
+    balance = {
+        "rejected_rows": F.col("delivered_rows") - F.col("inserted_rows") - F.col("replacing_rows"),
+        "table_rows": F.sum("inserted_rows").over(Window.orderBy(F.asc_nulls_first(BATCH_NO))),
+    }
+    return one_row_per_batch.withColumns(balance).dropna(subset=[BATCH_NO])
+
+
 def report_counts_refresh(
     spark: SparkSession, data_dir: str, output: str | None = None, limit: int = DEFAULT_LIMIT
 ) -> DataFrame:
@@ -72,3 +89,12 @@ def screen_deliveries(deliveries: DataFrame, detections: DataFrame) -> DataFrame
         .otherwise("conflicting")
     )
     return compared.select(*deliveries.columns, status.alias("status"))
+
+
+def _merge_feed(spark: SparkSession, data_dir: str, output: str | None) -> tuple[StoredOds, list[int]]:
+    """The stored clean table, brought up to date, and the numbers of the feed's batches."""
+    table, feed = clean_table(spark, data_dir), DETECTION_FEED.read(spark, data_dir)
+    ods, batches = StoredOds(spark, output or scratch_folder(spark, "ods")), batch_numbers(feed)
+    ods.load(table.rows())
+    ods.merge(feed, batches, table.master)
+    return ods, batches

@@ -9,12 +9,11 @@ from tallymark.errors import InputError
 from tallymark.functions.text import normal_form
 from tallymark.functions.times import clock_time
 from tallymark.operators.clusters import CLUSTER_ID, CLUSTER_SIZE, linked_clusters
-from tallymark.operators.duplicates import keep_valid
 from tallymark.operators.joins import join_on, without_keys
 from tallymark.operators.profile import profile_columns
 from tallymark.operators.relational import COUNT, count_by
 from tallymark.operators.skew import with_group_values
-from tallymark.plans.network import EARLIEST_DETECTION, camera_master, valid_detections, valid_locations
+from tallymark.plans.network import valid_detections, valid_locations
 from tallymark.runtime.scratch import materialize
 from tallymark.sources.parquet import read_parquet, schema_differences
 from tallymark.sources.tables import (
@@ -85,21 +84,6 @@ def item_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return variants.select(ITEM, "normal_form", COUNT, F.col("commonest")[ITEM].alias("preferred_name"))
 
 
-def camera_location_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cameras that report from another location than the one they are registered at."""
-    detections, cameras = DETECTIONS.read(spark, data_dir), camera_master(spark, data_dir)
-    reported = (
-        keep_valid(detections, EARLIEST_DETECTION)
-        .dropna(subset=[CAMERA_ID])
-        .groupBy(CAMERA_ID, F.col(LOCATION_ID).alias("reported_location_oid"))
-        .agg(F.count("*").alias("detection_count"), F.max(DETECTED_AT).alias("last_seen"))
-    )
-    compared = cameras.lookup(reported, take={LOCATION_ID: "registered_location_oid"}, sample_from=detections)
-    return compared.filter(F.col("reported_location_oid") != F.col("registered_location_oid")).select(
-        CAMERA_ID, "reported_location_oid", "registered_location_oid", "detection_count", "last_seen"
-    )
-
-
 def location_alias_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every location id with the cluster of ids it ever shared a name with, directly or through others."""
     updates = LOCATION_UPDATES.read(spark, data_dir).select(*LOCATIONS.columns)

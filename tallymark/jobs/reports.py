@@ -8,6 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymark.functions.text import normal_form
 from tallymark.functions.times import day_of
 from tallymark.operators.duplicates import KeepRule
 from tallymark.operators.ranking import RANK, top_rows_per_group
@@ -21,7 +22,7 @@ from tallymark.plans.network import (
     named_detections,
     named_detections_in,
 )
-from tallymark.plans.report import report_order, run_report
+from tallymark.plans.report import build_report, report_order, run_report, write_report
 from tallymark.plans.spec import DEFAULT_LIMIT, CleanSpec, InputSpec, ReportSpec
 from tallymark.plans.staged import StagedRun
 from tallymark.runtime.scratch import materialize, scratch_folder
@@ -85,6 +86,27 @@ def top_items_report_text_order(
     return item_report(spark, *_report_paths(spark, data_dir, output), limit, text_order=True)
 
 
+def report_order_comparison(spark: SparkSession, data_dir: str, limit: int = DEFAULT_LIMIT) -> DataFrame:
+    """The top reports in numeric order and in text order side by side, to show what a migration changes.
+
+    A rank is null where the pair is not in that report.
+    """
+    counts = materialize(clean_table(spark, data_dir).counts(PAIR))
+    by_number = build_report(counts, ReportSpec(PAIR, limit))
+    by_text = build_report(counts, ReportSpec(PAIR, limit, text_order=True)).withColumnRenamed(RANK, "text_order_rank")
+    either = by_number.unionByName(by_text, allowMissingColumns=True)
+    return either.groupBy(*PAIR, COUNT).agg(*(F.min(rank).alias(rank) for rank in (RANK, "text_order_rank")))
+
+
+def merged_label_report(
+    spark: SparkSession, data_dir: str, output: str | None = None, limit: int = DEFAULT_LIMIT
+) -> DataFrame:
+    """The top report with item labels counted together when they differ only in case or white space."""
+    report = ReportSpec((LOCATION, "normal_form"), limit)
+    counts = clean_table(spark, data_dir).counts(PAIR).withColumn("normal_form", normal_form(F.col(ITEM)))
+    return write_report(counts, report, output or scratch_folder(spark, "report"))
+
+
 def camera_model_report(
     spark: SparkSession, data_dir: str, output: str | None = None, limit: int = DEFAULT_LIMIT
 ) -> DataFrame:

@@ -126,7 +126,8 @@ def _mark_by_sorting(rows: DataFrame, rule: KeepRule, kept: Sequence[str]) -> Da
 
 def _mark_by_counting(rows: DataFrame, rule: KeepRule, kept: Sequence[str]) -> DataFrame:
     """Never groups rows by key: copies collapse into counted versions, which are marked and expanded again."""
-    record, best = rule.record(rows.columns), F.col("_best")
+    # The count never decides. It makes both uses of the versions the same plan, which Spark then computes once.
+    record, best = rule.record(rows.columns).withField("_copies", F.col("_copies")), F.col("_best")
     versions = join_back(count_by(rows, rows.columns, "_copies"), rule.keys, {"_best": rule.best(record)})
     marks = {
         "_is_valid": (record == best) & (F.col("_copy_number") == 1),

@@ -1,32 +1,40 @@
 """Column statistics for checking an input before it is used."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField
 
 from tallymark.functions.columns import column
+from tallymark.operators.relational import COUNT, count_by
 
 
 def profile_columns(rows: DataFrame) -> DataFrame:
-    """One row per column, from a single scan: rows, nulls and exact distinct values.
+    """One row per column: rows, nulls and exact distinct values.
 
     For text columns also the empty values, the values with a comma, and the greatest length in code points.
+    Each column is scanned on its own, which for Parquet adds up to reading the table once.
     """
-    return rows.agg(F.array(*map(_statistics, rows.schema)).alias("columns")).select(F.inline("columns"))
+    return reduce(DataFrame.union, (_profile(rows, field) for field in rows.schema))
+
+
+def _profile(rows: DataFrame, field: StructField) -> DataFrame:
+    value = F.col("value")
 
+    def rows_where(condition: Column) -> Column:
+        return F.zeroifnull(F.sum(F.when(condition, F.col(COUNT))))
 
-def _statistics(field: StructField) -> Column:
-    value = column(field.name)
     if isinstance(field.dataType, StringType):
-        empty, comma = F.count_if(value == ""), F.count_if(value.contains(","))
+        empty, comma = rows_where(value == ""), rows_where(value.contains(","))
         longest = F.zeroifnull(F.max(F.length(value)))
     else:
         empty = comma = longest = F.lit(None)
-    return F.struct(
+    return count_by(rows.select(column(field.name).alias("value")), ["value"]).agg(
         F.lit(field.name).alias("column_name"),
-        F.count("*").alias("row_count"),
-        F.count_if(value.isNull()).alias("null_count"),
-        F.count_distinct(value).alias("distinct_count"),
+        F.zeroifnull(F.sum(COUNT)).alias("row_count"),
+        rows_where(value.isNull()).alias("null_count"),
+        F.count(value).alias("distinct_count"),
         empty.cast("bigint").alias("empty_count"),
         comma.cast("bigint").alias("comma_count"),
         longest.cast("int").alias("max_length"),

@@ -19,7 +19,10 @@ from tallymark.runtime.settings import heavy_key_rows, shuffle_partitions
 # Bounds what is collected and broadcast. A key that misses the list holds under 0.01% of the rows.
 MAX_HEAVY_KEYS = 10_000
 
-_SAMPLED_ROWS_PER_HEAVY_KEY = 200
+# So few rows never hold up a task.
+_HARMLESS_ROWS = 10_000
+
+_SAMPLED_ROWS_PER_HEAVY_KEY = 100
 
 Route = Callable[[DataFrame], DataFrame]
 
@@ -39,12 +42,18 @@ class HeavyKeys:
 
 
 def find_heavy_keys(rows: DataFrame, key: Sequence[Column]) -> HeavyKeys:
-    """The keys that appear to hold at least ``spark.tallymark.heavyKeyRows`` rows. Reads only the key columns."""
-    threshold = heavy_key_rows(rows.sparkSession)
-    fraction = min(1.0, _SAMPLED_ROWS_PER_HEAVY_KEY / threshold)
-    sampled = rows.select(F.xxhash64(*key).alias("hash")).sample(fraction, seed=0).groupBy("hash").count()
-    heaviest = sampled.filter(F.col("count") >= threshold * fraction).orderBy(F.desc("count")).limit(MAX_HEAVY_KEYS)
-    return HeavyKeys(tuple(row.hash for row in heaviest.collect()))
+    """The keys that appear to fill half a shuffle partition, or to hold ``spark.tallymark.heavyKeyRows`` rows if set.
+
+    Only the key columns are read.
+    """
+    chosen = heavy_key_rows(rows.sparkSession)
+    fraction = min(1.0, _SAMPLED_ROWS_PER_HEAVY_KEY / (chosen or _HARMLESS_ROWS))
+    sample = rows.select(F.xxhash64(*key).alias("hash")).sample(fraction, seed=0)
+    large = sample.rollup("hash").count().filter(F.col("count") >= (chosen or _HARMLESS_ROWS) * fraction)
+    counts = dict(large.orderBy(F.desc("count")).limit(MAX_HEAVY_KEYS).collect())
+    sample_size = counts.pop(None, 0)
+    least = 0 if chosen else sample_size / shuffle_partitions(rows.sparkSession) / 2
+    return HeavyKeys(tuple(hashed for hashed, count in counts.items() if count >= least))
 
 
 def route_by_weight(
@@ -86,7 +95,7 @@ def repeat_rows(rows: DataFrame, times: str, number_as: str) -> DataFrame:
     A row with very many copies is first cut into runs, which different tasks then expand.
     """
     spark, copies, start = rows.sparkSession, column(times), F.col("_run_start")
-    run_length = heavy_key_rows(spark)
+    run_length = heavy_key_rows(spark) or _HARMLESS_ROWS
     single_runs = rows.filter(copies <= run_length).withColumn("_run_start", F.lit(1))
     spread_runs = (
         rows.filter(copies > run_length)

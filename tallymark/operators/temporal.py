@@ -2,13 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallymark.errors import ConfigError
 from tallymark.functions.columns import column, columns
 from tallymark.functions.times import period_number
 from tallymark.operators.running import Over, running_max, running_min, running_total, with_running
+from tallymark.operators.skew import route_by_weight
 
 VALID_FROM = "valid_from"
 
@@ -71,29 +72,67 @@ def lookup_as_of(
     return timeline.filter(version.isNull()).select(*columns(rows.columns), found.alias(value))
 
 
-def episodes(rows: DataFrame, keys: Sequence[str], time: str, gap_seconds: int, count_as: str) -> DataFrame:
+def episodes(
+    rows: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    gap_seconds: int,
+    count_as: str,
+    sample_from: DataFrame | None = None,
+) -> DataFrame:
     """One row per run of a key's rows in which none follows the one before by more than ``gap_seconds``.
 
     The result has the keys, ``started_at``, ``ended_at`` and the number of rows. Rows without a time are left out.
+    ``sample_from`` is where heavy keys are looked for if ``rows`` is costly to compute.
+    """
+    moment, is_after_gap = column(time), _is_after_gap(gap_seconds)
 
-    Rows within one period of ``gap_seconds`` cannot be in different episodes, so they are summed up first. What
-    one task then sees of a key is bounded by the calendar, however many rows the key has.
+    def joined_up(spans: DataFrame) -> DataFrame:
+        so_far = _in_time_order(keys).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return (
+            _with_previous_end(spans, keys)
+            .withColumn("_episode", F.count_if(is_after_gap).over(so_far))
+            .groupBy(*columns(keys), "_episode")
+            .agg(F.min("_start").alias("started_at"), F.max("_end").alias("ended_at"), F.sum("_rows").alias(count_as))
+            .drop("_episode")
+        )
+
+    return route_by_weight(
+        rows.filter(moment.isNotNull()),
+        keys,
+        light=lambda light: joined_up(light.withColumns({"_start": moment, "_end": moment, "_rows": F.lit(1)})),
+        heavy=lambda heavy: joined_up(_short_spans(heavy, keys, moment, gap_seconds)),
+        sample_from=sample_from,
+    )
+
+
+def gaps(rows: DataFrame, keys: Sequence[str], time: str, gap_seconds: int) -> DataFrame:
+    """The keys, ``silent_from`` and ``silent_until`` wherever a row follows the one before by over ``gap_seconds``."""
+    moment, is_after_gap = column(time), _is_after_gap(gap_seconds)
+    spans = _with_previous_end(_short_spans(rows.filter(moment.isNotNull()), keys, moment, gap_seconds), keys)
+    return spans.filter(is_after_gap).select(
+        *columns(keys), F.col("_previous_end").alias("silent_from"), F.col("_start").alias("silent_until")
+    )
+
+
+def _short_spans(rows: DataFrame, keys: Sequence[str], moment: Column, gap_seconds: int) -> DataFrame:
+    """Sum up a key's rows per period of ``gap_seconds``, which is too short to hide a gap.
+
+    What one task then sees of a key is bounded by the calendar, however many rows the key has.
     """
+    periods = rows.groupBy(*columns(keys), period_number(moment, gap_seconds).alias("_period"))
+    return periods.agg(F.min(moment).alias("_start"), F.max(moment).alias("_end"), F.count("*").alias("_rows"))
+
+
+def _in_time_order(keys: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(columns(keys)).orderBy("_start")
+
+
+def _with_previous_end(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return spans.withColumn("_previous_end", F.lag("_end").over(_in_time_order(keys)))
+
+
+def _is_after_gap(gap_seconds: int) -> Column:
     if gap_seconds < 1:
         raise ConfigError(f"the gap must be at least 1 second, not {gap_seconds}")
-    moment, key = column(time), columns(keys)
-    periods = (
-        rows.filter(moment.isNotNull())
-        .groupBy(*key, period_number(moment, gap_seconds).alias("_period"))
-        .agg(F.min(moment).alias("_first"), F.max(moment).alias("_last"), F.count("*").alias("_rows"))
-    )
-    in_order = Window.partitionBy(key).orderBy("_period")
-    after_gap = F.col("_first") - F.lag("_last").over(in_order) > F.make_dt_interval(secs=F.lit(gap_seconds))
-    gaps_so_far = F.count_if("_after_gap").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return (
-        periods.withColumn("_after_gap", after_gap)
-        .withColumn("_episode", gaps_so_far)
-        .groupBy(*key, "_episode")
-        .agg(F.min("_first").alias("started_at"), F.max("_last").alias("ended_at"), F.sum("_rows").alias(count_as))
-        .drop("_episode")
-    )
+    return F.col("_start") - F.col("_previous_end") > F.make_dt_interval(secs=F.lit(gap_seconds))

@@ -13,13 +13,14 @@ BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 SHARED_FOLDER = "spark.checkpoint.dir"
 
-_DEFAULT_HEAVY_KEY_ROWS = 100_000
 _SIZE_UNITS = ("", "k", "m", "g", "t", "p")
 
 
-def heavy_key_rows(spark: SparkSession) -> int:
-    """The number of rows from which one key is spread over several tasks."""
-    text = spark.conf.get(HEAVY_KEY_ROWS, str(_DEFAULT_HEAVY_KEY_ROWS))
+def heavy_key_rows(spark: SparkSession) -> int | None:
+    """The number of rows from which one key is spread over several tasks; none if that is left to the operators."""
+    text = spark.conf.get(HEAVY_KEY_ROWS, None)
+    if text is None:
+        return None
     if not text.isdecimal() or int(text) < 1:
         raise ConfigError(f"{HEAVY_KEY_ROWS} must be a positive whole number, not {text!r}")
     return int(text)

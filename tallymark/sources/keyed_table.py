@@ -114,9 +114,9 @@ class KeyedTable:
         hashes = self._conformed(wanted, self.keys).select(self._key_hash).distinct()
         return self._newest(stored.join(hashes, _KEY_HASH, "left_semi"), len(change_sets) + (base is not None))
 
-    def written_by(self, label: str) -> DataFrame:
-        """The rows of the write with this label."""
-        written = self._scan([commit for commit in self._commits() if commit.label == label])
+    def written_by(self, *labels: str) -> DataFrame:
+        """The rows of the writes with these labels, also if later writes have replaced them."""
+        written = self._scan([commit for commit in self._commits() if commit.label in labels])
         return written.select(columns(self.schema.names))
 
     def superseded_folders(self) -> list[str]:

@@ -1,6 +1,6 @@
 """Live counts per location and hour of camera time."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, TimestampNTZType
 
@@ -22,6 +22,11 @@ _MEASURES = ["delivery_count", "detection_count"]
 _GROUP = {_HOUR: TimestampNTZType(), LOCATION_ID: LongType()}
 
 
+def is_late(max_delay_hours: int) -> Column:
+    """Whether a delivery arrived more than so many hours after its camera time; null if it has none."""
+    return F.col(DETECTED_AT) < F.col(RECEIVED_AT) - F.make_dt_interval(hours=F.lit(max_delay_hours))
+
+
 class HourlyCountStream(MicroBatchJob):
     """Counts deliveries and different detections per location and hour; quarantines untimed and late deliveries.
 
@@ -49,8 +54,7 @@ class HourlyCountStream(MicroBatchJob):
         label = batch_label(number)
         if label in self._counts.table.labels():
             return
-        oldest_allowed = F.col(RECEIVED_AT) - F.make_dt_interval(hours=F.lit(self._max_delay_hours))
-        set_aside = F.col(DETECTED_AT).isNull() | (F.col(DETECTED_AT) < oldest_allowed)
+        set_aside = F.col(DETECTED_AT).isNull() | is_late(self._max_delay_hours)
         write_parquet(records.filter(set_aside), f"{self._quarantine}/label={label}")
 
         timely = records.filter(~set_aside).withColumn(_HOUR, hour_start(F.col(DETECTED_AT)))
