@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallymark.operators.lookup import Master
-from tallymark.plans.network import EARLIEST_DETECTION, clean_table
+from tallymark.plans.network import EARLIEST_DETECTION, location_master
 from tallymark.plans.spec import DEFAULT_LIMIT
 from tallymark.plans.stored import INITIAL, REPLACED, LiveReport, StoredOds, batch_label
 from tallymark.runtime.scratch import materialize, scratch_folder
@@ -44,10 +44,10 @@ def report_counts_refresh(
     spark: SparkSession, data_dir: str, output: str | None = None, limit: int = DEFAULT_LIMIT
 ) -> DataFrame:
     """Update the stored counts and the top report batch by batch, and return what each batch changed."""
-    table, feed = clean_table(spark, data_dir), DETECTION_FEED.read(spark, data_dir)
-    report, batches = LiveReport(spark, output or scratch_folder(spark, "counts"), limit), batch_numbers(feed)
-    report.load(table.rows())
-    report.merge(feed, batches, table.master)
+    folder = output or scratch_folder(spark, "ods")
+    _, batches = _merge_feed(spark, data_dir, folder)
+    report = LiveReport(spark, folder, limit)
+    report.refresh()
 
     def changed_by(number: int) -> DataFrame:
         return report.counts.table.written_by(batch_label(number)).select(F.lit(number).alias(BATCH_NO), "*")
@@ -93,8 +93,7 @@ def screen_deliveries(deliveries: DataFrame, detections: DataFrame) -> DataFrame
 
 def _merge_feed(spark: SparkSession, data_dir: str, output: str | None) -> tuple[StoredOds, list[int]]:
     """The stored clean table, brought up to date, and the numbers of the feed's batches."""
-    table, feed = clean_table(spark, data_dir), DETECTION_FEED.read(spark, data_dir)
-    ods, batches = StoredOds(spark, output or scratch_folder(spark, "ods")), batch_numbers(feed)
-    ods.load(table.rows())
-    ods.merge(feed, batches, table.master)
+    feed = DETECTION_FEED.read(spark, data_dir)
+    ods, batches = StoredOds.started_from(spark, output or scratch_folder(spark, "ods"), data_dir), batch_numbers(feed)
+    ods.merge(feed, batches, location_master(spark, data_dir))
     return ods, batches

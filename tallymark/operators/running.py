@@ -15,6 +15,7 @@ from tallymark.functions.columns import column, columns
 from tallymark.operators.joins import join_on
 from tallymark.operators.skew import route_by_weight
 from tallymark.runtime.scratch import materialize
+from tallymark.runtime.settings import shuffle_partitions
 
 
 class Over(Enum):
@@ -98,4 +99,5 @@ def _in_ranges(rows: DataFrame, keys: Sequence[str], order: list[Column], result
     }
     # Ranges are consecutive, so there are at most as many pieces as heavy keys plus ranges.
     carries = F.broadcast(summaries.withColumns(carried).drop(*results))
-    return join_on(ranges, carries, piece).withColumns(completed).drop("_range", *carried)
+    one_range_per_task = ranges.repartitionById(shuffle_partitions(rows.sparkSession), "_range")
+    return join_on(one_range_per_task, carries, piece).withColumns(completed).drop("_range", *carried)

@@ -4,6 +4,8 @@ Every step is recorded under a label, such as that of a batch. A step whose labe
 sequence of steps can be started again after a stop and goes on with the first one that is missing.
 """
 
+from __future__ import annotations
+
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -14,7 +16,7 @@ from tallymark.operators.duplicates import keep_valid
 from tallymark.operators.lookup import Master
 from tallymark.operators.ranking import RANK, top_rows_per_group
 from tallymark.operators.relational import COUNT, count_by, total_by
-from tallymark.plans.network import EARLIEST_DETECTION, PAIR
+from tallymark.plans.network import EARLIEST_DETECTION, PAIR, clean_table
 from tallymark.plans.report import write_report
 from tallymark.plans.spec import DEFAULT_LIMIT, ReportSpec
 from tallymark.runtime.scratch import materialize
@@ -33,6 +35,7 @@ from tallymark.sources.tables import (
 )
 
 INITIAL = "initial"
+_BATCH = "batch-"
 
 # In a changed row of the clean table: the location and item under which the detection counted before.
 REPLACED = "replaced"
@@ -42,31 +45,39 @@ _PAIR_TYPES = dict.fromkeys(PAIR, StringType())
 
 def batch_label(number: int) -> str:
     """The label under which stored tables record a batch."""
-    return f"batch-{number}"
+    return f"{_BATCH}{number}"
 
 
 class StoredOds:
-    """The clean table at ``path``. The rows that a step wrote carry the pair they ``replaced``, if any."""
+    """The clean table in ``folder``. The rows that a step wrote carry the pair they ``replaced``, if any."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, folder: str):
         types = {**DETECTIONS.types, LOCATION: StringType(), BATCH_NO: IntegerType(), REPLACED: schema_of(_PAIR_TYPES)}
-        self.table = KeyedTable(spark, path, schema_of(types), [DETECTION_ID])
+        self.table = KeyedTable(spark, f"{folder}/ods", schema_of(types), [DETECTION_ID])
+
+    @classmethod
+    def started_from(cls, spark: SparkSession, folder: str, data_dir: str) -> StoredOds:
+        """The table in ``folder``. Only if it does not exist yet are the detections of ``data_dir`` read into it."""
+        ods = cls(spark, folder)
+        if not ods.table.labels():
+            rows = clean_table(spark, data_dir).rows()
+            ods.table.replace(INITIAL, rows.withColumns({BATCH_NO: F.lit(None), REPLACED: F.lit(None)}))
+        return ods
 
     def read(self) -> DataFrame:
         """The current rows; ``batch_no`` is the batch that delivered one, or null for the initial load."""
         return self.table.read().drop(REPLACED)
 
-    def load(self, clean_rows: DataFrame) -> None:
-        """Store the first content."""
-        self.table.replace(INITIAL, clean_rows.withColumns({BATCH_NO: F.lit(None), REPLACED: F.lit(None)}))
+    def merged_batches(self) -> set[int]:
+        """The numbers of the batches that have been applied."""
+        return {int(label.removeprefix(_BATCH)) for label in self.table.labels() if label.startswith(_BATCH)}
 
     def merge(self, deliveries: DataFrame, batches: Sequence[int], locations: Master) -> None:
         """Insert new detections and replace those for which an earlier record arrives, one ``batch_no`` at a time.
 
         The stored table is read once, however many of the ``batches`` are still to be applied.
         """
-        applied = self.table.labels()
-        pending = [number for number in sorted(batches) if batch_label(number) not in applied]
+        pending = sorted(set(batches) - self.merged_batches())
         if not pending:
             return
         deliveries = deliveries.filter(F.col(BATCH_NO).isin(pending)).select(*DETECTIONS.columns, BATCH_NO)
@@ -103,7 +114,7 @@ class StoredOds:
 
 
 class StoredLocations:
-    """The location master at ``folder``, in which each id carries the name of its latest update."""
+    """The location master in ``folder``, in which each id carries the name of its latest update."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.table = KeyedTable(spark, f"{folder}/master", LOCATION_UPDATES.schema, [LOCATION_ID])
@@ -153,7 +164,7 @@ class StoredTotals:
 
 
 class LiveReport:
-    """The top report at ``folder``, with the clean table and the counts from which it is kept current."""
+    """The top report in ``folder``, with the clean table and the counts from which it is kept current."""
 
     def __init__(self, spark: SparkSession, folder: str, limit: int = DEFAULT_LIMIT):
         self.ods = StoredOds(spark, f"{folder}/ods")
@@ -167,27 +178,24 @@ class LiveReport:
         schema = schema_of({**_PAIR_TYPES, COUNT: LongType(), RANK: IntegerType()})
         return read_output(self._spark, self.report_path, schema)
 
-    def load(self, clean_rows: DataFrame) -> None:
-        """Start from a clean table."""
-        self.ods.load(clean_rows)
-        self.counts.load(count_by(self.ods.table.written_by(INITIAL), PAIR))
-        self._publish()
-
-    def merge(self, deliveries: DataFrame, batches: Sequence[int], locations: Master) -> None:
-        """Count new detections, take back the count of any that is replaced, and rewrite the report after each batch.
+    def refresh(self) -> None:
+        """Count every step of the clean table that is not counted yet, rewriting the report after each.
 
-        With no batch left to count the report is still rewritten, in case a stop fell just before that step.
+        With no step left to count the report is still rewritten, in case a stop fell just before that.
         """
-        self.ods.merge(deliveries, batches, locations)
-        counted = self.counts.table.labels()
-        pending = [label for label in map(batch_label, sorted(batches)) if label not in counted]
+        counted = set(self.counts.table.labels())
+        pending = [label for label in self.ods.table.labels() if label not in counted]
         for label in pending:
-            self.counts.add(label, self._count_changes(label))
+            if label == INITIAL:
+                self.counts.load(count_by(self.ods.table.written_by(INITIAL), PAIR))
+            else:
+                self.counts.add(label, self._count_changes(label))
             self._publish()
         if not pending:
             self._publish()
 
     def _count_changes(self, label: str) -> DataFrame:
+        """One more for the pair of every written row, and one less for the pair that it replaced."""
         gained = F.struct(*PAIR, F.lit(1).alias(COUNT))
         lost = F.when(F.col(REPLACED).isNotNull(), F.col(REPLACED).withField(COUNT, F.lit(-1)))
         return self.ods.table.written_by(label).select(F.inline(F.array(gained, lost))).dropna(subset=[COUNT])

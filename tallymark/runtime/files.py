@@ -40,8 +40,11 @@ class StoragePath:
         """The sorted names directly inside this folder; none if it does not exist."""
         if not self.exists():
             return []
-        entries = self._files.listStatus(self._path)
-        return sorted(entries[position].getPath().getName() for position in range(len(entries)))
+        jvm = self._spark._jvm
+        paths = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._files.listStatus(self._path))
+        # Joined in the JVM, any number of names takes one call from Python.
+        listing = jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
+        return sorted(path.rpartition("/")[2] for path in listing.splitlines())
 
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""

@@ -31,6 +31,7 @@ MAX_CHANGE_SETS = 16
 
 _KEY_HASH = "_key_hash"
 _COMMIT = "_commit"
+_COMPACTION = "compacted-"
 _LABEL = r"[\w-]+"
 _COMMIT_NAME = re.compile(rf"(\d+)\.(?:buckets-(\d+)|changes)\.({_LABEL})")
 
@@ -72,8 +73,8 @@ class KeyedTable:
         self._in_files = StructType([*schema, StructField(_KEY_HASH, LongType()), StructField(_COMMIT, IntegerType())])
 
     def labels(self) -> list[str]:
-        """The labels of all writes so far, oldest first."""
-        return [commit.label for commit in self._commits()]
+        """The labels that have been applied, oldest first."""
+        return [commit.label for commit in self._commits() if not commit.label.startswith(_COMPACTION)]
 
     def replace(self, label: str, rows: DataFrame) -> None:
         """Make ``rows``, one per key, the whole table."""
@@ -84,7 +85,7 @@ class KeyedTable:
         self._commit(label, rows, buckets=0)
         _, change_sets = self._live_commits()
         if len(change_sets) >= self._max_change_sets:
-            self.replace(f"compacted-{change_sets[-1].number}", self.read())
+            self.replace(f"{_COMPACTION}{change_sets[-1].number}", self.read())
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not change the result."""

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Sequence
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from tallymark.operators.salting import DEFAULT_SALTS, spread_by_salt
 from tallymark.runtime.files import StoragePath
 
 _READ_FAILURES = {"PATH_NOT_FOUND": "does not exist", "UNABLE_TO_INFER_SCHEMA": "holds no Parquet data"}
+_WRITTEN_BY_SPARK = ("part-", ".part-", "._SUCCESS", "_temporary", ".spark-staging")
 
 
 def read_parquet(spark: SparkSession, path: str, needed: Sequence[str] = ()) -> DataFrame:
@@ -23,6 +25,10 @@ def read_parquet(spark: SparkSession, path: str, needed: Sequence[str] = ()) ->
         if error.getCondition() not in _READ_FAILURES:
             raise
         raise InputError(f"input {path} {_READ_FAILURES[error.getCondition()]}") from error
+    except Py4JJavaError as error:
+        if "CANNOT_READ_FILE_FOOTER" not in str(error):
+            raise
+        raise InputError(f"input {path} cannot be read as Parquet") from error
     require_columns(rows.columns, needed, f"input {path}")
     return rows.select(columns(needed)) if needed else rows
 
@@ -107,5 +113,6 @@ def _require_replaceable(target: StoragePath) -> None:
     if (target / "_SUCCESS").exists():
         return
     for name in target.names():
-        if not name.startswith(("part-", ".part-", "._SUCCESS", "_temporary", ".spark-staging")) and "=" not in name:
+        is_partition = "=" in name and not (target / name).is_file()
+        if not is_partition and not name.startswith(_WRITTEN_BY_SPARK):
             raise OutputError(f"output {target} holds {name}, which is not part of an earlier output")

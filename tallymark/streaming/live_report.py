@@ -26,7 +26,8 @@ class ReportStream(MicroBatchJob):
         self._locations = location_master(spark, data_dir).snapshot()
 
     def apply(self, number: int, records: DataFrame) -> None:
-        self._report.merge(records.withColumn(BATCH_NO, F.lit(number)), [number], self._locations)
+        self._report.ods.merge(records.withColumn(BATCH_NO, F.lit(number)), [number], self._locations)
+        self._report.refresh()
 
     def result(self) -> DataFrame:
         return self._report.read()

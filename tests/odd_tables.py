@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tallymark.sources.tables import CAMERAS, DETECTION_FEED, DETECTION_LINES, DETECTIONS, LOCATION_UPDATES, LOCATIONS
+from tests.support import arrow_table
 
 SCHEMAS = {
     **{
@@ -74,7 +75,7 @@ def odd_tables(seed):
     detections = rows(400, LOCATION_IDS, CAMERA_IDS, DETECTION_IDS, ITEMS, TIMES) + _busy_day() + _resend_chain()
     resent = rows(200, LOCATION_IDS, CAMERA_IDS, [*DETECTION_IDS, *range(200, 260)], ITEMS, TIMES) + detections[:60]
     arrivals = [datetime(2025, 4, day, hour) for day in (1, 2, 3) for hour in (0, 12)]
-    known_ids = [*(set(LOCATION_IDS) - {9, LEAST, None}), None, *range(20, 40)]
+    known_ids = [*(each for each in LOCATION_IDS if each not in (9, LEAST)), *range(20, 40)]
     updates = [(number, *row) for number, row in enumerate(rows(80, [*LOCATION_IDS, 20, 50], NAMES, TIMES))]
     lines = [",".join(draw.choices(FIELDS, k=draw.choice([8] * 9 + [1, 7, 9]))) for _ in range(400)]
     lines += [None, "", "," * 7, *lines[:20]]
@@ -106,8 +107,7 @@ def write_tables(folder, **tables):
 def write_rows(path, table, rows):
     """Write one Parquet file with the schema of the named table."""
     path.parent.mkdir(parents=True, exist_ok=True)
-    schema = SCHEMAS[table]
-    pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema), path)
+    pq.write_table(arrow_table(rows, SCHEMAS[table]), path)
 
 
 def _busy_day():

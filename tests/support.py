@@ -5,8 +5,16 @@ from collections import Counter
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
+from unittest import mock
 
 import duckdb
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from tallymark.runtime.files import StoragePath
 
 AT_SCALE = {
     "spark.tallymark.heavyKeyRows": "4",
@@ -34,6 +42,20 @@ def configured(spark, settings):
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def stopping_before(marker):
+    """Raise ``Stop`` just before a step is recorded as finished in a file whose path holds ``marker``."""
+    write_text = StoragePath.write_text
+
+    def write_or_stop(path, text):
+        if marker in str(path):
+            raise Stop(marker)
+        write_text(path, text)
+
+    with mock.patch.object(StoragePath, "write_text", write_or_stop):
+        yield
+
+
 def at(seconds):
     """A clock time, so many seconds after a midnight."""
     return datetime(2025, 3, 3) + timedelta(seconds=seconds)
@@ -44,6 +66,16 @@ def nulls_last(values):
     return [(value is None, value) for value in values]
 
 
+def table(spark, rows, schema):
+    """A DataFrame of tuples. Passing through Arrow saves starting Python workers for every use of it."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return spark.createDataFrame(arrow_table(rows, to_arrow_schema(schema)), schema)
+
+
+def arrow_table(rows, schema):
+    return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
+
+
 def listed(frame):
     """The rows of a DataFrame as tuples, in order."""
     return list(zip(*(values.to_pylist() for values in frame.toArrow().columns)))
@@ -51,7 +83,7 @@ def listed(frame):
 
 def bag(rows):
     """Rows, or a DataFrame's rows, as a multiset in which floats compare to ten digits."""
-    rows = listed(rows) if hasattr(rows, "toArrow") else rows
+    rows = listed(rows) if isinstance(rows, DataFrame) else rows
     return Counter(tuple(map(_comparable, row)) for row in rows)
 
 
@@ -68,14 +100,21 @@ def query(data_dir, sql):
         return connection.sql(sql).fetchall()
 
 
-def assert_equals_sql(frame, data_dir, sql):
-    actual = frame.toArrow()
+def assert_equals_sql(result, data_dir, sql):
+    """Compare a DataFrame or Arrow table with a statement's result: names, types and rows."""
+    actual = result.toArrow() if isinstance(result, DataFrame) else result
     with database(data_dir) as connection:
         found, expected = connection.from_arrow(actual), connection.sql(sql)
         assert list(zip(found.columns, found.types)) == list(zip(expected.columns, expected.types))
         assert bag(found.fetchall()) == bag(expected.fetchall())
 
 
+def largest_partition_share(frame):
+    """The share of the rows that the busiest task of the last stage produces."""
+    sizes = Counter(frame.withColumn("_partition", F.spark_partition_id()).toArrow()["_partition"].to_pylist())
+    return max(sizes.values()) / sizes.total()
+
+
 def physical_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 

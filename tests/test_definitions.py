@@ -1,25 +1,35 @@
 """Every job that has an SQL definition returns exactly what that definition says."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tallymark.catalog import all_jobs, sql_definition
-from tests.support import assert_equals_sql
+from tests.support import AT_SCALE, assert_equals_sql, configured
 
 DEFINED = {name: job for name, job in all_jobs().items() if sql_definition(job)}
 
-every_defined_job = pytest.mark.parametrize("job", DEFINED.values(), ids=DEFINED)
+# The fixture that names a data folder, and the settings to run with.
+SCENARIOS = {"sample": ("small_dir", {}), "odd_at_scale": ("odd_dir", AT_SCALE), "empty": ("empty_dir", {})}
 
 
-@every_defined_job
-def test_on_sample_tables(spark, small_dir, job):
-    assert_equals_sql(job(spark, small_dir), small_dir, sql_definition(job))
+@pytest.fixture(scope="module", params=SCENARIOS)
+def scenario(request, spark):
+    """A data folder and the coming results of the selected jobs. They run side by side, as planning takes longest."""
+    folder, settings = SCENARIOS[request.param]
+    data_dir = request.getfixturevalue(folder)
+    own_tests = (test for test in request.session.items if test.path == request.path)
+    selected = dict.fromkeys(test.callspec.params["name"] for test in own_tests)
+    with configured(spark, settings), ThreadPoolExecutor(4) as pool:
+        yield data_dir, {name: pool.submit(_result, DEFINED[name], spark, data_dir) for name in selected}
+        pool.shutdown(cancel_futures=True)
 
 
-@every_defined_job
-def test_on_odd_rows_by_the_routes_for_large_data(spark, odd_dir, at_scale, job):
-    assert_equals_sql(job(spark, odd_dir), odd_dir, sql_definition(job))
+@pytest.mark.parametrize("name", DEFINED)
+def test_job_equals_its_definition(scenario, name):
+    data_dir, results = scenario
+    assert_equals_sql(results[name].result(), data_dir, sql_definition(DEFINED[name]))
 
 
-@every_defined_job
-def test_on_empty_tables(spark, empty_dir, job):
-    assert_equals_sql(job(spark, empty_dir), empty_dir, sql_definition(job))
+def _result(job, spark, data_dir):
+    return job(spark, data_dir).toArrow()
