@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallymark.operators.duplicates import CONFLICTING, FLAG, IDENTICAL, VALID, KeepRule, exceptions, flag_duplicates
 from tallymark.operators.sampling import sample_per_stratum
 from tallymark.plans.network import EARLIEST_DETECTION, LAST_DETECTION, LAST_LOCATION, SIGHTING
-from tallymark.runtime.scratch import materialize, scratch_folder
+from tallymark.runtime.scratch import materialize
 from tallymark.sources.parquet import write_parquet
 from tallymark.sources.tables import (
     CAMERA_ID,
@@ -17,6 +17,7 @@ from tallymark.sources.tables import (
     LOCATION,
     LOCATION_ID,
     LOCATIONS,
+    output_folder,
 )
 
 SOURCE = "source"
@@ -51,7 +52,7 @@ def sighting_duplicate_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_exception_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export the rejected rows of both inputs, in one folder per source and flag."""
     rejected = exceptions(_flagged_inputs(spark, data_dir)).select(SOURCE, *DETECTIONS.columns, LOCATION, FLAG)
-    return write_parquet(rejected, output or scratch_folder(spark, "exceptions"), partition_by=[SOURCE, FLAG])
+    return write_parquet(rejected, output_folder(spark, data_dir, output), partition_by=[SOURCE, FLAG])
 
 
 def exception_review_sample(spark: SparkSession, data_dir: str, size: int = 5, seed: int = 0) -> DataFrame:

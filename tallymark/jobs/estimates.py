@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tallymark.functions.times import day_of, seconds_between
 from tallymark.operators.frequent import frequent_groups
-from tallymark.runtime.scratch import scratch_folder
 from tallymark.sources.parquet import replace_partitions
 from tallymark.sources.tables import (
     CAMERA_ID,
@@ -18,6 +17,7 @@ from tallymark.sources.tables import (
     ITEM,
     LOCATION_ID,
     RECEIVED_AT,
+    output_folder,
 )
 
 # A sketch has at most 2^13 registers, which gives a standard error of about 1.1%.
@@ -53,7 +53,7 @@ def approx_rolling_camera_reach(
     spark: SparkSession, data_dir: str, output: str | None = None, days: int = 7
 ) -> DataFrame:
     """Store a sketch of the cameras per item and day, and estimate from them each item's cameras in the last days."""
-    sketches = store_camera_sketches(DETECTIONS.read(spark, data_dir), output or scratch_folder(spark, "sketches"))
+    sketches = store_camera_sketches(DETECTIONS.read(spark, data_dir), output_folder(spark, data_dir, output))
     return rolling_camera_reach(sketches, days)
 
 

@@ -9,16 +9,16 @@ from tallymark.operators.lookup import Master
 from tallymark.plans.network import EARLIEST_DETECTION, location_master
 from tallymark.plans.spec import DEFAULT_LIMIT
 from tallymark.plans.stored import INITIAL, REPLACED, LiveReport, StoredOds, batch_label
-from tallymark.runtime.scratch import materialize, scratch_folder
+from tallymark.runtime.scratch import materialize
 from tallymark.sources.parquet import write_parquet
-from tallymark.sources.tables import BATCH_NO, DELIVERY_ID, DETECTION_FEED, DETECTION_ID, DETECTIONS
+from tallymark.sources.tables import BATCH_NO, DELIVERY_ID, DETECTION_FEED, DETECTION_ID, DETECTIONS, output_folder
 
 _ROW_KINDS = ("delivered_rows", "inserted_rows", "replacing_rows")
 
 
 def ods_feed_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the clean table, merge every feed batch that it has not seen yet, and return the final table."""
-    ods, _ = _merge_feed(spark, data_dir, output)
+    ods, _ = _merge_feed(spark, data_dir, output_folder(spark, data_dir, output))
     return ods.read()
 
 
@@ -27,7 +27,7 @@ def feed_batch_reconciliation(spark: SparkSession, data_dir: str, output: str |
 
     They are read from what the table in ``output`` has recorded; batches that it lacks are merged first.
     """
-    ods, batches = _merge_feed(spark, data_dir, output)
+    ods, batches = _merge_feed(spark, data_dir, output_folder(spark, data_dir, output))
     written = ods.table.written_by(INITIAL, *map(batch_label, batches))
     kind = F.when(F.col(REPLACED).isNull(), "inserted_rows").otherwise("replacing_rows")
     delivered = DETECTION_FEED.read(spark, data_dir).select(BATCH_NO, F.lit("delivered_rows").alias("kind"))
@@ -44,7 +44,7 @@ def report_counts_refresh(
     spark: SparkSession, data_dir: str, output: str | None = None, limit: int = DEFAULT_LIMIT
 ) -> DataFrame:
     """Update the stored counts and the top report batch by batch, and return what each batch changed."""
-    folder = output or scratch_folder(spark, "ods")
+    folder = output_folder(spark, data_dir, output)
     _, batches = _merge_feed(spark, data_dir, folder)
     report = LiveReport(spark, folder, limit)
     report.refresh()
@@ -59,7 +59,7 @@ def feed_duplicate_screening(spark: SparkSession, data_dir: str, output: str | N
     """Give every delivery its status against the detection history, and export those that need a look."""
     screened = materialize(screen_deliveries(DETECTION_FEED.read(spark, data_dir), DETECTIONS.read(spark, data_dir)))
     doubtful = screened.filter(F.col("status").isin("supersedes", "conflicting"))
-    write_parquet(doubtful, output or scratch_folder(spark, "exceptions"), partition_by=["status"])
+    write_parquet(doubtful, output_folder(spark, data_dir, output), partition_by=["status"])
     return screened.select(DELIVERY_ID, BATCH_NO, DETECTION_ID, "status")
 
 
@@ -91,9 +91,9 @@ def screen_deliveries(deliveries: DataFrame, detections: DataFrame) -> DataFrame
     return compared.select(*deliveries.columns, status.alias("status"))
 
 
-def _merge_feed(spark: SparkSession, data_dir: str, output: str | None) -> tuple[StoredOds, list[int]]:
+def _merge_feed(spark: SparkSession, data_dir: str, folder: str) -> tuple[StoredOds, list[int]]:
     """The stored clean table, brought up to date, and the numbers of the feed's batches."""
     feed = DETECTION_FEED.read(spark, data_dir)
-    ods, batches = StoredOds.started_from(spark, output or scratch_folder(spark, "ods"), data_dir), batch_numbers(feed)
+    ods, batches = StoredOds.started_from(spark, folder, data_dir), batch_numbers(feed)
     ods.merge(feed, batches, location_master(spark, data_dir))
     return ods, batches

@@ -12,7 +12,6 @@ from tallymark.plans.clean import clean_master
 from tallymark.plans.network import EARLIEST_DETECTION, LATEST_UPDATE, PAIR, valid_locations
 from tallymark.plans.stored import REPLACED, StoredLocations, StoredOds
 from tallymark.runtime.files import files_digest
-from tallymark.runtime.scratch import scratch_folder
 from tallymark.sources.parquet import write_parquet
 from tallymark.sources.tables import (
     DETECTED_AT,
@@ -25,6 +24,7 @@ from tallymark.sources.tables import (
     LOCATIONS,
     UPDATE_ID,
     UPDATED_AT,
+    output_folder,
 )
 
 # Of the names that a location has from one instant, the last update wins; among master rows, the greatest name.
@@ -33,7 +33,7 @@ _LAST_AT_INSTANT = KeepRule((LOCATION_ID, VALID_FROM), "last", (UPDATE_ID, LOCAT
 
 def location_master_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge the updates into the stored master, and return it with how each location differs from the start."""
-    master = StoredLocations(spark, output or scratch_folder(spark, "master"))
+    master = StoredLocations(spark, output_folder(spark, data_dir, output))
     start = master.load(valid_locations(spark, data_dir))
     master.merge(_updates_label(spark, data_dir), LOCATION_UPDATES.read(spark, data_dir))
 
@@ -49,7 +49,7 @@ def location_master_upsert(spark: SparkSession, data_dir: str, output: str | Non
 
 def ods_master_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Carry the latest names into the stored clean table, and write and return the log of the rows that changed."""
-    folder = output or scratch_folder(spark, "ods")
+    folder = output_folder(spark, data_dir, output)
     ods = StoredOds.started_from(spark, folder, data_dir)
     # Merged batches bring the names of the master file, so after more of them the same updates are due again.
     label = f"{_updates_label(spark, data_dir)}-after-{len(ods.merged_batches())}-batches"
@@ -63,7 +63,7 @@ def location_name_history(spark: SparkSession, data_dir: str, output: str | None
     records = _name_records(spark, data_dir)
     periods = validity_periods(_name_versions(records), [LOCATION_ID], LOCATION, sample_from=records)
     history = periods.select(LOCATION_ID, "version_no", LOCATION, VALID_FROM, "valid_to", "is_current")
-    return write_parquet(history, output or scratch_folder(spark, "history"))
+    return write_parquet(history, output_folder(spark, data_dir, output))
 
 
 def counts_by_name_as_of(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,17 +7,23 @@ from pyspark.sql import DataFrame, SparkSession
 from tallymark.functions.ordering import ascending
 from tallymark.operators.ranking import rank_rows
 from tallymark.operators.relational import filter_equal, preview, select_columns
-from tallymark.plans.network import camera_master, clean_table, named_detections_in, valid_detections
-from tallymark.runtime.scratch import scratch_folder
-from tallymark.sources.parquet import require_apart, require_columns, write_parquet
-from tallymark.sources.tables import CAMERA_ID, CAMERAS, DETECTED_AT, DETECTION_ID, DETECTIONS, ITEM, LOCATION
+from tallymark.plans.network import camera_master, clean_table, valid_detections
+from tallymark.sources.parquet import require_columns, write_parquet
+from tallymark.sources.tables import (
+    CAMERA_ID,
+    CAMERAS,
+    DETECTED_AT,
+    DETECTION_ID,
+    DETECTIONS,
+    ITEM,
+    LOCATION,
+    output_folder,
+)
 
 
 def detection_ods_build(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store every valid detection with its location name, for other analyses to read."""
-    output = output or scratch_folder(spark, "ods")
-    require_apart(spark, [output], named_detections_in(data_dir).paths)
-    return write_parquet(clean_table(spark, data_dir).rows(), output)
+    return write_parquet(clean_table(spark, data_dir).rows(), output_folder(spark, data_dir, output))
 
 
 def item_drilldown(

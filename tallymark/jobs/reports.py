@@ -25,7 +25,7 @@ from tallymark.plans.network import (
 from tallymark.plans.report import build_report, report_order, run_report, write_report
 from tallymark.plans.spec import DEFAULT_LIMIT, CleanSpec, InputSpec, ReportSpec
 from tallymark.plans.staged import StagedRun
-from tallymark.runtime.scratch import materialize, scratch_folder
+from tallymark.runtime.scratch import materialize
 from tallymark.sources.parquet import replace_partitions, write_parquet, write_single_file
 from tallymark.sources.tables import (
     CAMERA_ID,
@@ -36,6 +36,7 @@ from tallymark.sources.tables import (
     ITEM,
     LOCATION,
     LOCATIONS,
+    output_folder,
     table_path,
 )
 
@@ -104,7 +105,7 @@ def merged_label_report(
     """The top report with item labels counted together when they differ only in case or white space."""
     report = ReportSpec((LOCATION, "normal_form"), limit)
     counts = clean_table(spark, data_dir).counts(PAIR).withColumn("normal_form", normal_form(F.col(ITEM)))
-    return write_report(counts, report, output or scratch_folder(spark, "report"))
+    return write_report(counts, report, output_folder(spark, data_dir, output))
 
 
 def camera_model_report(
@@ -113,7 +114,7 @@ def camera_model_report(
     """The most detected pairs of camera model and item: the main job with the cameras as its master."""
     cameras = InputSpec(CAMERAS.path(data_dir), LATEST_REGISTRATION, CAMERAS.columns)
     spec = CleanSpec(detections_input(DETECTIONS.path(data_dir)), cameras)
-    return run_report(spark, spec, ReportSpec((CAMERA_MODEL, ITEM), limit), output or scratch_folder(spark, "report"))
+    return run_report(spark, spec, ReportSpec((CAMERA_MODEL, ITEM), limit), output_folder(spark, data_dir, output))
 
 
 def brand_returns_report(
@@ -127,12 +128,12 @@ def brand_returns_report(
         transaction_keys=("l_partkey",),
     )
     report = ReportSpec(("p_brand", "l_returnflag"), limit)
-    return run_report(spark, spec, report, output or scratch_folder(spark, "report"))
+    return run_report(spark, spec, report, output_folder(spark, data_dir, output))
 
 
 def configured_reports_run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the reports listed in ``standard_reports.toml`` from one cleaning, and return them as one table."""
-    folders = {"data_dir": data_dir, "output": output or scratch_folder(spark, "reports")}
+    folders = {"data_dir": data_dir, "output": output_folder(spark, data_dir, output)}
     stored = run_config(spark, load_config(STANDARD_REPORTS, folders))
     named = (report.withColumn("report_name", F.lit(name)) for name, report in stored.items())
     together = reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), named)
@@ -143,7 +144,7 @@ def report_resume_after_stop(
     spark: SparkSession, data_dir: str, output: str | None = None, limit: int = DEFAULT_LIMIT
 ) -> DataFrame:
     """The top report in two sittings: one that ends after cleaning, and one that resumes from the stored stage."""
-    folder = output or scratch_folder(spark, "staged")
+    folder = output_folder(spark, data_dir, output)
     spec, report = named_detections_in(data_dir), ReportSpec(PAIR, limit)
     StagedRun(spark, spec, report, f"{folder}/stages").clean()
     return StagedRun(spark, spec, report, f"{folder}/stages").report(f"{folder}/report")
@@ -155,7 +156,7 @@ def top_items_per_location(
     """Every location's own list of its most detected items."""
     counts = clean_table(spark, data_dir).counts(PAIR)
     lists = top_rows_per_group(counts, [LOCATION], report_order(ReportSpec((ITEM,))), limit)
-    return write_parquet(lists, output or scratch_folder(spark, "report"))
+    return write_parquet(lists, output_folder(spark, data_dir, output))
 
 
 def daily_top_items_report(
@@ -169,7 +170,7 @@ def daily_top_items_report(
 
     Duplicates are resolved over all days, because the records of one detection can lie on different days.
     """
-    output = output or scratch_folder(spark, "daily")
+    output = output_folder(spark, data_dir, output)
     counts = clean_table(spark, data_dir).counts(["day", *PAIR], {"day": day_of(F.col(DETECTED_AT))})
     wanted = F.col("day").isin(*days) if days else F.col("day").isNotNull()
     reports = top_rows_per_group(counts.filter(wanted), ["day"], report_order(ReportSpec(PAIR)), limit)
@@ -184,4 +185,4 @@ def daily_top_items_report(
 
 
 def _report_paths(spark: SparkSession, data_dir: str, output: str | None) -> tuple[str, str, str]:
-    return LOCATIONS.path(data_dir), DETECTIONS.path(data_dir), output or scratch_folder(spark, "report")
+    return LOCATIONS.path(data_dir), DETECTIONS.path(data_dir), output_folder(spark, data_dir, output)

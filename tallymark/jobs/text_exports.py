@@ -6,8 +6,7 @@ from tallymark.functions.ordering import as_text
 from tallymark.operators.relational import count_by
 from tallymark.plans.clean import clean_master
 from tallymark.plans.network import LAST_LOCATION
-from tallymark.runtime.scratch import scratch_folder
-from tallymark.sources.tables import DETECTION_LINES, LOCATION, LOCATION_ID, LOCATIONS
+from tallymark.sources.tables import DETECTION_LINES, LOCATION, LOCATION_ID, LOCATIONS, output_folder
 from tallymark.sources.text_lines import TextLines, parse_schema
 
 # The fields of an export line. Its time is in milliseconds since 1970.
@@ -25,7 +24,7 @@ def text_lines_typed_load(
     has_header: bool = True,
 ) -> DataFrame:
     """Load the export lines into the typed table ``typed``, and set malformed lines aside in ``quarantine``."""
-    folder = output or scratch_folder(spark, "lines")
+    folder = output_folder(spark, data_dir, output)
     lines = _export_lines(spark, data_dir, schema, has_header)
     return lines.load(f"{folder}/typed", f"{folder}/quarantine", keep=["line_id"]).typed
 

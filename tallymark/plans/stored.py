@@ -167,7 +167,7 @@ class LiveReport:
     """The top report in ``folder``, with the clean table and the counts from which it is kept current."""
 
     def __init__(self, spark: SparkSession, folder: str, limit: int = DEFAULT_LIMIT):
-        self.ods = StoredOds(spark, f"{folder}/ods")
+        self.ods = StoredOds(spark, folder)
         self.counts = StoredTotals(spark, f"{folder}/counts", _PAIR_TYPES, [COUNT])
         self.report_path = f"{folder}/report"
         self._spark = spark

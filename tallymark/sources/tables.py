@@ -5,7 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DataType, IntegerType, LongType, StringType, StructField, StructType, TimestampNTZType
 
-from tallymark.sources.parquet import read_parquet
+from tallymark.runtime.scratch import scratch_folder
+from tallymark.sources.parquet import read_parquet, require_apart
 
 LOCATION_ID = "geographical_location_oid"
 LOCATION = "geographical_location"
@@ -57,6 +58,14 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def output_folder(spark: SparkSession, data_dir: str, output: str | None) -> str:
+    """Where a job on ``data_dir`` writes: ``output``, which must lie apart from that folder, or else scratch space."""
+    if output is None:
+        return scratch_folder(spark, "output")
+    require_apart(spark, [output], [data_dir])
+    return output
+
+
 DETECTIONS = Table(
     "detections",
     {

@@ -8,10 +8,10 @@ from tallymark.operators.duplicates import CONFLICTING, FLAG, IDENTICAL
 from tallymark.operators.ranking import top_rows_per_group
 from tallymark.operators.running import running_min, running_total, with_running
 from tallymark.plans.stored import batch_label
-from tallymark.runtime.scratch import materialize, scratch_folder
+from tallymark.runtime.scratch import materialize
 from tallymark.sources.keyed_table import KeyedTable
 from tallymark.sources.parquet import read_output, write_parquet
-from tallymark.sources.tables import DELIVERY_ID, DETECTION_ID, DETECTIONS, RECEIVED_AT, schema_of
+from tallymark.sources.tables import DELIVERY_ID, DETECTION_ID, DETECTIONS, RECEIVED_AT, output_folder, schema_of
 from tallymark.streaming.job import MicroBatchJob
 
 _FIRST = "first_delivery_id"
@@ -76,4 +76,4 @@ class DuplicateAlertStream(MicroBatchJob):
 
 def stream_duplicate_alerts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stream the feed and return one alert per repeated detection id, marked identical or conflicting."""
-    return DuplicateAlertStream(spark, data_dir, output or scratch_folder(spark, "stream")).backfill()
+    return DuplicateAlertStream(spark, data_dir, output_folder(spark, data_dir, output)).backfill()

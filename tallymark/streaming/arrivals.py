@@ -6,9 +6,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import LongType, TimestampNTZType
 
 from tallymark.functions.times import as_clock_time, as_instant
-from tallymark.runtime.scratch import scratch_folder
 from tallymark.sources.keyed_table import KeyedTable
-from tallymark.sources.tables import DETECTED_AT, LOCATION_ID, RECEIVED_AT, schema_of
+from tallymark.sources.tables import DETECTED_AT, LOCATION_ID, RECEIVED_AT, output_folder, schema_of
 from tallymark.streaming.hourly import MAX_DELAY_HOURS, is_late
 from tallymark.streaming.job import StreamJob, upsert_into
 
@@ -47,4 +46,4 @@ class ArrivalStream(StreamJob):
 
 def stream_arrival_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stream the feed into counts per location and hour of arrival, to see where it stalls or catches up."""
-    return ArrivalStream(spark, data_dir, output or scratch_folder(spark, "stream")).backfill()
+    return ArrivalStream(spark, data_dir, output_folder(spark, data_dir, output)).backfill()

@@ -4,9 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallymark.plans.network import camera_master, location_master
-from tallymark.runtime.scratch import scratch_folder
 from tallymark.sources.parquet import read_output
-from tallymark.sources.tables import CAMERA_MODEL, CAMERAS, DETECTION_FEED, LOCATION, LOCATIONS, RECEIVED_AT, schema_of
+from tallymark.sources.tables import (
+    CAMERA_MODEL,
+    CAMERAS,
+    DETECTION_FEED,
+    LOCATION,
+    LOCATIONS,
+    RECEIVED_AT,
+    output_folder,
+    schema_of,
+)
 from tallymark.streaming.job import StreamJob
 
 
@@ -33,4 +41,4 @@ class EnrichStream(StreamJob):
 
 def stream_feed_enrich(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stream every delivery into a table with its location name and camera model, and return the table."""
-    return EnrichStream(spark, data_dir, output or scratch_folder(spark, "stream")).backfill()
+    return EnrichStream(spark, data_dir, output_folder(spark, data_dir, output)).backfill()

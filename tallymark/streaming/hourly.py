@@ -7,10 +7,9 @@ from pyspark.sql.types import LongType, TimestampNTZType
 from tallymark.functions.times import hour_start
 from tallymark.operators.joins import without_keys
 from tallymark.plans.stored import StoredTotals, batch_label
-from tallymark.runtime.scratch import scratch_folder
 from tallymark.sources.keyed_table import KeyedTable
 from tallymark.sources.parquet import read_output, write_parquet
-from tallymark.sources.tables import DETECTED_AT, DETECTION_ID, LOCATION_ID, RECEIVED_AT, schema_of
+from tallymark.sources.tables import DETECTED_AT, DETECTION_ID, LOCATION_ID, RECEIVED_AT, output_folder, schema_of
 from tallymark.streaming.job import MicroBatchJob
 
 MAX_DELAY_HOURS = 24
@@ -81,5 +80,5 @@ def stream_hourly_counts(
     spark: SparkSession, data_dir: str, output: str | None = None, max_delay_hours: int = MAX_DELAY_HOURS
 ) -> DataFrame:
     """Stream the feed into counts per location and hour, setting late deliveries aside, and return the counts."""
-    output = output or scratch_folder(spark, "stream")
+    output = output_folder(spark, data_dir, output)
     return HourlyCountStream(spark, data_dir, output, max_delay_hours=max_delay_hours).backfill()

@@ -6,9 +6,8 @@ from pyspark.sql.types import LongType, StringType
 
 from tallymark.operators.duplicates import keep_valid_with_count
 from tallymark.plans.network import EARLIEST_DETECTION, location_master
-from tallymark.runtime.scratch import scratch_folder
 from tallymark.sources.keyed_table import KeyedTable
-from tallymark.sources.tables import DETECTION_ID, DETECTIONS, LOCATION, schema_of
+from tallymark.sources.tables import DETECTION_ID, DETECTIONS, LOCATION, output_folder, schema_of
 from tallymark.streaming.job import StreamJob, upsert_into
 
 
@@ -34,4 +33,4 @@ class OdsStream(StreamJob):
 
 def stream_ods_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stream the feed into a clean table with one valid, named row per detection, and return the table."""
-    return OdsStream(spark, data_dir, output or scratch_folder(spark, "stream")).backfill()
+    return OdsStream(spark, data_dir, output_folder(spark, data_dir, output)).backfill()

@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from tallymark.plans.network import location_master
 from tallymark.plans.spec import DEFAULT_LIMIT
 from tallymark.plans.stored import LiveReport
-from tallymark.runtime.scratch import scratch_folder
-from tallymark.sources.tables import BATCH_NO
+from tallymark.sources.tables import BATCH_NO, output_folder
 from tallymark.streaming.job import MicroBatchJob
 
 
@@ -37,4 +36,4 @@ def stream_top_items_report(
     spark: SparkSession, data_dir: str, output: str | None = None, limit: int = DEFAULT_LIMIT
 ) -> DataFrame:
     """Stream the feed through the main job, and return the final top report."""
-    return ReportStream(spark, data_dir, output or scratch_folder(spark, "stream"), limit=limit).backfill()
+    return ReportStream(spark, data_dir, output_folder(spark, data_dir, output), limit=limit).backfill()

@@ -7,8 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tallymark.operators.duplicates import keep_valid_with_count
 from tallymark.plans.network import LATEST_UPDATE, valid_locations
 from tallymark.plans.stored import StoredLocations
-from tallymark.runtime.scratch import scratch_folder
-from tallymark.sources.tables import LOCATION, LOCATION_ID, LOCATION_UPDATES, UPDATE_ID, UPDATED_AT
+from tallymark.sources.tables import LOCATION, LOCATION_ID, LOCATION_UPDATES, UPDATE_ID, UPDATED_AT, output_folder
 from tallymark.streaming.job import StreamJob, upsert_into
 
 
@@ -36,4 +35,4 @@ class LocationStream(StreamJob):
 
 def stream_location_master(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stream the location updates into a stored master, and return the final master."""
-    return LocationStream(spark, data_dir, output or scratch_folder(spark, "stream")).backfill()
+    return LocationStream(spark, data_dir, output_folder(spark, data_dir, output)).backfill()
