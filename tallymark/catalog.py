@@ -1,39 +1,21 @@
 """The jobs that run on a data folder, and the SQL that defines their results."""
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from functools import cache
+from importlib import import_module
 from pathlib import Path
+from pkgutil import iter_modules
 
 from pyspark.sql import DataFrame
 
-from tallymark.jobs import (
-    analysis,
-    cameras,
-    duplicate_causes,
-    duplicates,
-    estimates,
-    feed,
-    master_updates,
-    ods,
-    quality,
-    reports,
-    skew,
-    text_exports,
-)
-from tallymark.models import item_labels, item_mix, resend_risk, scenarios, volume
+from tallymark import jobs, models, streaming
 from tallymark.plans import network
 from tallymark.streaming import alerts, arrivals, enrich, hourly, live_ods, live_report, locations
 from tallymark.streaming.job import StreamJob
 
 Job = Callable[..., DataFrame]
 
-_MODULES = (
-    *(reports, network, ods, duplicates, duplicate_causes, skew, text_exports, quality, cameras, analysis, estimates),
-    *(feed, master_updates),
-    *(live_ods, enrich, live_report, hourly, arrivals, alerts, locations),
-    *(resend_risk, scenarios, item_labels, item_mix, volume),
-)
-
 STREAMS: dict[str, type[StreamJob]] = {
     "ods": live_ods.OdsStream,
     "enrich": enrich.EnrichStream,
@@ -45,9 +27,13 @@ STREAMS: dict[str, type[StreamJob]] = {
 }
 
 
-def all_jobs() -> dict[str, Job]:
+@cache
+def all_jobs() -> Mapping[str, Job]:
     """Every public function that starts with the parameters ``spark, data_dir`` and returns a DataFrame, by name."""
-    return {name: member for module in _MODULES for name, member in vars(module).items() if _is_job(name, member)}
+    modules = [network]
+    for package in (jobs, streaming, models):
+        modules += (import_module(found.name) for found in iter_modules(package.__path__, f"{package.__name__}."))
+    return {name: member for module in modules for name, member in vars(module).items() if _is_job(name, member)}
 
 
 def sql_definition(job: Job) -> str | None:
@@ -66,7 +52,7 @@ def sql_definition(job: Job) -> str | None:
 def _is_job(name: str, member: object) -> bool:
     if name.startswith("_") or not inspect.isfunction(member):
         return False
-    signature = inspect.signature(member)
+    signature = inspect.signature(member, eval_str=True)
     return list(signature.parameters)[:2] == ["spark", "data_dir"] and signature.return_annotation is DataFrame
 
 

@@ -12,6 +12,9 @@ from tallymark.sources.tables import ITEM, LOCATION_ID
 
 _MAX_ITERATIONS = 50
 
+# About one start in two ends with two kinds of location in one cluster, so the best of several is kept.
+_STARTS = 4
+
 
 def location_mix_clusters(
     spark: SparkSession, data_dir: str, clusters: int = 6, items: int = 30, seed: int = 0
@@ -33,5 +36,6 @@ def cluster_by_mix(counts: DataFrame, clusters: int, items: int, seed: int) -> D
     ).withColumn("mix", array_to_vector(F.col("mix")))
     if mixes.isEmpty():
         return mixes.drop("mix").withColumn("cluster", F.lit(0))
-    k_means = KMeans(featuresCol="mix", predictionCol="cluster", k=clusters, seed=seed, maxIter=_MAX_ITERATIONS)
-    return k_means.fit(mixes).transform(mixes).drop("mix")
+    k_means = KMeans(featuresCol="mix", predictionCol="cluster", k=clusters, maxIter=_MAX_ITERATIONS)
+    models = (k_means.setSeed(seed + start).fit(mixes) for start in range(_STARTS))
+    return min(models, key=lambda model: model.summary.trainingCost).transform(mixes).drop("mix")

@@ -2,7 +2,8 @@
 
 With one matrix row per group and one column per label, the answer is that matrix multiplied by itself. Each task
 multiplies a few rows at a time and hands on only their summed counts, so there is no self-join and no row per group
-and pair. The cost follows the different labels of a group, never its number of rows.
+and pair. The cost follows the different labels of a group, never its number of rows: a task holds each label
+of a group once, which is the square root of what that group adds to the result.
 """
 
 from collections.abc import Iterator, Sequence

@@ -15,8 +15,9 @@ from tallymark.plans.report import run_reports
 from tallymark.plans.spec import CleanSpec, InputSpec, ReportSpec
 
 # The entries that each part of the file may have, with their types. Lists hold column names.
-_FILE_ENTRIES = {"transactions": dict, "master": dict, "clean_table": dict, "reports": dict}
+_FILE_ENTRIES = {"transactions": dict, "master": dict, "clean_table": dict, "exceptions": dict, "reports": dict}
 _INPUT_ENTRIES = {"path": str, "columns": list, "keys": list, "keep": str, "order_by": list, "text_order": bool}
+_EXCEPTIONS_ENTRIES = {"path": str}
 _CLEAN_TABLE_ENTRIES = {"path": str, "transaction_keys": list, "master_keys": list}
 _REPORT_ENTRIES = {
     "path": str,
@@ -40,11 +41,12 @@ class ConfiguredReport:
 
 @dataclass(frozen=True)
 class JobConfig:
-    """Everything a run needs. The clean table is stored only if it has a path."""
+    """Everything a run needs. The clean table and the rejected rows are stored only if they have a path."""
 
     clean: CleanSpec
     reports: tuple[ConfiguredReport, ...]
     clean_path: str | None = None
+    exceptions_path: str | None = None
 
 
 def load_config(path: str | Path, variables: Mapping[str, str] | None = None) -> JobConfig:
@@ -71,15 +73,18 @@ def load_config(path: str | Path, variables: Mapping[str, str] | None = None) ->
     parts = section(document, "the configuration", _FILE_ENTRIES, "transactions", "master", "reports")
     join = section(parts.get("clean_table", {}), "[clean_table]", _CLEAN_TABLE_ENTRIES)
     clean_path = join.pop("path", None)
+    exceptions_path = section(parts.get("exceptions", {}), "[exceptions]", _EXCEPTIONS_ENTRIES).get("path")
     reports = tuple(map(report, parts["reports"]))
     if len({report.path for report in reports}) < len(reports):
         raise ConfigError("every report needs a path of its own")
-    return JobConfig(CleanSpec(input_spec("transactions"), input_spec("master"), **join), reports, clean_path)
+    clean = CleanSpec(input_spec("transactions"), input_spec("master"), **join)
+    return JobConfig(clean, reports, clean_path, exceptions_path)
 
 
 def run_config(spark: SparkSession, config: JobConfig) -> dict[str, DataFrame]:
     """Write every configured report and return them, as stored, by name."""
-    stored = run_reports(spark, config.clean, {each.path: each.spec for each in config.reports}, config.clean_path)
+    by_path = {report.path: report.spec for report in config.reports}
+    stored = run_reports(spark, config.clean, by_path, config.clean_path, config.exceptions_path)
     return {report.name: stored[report.path] for report in config.reports}
 
 

@@ -7,12 +7,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymark.functions.ordering import as_text, ascending, descending
+from tallymark.operators.duplicates import FLAG, exceptions, flag_duplicates
 from tallymark.operators.ranking import RANK, top_rows
 from tallymark.operators.relational import COUNT, count_by, filter_equal, total_by
 from tallymark.plans.clean import CleanTable
-from tallymark.plans.spec import CleanSpec, ReportSpec
+from tallymark.plans.spec import CleanSpec, InputSpec, ReportSpec
 from tallymark.runtime.scratch import materialize
-from tallymark.sources.parquet import require_apart, require_columns, write_parquet, write_single_file
+from tallymark.sources.parquet import read_parquet, require_apart, require_columns, write_parquet, write_single_file
 
 _log = logging.getLogger(__name__)
 
@@ -47,18 +48,31 @@ def run_report(spark: SparkSession, spec: CleanSpec, report: ReportSpec, output:
 
 
 def run_reports(
-    spark: SparkSession, spec: CleanSpec, reports: Mapping[str, ReportSpec], clean_output: str | None = None
+    spark: SparkSession,
+    spec: CleanSpec,
+    reports: Mapping[str, ReportSpec],
+    clean_output: str | None = None,
+    exceptions_output: str | None = None,
 ) -> dict[str, DataFrame]:
     """Clean the inputs once and write each report to the path it is listed under.
 
-    With ``clean_output``, the clean table is stored too. Columns and paths are checked before anything is written.
+    With ``clean_output``, the clean table is stored too. With ``exceptions_output``, so are the rejected rows, in a
+    folder per input and flag. Columns and paths are checked before anything is written.
     """
     table = CleanTable.read(spark, spec)
     needed = list(dict.fromkeys(name for report in reports.values() for name in report.needed_columns))
     require_columns(table.columns, needed, "the clean table")
-    require_apart(spark, [*reports, *([clean_output] if clean_output else [])], spec.paths)
+    require_apart(spark, [path for path in (*reports, clean_output, exceptions_output) if path], spec.paths)
 
+    if exceptions_output:
+        _write_exceptions(spark, spec.transactions, f"{exceptions_output}/transactions")
+        _write_exceptions(spark, spec.master, f"{exceptions_output}/master")
     counts = count_by(write_parquet(table.rows(), clean_output), needed) if clean_output else table.counts(needed)
     if len(reports) > 1:
         counts = materialize(counts)
     return {output: write_report(counts, report, output) for output, report in reports.items()}
+
+
+def _write_exceptions(spark: SparkSession, source: InputSpec, output: str) -> None:
+    flagged = flag_duplicates(read_parquet(spark, source.path, source.columns), source.rule)
+    write_parquet(exceptions(flagged), output, partition_by=[FLAG])

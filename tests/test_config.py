@@ -22,6 +22,9 @@ keep = "last"
 path = "${folder}/out/clean"
 transaction_keys = ["shop"]
 
+[exceptions]
+path = "${folder}/out/exceptions"
+
 [reports.towns]
 path = "${folder}/out/towns"
 group_by = ["town"]
@@ -59,6 +62,8 @@ def test_other_data_needs_only_another_file(spark, sales, load, tmp_path):
     assert bag(spark.read.parquet(f"{tmp_path}/out/clean")) == bag(
         [(1, 1, 2, "1", "Ely"), (1, 2, 1, "1", "Ely"), (2, 1, 1, "1", "Ely"), (3, 1, 1, "x", "not found")]
     )
+    assert listed(spark.read.parquet(f"{tmp_path}/out/exceptions/transactions")) == [(1, 1, 1, "2", "N")]
+    assert listed(spark.read.parquet(f"{tmp_path}/out/exceptions/master")) == [(1, "Bath", "N")]
 
 
 @pytest.mark.parametrize("known", ['["revision"]', '["id"]', '["shop"]', '["till"]'])
