@@ -39,7 +39,8 @@ def rank_rows(rows: DataFrame, order: Sequence[Column], name: str = RANK) -> Dat
     )
     sizes = dict(ranges.groupBy("_range").count().collect())
     starts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=1)
-    start = F.lit(list(starts))[F.col("_range")]
+    # As one text, the starts reach Spark in a single call instead of one per range.
+    start = F.split(F.lit(",".join(map(str, starts))), ",").cast("array<bigint>")[F.col("_range")]
     return ranges.withColumn(name, start + F.col("_row")).drop("_range", "_row")
 
 

@@ -50,7 +50,8 @@ def find_heavy_keys(rows: DataFrame, key: Sequence[Column]) -> HeavyKeys:
     fraction = min(1.0, _SAMPLED_ROWS_PER_HEAVY_KEY / (chosen or _HARMLESS_ROWS))
     sample = rows.select(F.xxhash64(*key).alias("hash")).sample(fraction, seed=0)
     large = sample.rollup("hash").count().filter(F.col("count") >= (chosen or _HARMLESS_ROWS) * fraction)
-    counts = dict(large.orderBy(F.desc("count")).limit(MAX_HEAVY_KEYS).collect())
+    largest = large.orderBy(F.desc("count")).limit(MAX_HEAVY_KEYS).toArrow().to_pydict()
+    counts = dict(zip(largest["hash"], largest["count"]))
     sample_size = counts.pop(None, 0)
     least = 0 if chosen else sample_size / shuffle_partitions(rows.sparkSession) / 2
     return HeavyKeys(tuple(hashed for hashed, count in counts.items() if count >= least))
