@@ -15,6 +15,7 @@ from tallymark.jobs.reports import item_report
 from tallymark.plans.config import load_config, run_config
 from tallymark.runtime.session import build_session
 from tallymark.sources.parquet import require_apart, write_parquet
+from tallymark.sources.tables import output_folder
 
 Command = Callable[[SparkSession, argparse.Namespace], None]
 
@@ -99,9 +100,11 @@ def _config(spark: SparkSession, given: argparse.Namespace) -> None:
 
 def _job(spark: SparkSession, given: argparse.Namespace) -> None:
     """Run one of the jobs on a data folder, and show the start of its result."""
+    options = {name: getattr(given, name) for name in _options(given.job)}
     if given.save:
-        require_apart(spark, [given.save], [given.data_dir])
-    result = given.job(spark, given.data_dir, **{name: getattr(given, name) for name in _options(given.job)})
+        folders = filter(None, (given.save, options.get("output")))
+        require_apart(spark, [output_folder(spark, given.data_dir, folder) for folder in folders], [])
+    result = given.job(spark, given.data_dir, **options)
     (write_parquet(result, given.save) if given.save else result).show(truncate=60)
 
 

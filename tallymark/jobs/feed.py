@@ -28,7 +28,7 @@ def feed_batch_reconciliation(spark: SparkSession, data_dir: str, output: str |
     They are read from what the table in ``output`` has recorded; batches that it lacks are merged first.
     """
     ods, batches = _merge_feed(spark, data_dir, output_folder(spark, data_dir, output))
-    written = ods.table.written_by(INITIAL, *map(batch_label, batches))
+    written = ods.table.written_by(INITIAL, *map(batch_label, ods.merged_batches()))
     kind = F.when(F.col(REPLACED).isNull(), "inserted_rows").otherwise("replacing_rows")
     delivered = DETECTION_FEED.read(spark, data_dir).select(BATCH_NO, F.lit("delivered_rows").alias("kind"))
     tallies = (F.count_if(F.col("kind") == name).alias(name) for name in _ROW_KINDS)
@@ -37,7 +37,7 @@ def feed_batch_reconciliation(spark: SparkSession, data_dir: str, output: str |
         "rejected_rows": F.col("delivered_rows") - F.col("inserted_rows") - F.col("replacing_rows"),
         "table_rows": F.sum("inserted_rows").over(Window.orderBy(F.asc_nulls_first(BATCH_NO))),
     }
-    return one_row_per_batch.withColumns(balance).dropna(subset=[BATCH_NO])
+    return one_row_per_batch.withColumns(balance).filter(F.col(BATCH_NO).isin(batches))
 
 
 def report_counts_refresh(

@@ -4,7 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-from tallymark.runtime.settings import SHUFFLE_PARTITIONS, set_defaults
+from tallymark.runtime.settings import SHUFFLE_PARTITIONS, set_defaults, shuffle_partitions
 
 _STARTUP_SETTINGS = {
     # Recording the Python call site of every column expression takes longer than planning most of these jobs.
@@ -38,5 +38,15 @@ def is_single_machine(spark: SparkSession) -> bool:
     return _is_local(spark.sparkContext.master)
 
 
+def lasting_partitions(spark: SparkSession) -> int:
+    """The number of partitions for buckets and streaming state, which Spark cannot merge when they turn out small.
+
+    It is that of a shuffle, or on a single machine where nobody has set that, the number of cores.
+    """
+    if is_single_machine(spark) and spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        return spark.sparkContext.defaultParallelism
+    return shuffle_partitions(spark)
+
+
 def _is_local(master: str) -> bool:
     return master.startswith("local")

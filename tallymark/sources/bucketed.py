@@ -11,29 +11,35 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tallymark.runtime.settings import shuffle_partitions
+from tallymark.runtime.files import StoragePath
+from tallymark.runtime.session import lasting_partitions
 
 
 def bucket_count(spark: SparkSession) -> int:
-    """As many buckets as a shuffle has partitions, within what Spark allows."""
-    return min(shuffle_partitions(spark), int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+    """The number of buckets for a new table, within what Spark allows."""
+    return min(lasting_partitions(spark), int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
 
 
 def write_bucketed(rows: DataFrame, path: str, key: str, buckets: int, sort_by: Sequence[str]) -> None:
     """Write one file per bucket of the column ``key``, sorted so that filters on ``sort_by`` can skip data."""
     writer = rows.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(*sort_by)
     with _catalog_name(rows.sparkSession) as name:
-        writer.saveAsTable(name, format="parquet", mode="overwrite", path=path)
+        writer.saveAsTable(name, format="parquet", mode="overwrite", path=_absolute(rows.sparkSession, path))
 
 
 def read_bucketed(spark: SparkSession, path: str, schema: StructType, key: str, buckets: int) -> DataFrame:
     """Open a folder that ``write_bucketed`` wrote with the same ``key`` and number of ``buckets``."""
     layout = f"({schema.toDDL()}) USING parquet CLUSTERED BY ({key}) INTO {buckets} BUCKETS"
     with _catalog_name(spark) as name:
-        spark.sql(f"CREATE TABLE {name} {layout} LOCATION :path", {"path": path})
+        spark.sql(f"CREATE TABLE {name} {layout} LOCATION :path", {"path": _absolute(spark, path)})
         return spark.table(name)
 
 
+def _absolute(spark: SparkSession, path: str) -> str:
+    """The catalog would take a relative path to lie inside the warehouse."""
+    return str(StoragePath(spark, path))
+
+
 @contextmanager
 def _catalog_name(spark: SparkSession) -> Iterator[str]:
     name = f"tallymark_{uuid4().hex}"

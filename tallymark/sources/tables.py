@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DataType, IntegerType, LongType, StringType, StructField, StructType, TimestampNTZType
 
+from tallymark.runtime.files import StoragePath
 from tallymark.runtime.scratch import scratch_folder
 from tallymark.sources.parquet import read_parquet, require_apart
 
@@ -59,10 +60,11 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def output_folder(spark: SparkSession, data_dir: str, output: str | None) -> str:
-    """Where a job on ``data_dir`` writes: ``output``, which must lie apart from that folder, or else scratch space."""
+    """Where a job on ``data_dir`` writes: ``output``, which must lie apart from its tables, or else scratch space."""
     if output is None:
         return scratch_folder(spark, "output")
-    require_apart(spark, [output], [data_dir])
+    tables = [f"{data_dir}/{name}" for name in StoragePath(spark, data_dir).names() if name.endswith(".parquet")]
+    require_apart(spark, [output], tables)
     return output
 
 

@@ -7,10 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tallymark.errors import InputError
 from tallymark.plans.stored import batch_label
 from tallymark.runtime.files import StoragePath
 from tallymark.runtime.scratch import scratch_scope
-from tallymark.runtime.settings import unless_configured
+from tallymark.runtime.session import lasting_partitions
+from tallymark.runtime.settings import SHUFFLE_PARTITIONS, unless_configured
 from tallymark.sources.keyed_table import KeyedTable
 from tallymark.sources.parquet import write_parquet
 from tallymark.sources.tables import DETECTION_FEED, RECEIVED_AT, Table
@@ -55,11 +57,13 @@ class StreamJob(ABC):
 
         ``max_files`` limits the files of one micro-batch.
         """
+        if not StoragePath(self.spark, self.landing).exists():
+            raise InputError(f"the landing folder {self.landing} does not exist")
         reader = self.spark.readStream.schema(self.source.schema).option("recursiveFileLookup", True)
         if max_files:
             reader = reader.option("maxFilesPerTrigger", max_files)
         writer = self._writer(reader.parquet(self.landing)).option("checkpointLocation", f"{self.output}/checkpoint")
-        with unless_configured(self.spark, _LARGE_STATE):
+        with unless_configured(self.spark, {**_LARGE_STATE, SHUFFLE_PARTITIONS: str(lasting_partitions(self.spark))}):
             return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
     def catch_up(self, max_files: int | None = None) -> None:

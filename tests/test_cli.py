@@ -45,9 +45,16 @@ def test_a_job_takes_its_parameters_as_options_and_saves_its_result(small_dir, t
     assert pq.read_table(tmp_path)["key_column"].to_pylist() == ["detection_oid"] * 2
 
 
+def test_a_result_cannot_be_saved_over_the_output_it_is_read_from(small_dir, tmp_path, capsys):
+    assert main(["job", "detection_ods_build", small_dir, "--output", str(tmp_path), "--save", str(tmp_path)]) == 1
+    assert "overlaps" in capsys.readouterr().err
+
+
 def test_a_stream_processes_what_has_landed(spark, empty_dir, tmp_path):
+    command = ["stream", "locations", empty_dir, f"{tmp_path}/landing", f"{tmp_path}/output"]
+    assert main(command) == 1
     write_rows(tmp_path / "landing" / "updates.parquet", "location_updates", [(1, 7, "Quay", at(0))])
-    assert main(["stream", "locations", empty_dir, f"{tmp_path}/landing", f"{tmp_path}/output"]) == 0
+    assert main(command) == 0
     assert listed(STREAMS["locations"](spark, empty_dir, f"{tmp_path}/output").result()) == [(7, "Quay", 1)]
 
 

@@ -1,5 +1,6 @@
 """The table that is kept current by key."""
 
+import os
 import random
 
 import pytest
@@ -15,7 +16,8 @@ SCHEMA = "a int, b int, value int"
 
 @pytest.fixture
 def stored(spark, tmp_path):
-    return KeyedTable(spark, f"{tmp_path}/it's a table", StructType.fromDDL(SCHEMA), ["a", "b"], max_change_sets=3)
+    relative = os.path.relpath(tmp_path / "it's a table")
+    return KeyedTable(spark, relative, StructType.fromDDL(SCHEMA), ["a", "b"], max_change_sets=3)
 
 
 def test_it_behaves_like_a_dictionary_across_compactions(spark, stored):

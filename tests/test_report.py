@@ -82,6 +82,7 @@ def test_a_report_cannot_overwrite_its_input(spark, tmp_path):
         run_report(spark, named_detections_in(data_dir), ReportSpec(PAIR), data_dir)
     with pytest.raises(OutputError, match="overlaps"):
         duplicate_exception_export(spark, data_dir, f"{data_dir}/detections.parquet")
+    assert duplicate_exception_export(spark, data_dir, f"{data_dir}/exceptions").isEmpty()
 
 
 @pytest.mark.parametrize("arguments", [(PAIR, "10"), (PAIR, 2.5), (PAIR, True), ((),), (("a", "a"),), (("count",),)])

@@ -2,7 +2,12 @@
 
 import pytest
 
-from tallymark.jobs.feed import feed_duplicate_screening, ods_feed_merge, report_counts_refresh
+from tallymark.jobs.feed import (
+    feed_batch_reconciliation,
+    feed_duplicate_screening,
+    ods_feed_merge,
+    report_counts_refresh,
+)
 from tallymark.jobs.master_updates import location_master_upsert, ods_master_refresh
 from tallymark.plans import stored
 from tallymark.plans.stored import LiveReport, StoredLocations, StoredOds
@@ -122,7 +127,7 @@ def test_merges_renames_and_counts_can_share_one_folder(spark, data_dir, output,
     ods_master_refresh(spark, data_dir, output)
 
     write_rows(feed, "detection_feed", FEED[3:])
-    ods_feed_merge(spark, data_dir, output)
+    assert listed(feed_batch_reconciliation(spark, data_dir, output)) == [(2, 3, 0, 1, 2, 4)]
     assert listed(ods_master_refresh(spark, data_dir, output)) == [(11, 1, "Quay", "Harbour")]
 
     report_counts_refresh(spark, data_dir, output)
