@@ -20,6 +20,9 @@ from tallymark.sources.tables import (
 _HOUR = 3_600
 _DAY = 24 * _HOUR
 
+# A time that lies further back than this comes from a clock that was reset.
+RESET_DAYS = 365
+
 
 def camera_location_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cameras that report from another location than the one they are registered at."""
@@ -36,19 +39,20 @@ def camera_location_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def camera_outages(spark: SparkSession, data_dir: str, hours: int = 72) -> DataFrame:
+def camera_outages(spark: SparkSession, data_dir: str, hours: int = 72, reset_days: int = RESET_DAYS) -> DataFrame:
     """The times when a camera sent nothing for more than ``hours``, during which its location was undercounted.
 
-    Every raw record shows that its camera was working, so duplicates count too.
+    Every raw record shows that its camera was working, so duplicates count too. A silence of more than
+    ``reset_days`` is taken for a reset clock, not an outage.
     """
     attributed = DETECTIONS.read(spark, data_dir).dropna(subset=[CAMERA_ID])
     outages = gaps(attributed, [CAMERA_ID], DETECTED_AT, hours * _HOUR)
-    length = seconds_between(F.col("silent_from"), F.col("silent_until")).cast("double") / _HOUR
-    return outages.withColumn("silent_hours", length)
+    length = seconds_between(F.col("silent_from"), F.col("silent_until"))
+    return outages.filter(length <= reset_days * _DAY).withColumn("silent_hours", length.cast("double") / _HOUR)
 
 
 def camera_clock_faults(
-    spark: SparkSession, data_dir: str, tolerance_seconds: int = 5, reset_days: int = 365
+    spark: SparkSession, data_dir: str, tolerance_seconds: int = 5, reset_days: int = RESET_DAYS
 ) -> DataFrame:
     """Cameras whose clock cannot be right, which puts their detections on the wrong day and upsets the keep rule.
 

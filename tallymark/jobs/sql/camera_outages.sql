@@ -3,4 +3,4 @@ SELECT video_camera_oid,
     timestamp_detected AS silent_until, date_diff('microsecond', silent_from, silent_until) / 1e6 / 3600 AS silent_hours
 FROM detections
 WHERE video_camera_oid IS NOT NULL AND timestamp_detected IS NOT NULL
-QUALIFY silent_until > silent_from + INTERVAL 72 HOUR
+QUALIFY silent_until > silent_from + INTERVAL 72 HOUR AND silent_until <= silent_from + INTERVAL 365 DAY

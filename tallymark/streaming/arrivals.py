@@ -11,7 +11,7 @@ from tallymark.sources.tables import DETECTED_AT, LOCATION_ID, RECEIVED_AT, outp
 from tallymark.streaming.hourly import MAX_DELAY_HOURS, is_late
 from tallymark.streaming.job import StreamJob, upsert_into
 
-# How far the receiver's files may lag behind each other. It is also how long the state of an hour is kept.
+# How long the state of an hour is kept. A file that lags further behind the newest one is not counted any more.
 _FILE_DISORDER = "7 days"
 
 

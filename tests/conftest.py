@@ -12,7 +12,6 @@ from tests.support import AT_SCALE, configured
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    folder = tmp_path_factory.mktemp("spark")
     settings = {
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
@@ -22,8 +21,7 @@ def spark(tmp_path_factory):
         # Saves describing every plan in full, and compiling the same code again for every start of a stream.
         "spark.sql.ui.explainMode": "simple",
         "spark.sql.artifact.isolation.enabled": "false",
-        "spark.checkpoint.dir": str(folder / "shared"),
-        "spark.sql.warehouse.dir": str(folder / "warehouse"),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.sql.shuffle.partitions": "4",
         # A zone with daylight saving and a half-hour offset, so that any detour through it shows.
         "spark.sql.session.timeZone": "America/St_Johns",

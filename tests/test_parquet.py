@@ -1,15 +1,12 @@
 """Reading, writing and scratch space."""
 
-from pathlib import Path
-from urllib.parse import urlparse
-
 import pytest
 
 from tallymark import ConfigError, InputError, OutputError
 from tallymark.runtime import scratch
 from tallymark.runtime.files import files_digest
 from tallymark.sources.parquet import read_parquet, replace_partitions, require_apart, write_parquet, write_single_file
-from tests.support import bag, data_files, table
+from tests.support import bag, configured, data_files, table
 
 
 def test_a_missing_input_or_column_is_named(spark, small_dir, tmp_path):
@@ -67,12 +64,16 @@ def test_the_digest_of_a_folder_follows_its_files(spark, tmp_path):
     assert files_digest(spark, [str(tmp_path)]) != before
 
 
-def test_scratch_space_lies_in_the_shared_folder_and_ends_with_its_scope(spark):
-    lasting = scratch.materialize(spark.range(3))
-    with scratch.scratch_scope():
-        files = [Path(urlparse(url).path) for url in scratch.materialize(spark.range(3)).inputFiles()]
-        assert files and all(file.is_relative_to(spark.conf.get("spark.checkpoint.dir")) for file in files)
-    assert not any(file.exists() for file in files)
+def test_scratch_space_lies_in_the_shared_folder_and_ends_with_its_scope(spark, tmp_path, monkeypatch):
+    # The real setting cannot be changed in a running session.
+    monkeypatch.setattr(scratch, "SHARED_FOLDER", "spark.test.sharedFolder")
+    with configured(spark, {"spark.test.sharedFolder": str(tmp_path)}):
+        lasting = scratch.materialize(spark.range(3))
+        files = data_files(tmp_path)
+        with scratch.scratch_scope():
+            scratch.materialize(spark.range(3))
+            assert data_files(tmp_path).keys() > files.keys()
+    assert data_files(tmp_path) == files
     assert lasting.count() == 3
 
 
