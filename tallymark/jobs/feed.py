@@ -57,9 +57,10 @@ def report_counts_refresh(
 
 def feed_duplicate_screening(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Give every delivery its status against the detection history, and export those that need a look."""
+    folder = output_folder(spark, data_dir, output)
     screened = materialize(screen_deliveries(DETECTION_FEED.read(spark, data_dir), DETECTIONS.read(spark, data_dir)))
     doubtful = screened.filter(F.col("status").isin("supersedes", "conflicting"))
-    write_parquet(doubtful, output_folder(spark, data_dir, output), partition_by=["status"])
+    write_parquet(doubtful, folder, partition_by=["status"])
     return screened.select(DELIVERY_ID, BATCH_NO, DETECTION_ID, "status")
 
 

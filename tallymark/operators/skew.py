@@ -16,7 +16,7 @@ from tallymark.functions.columns import column, columns
 from tallymark.operators.joins import join_on
 from tallymark.runtime.settings import heavy_key_rows, shuffle_partitions
 
-# Bounds what is collected and broadcast. A key that misses the list holds under 0.01% of the rows.
+# Bounds what is collected and broadcast. A key that this cuts off holds under 0.01% of the rows.
 MAX_HEAVY_KEYS = 10_000
 
 # So few rows never hold up a task.
@@ -47,14 +47,15 @@ def find_heavy_keys(rows: DataFrame, key: Sequence[Column]) -> HeavyKeys:
     Only the key columns are read.
     """
     chosen = heavy_key_rows(rows.sparkSession)
-    fraction = min(1.0, _SAMPLED_ROWS_PER_HEAVY_KEY / (chosen or _HARMLESS_ROWS))
+    least_rows = chosen or _HARMLESS_ROWS
+    fraction = min(1.0, _SAMPLED_ROWS_PER_HEAVY_KEY / least_rows)
     sample = rows.select(F.xxhash64(*key).alias("hash")).sample(fraction, seed=0)
-    large = sample.rollup("hash").count().filter(F.col("count") >= (chosen or _HARMLESS_ROWS) * fraction)
+    # The rollup adds the size of the whole sample, under a null hash.
+    large = sample.rollup("hash").count().filter(F.col("count") >= least_rows * fraction)
     largest = large.orderBy(F.desc("count")).limit(MAX_HEAVY_KEYS).toArrow().to_pydict()
     counts = dict(zip(largest["hash"], largest["count"]))
-    sample_size = counts.pop(None, 0)
-    least = 0 if chosen else sample_size / shuffle_partitions(rows.sparkSession) / 2
-    return HeavyKeys(tuple(hashed for hashed, count in counts.items() if count >= least))
+    half_a_partition = counts.pop(None, 0) / shuffle_partitions(rows.sparkSession) / 2
+    return HeavyKeys(tuple(hashed for hashed, count in counts.items() if chosen or count >= half_a_partition))
 
 
 def route_by_weight(

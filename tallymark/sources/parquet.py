@@ -14,7 +14,7 @@ from tallymark.operators.salting import DEFAULT_SALTS, spread_by_salt
 from tallymark.runtime.files import StoragePath
 
 _READ_FAILURES = {"PATH_NOT_FOUND": "does not exist", "UNABLE_TO_INFER_SCHEMA": "holds no Parquet data"}
-_WRITTEN_BY_SPARK = ("part-", ".part-", "._SUCCESS", "_temporary", ".spark-staging")
+_WRITTEN_BY_SPARK = ("part-", ".part-", "_SUCCESS", "._SUCCESS", "_temporary", ".spark-staging")
 
 
 def read_parquet(spark: SparkSession, path: str, needed: Sequence[str] = ()) -> DataFrame:
@@ -110,8 +110,6 @@ def _require_replaceable(target: StoragePath) -> None:
         return
     if target.is_file():
         raise OutputError(f"output {target} is a file, not the folder of an earlier output")
-    if (target / "_SUCCESS").exists():
-        return
     for name in target.names():
         is_partition = "=" in name and not (target / name).is_file()
         if not is_partition and not name.startswith(_WRITTEN_BY_SPARK):

@@ -19,12 +19,14 @@ from tallymark.sources.tables import DETECTION_FEED, RECEIVED_AT, Table
 
 BACKFILL_INCREMENTS = 3
 
-# State lives on disk instead of the heap, and a micro-batch uploads only what it changed.
-_LARGE_STATE = {
+_STREAM_SETTINGS = {
+    # State lives on disk instead of the heap, and a micro-batch uploads only what it changed.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # No result waits for a watermark, so a micro-batch without data would only add an empty write.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
 
@@ -63,7 +65,8 @@ class StreamJob(ABC):
         if max_files:
             reader = reader.option("maxFilesPerTrigger", max_files)
         writer = self._writer(reader.parquet(self.landing)).option("checkpointLocation", f"{self.output}/checkpoint")
-        with unless_configured(self.spark, {**_LARGE_STATE, SHUFFLE_PARTITIONS: str(lasting_partitions(self.spark))}):
+        settings = {**_STREAM_SETTINGS, SHUFFLE_PARTITIONS: str(lasting_partitions(self.spark))}
+        with unless_configured(self.spark, settings):
             return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
     def catch_up(self, max_files: int | None = None) -> None:

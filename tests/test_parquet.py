@@ -33,6 +33,7 @@ def test_a_single_file_replaces_the_earlier_output(spark, tmp_path, size):
 
 @pytest.mark.parametrize("name", ["notes.txt", "locations.parquet", "key=value.txt", "archive/part-0.parquet"])
 def test_nothing_but_an_earlier_output_is_replaced(spark, tmp_path, name):
+    (tmp_path / "_SUCCESS").touch()
     precious = tmp_path / name
     precious.parent.mkdir(exist_ok=True)
     precious.write_text("keep me")

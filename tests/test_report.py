@@ -41,6 +41,21 @@ def test_a_worked_example(spark, tmp_path):
     assert report_of(spark, data_dir, tmp_path / "report") == expected
 
 
+def test_inputs_may_have_their_own_types_column_order_and_further_columns(spark, tmp_path):
+    locations = {"geographical_location": ["Quay"], "geographical_location_oid": pa.array([1], pa.int32())}
+    detections = {
+        "timestamp_detected": [1_000, 999, 5],
+        "item_name": ["van", "car", "car"],
+        "detection_oid": ["a", "a", "b"],
+        "boxes": [[1.5], [], None],
+        "video_camera_oid": [1, 1, 1],
+        "geographical_location_oid": [1, 1, 1],
+    }
+    pq.write_table(pa.table(locations), tmp_path / "locations.parquet")
+    pq.write_table(pa.table(detections), tmp_path / "detections.parquet")
+    assert report_of(spark, tmp_path, tmp_path / "report") == [("Quay", "car", 1)]
+
+
 @pytest.mark.parametrize(
     ("options", "order"),
     [
