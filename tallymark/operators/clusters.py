@@ -36,10 +36,7 @@ def linked_clusters(
     # Linking each id to the least id of a value connects the same ids as linking all of them with each other.
     links = with_group_values(children, shared, {"_parent": F.min("_child")})
     links = links.select(F.col("_child").alias("child"), F.col("_parent").alias("parent")).filter("child > parent")
-
-    links = materialize(_shorten_chains(links, links_in_memory))
-    while not _is_settled(links):
-        links = materialize(_shorten_chains(_sweep(links), links_in_memory))
+    links = _as_stars(materialize(_shorten_chains(links, links_in_memory)), links_in_memory)
 
     sizes = links.groupBy("parent").agg((F.count("*") + 1).alias(CLUSTER_SIZE))
     members = Master(sizes, ["parent"], sized_by=links).lookup(links)
@@ -47,6 +44,25 @@ def linked_clusters(
     return members.unionByName(roots).toDF(member, CLUSTER_ID, CLUSTER_SIZE)
 
 
+def _as_stars(links: DataFrame, links_in_memory: int) -> DataFrame:
+    """Links that connect the same ids, each pointing at the least id of its cluster.
+
+    Most ids hang on a single link. They sit out the sweeps and follow their parent at the end.
+    """
+    tangled = materialize(_tangled_ids(links))
+    if tangled.isEmpty():
+        return links
+    marked = Master(tangled, ["id"]).lookup(links, ["child"], matched_as="is_tangled")
+    core, leaves = (marked.filter(side).select("child", "parent") for side in ("is_tangled", "NOT is_tangled"))
+
+    core = materialize(_shorten_chains(core, links_in_memory))
+    while not _tangled_ids(core).isEmpty():
+        core = materialize(_shorten_chains(_sweep(core), links_in_memory))
+
+    leaves = Master(core, ["child"]).lookup(leaves, ["parent"], take={"parent": "root"}, sample_from=links)
+    return materialize(core.union(leaves.select("child", F.coalesce("root", "parent"))))
+
+
 def _sweep(links: DataFrame) -> DataFrame:
     """Move every link up to its parent's least parent, then gather each child's parents under the least of them."""
     child, parent, least = F.col("child"), F.col("parent"), F.col("least")
@@ -57,11 +73,11 @@ def _sweep(links: DataFrame) -> DataFrame:
     )
 
 
-def _is_settled(links: DataFrame) -> bool:
-    """Whether every child occurs in one link only, which makes each cluster a star."""
+def _tangled_ids(links: DataFrame) -> DataFrame:
+    """The children that occur in more than one link. Without any, each cluster is a star."""
     ends = links.unpivot([], ["child", "parent"], "role", "id")
     uses = ends.groupBy("id").agg(F.count("*").alias("links"), F.bool_or(F.col("role") == "child").alias("is_child"))
-    return uses.filter(F.col("is_child") & (F.col("links") > 1)).isEmpty()
+    return uses.filter(F.col("is_child") & (F.col("links") > 1)).select("id")
 
 
 def _shorten_chains(links: DataFrame, links_in_memory: int) -> DataFrame:
