@@ -30,8 +30,7 @@ def missing_item_prediction(spark: SparkSession, data_dir: str, cutoff: date = D
 def suggest_items(detections: DataFrame, cutoff: date) -> DataFrame:
     """Learn from the labelled ``detections`` before ``cutoff``; add ``predicted_item`` to unlabelled and later ones."""
     is_past, is_labelled = F.col(DETECTED_AT) < clock_time(cutoff), F.col(ITEM).isNotNull()
-    training = detections.filter(is_past & is_labelled)
-    counts = materialize(_with_location_shares(count_by(training, [LOCATION_ID, CAMERA_ID, ITEM]), training))
+    counts = materialize(_counts_with_location_shares(detections.filter(is_past & is_labelled)))
 
     prior = _LOCATION_WEIGHT * F.col("location_share")
     by_camera = counts.groupBy(LOCATION_ID, CAMERA_ID).agg(_best(F.col(COUNT) + prior).alias("camera_choice"))
@@ -46,10 +45,12 @@ def suggest_items(detections: DataFrame, cutoff: date) -> DataFrame:
     return scored.select(DETECTION_ID, ITEM, predicted.alias("predicted_item"))
 
 
-def _with_location_shares(counts: DataFrame, training: DataFrame) -> DataFrame:
-    counts = with_group_values(counts, [LOCATION_ID], {"at_location": F.sum(COUNT)}, sample_from=training)
-    counts = with_group_values(counts, [LOCATION_ID, ITEM], {"of_item": F.sum(COUNT)}, sample_from=training)
-    return counts.withColumn("location_share", F.col("of_item") / F.col("at_location")).drop("of_item", "at_location")
+def _counts_with_location_shares(training: DataFrame) -> DataFrame:
+    """The ``count`` per location, camera and item, beside the item's share of the whole location."""
+    counts = materialize(count_by(training, [LOCATION_ID, CAMERA_ID, ITEM]))
+    totals = with_group_values(counts, [LOCATION_ID], {"at_location": F.sum(COUNT)})
+    totals = with_group_values(totals, [LOCATION_ID, ITEM], {"of_item": F.sum(COUNT)}, sample_from=counts)
+    return totals.select(*counts.columns, (F.col("of_item") / F.col("at_location")).alias("location_share"))
 
 
 def _best(score: Column) -> Column:
