@@ -19,6 +19,9 @@ from tallymark.sources.tables import DETECTION_FEED, RECEIVED_AT, Table
 
 BACKFILL_INCREMENTS = 3
 
+# Left alone, Spark silently skips a file that was written over a week before the newest one it has seen.
+_ANY_AGE = "36500d"
+
 _STREAM_SETTINGS = {
     # State lives on disk instead of the heap, and a micro-batch uploads only what it changed.
     "spark.sql.streaming.stateStore.providerClass": (
@@ -61,7 +64,7 @@ class StreamJob(ABC):
         """
         if not StoragePath(self.spark, self.landing).exists():
             raise InputError(f"the landing folder {self.landing} does not exist")
-        reader = self.spark.readStream.schema(self.source.schema).option("recursiveFileLookup", True)
+        reader = self.spark.readStream.schema(self.source.schema).options(recursiveFileLookup=True, maxFileAge=_ANY_AGE)
         if max_files:
             reader = reader.option("maxFilesPerTrigger", max_files)
         writer = self._writer(reader.parquet(self.landing)).option("checkpointLocation", f"{self.output}/checkpoint")

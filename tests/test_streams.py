@@ -1,5 +1,6 @@
 """Streams give the same result however they are cut, stopped and restarted."""
 
+import os
 import random
 
 import pytest
@@ -62,6 +63,19 @@ def test_a_backfill_that_stops_inside_a_micro_batch_resumes(spark, odd_dir, tmp_
     assert_complete(name, STREAMS[name](spark, odd_dir, str(tmp_path)).backfill(increments=2), odd_dir)
 
 
+def test_a_file_that_was_written_long_before_it_landed_still_counts(spark, empty_dir, tmp_path):
+    job = STREAMS["locations"](spark, empty_dir, str(tmp_path))
+    write_rows(tmp_path / "landing" / "fresh.parquet", "location_updates", [(2, 7, "Quay", at(9))])
+    job.catch_up()
+
+    old = tmp_path / "landing" / "old.parquet"
+    write_rows(old, "location_updates", [(1, 8, "Dock", at(0))])
+    a_month_ago = old.stat().st_mtime - 30 * 86_400
+    os.utime(old, (a_month_ago, a_month_ago))
+    job.catch_up()
+    assert sorted(listed(job.result())) == [(7, "Quay", 2), (8, "Dock", 1)]
+
+
 def test_a_running_stream_picks_up_new_files_and_sets_late_deliveries_aside(spark, empty_dir, tmp_path):
     day = 86_400
     times = [at(0), at(-0.000001), None, at(2 * day)]
