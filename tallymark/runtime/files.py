@@ -46,6 +46,10 @@ class StoragePath:
         listing = jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
         return sorted(path.rpartition("/")[2] for path in listing.splitlines())
 
+    def make_folder(self) -> None:
+        """Create this folder and those above it, unless it exists."""
+        self._files.mkdirs(self._path)
+
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""
         stream = self._files.open(self._path)
@@ -68,7 +72,7 @@ class OwnFolder(StoragePath):
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str):
         super().__init__(spark, f"{parent}/{prefix}-{uuid4().hex}")
-        self._files.mkdirs(self._path)
+        self.make_folder()
         self._files.deleteOnExit(self._path)
 
     def remove(self) -> None:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tallymark.errors import InputError
+from tallymark.errors import InputError, OutputError
 from tallymark.plans.stored import batch_label
 from tallymark.runtime.files import StoragePath
 from tallymark.runtime.scratch import scratch_scope
@@ -48,6 +48,7 @@ class StreamJob(ABC):
         self.data_dir = data_dir
         self.output = output
         self.landing = landing or f"{output}/landing"
+        self._checkpoint = _claim_checkpoint(StoragePath(spark, output))
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -67,7 +68,7 @@ class StreamJob(ABC):
         reader = self.spark.readStream.schema(self.source.schema).options(recursiveFileLookup=True, maxFileAge=_ANY_AGE)
         if max_files:
             reader = reader.option("maxFilesPerTrigger", max_files)
-        writer = self._writer(reader.parquet(self.landing)).option("checkpointLocation", f"{self.output}/checkpoint")
+        writer = self._writer(reader.parquet(self.landing)).option("checkpointLocation", self._checkpoint)
         settings = {**_STREAM_SETTINGS, SHUFFLE_PARTITIONS: str(lasting_partitions(self.spark))}
         with unless_configured(self.spark, settings):
             return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
@@ -134,6 +135,19 @@ def upsert_into(table: KeyedTable, aggregated: DataFrame) -> DataStreamWriter:
     return aggregated.writeStream.outputMode("update").foreachBatch(upsert)
 
 
+def _claim_checkpoint(output: StoragePath) -> str:
+    """The checkpoint folder of ``output``, which may only be started while there are no results yet.
+
+    A new checkpoint numbers its micro-batches from 0, so tables that are already there would take them for repeats.
+    """
+    checkpoint = output / "checkpoint"
+    if not checkpoint.exists():
+        if set(output.names()) - {"landing"}:
+            raise OutputError(f"output {output} is not empty but has no checkpoint; choose a new folder")
+        checkpoint.make_folder()
+    return str(checkpoint)
+
+
 def _even_cuts(records: DataFrame, name: str, pieces: int) -> list[str]:
     """Values that cut a column into up to ``pieces`` ranges of about equal size. As text, they meet no time zone."""
     if pieces <= 1:

@@ -6,6 +6,7 @@ import random
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tallymark import OutputError
 from tallymark.catalog import STREAMS, all_jobs, sql_definition
 from tests.odd_tables import odd_tables, write_rows
 from tests.support import assert_equals_sql, at, listed, stopping_before
@@ -76,6 +77,12 @@ def test_a_file_that_was_written_long_before_it_landed_still_counts(spark, empty
     assert sorted(listed(job.result())) == [(7, "Quay", 2), (8, "Dock", 1)]
 
 
+def test_a_stream_refuses_results_that_it_has_no_checkpoint_for(spark, empty_dir, tmp_path):
+    (tmp_path / "ods").mkdir()
+    with pytest.raises(OutputError, match="no checkpoint"):
+        STREAMS["report"](spark, empty_dir, str(tmp_path))
+
+
 def test_a_running_stream_picks_up_new_files_and_sets_late_deliveries_aside(spark, empty_dir, tmp_path):
     day = 86_400
     times = [at(0), at(-0.000001), None, at(2 * day)]
