@@ -35,8 +35,7 @@ def linked_clusters(
     children = rows.select(*columns(shared), column(member).cast("bigint").alias("_child"))
     # Linking each id to the least id of a value connects the same ids as linking all of them with each other.
     links = with_group_values(children, shared, {"_parent": F.min("_child")})
-    links = links.select(F.col("_child").alias("child"), F.col("_parent").alias("parent")).filter("child > parent")
-    links = _as_stars(materialize(_shorten_chains(links, links_in_memory)), links_in_memory)
+    links = least_connected(links, "_child", "_parent", links_in_memory)
 
     sizes = links.groupBy("parent").agg((F.count("*") + 1).alias(CLUSTER_SIZE))
     members = Master(sizes, ["parent"], sized_by=links).lookup(links)
@@ -44,6 +43,16 @@ def linked_clusters(
     return members.unionByName(roots).toDF(member, CLUSTER_ID, CLUSTER_SIZE)
 
 
+def least_connected(pairs: DataFrame, one: str, other: str, links_in_memory: int = LINKS_IN_MEMORY) -> DataFrame:
+    """For the ids that ``pairs`` link: each as ``child`` with the least id of its cluster as ``parent``.
+
+    That least id has no row of its own.
+    """
+    ends = columns([one, other])
+    links = pairs.select(F.greatest(*ends).alias("child"), F.least(*ends).alias("parent")).filter("child > parent")
+    return _as_stars(materialize(_shorten_chains(links, links_in_memory)), links_in_memory)
+
+
 def _as_stars(links: DataFrame, links_in_memory: int) -> DataFrame:
     """Links that connect the same ids, each pointing at the least id of its cluster.
 

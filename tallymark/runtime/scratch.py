@@ -10,7 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tallymark.errors import ConfigError
 from tallymark.runtime.files import OwnFolder
 from tallymark.runtime.session import is_single_machine
-from tallymark.runtime.settings import SHARED_FOLDER
+from tallymark.runtime.settings import SHARED_FOLDER, unless_configured
+
+# Left alone, shuffle files stay on the executors' disks until a garbage collection happens to release them.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _scope: ContextVar[list[OwnFolder] | None] = ContextVar("scratch_scope", default=None)
 
@@ -36,15 +39,17 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
-def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: Sequence[str] = (), compression: str | None = None) -> DataFrame:
     """Compute ``rows`` once into scratch space and read them from there.
 
     The result has no lineage and does not depend on any executor, so losing one costs only a reread.
     A filter on the ``partition_by`` columns, which move to the end, reads only its own part.
+    The shuffles that led to it are released. ``compression`` names a Parquet codec other than the session's.
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark, 'step')}/rows"
-    rows.write.partitionBy(*partition_by).parquet(path)
+    with unless_configured(spark, _RELEASE_SHUFFLES):
+        rows.write.partitionBy(*partition_by).parquet(path, compression=compression)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -4,7 +4,7 @@ Spark knows of buckets only through its catalog. A folder is entered there as an
 writing or opening it, which leaves nothing behind in the catalog and never touches the files.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from uuid import uuid4
 
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallymark.runtime.files import StoragePath
+from tallymark.runtime.scratch import scratch_folder
 from tallymark.runtime.session import lasting_partitions
 
 
@@ -27,6 +28,19 @@ def write_bucketed(rows: DataFrame, path: str, key: str, buckets: int, sort_by:
         writer.saveAsTable(name, format="parquet", mode="overwrite", path=_absolute(rows.sparkSession, path))
 
 
+def materialize_bucketed(rows: DataFrame, key: str, options: Mapping[str, str]) -> DataFrame:
+    """Store ``rows`` in scratch space without a shuffle, and read them back bucketed by ``key``.
+
+    Each task writes a file for every bucket that it has rows of, so its rows should share few keys.
+    ``options`` go to the Parquet writer.
+    """
+    spark, buckets = rows.sparkSession, bucket_count(rows.sparkSession)
+    path = f"{scratch_folder(spark, 'step')}/rows"
+    with _catalog_name(spark) as name:
+        rows.write.bucketBy(buckets, key).options(**options).saveAsTable(name, format="parquet", path=path)
+    return read_bucketed(spark, path, rows.schema.toNullable(), key, buckets)
+
+
 def read_bucketed(spark: SparkSession, path: str, schema: StructType, key: str, buckets: int) -> DataFrame:
     """Open a folder that ``write_bucketed`` wrote with the same ``key`` and number of ``buckets``."""
     layout = f"({schema.toDDL()}) USING parquet CLUSTERED BY ({key}) INTO {buckets} BUCKETS"
