@@ -36,17 +36,17 @@ def all_jobs() -> Mapping[str, Job]:
     return {name: member for module in modules for name, member in vars(module).items() if _is_job(name, member)}
 
 
-def sql_definition(job: Job) -> str | None:
+def sql_definition(job: Job, shared_rules: bool = True) -> str | None:
     """One DuckDB statement for what ``job`` returns with its default options, over views named like the tables.
 
     The definitions are written for clarity, not speed, and lie in the ``sql`` folder beside each job's module.
-    Jobs that sample, estimate or learn have none.
+    Jobs that sample, estimate or learn have none. ``shared_rules`` puts the camera network's common views in front.
     """
     own = _sql_folder(job) / f"{job.__name__}.sql"
     if not own.exists():
         return None
-    shared = _sql_folder(network) / "network_rules.sql"
-    return f"{shared.read_text(encoding='utf-8')}SELECT * FROM (\n{own.read_text(encoding='utf-8')})"
+    shared = (_sql_folder(network) / "network_rules.sql").read_text(encoding="utf-8") if shared_rules else ""
+    return f"{shared}SELECT * FROM (\n{own.read_text(encoding='utf-8')})"
 
 
 def _is_job(name: str, member: object) -> bool:

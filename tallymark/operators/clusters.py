@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tallymark.functions.columns import column, columns
 from tallymark.operators.lookup import Master
 from tallymark.operators.skew import with_group_values
-from tallymark.runtime.scratch import materialize
+from tallymark.runtime.scratch import materialize, materialize_measured
 
 CLUSTER_ID = "cluster_id"
 CLUSTER_SIZE = "cluster_size"
@@ -46,10 +46,13 @@ def linked_clusters(
 def least_connected(pairs: DataFrame, one: str, other: str, links_in_memory: int = LINKS_IN_MEMORY) -> DataFrame:
     """For the ids that ``pairs`` link: each as ``child`` with the least id of its cluster as ``parent``.
 
-    That least id has no row of its own.
+    That least id has no row of its own. Links that are counted to fit one chunk need no sweeps.
     """
     ends = columns([one, other])
     links = pairs.select(F.greatest(*ends).alias("child"), F.least(*ends).alias("parent")).filter("child > parent")
+    links, count = materialize_measured(links, F.count("*"))
+    if count <= links_in_memory:
+        return materialize(_chunks_as_stars(links.coalesce(1), links_in_memory))
     return _as_stars(materialize(_shorten_chains(links, links_in_memory)), links_in_memory)
 
 
@@ -90,6 +93,11 @@ def _tangled_ids(links: DataFrame) -> DataFrame:
 
 
 def _shorten_chains(links: DataFrame, links_in_memory: int) -> DataFrame:
+    neighbours_together = links.distinct().repartitionByRange("parent", "child")
+    return _chunks_as_stars(neighbours_together.sortWithinPartitions("parent", "child"), links_in_memory)
+
+
+def _chunks_as_stars(links: DataFrame, links_in_memory: int) -> DataFrame:
     """Replace each bounded chunk of links by stars that connect the same ids."""
 
     # Both functions are nested so that they travel with the task and executors need not import this package.
@@ -116,5 +124,4 @@ def _shorten_chains(links: DataFrame, links_in_memory: int) -> DataFrame:
         if held:
             yield stars(held)
 
-    neighbours_together = links.distinct().repartitionByRange("parent", "child")
-    return neighbours_together.sortWithinPartitions("parent", "child").mapInArrow(shorten, "child long, parent long")
+    return links.mapInArrow(shorten, "child long, parent long")

@@ -5,7 +5,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from tallymark.errors import ConfigError
 from tallymark.runtime.files import OwnFolder
@@ -53,6 +53,12 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = (), compression:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_measured(rows: DataFrame, total: Column, compression: str | None = None) -> tuple[DataFrame, int]:
+    """``materialize``, and the whole number that the aggregate ``total`` gives on the stored rows; 0 for null."""
+    stored = materialize(rows, compression=compression)
+    return stored, stored.agg(total).first()[0] or 0
+
+
 def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER, None) or spark.sparkContext.getCheckpointDir()
     if folder:
