@@ -47,6 +47,13 @@ def run_bounds(*keys: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_border)
 
 
+def grouped(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The stable order of small unsigned numbers, and the ``run_bounds`` of equal ones in that order."""
+    # NumPy sorts narrow integers in linear time.
+    order = np.argsort(numbers.astype(np.min_scalar_type(numbers.max(initial=0))), kind="stable")
+    return order, run_bounds(numbers[order])
+
+
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The numbers of all the given ranges, one range after another."""
     bounds = bounds_of(lengths)

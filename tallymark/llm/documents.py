@@ -9,7 +9,6 @@ from tallymark.errors import ConfigError
 from tallymark.functions.columns import columns
 
 WORD = r"[^\x20\x09-\x0D]+"
-SPACES = r"[\x20\x09-\x0D]+"
 
 _BOX = "given"
 
@@ -24,6 +23,11 @@ def ids_and_texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), whole_text())
 
 
+def text_key(text: Column) -> Column:
+    """Sixteen bytes that stand for a text in joins: the first half of its SHA-256."""
+    return F.unhex(F.substring(F.sha2(text, 256), 1, 32))
+
+
 def words_of(text: Column) -> Column:
     """The array of a text's words."""
     return F.regexp_extract_all(text, F.lit(WORD), 0)

@@ -14,7 +14,7 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 
-from tallymark.llm.arrays import run_bounds
+from tallymark.llm.arrays import grouped
 from tallymark.runtime.session import lasting_partitions
 
 PARCELS = "bucket int, parcel binary"
@@ -28,9 +28,7 @@ def buckets_for(spark: SparkSession, amount: float, per_bucket: int) -> int:
 
 def deal(records: pa.RecordBatch, buckets: np.ndarray) -> pa.RecordBatch:
     """One parcel for each bucket that occurs, ascending, with its ``records`` in their order."""
-    # NumPy sorts narrow integers in linear time.
-    order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
-    bounds = run_bounds(buckets[order])
+    order, bounds = grouped(buckets)
     addresses = pa.array(buckets[order[bounds[:-1]]], pa.int32())
     return pa.record_batch({"bucket": addresses, "parcel": pack(records.take(order), bounds)})
 

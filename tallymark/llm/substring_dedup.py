@@ -27,7 +27,7 @@ from tallymark.llm.frequent_shingles import estimated_holders, frequent_shingles
 from tallymark.llm.parcels import PARCELS, bucket_contents, buckets_for, deal, delivered
 from tallymark.llm.words import Words, coded, run_hashes, split_words, window_classes, windows
 from tallymark.operators.lookup import Master
-from tallymark.runtime.scratch import materialize
+from tallymark.runtime.scratch import materialize, materialize_measured
 
 WINDOW_WORDS = 50
 BUCKET_BYTES = 8 << 20
@@ -84,8 +84,9 @@ def _repeated_spans(texts: DataFrame, window: int) -> DataFrame:
     def sorted_out(parcels: DataFrame) -> DataFrame:
         return delivered(parcels).mapInArrow(lambda batches: _findings(batches, window), _FINDINGS)
 
-    findings = materialize(sorted_out(texts.mapInArrow(splitter.parcels, PARCELS)))
-    if open_bytes := findings.agg(F.sum(F.octet_length("words"))).first()[0]:
+    super_kmers = texts.mapInArrow(splitter.parcels, PARCELS)
+    findings, open_bytes = materialize_measured(sorted_out(super_kmers), F.sum(F.octet_length("words")))
+    if open_bytes:
         finals = buckets_for(spark, open_bytes, BUCKET_BYTES)
         finalists = findings.dropna(subset=["words"]).mapInArrow(lambda batches: _by_window(batches, finals), PARCELS)
         findings = findings.filter(F.col("words").isNull()).union(sorted_out(finalists))

@@ -15,13 +15,14 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymark.llm.arrays import as_lists, blocks_of, bounds_of, run_bounds, string_hashes
+from tallymark.llm.arrays import as_lists, blocks_of, bounds_of, grouped, run_bounds, string_hashes
 from tallymark.llm.documents import ids_and_texts
-from tallymark.llm.parcels import PARCELS, deal, delivered, pack, unpack
+from tallymark.llm.parcels import PARCELS, delivered, pack, unpack
 from tallymark.llm.words import coded
 from tallymark.runtime.session import lasting_partitions
 from tallymark.sources.bucketed import bucket_count, materialize_bucketed
@@ -34,8 +35,9 @@ MEMORY_BYTES = 64 << 20
 
 _POSITIONS_AT_ONCE = 250_000
 
-_WORDS = pa.schema([("word", pa.string())])
-_TRANSLATIONS = pa.schema([("values", pa.list_(pa.int32()))])
+# In a parcel, words and translations are run together beside their lengths, which compress far better than offsets.
+_WORDS = pa.schema({"lengths": pa.list_(pa.int32()), "content": pa.string()})
+_TRANSLATIONS = pa.schema({"lengths": pa.list_(pa.int32()), "content": pa.list_(pa.int32())})
 _BLOCKS = (
     "block int, doc_ids array<long>, lengths array<long>, positions binary, routes binary, "
     "words array<struct<bucket: int, parcel: binary>>"
@@ -97,7 +99,9 @@ def _explode(
         by_frequency = np.argsort(-np.bincount(words.codes), kind="stable")
         vocabulary = words.vocabulary.take(by_frequency).cast(pa.string())
         routes = translation.route(vocabulary) % buckets
-        parcels = deal(pa.record_batch([vocabulary], _WORDS), routes)
+        by_bucket, bounds = grouped(routes)
+        addresses = routes[by_bucket[bounds[:-1]]].astype(np.int32)
+        parcels = pa.record_batch({"bucket": addresses, "parcel": _pack_words(vocabulary.take(by_bucket), bounds)})
         yield pa.record_batch(
             {
                 "block": pa.array([number], pa.int32()),
@@ -118,20 +122,20 @@ def _answer(
     for requests in blocks_of(batches, "parcel"):
         if known.nbytes + values.nbytes > memory_bytes:
             known, values = nothing
-        asked = [parcel["word"] for parcel in unpack(requests["parcel"].to_pylist(), _WORDS)]
+        asked = list(map(_words_in, unpack(requests["parcel"].to_pylist(), _WORDS)))
         # Words are numbered in order of first occurrence, so those already known keep their numbers.
         numbered = pa.concat_arrays([known, *asked]).dictionary_encode()
         values = pa.concat_arrays([values, translate(numbered.dictionary[len(known) :])])
-        found = pa.record_batch([values.take(numbered.indices[len(known) :])], _TRANSLATIONS)
+        answers = _pack_translations(values.take(numbered.indices[len(known) :]), bounds_of(list(map(len, asked))))
         known = numbered.dictionary
-        yield requests.drop_columns("parcel").append_column("parcel", pack(found, bounds_of(list(map(len, asked)))))
+        yield requests.drop_columns("parcel").append_column("parcel", answers)
 
 
 def _reassemble(finish: Finish, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for doc_ids, lengths, positions, routes, answers in (row for batch in batches for row in zip(*batch.columns)):
         parcels = unpack(answers.as_py() or [], _TRANSLATIONS)
-        by_bucket = pa.Table.from_batches(parcels, _TRANSLATIONS)["values"].combine_chunks()
-        translations = by_bucket.take(_inverse(np.argsort(_expand(routes.as_py()), kind="stable")))
+        sizes, values = (part.combine_chunks().flatten() for part in pa.Table.from_batches(parcels, _TRANSLATIONS))
+        translations = as_lists(values, bounds_of(sizes.to_numpy())).take(_inverse(grouped(_expand(routes.as_py()))[0]))
         codes, bounds = _expand(positions.as_py()), bounds_of(lengths.values.to_numpy())
         for first, stop in pairwise(run_bounds(bounds[:-1] // _POSITIONS_AT_ONCE)):
             per_word = translations.take(codes[bounds[first] : bounds[stop]])
@@ -139,6 +143,22 @@ def _reassemble(finish: Finish, batches: Iterator[pa.RecordBatch]) -> Iterator[p
             yield finish(doc_ids.values[first:stop], as_lists(per_word.values, value_bounds))
 
 
+def _pack_words(words: pa.Array, bounds: np.ndarray) -> pa.Array:
+    parts = [as_lists(pc.binary_length(words), bounds), pc.binary_join(as_lists(words, bounds), "")]
+    return pack(pa.record_batch(parts, _WORDS), np.arange(len(bounds)))
+
+
+def _words_in(parcel: pa.RecordBatch) -> pa.Array:
+    offsets = bounds_of(parcel["lengths"].flatten().to_numpy()).astype(np.int32)
+    return pa.StringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), parcel["content"][0].as_buffer())
+
+
+def _pack_translations(translations: pa.ListArray, bounds: np.ndarray) -> pa.Array:
+    content = as_lists(translations.values, translations.offsets.to_numpy()[bounds])
+    parts = [as_lists(translations.value_lengths(), bounds), content]
+    return pack(pa.record_batch(parts, _TRANSLATIONS), np.arange(len(bounds)))
+
+
 def _inverse(order: np.ndarray) -> np.ndarray:
     places = np.empty(len(order), np.uint32)
     places[order] = np.arange(len(order))
