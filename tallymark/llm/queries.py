@@ -8,14 +8,25 @@ from tokenizers import Tokenizer
 
 from tallymark.errors import ConfigError
 from tallymark.llm import byte_bpe
-from tallymark.llm.documents import ids_and_texts, words_of
+from tallymark.llm.documents import ids_and_texts, whole_text, words_of
+from tallymark.llm.jaccard_join import JaccardJoin
+from tallymark.llm.licenses import scan_licenses
+from tallymark.llm.line_quality import judge_quality
+from tallymark.llm.neighbours import nearest_neighbours
 from tallymark.llm.packing import cut_pieces, place_pieces
+from tallymark.llm.page_diff import extract_main_text
+from tallymark.llm.sharding import assign_shards
 from tallymark.llm.substring_dedup import remove_repeated_passages
 from tallymark.llm.token_counts import count_tokens, read_sentencepiece
 from tallymark.sources.parquet import read_parquet
 from tallymark.sources.tables import table_path
 
 END_OF_DOCUMENT = 1
+SHARDS = 40
+QUERY_EVERY = 100
+
+# What a stored document takes besides its text.
+RECORD_BYTES = 16
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -69,3 +80,49 @@ def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
         "n_removed",
         F.sha2(F.array_join("kept", " "), 256).alias("kept_sha256"),
     )
+
+
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document the size of its shingle set, and the least id that similarity links reach from it."""
+    return JaccardJoin(ids_and_texts(read_table(spark, data_dir))).components().drop("text")
+
+
+def line_quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality measures of every document, and whether it is kept; its source counts as its host."""
+    return judge_quality(read_table(spark, data_dir).select("doc_id", "text", "source")).drop("text", "source")
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that every document declares."""
+    return scan_licenses(ids_and_texts(read_table(spark, data_dir))).drop("text")
+
+
+def hilbert_shards(spark: SparkSession, data_dir: str, shards: int = SHARDS) -> DataFrame:
+    """The place of every document in shards of equally many rows, clustered by language, source and size."""
+    text = whole_text()
+    size = (F.octet_length(text).cast("bigint") + RECORD_BYTES).alias("size")
+    checksum = F.crc32(text.cast("binary")).alias("text_crc32")
+    described = read_table(spark, data_dir).select("doc_id", "lang", "source", size, checksum)
+    return assign_shards(described, ["lang", "source", "size"], shards).select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+        "curve_index",
+    )
+
+
+def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    n_chars = F.length("text").cast("bigint").alias("n_chars")
+    extracted = extract_main_text(read_table(spark, data_dir, "pages"))
+    return extracted.select("page_id", "url", "text", n_chars, "neighbour_path", "n_shared_lines")
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest of all embeddings for each one whose id is divisible by 100."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(embeddings, embeddings.filter(F.col("vec_id") % QUERY_EVERY == 0))
