@@ -31,7 +31,7 @@ def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether ``rows``, measured uncompressed, stay within ``spark.sql.autoBroadcastJoinThreshold``.
+    """Whether ``rows``, measured uncompressed, stay within the limit for broadcast masters.
 
     Spark's own estimate starts from file sizes, which say little about well-compressed or filtered data.
     """

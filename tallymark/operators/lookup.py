@@ -7,13 +7,13 @@ from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, StringType
+from pyspark.sql.types import AtomicType, IntegralType, StringType
 
 from tallymark.errors import ConfigError
 from tallymark.functions.columns import column, columns
 from tallymark.operators.joins import fits_broadcast
 from tallymark.operators.salting import salt_of
-from tallymark.operators.skew import find_heavy_keys
+from tallymark.operators.skew import find_heavy_keys, is_short_list
 from tallymark.runtime.scratch import materialize
 from tallymark.runtime.settings import shuffle_partitions
 
@@ -31,7 +31,7 @@ class Master:
     A master that is measured to fit is broadcast. A larger one is joined by shuffle, with the rows of heavy keys
     salted and just their master rows repeated for every salt.
 
-    Null keys match each other. Key columns of different types compare as text.
+    Null keys match each other. Whole numbers of any width compare as numbers, other different types as text.
     ``sized_by`` names a table that is at least as large as ``rows`` and cheaper to measure.
     """
 
@@ -104,7 +104,8 @@ class Master:
         if self.is_small:
             return rows.join(F.broadcast(master), same, "left")
 
-        if heavy_keys := find_heavy_keys(rows if sample_from is None else sample_from, row_key):
+        sampled = rows if sample_from is None else sample_from
+        if not is_short_list(rows) and (heavy_keys := find_heavy_keys(sampled, row_key)):
             salts = _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
             row_salt = F.when(heavy_keys.include(row_key), salt_of(_identity(rows), salts)).otherwise(0)
             last_salt = F.when(heavy_keys.include(columns(aliases)), salts - 1).otherwise(0)
@@ -120,8 +121,9 @@ class Master:
         fields = zip(rows.select(row_key).schema, self.rows.select(own_key).schema)
         for position, (theirs, ours) in enumerate(fields):
             if theirs.dataType != ours.dataType:
-                row_key[position] = row_key[position].cast("string")
-                own_key[position] = own_key[position].cast("string")
+                are_whole = isinstance(theirs.dataType, IntegralType) and isinstance(ours.dataType, IntegralType)
+                common = "bigint" if are_whole else "string"
+                row_key[position], own_key[position] = row_key[position].cast(common), own_key[position].cast(common)
         return row_key, own_key
 
 

@@ -15,11 +15,14 @@ COUNT = "count"
 def filter_equal(rows: DataFrame, values: Mapping[str, object]) -> DataFrame:
     """The rows in which each named column equals its value.
 
-    ``None`` selects nulls. Text given for a column of another type is compared with that column as text.
+    ``None`` selects nulls. Text given for a column of another type is converted to that type, so that the filter
+    reaches the files; if it cannot be converted, no row matches.
     """
     for name, value in values.items():
-        subject = column(name).cast("string") if isinstance(value, str) else column(name)
-        rows = rows.filter(subject.eqNullSafe(F.lit(value)))
+        wanted = F.lit(value)
+        if isinstance(value, str):
+            wanted = wanted.try_cast(rows.select(column(name)).schema[0].dataType)
+        rows = rows.filter(column(name).isNull() if value is None else column(name) == wanted)
     return rows
 
 

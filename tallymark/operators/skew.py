@@ -41,6 +41,12 @@ class HeavyKeys:
         return F.xxhash64(*key).isin(*self.hashes)
 
 
+def is_short_list(rows: DataFrame) -> bool:
+    """Whether the plan itself, by a limit, shows that ``rows`` are too few for any key to be heavy."""
+    most = rows._jdf.queryExecution().analyzed().maxRows()
+    return most.isDefined() and most.get() < (heavy_key_rows(rows.sparkSession) or _HARMLESS_ROWS)
+
+
 def find_heavy_keys(rows: DataFrame, key: Sequence[Column]) -> HeavyKeys:
     """The keys that appear to fill half a shuffle partition, or to hold ``spark.tallymark.heavyKeyRows`` rows if set.
 

@@ -9,12 +9,17 @@ from pyspark.sql import SparkSession
 from tallymark.errors import ConfigError
 
 HEAVY_KEY_ROWS = "spark.tallymark.heavyKeyRows"
+MASTER_BROADCAST_LIMIT = "spark.tallymark.masterBroadcastLimit"
 BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 SHARED_FOLDER = "spark.checkpoint.dir"
 
 _SIZE_UNITS = ("", "k", "m", "g", "t", "p")
 
+# Spark's own 10 MB are meant for estimates from compressed files. A master is measured, so it may be far larger.
+_MASTER_BYTES = 256 << 20
+_HEAP_PER_MASTER_BYTE = 8
+
 
 def heavy_key_rows(spark: SparkSession) -> int | None:
     """The number of rows from which one key is spread over several tasks; none if that is left to the operators."""
@@ -27,8 +32,14 @@ def heavy_key_rows(spark: SparkSession) -> int | None:
 
 
 def broadcast_limit(spark: SparkSession) -> int:
-    """The most bytes that may be broadcast; negative when broadcasting is switched off."""
-    number, unit = re.match(r"\s*(-?\d+)([kmgtp]?)", spark.conf.get(BROADCAST_LIMIT).lower()).groups()
+    """The most bytes of a master that may be broadcast; negative when broadcasting is switched off.
+
+    Unless one of the two settings says otherwise, it is 256 MB or an eighth of this JVM's heap, whichever is less.
+    """
+    chosen = spark.conf.get(MASTER_BROADCAST_LIMIT, None) or spark.conf.get(BROADCAST_LIMIT, None)
+    if chosen is None:
+        return min(_MASTER_BYTES, spark._jvm.Runtime.getRuntime().maxMemory() // _HEAP_PER_MASTER_BYTE)
+    number, unit = re.match(r"\s*(-?\d+)([kmgtp]?)", chosen.lower()).groups()
     return int(number) * 1024 ** _SIZE_UNITS.index(unit)
 
 

@@ -119,6 +119,22 @@ def physical_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def executed_plans(spark):
+    """A list that, once the block has ended, holds the final plan of every statement that ran inside it."""
+    store, plans = spark._jsparkSession.sharedState().statusStore(), []
+
+    def newest_id():
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        return store.executionsList().last().executionId() if store.executionsCount() else -1
+
+    first_id = newest_id() + 1
+    yield plans
+    executions = (store.execution(number) for number in range(first_id, newest_id() + 1))
+    described = (found.get().physicalPlanDescription() for found in executions if found.isDefined())
+    plans.extend(description.split("== Initial Plan ==")[0] for description in described)
+
+
 def data_files(folder):
     """The Parquet files below a folder, with their times of change."""
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("part-*.parquet")}

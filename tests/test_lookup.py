@@ -4,8 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallymark import ConfigError, KeepRule, Master, clean_master
+from tallymark.jobs.ods import ods_preview
 from tallymark.operators.joins import fits_broadcast, join_on, without_keys
-from tests.support import bag, configured, largest_partition_share, physical_plan, table
+from tests.support import bag, configured, executed_plans, largest_partition_share, physical_plan, table
 
 
 @pytest.fixture
@@ -76,3 +77,24 @@ def test_plain_joins_match_null_keys(spark):
     right = table(spark, [(None,), (1,)], "key int")
     assert bag(join_on(left, right, ["key"])) == bag([(None, "a"), (1, "b")])
     assert bag(without_keys(left, right)) == bag([(2, "c")])
+
+
+def test_whole_numbers_of_different_widths_are_not_joined_as_text(spark, either_route, master):
+    found = master.lookup(table(spark, [(1,)] * 5 + [(9,)], "id int").repartition(2), take=["size"])
+    assert "as string" not in physical_plan(found)
+    assert bag(found) == {(1, 10): 5, (9, None): 1}
+
+
+def test_a_master_of_50_megabytes_is_broadcast_unless_a_setting_forbids_it(spark):
+    records, rows = spark.range(50_000).selectExpr("id", "rpad(id, 1000, 'x') AS name"), spark.range(10)
+    assert "BroadcastHashJoin" in physical_plan(Master(records, ["id"]).lookup(rows))
+    with configured(spark, {"spark.tallymark.masterBroadcastLimit": "40m"}):
+        plan = physical_plan(Master(records, ["id"]).lookup(spark.range(100_000).selectExpr("id % 2 AS id")))
+    assert "Broadcast" not in plan and "_row_salt" in plan
+
+
+@pytest.mark.parametrize("limit", ["-1", "10m"])
+def test_a_preview_scans_the_detections_once_on_both_routes(spark, small_dir, limit):
+    with configured(spark, {"spark.tallymark.masterBroadcastLimit": limit}), executed_plans(spark) as plans:
+        ods_preview(spark, small_dir)
+    assert sum("detection_oid" in plan for plan in plans) == 1 and not any("Sample" in plan for plan in plans)

@@ -40,6 +40,8 @@ def test_nothing_but_an_earlier_output_is_replaced(spark, tmp_path, name):
     for target in (tmp_path, precious):
         with pytest.raises(OutputError):
             write_parquet(spark.range(1), str(target))
+        with pytest.raises(OutputError):
+            replace_partitions(spark.range(1).selectExpr("id", "id AS day"), str(target), ["day"])
     assert precious.read_text() == "keep me"
 
 

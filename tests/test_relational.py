@@ -49,3 +49,8 @@ def test_a_preview_prints_the_header_and_the_rows_it_returns(rows, capsys, limit
     shown = list(expected)[: max(limit, 0)]
     assert listed(preview(rows, limit, ascending("id", "item"))) == [expected[line] for line in shown]
     assert capsys.readouterr().out.splitlines() == ["id,item", *shown]
+
+
+def test_text_for_a_number_column_still_reaches_the_file(spark, small_dir):
+    one_camera = filter_equal(DETECTIONS.read(spark, small_dir), {"video_camera_oid": "42"})
+    assert "EqualTo(video_camera_oid,42)" in physical_plan(one_camera)
