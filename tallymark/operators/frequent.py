@@ -2,12 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymark.errors import ConfigError
-from tallymark.functions.columns import column, columns
-from tallymark.operators.relational import count_by
+from tallymark.functions.columns import columns
+from tallymark.operators.relational import COUNT, count_by
 
 _MIN_SHARE = 0.0002
 
@@ -25,5 +25,8 @@ def frequent_groups(rows: DataFrame, keys: Sequence[str], share: float, count_as
         raise ConfigError(f"the share must lie between {_MIN_SHARE} and 1, not {share}")
     hashed = F.xxhash64(*columns(keys))
     candidates = rows.select(hashed.alias("hash")).coalesce(_MAX_SUMMARIES).freqItems(["hash"], share / 2).first()[0]
-    counts = count_by(rows.filter(hashed.isin(candidates)), keys, count_as)
-    return counts.filter(column(count_as) > share * rows.count())
+    # All other rows form one more group, so the few counts add up to the total.
+    counts = count_by(rows.select(F.when(hashed.isin(candidates), F.struct(*columns(keys))).alias("group")), ["group"])
+    shares = counts.withColumn("total", F.sum(COUNT).over(Window.partitionBy()))
+    frequent = shares.filter(F.col("group").isNotNull() & (F.col(COUNT) > share * F.col("total")))
+    return frequent.select("group.*", F.col(COUNT).alias(count_as))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tallymark.functions.columns import column, columns
 from tallymark.operators.joins import join_on
+from tallymark.runtime.scratch import materialize
 from tallymark.runtime.settings import heavy_key_rows, shuffle_partitions
 
 # Bounds what is collected and broadcast. A key that this cuts off holds under 0.01% of the rows.
@@ -24,6 +25,9 @@ _HARMLESS_ROWS = 10_000
 
 _SAMPLED_ROWS_PER_HEAVY_KEY = 100
 
+# Below this size, sampling one row in a hundred costs less than counting the rows in order to sample fewer.
+_WORTH_COUNTING_BYTES = 8 << 30
+
 Route = Callable[[DataFrame], DataFrame]
 
 
@@ -50,10 +54,12 @@ def is_short_list(rows: DataFrame) -> bool:
 def find_heavy_keys(rows: DataFrame, key: Sequence[Column]) -> HeavyKeys:
     """The keys that appear to fill half a shuffle partition, or to hold ``spark.tallymark.heavyKeyRows`` rows if set.
 
-    Only the key columns are read.
+    Only the key columns are read. The sample of a large table has about 200 rows per partition, whatever its size.
     """
     chosen = heavy_key_rows(rows.sparkSession)
     least_rows = chosen or _HARMLESS_ROWS
+    if not chosen and rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() > _WORTH_COUNTING_BYTES:
+        least_rows = max(least_rows, rows.count() // shuffle_partitions(rows.sparkSession) // 2)
     fraction = min(1.0, _SAMPLED_ROWS_PER_HEAVY_KEY / least_rows)
     sample = rows.select(F.xxhash64(*key).alias("hash")).sample(fraction, seed=0)
     # The rollup adds the size of the whole sample, under a null hash.
@@ -70,13 +76,16 @@ def route_by_weight(
     """Send the rows of heavy keys through ``heavy`` and all others through ``light``, and unite the results.
 
     Where ``rows`` is costly to compute, ``sample_from`` names a cheaper table in which the same keys are
-    at least as frequent, typically the raw input.
+    at least as frequent, typically the raw input. Such rows are computed once and stored apart for the two routes.
     """
     heavy_keys = find_heavy_keys(rows if sample_from is None else sample_from, columns(keys))
     if not heavy_keys:
         return light(rows)
-    is_heavy = heavy_keys.include(columns(keys))
-    return light(rows.filter(~is_heavy)).unionByName(heavy(rows.filter(is_heavy)))
+    routed = rows.withColumn("_is_heavy", heavy_keys.include(columns(keys)))
+    if sample_from is not None and sample_from is not rows:
+        routed = materialize(routed, partition_by=["_is_heavy"])
+    light_rows, heavy_rows = (routed.filter(side).drop("_is_heavy") for side in ("NOT _is_heavy", "_is_heavy"))
+    return light(light_rows).unionByName(heavy(heavy_rows))
 
 
 def with_group_values(

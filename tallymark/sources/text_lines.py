@@ -2,11 +2,11 @@
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 from pyspark.errors import ParseException
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -76,8 +76,13 @@ class TextLines:
     def load(self, output: str, quarantine: str, keep: Sequence[str] = ()) -> LoadedLines:
         """Write the typed rows and the malformed lines, and check that with the headers they add up to the input."""
         require_apart(self.lines.sparkSession, [output, quarantine], [])
-        loaded = LoadedLines(write_parquet(self.typed(keep), output), write_parquet(self.malformed(), quarantine))
-        expected, typed, quarantined = self._data_lines().count(), loaded.typed.count(), loaded.quarantined.count()
+        counters, lines = [Observation() for _ in range(3)], F.count("*").alias("lines")
+        watched = replace(self, lines=self._data_lines().drop("fields").observe(counters[0], lines))
+        loaded = LoadedLines(
+            write_parquet(watched.typed(keep).observe(counters[1], lines), output),
+            write_parquet(self.malformed().observe(counters[2], lines), quarantine),
+        )
+        expected, typed, quarantined = (counter.get["lines"] for counter in counters)
         balance = f"{expected} data lines gave {typed} typed rows and {quarantined} quarantined lines"
         if typed + quarantined != expected:
             raise OutputError(balance)

@@ -7,10 +7,22 @@ from pyspark.sql import functions as F
 
 from tallymark import ConfigError, InputError
 from tallymark.catalog import sql_definition
+from tallymark.jobs.master_updates import counts_by_name_as_of
 from tallymark.jobs.skew import salted_detection_scan, salted_location_counts
+from tallymark.operators import skew
 from tallymark.operators.skew import find_heavy_keys, repeat_rows, with_group_values
 from tests.odd_tables import write_tables
-from tests.support import assert_equals_sql, at, bag, configured, largest_partition_share, listed, query, table
+from tests.support import (
+    assert_equals_sql,
+    at,
+    bag,
+    configured,
+    executed_plans,
+    largest_partition_share,
+    listed,
+    query,
+    table,
+)
 
 
 def heavy_values(rows):
@@ -78,3 +90,17 @@ def test_salting_checks_its_parameters(spark, odd_dir):
         salted_detection_scan(spark, odd_dir, salts=0)
     with pytest.raises(InputError, match="no column town"):
         salted_detection_scan(spark, odd_dir, skewed="town")
+
+
+def test_costly_rows_are_computed_once_for_both_routes(spark, odd_dir, at_scale):
+    with executed_plans(spark) as plans:
+        counts = counts_by_name_as_of(spark, odd_dir).toArrow()
+    assert sum(plan.count("Exchange hashpartitioning(detection_oid") for plan in plans) == 1
+    assert_equals_sql(counts, odd_dir, sql_definition(counts_by_name_as_of))
+
+
+def test_the_sample_of_a_large_table_is_sized_by_its_partitions(spark, monkeypatch):
+    monkeypatch.setattr(skew, "_WORTH_COUNTING_BYTES", 0)
+    with executed_plans(spark) as plans:
+        assert heavy_values(spark.range(800_000).selectExpr("if(id % 3 = 0, -1, id) AS key")) == {-1}
+    assert any("Sample 0.0, 0.001," in plan for plan in plans)
