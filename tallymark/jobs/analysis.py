@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from tallymark.functions.times import hour_start, period_number, week_start
 from tallymark.operators.cooccurrence import cooccurrence
+from tallymark.operators.duplicates import keep_valid
 from tallymark.operators.lookup import Master
 from tallymark.operators.ranking import RANK, rank_rows, rank_rows_per_group
 from tallymark.operators.relational import COUNT, count_by
-from tallymark.plans.network import PAIR, clean_table, daily_location_counts, valid_detections
+from tallymark.plans.network import EARLIEST_DETECTION, PAIR, clean_table, daily_location_counts, valid_detections
 from tallymark.plans.report import report_order
 from tallymark.plans.spec import ReportSpec
-from tallymark.sources.tables import CAMERA_ID, DETECTED_AT, ITEM, LOCATION, LOCATION_ID
+from tallymark.sources.tables import CAMERA_ID, DETECTED_AT, DETECTIONS, ITEM, LOCATION, LOCATION_ID
 
 _DAYS_PER_WEEK = 7
 _SCENE_SECONDS = 60
@@ -63,9 +64,13 @@ def location_item_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def item_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Items that one camera sees within the same calendar minute, and how much more often than by chance."""
-    seen = valid_detections(spark, data_dir).dropna(subset=[CAMERA_ID, DETECTED_AT])
-    scenes = seen.withColumn("minute", period_number(F.col(DETECTED_AT), _SCENE_SECONDS))
-    return cooccurrence(scenes, [CAMERA_ID, "minute"], ITEM).toDF("item_a", "item_b", "scene_count", "lift")
+    detections, minute = DETECTIONS.read(spark, data_dir), period_number(F.col(DETECTED_AT), _SCENE_SECONDS)
+    valid, raw = (
+        rows.dropna(subset=[CAMERA_ID, DETECTED_AT]).withColumn("minute", minute)
+        for rows in (keep_valid(detections, EARLIEST_DETECTION), detections)
+    )
+    pairs = cooccurrence(valid, [CAMERA_ID, "minute"], ITEM, sample_from=raw)
+    return pairs.toDF("item_a", "item_b", "scene_count", "lift")
 
 
 def location_volume_spikes(

@@ -1,72 +1,85 @@
 """How often two labels occur in the same group.
 
-With one matrix row per group and one column per label, the answer is that matrix multiplied by itself. Each task
-multiplies a few rows at a time and hands on only their summed counts, so there is no self-join and no row per group
-and pair. The cost follows the different labels of a group, never its number of rows: a task holds each label
-of a group once, which is the square root of what that group adds to the result.
+A group's different labels are dealt by hash into bands of bounded width; nearly all groups need just one. Pairs are
+made within each band and between each two bands of a group, so no row and no task holds a whole large group. Small
+groups with the same labels are counted together before any pair is made.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymark.functions.columns import column, columns
 from tallymark.operators.lookup import Master
 from tallymark.operators.relational import count_by, total_by
+from tallymark.operators.skew import with_group_values
 from tallymark.runtime.scratch import materialize
-from tallymark.runtime.settings import shuffle_partitions
+from tallymark.runtime.session import lasting_partitions
 
 BAND_WIDTH = 256
 
 
-def cooccurrence(rows: DataFrame, group: Sequence[str], label: str, band_width: int = BAND_WIDTH) -> DataFrame:
+def cooccurrence(
+    rows: DataFrame,
+    group: Sequence[str],
+    label: str,
+    band_width: int = BAND_WIDTH,
+    sample_from: DataFrame | None = None,
+) -> DataFrame:
     """One row per two non-null text labels that share a group: ``first`` < ``second``, ``groups`` and ``lift``.
 
-    ``lift`` is how many times more groups hold both than would if the labels were independent. The work on a group
-    with more than ``band_width`` different labels is shared among tasks, a band of its labels each.
+    ``lift`` is how many times more groups hold both than would if the labels were independent. A band holds about
+    ``band_width`` labels. ``sample_from`` is where heavy groups are looked for if ``rows`` is costly to compute.
     """
-    labelled = rows.filter(column(label).isNotNull()).groupBy(columns(group))
-    label_sets = labelled.agg(F.sort_array(F.collect_set(column(label))).alias("labels"))
-    label_sets = materialize(count_by(label_sets, ["labels"], "groups"))
+    bands = materialize(_bands(rows, group, label, band_width, rows if sample_from is None else sample_from))
+    is_whole = F.col("group").isNull()
+    small, large = bands.agg(F.zeroifnull(F.sum(F.when(is_whole, F.col("groups")))), F.count_distinct("group")).first()
+    pairs = _pairs_within(bands)
+    if large:
+        pairs = pairs.union(_pairs_between(bands.filter(~is_whole)))
 
-    all_groups = label_sets.agg(F.sum("groups")).first()[0]
-    per_label = total_by(label_sets.select(F.explode("labels").alias("label"), "groups"), ["label"], ["groups"])
+    per_label = total_by(bands.select(F.explode("labels").alias("label"), "groups"), ["label"], ["groups"])
     frequency = Master(per_label, ["label"])
-    together = materialize(total_by(_partial_products(label_sets, band_width), ["first", "second"], ["groups"]))
-    counted = together
+    counted = together = materialize(total_by(pairs, ["first", "second"], ["groups"]))
     for side in ("first", "second"):
         counted = frequency.lookup(counted, [side], take={"groups": f"with_{side}"}, sample_from=together)
-    lift = F.col("groups").cast("double") * all_groups / (F.col("with_first").cast("double") * F.col("with_second"))
+    by_chance = F.col("with_first").cast("double") * F.col("with_second")
+    lift = F.col("groups").cast("double") * (small + large) / by_chance
     return counted.select("first", "second", "groups", lift.alias("lift"))
 
 
-def _partial_products(label_sets: DataFrame, band_width: int) -> DataFrame:
-    # Both functions are nested so that they travel with the task and executors need not import this package.
-    def incidence(lists: pa.ListArray) -> tuple[np.ndarray, pa.Array]:
-        coded = lists.flatten().dictionary_encode()
-        matrix = np.zeros((len(lists), len(coded.dictionary)))
-        matrix[np.repeat(np.arange(len(lists)), lists.value_lengths()), coded.indices] = 1
-        return matrix, coded.dictionary
-
-    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            chunk_of_row = np.cumsum(batch["labels"].value_lengths()) // (2 * band_width)
-            for start, length in zip(*np.unique(chunk_of_row, return_index=True, return_counts=True)[1:]):
-                chunk = batch.slice(start, length)
-                (band, firsts), (labels, seconds) = incidence(chunk["band"]), incidence(chunk["labels"])
-                product = (band.T * chunk["groups"].to_numpy()) @ labels
-                first, second = product.nonzero()
-                groups = product[first, second].astype(np.int64)
-                yield pa.record_batch({"first": firsts.take(first), "second": seconds.take(second), "groups": groups})
-
-    bands = (
-        label_sets.filter(F.size("labels") > 1)
-        .withColumn("start", F.explode(F.sequence(F.lit(1), F.size("labels"), F.lit(band_width))))
-        .select(F.slice("labels", F.col("start"), band_width).alias("band"), "labels", "groups")
-        .repartition(shuffle_partitions(label_sets.sparkSession), "band")
+def _bands(rows: DataFrame, group: Sequence[str], label: str, band_width: int, sample_from: DataFrame) -> DataFrame:
+    """The sorted ``labels`` of each ``band``, and how many ``groups`` have it. Only a split ``group`` is named."""
+    members = rows.select(*columns(group), column(label).alias("_label")).dropna(subset=["_label"]).distinct()
+    sized = with_group_values(members, group, {"_labels": F.count("*")}, sample_from)
+    count = F.ceil(F.col("_labels") / band_width)
+    banded = sized.groupBy(*columns(group), count.alias("_bands"), F.pmod(F.xxhash64("_label"), count).alias("_band"))
+    bands = banded.agg(F.sort_array(F.collect_list("_label")).alias("_labels")).select(
+        F.when(F.col("_bands") > 1, F.struct(*columns(group))), "_bands", "_band", "_labels"
     )
-    products = bands.mapInArrow(multiply, "first string, second string, groups long")
-    return products.filter(F.col("first") < F.col("second"))
+    names = ["group", "bands", "band", "labels"]
+    return count_by(bands.toDF(*names), names, "groups")
+
+
+def _pairs_within(bands: DataFrame) -> DataFrame:
+    firsts = _spread(bands.filter(F.size("labels") > 1), "labels", "group").select(
+        "labels", "groups", F.posexplode("labels").alias("place", "first")
+    )
+    later = F.slice("labels", F.col("place") + 2, F.size("labels"))
+    return firsts.select("first", F.explode(later).alias("second"), "groups")
+
+
+def _pairs_between(bands: DataFrame) -> DataFrame:
+    band, other, meeting = F.col("band"), F.col("other"), ["group", "low", "high"]
+    copies = bands.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("bands") - 1)))
+    lows = copies.filter(band < other).select("group", band, other, "labels").toDF(*meeting, "ones")
+    highs = copies.filter(band > other).select("group", other, band, "labels").toDF(*meeting, "others")
+    met = _spread(lows, *meeting).join(_spread(highs, *meeting).hint("merge"), meeting)
+    pairs = met.withColumn("one", F.explode("ones")).select("one", F.explode("others").alias("other"))
+    return pairs.select(F.least("one", "other"), F.greatest("one", "other"), F.lit(1))
+
+
+def _spread(bands: DataFrame, *keys: str) -> DataFrame:
+    """Bands are few bytes for many pairs, so the partition count is explicit, or Spark would merge them."""
+    return bands.repartition(lasting_partitions(bands.sparkSession), *keys)

@@ -6,8 +6,8 @@ from itertools import combinations
 
 import pytest
 
-from tallymark.operators.cooccurrence import cooccurrence
-from tests.support import bag, table
+from tallymark.operators.cooccurrence import _bands, cooccurrence
+from tests.support import bag, executed_plans, listed, table
 
 
 @pytest.mark.parametrize("band_width", [3, 256])
@@ -23,3 +23,11 @@ def test_pairs_equal_those_counted_by_hand(spark, band_width):
 
     frame = table(spark, rows, "scene int, label string")
     assert bag(cooccurrence(frame, ["scene"], "label", band_width)) == bag(expected)
+
+
+def test_a_large_group_is_cut_into_bands_and_no_step_runs_python(spark):
+    scene = spark.range(600).selectExpr("1 AS scene", "string(id) AS label")
+    assert max(len(labels) for labels, in listed(_bands(scene, ["scene"], "label", 50, scene).select("labels"))) < 100
+    with executed_plans(spark) as plans:
+        assert cooccurrence(scene, ["scene"], "label", 50).filter("groups = 1 AND lift = 1").count() == 600 * 599 // 2
+    assert plans and not any(step in plan for plan in plans for step in ("Python", "Arrow", "Pandas"))
