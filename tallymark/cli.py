@@ -28,6 +28,7 @@ _OPTION_KINDS = {
     bool: {"action": argparse.BooleanOptionalAction},
     date: {"type": date.fromisoformat},
     datetime: {"type": datetime.fromisoformat},
+    datetime | None: {"type": datetime.fromisoformat},
     Sequence[str]: {"nargs": "+"},
     Sequence[date]: {"nargs": "+", "type": date.fromisoformat},
 }

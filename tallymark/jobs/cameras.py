@@ -1,12 +1,15 @@
 """Faults of single cameras that distort the counts."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymark.functions.times import seconds_between
+from tallymark.functions.times import clock_time, day_of, seconds_between
 from tallymark.operators.duplicates import keep_valid
 from tallymark.operators.temporal import gaps
 from tallymark.plans.network import EARLIEST_DETECTION, camera_master
+from tallymark.runtime.scratch import materialize
 from tallymark.sources.tables import (
     CAMERA_ID,
     CAMERA_MODEL,
@@ -39,16 +42,38 @@ def camera_location_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def camera_outages(spark: SparkSession, data_dir: str, hours: int = 72, reset_days: int = RESET_DAYS) -> DataFrame:
+def camera_outages(
+    spark: SparkSession, data_dir: str, hours: int = 72, as_of: datetime | None = None, reset_days: int = RESET_DAYS
+) -> DataFrame:
     """The times when a camera sent nothing for more than ``hours``, during which its location was undercounted.
 
-    Every raw record shows that its camera was working, so duplicates count too. A silence of more than
-    ``reset_days`` is taken for a reset clock, not an outage.
+    Every raw record up to ``as_of``, by default the newest of any camera, shows that its camera was working. An outage
+    ``is_open`` if it lasts until then. One of more than ``reset_days`` is listed too, marked as a ``suspected_reset``
+    of the clock. ``records_per_active_day`` tells a broken camera from one that is always quiet.
     """
-    attributed = DETECTIONS.read(spark, data_dir).dropna(subset=[CAMERA_ID])
-    outages = gaps(attributed, [CAMERA_ID], DETECTED_AT, hours * _HOUR)
+    records = DETECTIONS.read(spark, data_dir).dropna(subset=[CAMERA_ID, DETECTED_AT])
+    if as_of:
+        records = records.filter(F.col(DETECTED_AT) <= clock_time(as_of))
+    rate = (F.count("*") / F.count_distinct(day_of(F.col(DETECTED_AT)))).alias("records_per_active_day")
+    cameras = materialize(records.groupBy(CAMERA_ID).agg(F.max(DETECTED_AT).alias("last_seen"), rate))
+
+    end = clock_time(as_of) if as_of else cameras.agg(F.max("last_seen")).scalar()
+    ended = gaps(records, [CAMERA_ID], DETECTED_AT, hours * _HOUR).withColumn("is_open", F.lit(False))
+    silences = ended.union(cameras.select(CAMERA_ID, "last_seen", end, F.lit(True)))
     length = seconds_between(F.col("silent_from"), F.col("silent_until"))
-    return outages.filter(length <= reset_days * _DAY).withColumn("silent_hours", length.cast("double") / _HOUR)
+    return (
+        silences.filter(length > hours * _HOUR)
+        .join(cameras, CAMERA_ID)
+        .select(
+            CAMERA_ID,
+            "silent_from",
+            "silent_until",
+            (length.cast("double") / _HOUR).alias("silent_hours"),
+            "is_open",
+            (length > reset_days * _DAY).alias("suspected_reset"),
+            "records_per_active_day",
+        )
+    )
 
 
 def camera_clock_faults(
