@@ -1,7 +1,7 @@
 """Forecasting the daily number of detections of each location.
 
 Every location has a level for working days and one for weekends. Both are means in which recent days weigh more and
-one-day spikes are capped. While a location has few detections, its two levels are drawn towards each other.
+one-day spikes may be capped. While a location has few detections, its two levels are drawn towards each other.
 """
 
 from datetime import date, timedelta
@@ -15,10 +15,9 @@ from tallymark.plans.network import daily_location_counts, valid_detections
 from tallymark.runtime.scratch import materialize
 from tallymark.sources.tables import LOCATION_ID
 
-_HALF_LIFE_DAYS = 28
+SPIKE_CAP = 3.0
 
-# A day counts with at most this multiple of the location's mean over the days on which it was active.
-_SPIKE_CAP = 3.0
+_HALF_LIFE_DAYS = 28
 
 # With this many detections behind it, the level of a kind of day weighs as much as the location's overall level.
 _DETECTIONS_FOR_OWN_LEVEL = 20.0
@@ -27,18 +26,21 @@ _SATURDAY = 5
 
 
 def location_volume_forecast(
-    spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF, days: int = 7
+    spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF, days: int = 7, spike_cap: float = SPIKE_CAP
 ) -> DataFrame:
-    """Forecast each location's valid detections for ``days`` days from ``cutoff``, beside the actual numbers."""
+    """Forecast each location's valid detections for ``days`` days from ``cutoff``, beside the actual numbers.
+
+    In learning, a day counts with at most ``spike_cap`` times its location's mean over active days; 0 turns that off.
+    """
     daily = daily_location_counts(valid_detections(spark, data_dir).dropna(subset=[LOCATION_ID]))
-    return forecast_volumes(materialize(daily), cutoff, days)
+    return forecast_volumes(materialize(daily), cutoff, days, spike_cap)
 
 
-def forecast_volumes(daily: DataFrame, cutoff: date, days: int) -> DataFrame:
+def forecast_volumes(daily: DataFrame, cutoff: date, days: int, spike_cap: float = SPIKE_CAP) -> DataFrame:
     """One row per forecast day and per location that has a ``count`` in ``daily`` before ``cutoff``."""
     day = F.col("day")
     horizon = F.lit([cutoff + timedelta(days=ahead) for ahead in range(days)])
-    forecasts = _levels(daily.filter(day < cutoff)).withColumn("day", F.explode(horizon))
+    forecasts = _levels(daily.filter(day < cutoff), spike_cap).withColumn("day", F.explode(horizon))
     return forecasts.join(daily.filter(day >= cutoff), [LOCATION_ID, "day"], "left").select(
         LOCATION_ID,
         day,
@@ -47,7 +49,7 @@ def forecast_volumes(daily: DataFrame, cutoff: date, days: int) -> DataFrame:
     )
 
 
-def _levels(past: DataFrame) -> DataFrame:
+def _levels(past: DataFrame, spike_cap: float) -> DataFrame:
     """The expected count of each location on a ``working_day`` and on a ``weekend`` day."""
     day = F.col("day")
     newest = F.lit(past.agg(F.max(day)).first()[0]).cast("date")
@@ -60,7 +62,7 @@ def _levels(past: DataFrame) -> DataFrame:
     # A day on which any location reported is a day on which the silent ones had a count of 0.
     observed = past.select(day).distinct().agg(*per_kind(weight)).first().asDict()
 
-    cap = _SPIKE_CAP * F.avg(COUNT).over(Window.partitionBy(LOCATION_ID))
+    cap = spike_cap * F.avg(COUNT).over(Window.partitionBy(LOCATION_ID)) if spike_cap > 0 else F.col(COUNT)
     capped = past.withColumn("amount", weight * F.least(F.col(COUNT), cap))
     totals = capped.groupBy(LOCATION_ID).agg(*per_kind(F.col("amount")))
 

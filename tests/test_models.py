@@ -153,3 +153,12 @@ def test_planted_kinds_of_conflict_are_discovered(spark, tmp_path, either_route)
     ]
     examples = json.loads(found[1].examples)
     assert [(each["valid"]["item_name"], each["rejected"]["item_name"]) for each in examples] == [("car", "CAR ")] * 2
+
+
+def test_the_spike_cap_of_the_forecast_can_be_turned_off(spark, tmp_path):
+    days = [0, 1, 2, 3, *[4] * 96]
+    data_dir = write_tables(tmp_path, detections=[(1, 1, n, "car", at(day * 86_400)) for n, day in enumerate(days)])
+    capped, whole = (location_volume_forecast(spark, data_dir, days=1, spike_cap=cap).first() for cap in (3.0, 0))
+    weights = [0.5 ** (age / 28) for age in range(5)]
+    assert capped["forecast"] == pytest.approx((60 + sum(weights[1:])) / sum(weights))
+    assert whole["forecast"] == pytest.approx((96 + sum(weights[1:])) / sum(weights))
