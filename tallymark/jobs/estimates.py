@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tallymark.functions.times import day_of, seconds_between
 from tallymark.operators.frequent import frequent_groups
-from tallymark.sources.parquet import replace_partitions
+from tallymark.runtime.scratch import materialize
+from tallymark.sources.parquet import read_output, replace_partitions, write_parquet
 from tallymark.sources.tables import (
     CAMERA_ID,
     DETECTED_AT,
@@ -53,15 +54,25 @@ def approx_rolling_camera_reach(
     spark: SparkSession, data_dir: str, output: str | None = None, days: int = 7
 ) -> DataFrame:
     """Store a sketch of the cameras per item and day, and estimate from them each item's cameras in the last days."""
-    sketches = store_camera_sketches(DETECTIONS.read(spark, data_dir), output_folder(spark, data_dir, output))
-    return rolling_camera_reach(sketches, days)
+    folder = output_folder(spark, data_dir, output)
+    return rolling_camera_reach(store_camera_sketches(DETECTIONS.read(spark, data_dir), folder, replace=True), days)
 
 
-def store_camera_sketches(detections: DataFrame, path: str) -> DataFrame:
-    """Store one sketch of cameras per item and day, keeping stored days that ``detections`` lack; returns all."""
+def store_camera_sketches(detections: DataFrame, path: str, replace: bool = False) -> DataFrame:
+    """Add ``detections`` to the stored sketch of cameras per item and day, or ``replace`` all; returns all sketches.
+
+    Only the days that they touch are rewritten. Adding the same detections again changes nothing.
+    """
     seen = detections.dropna(subset=[CAMERA_ID, DETECTED_AT]).groupBy(ITEM, day_of(F.col(DETECTED_AT)).alias("day"))
     sketches = seen.agg(F.hll_sketch_agg(CAMERA_ID, _SKETCH_BITS).alias("cameras"))
-    return replace_partitions(sketches.hint("rebalance", "day"), path, ["day"])
+    if replace:
+        return write_parquet(sketches.hint("rebalance", "day"), path, ["day"])
+
+    sketches = materialize(sketches)
+    stored = read_output(detections.sparkSession, path, sketches.schema)
+    both = stored.join(sketches.select("day").distinct(), "day", "left_semi").unionByName(sketches)
+    merged = materialize(both.groupBy(ITEM, "day").agg(F.hll_union_agg("cameras").alias("cameras")))
+    return replace_partitions(merged.hint("rebalance", "day"), path, ["day"])
 
 
 def rolling_camera_reach(sketches: DataFrame, days: int) -> DataFrame:

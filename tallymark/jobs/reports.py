@@ -26,7 +26,7 @@ from tallymark.plans.report import build_report, report_order, run_report, write
 from tallymark.plans.spec import DEFAULT_LIMIT, CleanSpec, InputSpec, ReportSpec
 from tallymark.plans.staged import StagedRun
 from tallymark.runtime.scratch import materialize
-from tallymark.sources.parquet import replace_partitions, write_parquet, write_single_file
+from tallymark.sources.parquet import write_parquet, write_single_file
 from tallymark.sources.tables import (
     CAMERA_ID,
     CAMERA_MODEL,
@@ -175,7 +175,7 @@ def daily_top_items_report(
     wanted = F.col("day").isin(*days) if days else F.col("day").isNotNull()
     reports = top_rows_per_group(counts.filter(wanted), ["day"], report_order(ReportSpec(PAIR)), limit)
     if not days:
-        return replace_partitions(reports, output, ["day"])
+        return write_parquet(reports, output, ["day"])
 
     # A named day is written even when it has no rows left, so that its earlier report does not linger.
     reports = materialize(reports)

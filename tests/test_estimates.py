@@ -9,7 +9,8 @@ from tallymark import ConfigError
 from tallymark.jobs import estimates
 from tallymark.operators.frequent import frequent_groups
 from tallymark.sources.tables import DETECTIONS
-from tests.support import bag, listed, query
+from tests.odd_tables import write_tables
+from tests.support import at, bag, listed, query, table
 
 
 @pytest.fixture(params=["medium_dir", "odd_dir", "empty_dir"])
@@ -82,3 +83,17 @@ def test_a_barely_frequent_group_is_found_wherever_its_rows_lie(spark, is_freque
 def test_a_share_that_needs_too_many_counters_is_rejected(spark):
     with pytest.raises(ConfigError):
         frequent_groups(spark.range(1), ["id"], 1e-6, "rows")
+
+
+def test_a_late_row_adds_to_its_stored_day_and_a_full_run_replaces_all_days(spark, tmp_path):
+    output, day = str(tmp_path / "sketches"), date(2025, 3, 3)
+    early = [*((1, camera, camera, "car", at(0)) for camera in range(50)), (1, 1, 50, "bus", at(0))]
+    estimates.approx_rolling_camera_reach(spark, write_tables(tmp_path / "early", detections=early), output)
+
+    late = table(spark, [(1, 99, 99, "car", at(5))], DETECTIONS.schema)
+    for _ in range(2):
+        reach = estimates.rolling_camera_reach(estimates.store_camera_sketches(late, output), 7)
+        assert bag(reach) == bag([("car", day, 51), ("bus", day, 1)])
+
+    moved = write_tables(tmp_path / "moved", detections=[(1, 1, 1, "car", at(86_400))])
+    assert listed(estimates.approx_rolling_camera_reach(spark, moved, output)) == [("car", date(2025, 3, 4), 1)]

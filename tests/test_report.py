@@ -118,6 +118,13 @@ def test_rerunning_days_leaves_the_other_days_untouched(spark, tmp_path):
     assert untouched and data_files(output / "day=2025-03-03") == untouched
 
 
+def test_a_full_rerun_drops_the_days_that_have_lost_their_rows(spark, tmp_path):
+    output, first_report = str(tmp_path / "daily"), (1, 1, 7, "car", at(DAY))
+    daily_top_items_report(spark, write_tables(tmp_path / "before", detections=[first_report]), output)
+    after = write_tables(tmp_path / "after", detections=[first_report, (1, 1, 7, "car", at(0))])
+    assert listed(daily_top_items_report(spark, after, output)) == [(date(2025, 3, 3), "not found", "car", 1, 1)]
+
+
 def test_exceptions_can_be_read_per_source_and_flag_and_are_replaced(spark, odd_dir, tmp_path):
     output = tmp_path / "exceptions"
     exported = duplicate_exception_export(spark, odd_dir, str(output))
