@@ -9,9 +9,6 @@ from datetime import date, datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_EPOCH = date(1970, 1, 1)
-_MICROSECONDS = 1_000_000
-
 
 def clock_time(moment: date | datetime) -> Column:
     """A literal timestamp without time zone; a date stands for its midnight."""
@@ -38,16 +35,6 @@ def seconds_between(start: Column, end: Column) -> Column:
     return (end - start).cast("decimal(20,6)")
 
 
-def as_instant(time: Column) -> Column:
-    """``time`` read as UTC, for watermarks and time windows, which need a timestamp with a zone."""
-    return F.timestamp_micros((seconds_between(clock_time(_EPOCH), time) * _MICROSECONDS).cast("bigint"))
-
-
-def as_clock_time(instant: Column) -> Column:
-    """The reverse of ``as_instant``."""
-    return clock_time(_EPOCH) + F.make_dt_interval(secs=F.unix_micros(instant).cast("decimal(19,0)") / _MICROSECONDS)
-
-
 def period_number(time: Column, seconds: int) -> Column:
     """The number of the period holding ``time``, when the calendar is cut into periods of ``seconds``."""
     return F.floor((time - clock_time(datetime.min)).cast("bigint") / seconds)

@@ -1,43 +1,41 @@
 """Bringing the daily batches of the detection feed into stored results."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallymark.operators.lookup import Master
+from tallymark.operators.relational import total_by
 from tallymark.plans.network import EARLIEST_DETECTION, location_master
 from tallymark.plans.spec import DEFAULT_LIMIT
-from tallymark.plans.stored import INITIAL, REPLACED, LiveReport, StoredOds, batch_label
+from tallymark.plans.stored import INITIAL, INSERTED, LABEL, OUTCOMES, LiveReport, StoredOds, batch_of
 from tallymark.runtime.scratch import materialize
 from tallymark.sources.parquet import write_parquet
 from tallymark.sources.tables import BATCH_NO, DELIVERY_ID, DETECTION_FEED, DETECTION_ID, DETECTIONS, output_folder
 
-_ROW_KINDS = ("delivered_rows", "inserted_rows", "replacing_rows")
+_DELIVERED = "delivered_rows"
 
 
 def ods_feed_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the clean table, merge every feed batch that it has not seen yet, and return the final table."""
-    ods, _ = _merge_feed(spark, data_dir, output_folder(spark, data_dir, output))
-    return ods.read()
+    return _merge_feed(spark, data_dir, output_folder(spark, data_dir, output)).read()
 
 
 def feed_batch_reconciliation(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Control totals of the merge: each batch's deliveries as inserted, replacing or rejected, and the table's size.
 
-    They are read from what the table in ``output`` has recorded; batches that it lacks are merged first.
+    Those three were counted by the merge itself; batches that the table in ``output`` lacks are merged first.
+    ``unaccounted_rows`` is what the feed now holds beyond them, such as deliveries added to a batch after its merge.
     """
-    ods, batches = _merge_feed(spark, data_dir, output_folder(spark, data_dir, output))
-    written = ods.table.written_by(INITIAL, *map(batch_label, ods.merged_batches()))
-    kind = F.when(F.col(REPLACED).isNull(), "inserted_rows").otherwise("replacing_rows")
-    delivered = DETECTION_FEED.read(spark, data_dir).select(BATCH_NO, F.lit("delivered_rows").alias("kind"))
-    tallies = (F.count_if(F.col("kind") == name).alias(name) for name in _ROW_KINDS)
-    one_row_per_batch = delivered.union(written.select(BATCH_NO, kind)).groupBy(BATCH_NO).agg(*tallies)
+    ods = _merge_feed(spark, data_dir, output_folder(spark, data_dir, output))
+    merged = ods.journal().withColumn(BATCH_NO, batch_of(F.col(LABEL)))
+    loads = merged.filter(F.col(BATCH_NO).isNotNull() | (F.col(LABEL) == INITIAL)).select(BATCH_NO, *OUTCOMES)
+    delivered = DETECTION_FEED.read(spark, data_dir).select(BATCH_NO, F.lit(1).alias(_DELIVERED))
+    entries = delivered.unionByName(loads, allowMissingColumns=True).fillna(0, [_DELIVERED, *OUTCOMES])
     balance = {
-        "rejected_rows": F.col("delivered_rows") - F.col("inserted_rows") - F.col("replacing_rows"),
-        "table_rows": F.sum("inserted_rows").over(Window.orderBy(F.asc_nulls_first(BATCH_NO))),
+        "table_rows": F.sum(INSERTED).over(Window.orderBy(F.asc_nulls_first(BATCH_NO))),
+        "unaccounted_rows": F.col(_DELIVERED) - sum(map(F.col, OUTCOMES)),
     }
-    return one_row_per_batch.withColumns(balance).filter(F.col(BATCH_NO).isin(batches))
+    return total_by(entries, [BATCH_NO], [_DELIVERED, *OUTCOMES]).withColumns(balance).filter(F.col(_DELIVERED) > 0)
 
 
 def report_counts_refresh(
@@ -45,14 +43,11 @@ def report_counts_refresh(
 ) -> DataFrame:
     """Update the stored counts and the top report batch by batch, and return what each batch changed."""
     folder = output_folder(spark, data_dir, output)
-    _, batches = _merge_feed(spark, data_dir, folder)
+    _merge_feed(spark, data_dir, folder)
     report = LiveReport(spark, folder, limit)
-    report.refresh()
-
-    def changed_by(number: int) -> DataFrame:
-        return report.counts.table.written_by(batch_label(number)).select(F.lit(number).alias(BATCH_NO), "*")
-
-    return reduce(DataFrame.union, map(changed_by, batches), changed_by(0).limit(0))
+    report.refresh(log_changes=True)
+    changes = report.logged_changes().withColumn(LABEL, batch_of(F.col(LABEL))).withColumnRenamed(LABEL, BATCH_NO)
+    return changes.filter(F.col(BATCH_NO).isNotNull())
 
 
 def feed_duplicate_screening(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -92,9 +87,8 @@ def screen_deliveries(deliveries: DataFrame, detections: DataFrame) -> DataFrame
     return compared.select(*deliveries.columns, status.alias("status"))
 
 
-def _merge_feed(spark: SparkSession, data_dir: str, folder: str) -> tuple[StoredOds, list[int]]:
-    """The stored clean table, brought up to date, and the numbers of the feed's batches."""
-    feed = DETECTION_FEED.read(spark, data_dir)
-    ods, batches = StoredOds.started_from(spark, folder, data_dir), batch_numbers(feed)
-    ods.merge(feed, batches, location_master(spark, data_dir))
-    return ods, batches
+def _merge_feed(spark: SparkSession, data_dir: str, folder: str) -> StoredOds:
+    """The stored clean table, brought up to date."""
+    feed, ods = DETECTION_FEED.read(spark, data_dir), StoredOds.started_from(spark, folder, data_dir)
+    ods.merge(feed, batch_numbers(feed), location_master(spark, data_dir))
+    return ods

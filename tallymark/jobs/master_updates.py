@@ -10,7 +10,7 @@ from tallymark.operators.relational import count_by
 from tallymark.operators.temporal import VALID_FROM, lookup_as_of, validity_periods
 from tallymark.plans.clean import clean_master
 from tallymark.plans.network import EARLIEST_DETECTION, LATEST_UPDATE, PAIR, valid_locations
-from tallymark.plans.stored import REPLACED, StoredLocations, StoredOds
+from tallymark.plans.stored import StoredLocations, StoredOds
 from tallymark.runtime.files import files_digest
 from tallymark.sources.parquet import write_parquet
 from tallymark.sources.tables import (
@@ -49,13 +49,10 @@ def location_master_upsert(spark: SparkSession, data_dir: str, output: str | Non
 
 def ods_master_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Carry the latest names into the stored clean table, and write and return the log of the rows that changed."""
-    folder = output_folder(spark, data_dir, output)
-    ods = StoredOds.started_from(spark, folder, data_dir)
+    ods = StoredOds.started_from(spark, output_folder(spark, data_dir, output), data_dir)
     # Merged batches bring the names of the master file, so after more of them the same updates are due again.
-    label = f"{_updates_label(spark, data_dir)}-after-{len(ods.merged_batches())}-batches"
-    renamed = ods.rename(label, clean_master(_dated_updates(spark, data_dir), LATEST_UPDATE))
-    old, new = F.col(REPLACED)[LOCATION].alias("old_location"), F.col(LOCATION).alias("new_location")
-    return write_parquet(renamed.select(DETECTION_ID, LOCATION_ID, old, new), f"{folder}/change_log/label={label}")
+    label = f"{_updates_label(spark, data_dir)}-after-{ods.last_load()}"
+    return ods.rename(label, clean_master(_dated_updates(spark, data_dir), LATEST_UPDATE))
 
 
 def location_name_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

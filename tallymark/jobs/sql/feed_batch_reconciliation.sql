@@ -18,6 +18,6 @@ totals AS (
     FROM judged
     GROUP BY batch_no
 )
-SELECT *, sum(inserted_rows) OVER (ORDER BY batch_no NULLS FIRST)::BIGINT AS table_rows
+SELECT *, sum(inserted_rows) OVER (ORDER BY batch_no NULLS FIRST)::BIGINT AS table_rows, 0::BIGINT AS unaccounted_rows
 FROM totals
 QUALIFY batch_no IS NOT NULL

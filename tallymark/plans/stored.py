@@ -7,12 +7,13 @@ sequence of steps can be started again after a stop and goes on with the first o
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import takewhile
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegerType, LongType, StringType
 
-from tallymark.operators.duplicates import keep_valid
+from tallymark.operators.duplicates import keep_valid_with_count
 from tallymark.operators.lookup import Master
 from tallymark.operators.ranking import RANK, top_rows_per_group
 from tallymark.operators.relational import COUNT, count_by, total_by
@@ -21,7 +22,7 @@ from tallymark.plans.report import write_report
 from tallymark.plans.spec import DEFAULT_LIMIT, ReportSpec
 from tallymark.runtime.scratch import materialize
 from tallymark.sources.keyed_table import KeyedTable
-from tallymark.sources.parquet import read_output, write_parquet
+from tallymark.sources.parquet import read_output, replace_partitions, write_parquet
 from tallymark.sources.tables import (
     BATCH_NO,
     DETECTION_ID,
@@ -29,6 +30,7 @@ from tallymark.sources.tables import (
     LOCATION,
     LOCATION_ID,
     LOCATION_UPDATES,
+    LOCATIONS,
     UPDATE_ID,
     UPDATED_AT,
     schema_of,
@@ -37,10 +39,20 @@ from tallymark.sources.tables import (
 INITIAL = "initial"
 _BATCH = "batch-"
 
-# In a changed row of the clean table: the location and item under which the detection counted before.
-REPLACED = "replaced"
+LABEL = "label"
+
+# What became of a delivery.
+OUTCOMES = INSERTED, REPLACING, REJECTED = "inserted_rows", "replacing_rows", "rejected_rows"
+
+# Of a judged record: how many deliveries it stands for, whether it enters the table, and the pair that it displaces.
+_DELIVERIES, _IS_TAKEN, _REPLACED = "deliveries", "is_taken", "replaced"
 
 _PAIR_TYPES = dict.fromkeys(PAIR, StringType())
+_JOURNAL_AMOUNTS = [COUNT, *OUTCOMES]
+_JOURNAL = schema_of({**_PAIR_TYPES, **dict.fromkeys(_JOURNAL_AMOUNTS, LongType()), LABEL: StringType()})
+_CHANGE_LOG = schema_of(
+    {DETECTION_ID: LongType(), LOCATION_ID: LongType(), "old_location": StringType(), "new_location": StringType()}
+)
 
 
 def batch_label(number: int) -> str:
@@ -48,86 +60,133 @@ def batch_label(number: int) -> str:
     return f"{_BATCH}{number}"
 
 
+def batch_of(label: Column) -> Column:
+    """The number of the batch that a label stands for; null for any other label."""
+    return F.regexp_extract(label, rf"^{_BATCH}(-?\d+)$", 1).try_cast("int")
+
+
 class StoredOds:
-    """The clean table in ``folder``. The rows that a step wrote carry the pair they ``replaced``, if any."""
+    """The clean table in ``folder``, and beside it a journal of what each step did to it.
+
+    Jobs that follow the table read the journal, never its past writes, so those may be removed once they are merged.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
-        types = {**DETECTIONS.types, LOCATION: StringType(), BATCH_NO: IntegerType(), REPLACED: schema_of(_PAIR_TYPES)}
+        types = {**DETECTIONS.types, LOCATION: StringType(), BATCH_NO: IntegerType()}
         self.table = KeyedTable(spark, f"{folder}/ods", schema_of(types), [DETECTION_ID])
+        self._spark = spark
+        self._journal = f"{folder}/journal"
+        self._change_log = f"{folder}/change_log"
 
     @classmethod
     def started_from(cls, spark: SparkSession, folder: str, data_dir: str) -> StoredOds:
         """The table in ``folder``. Only if it does not exist yet are the detections of ``data_dir`` read into it."""
         ods = cls(spark, folder)
-        if not ods.table.labels():
-            rows = clean_table(spark, data_dir).rows()
-            ods.table.replace(INITIAL, rows.withColumns({BATCH_NO: F.lit(None), REPLACED: F.lit(None)}))
+        newest = next(ods.table.labels_newest_first(), None)
+        if newest is None:
+            ods.table.replace(INITIAL, clean_table(spark, data_dir).rows().withColumn(BATCH_NO, F.lit(None)))
+        if newest in (None, INITIAL):
+            entries = count_by(ods.read(), PAIR).withColumn(INSERTED, F.col(COUNT))
+            write_parquet(entries, f"{ods._journal}/{LABEL}={INITIAL}")
         return ods
 
     def read(self) -> DataFrame:
         """The current rows; ``batch_no`` is the batch that delivered one, or null for the initial load."""
-        return self.table.read().drop(REPLACED)
+        return self.table.read()
+
+    def journal(self, label: str | None = None) -> DataFrame:
+        """Per step ``label`` and pair: the change of its ``count``, and its inserted, replacing and rejected rows."""
+        path = f"{self._journal}/{LABEL}={label}" if label else self._journal
+        return read_output(self._spark, path, _JOURNAL).fillna(0)
 
-    def merged_batches(self) -> set[int]:
-        """The numbers of the batches that have been applied."""
-        return {int(label.removeprefix(_BATCH)) for label in self.table.labels() if label.startswith(_BATCH)}
+    def last_load(self) -> str:
+        """The label of the newest step that brought rows."""
+        return next((label for label in self.table.labels_newest_first() if label.startswith(_BATCH)), INITIAL)
 
     def merge(self, deliveries: DataFrame, batches: Sequence[int], locations: Master) -> None:
         """Insert new detections and replace those for which an earlier record arrives, one ``batch_no`` at a time.
 
         The stored table is read once, however many of the ``batches`` are still to be applied.
         """
-        pending = sorted(set(batches) - self.merged_batches())
+        pending = sorted(number for number in batches if not self.table.has(batch_label(number)))
         if not pending:
             return
         deliveries = deliveries.filter(F.col(BATCH_NO).isin(pending)).select(*DETECTIONS.columns, BATCH_NO)
-        changes = self._changes(deliveries, locations)
-        if len(pending) > 1:
-            changes = materialize(changes, partition_by=[BATCH_NO])
+        judged = materialize(self._judged(deliveries, locations), partition_by=[BATCH_NO])
+        entries = _journal_entries(judged, F.concat(F.lit(_BATCH), F.col(BATCH_NO)))
+        if len(pending) == 1:
+            write_parquet(entries.drop(LABEL), f"{self._journal}/{LABEL}={batch_label(pending[0])}")
+        else:
+            replace_partitions(entries, self._journal, [LABEL])
         for number in pending:
-            self.table.upsert(batch_label(number), changes.filter(F.col(BATCH_NO) == number))
+            self.table.upsert(batch_label(number), judged.filter((F.col(BATCH_NO) == number) & F.col(_IS_TAKEN)))
 
     def rename(self, label: str, names: Master) -> DataFrame:
-        """Give the rows of each location id in ``names`` that name where they have another, and return those rows."""
-        if label not in self.table.labels():
-            compared = names.lookup(self.read(), take={LOCATION: "_name"}, matched_as="_renamed")
-            outdated = compared.filter(F.col("_renamed") & ~F.col("_name").eqNullSafe(F.col(LOCATION)))
-            self.table.upsert(label, outdated.withColumns({REPLACED: F.struct(*PAIR), LOCATION: F.col("_name")}))
-        return self.table.written_by(label)
-
-    def _changes(self, deliveries: DataFrame, locations: Master) -> DataFrame:
-        """Each batch's best record per id, where it beats the stored row and the records of all earlier batches."""
+        """Give the rows of each location id in ``names`` that name where they have another; return the stored log."""
+        log = f"{self._change_log}/{LABEL}={label}"
+        if not self.table.has(label):
+            compared = names.lookup(self.read(), take={LOCATION: "_name"}, matched_as=_IS_TAKEN)
+            outdated = compared.filter(F.col(_IS_TAKEN) & ~F.col("_name").eqNullSafe(F.col(LOCATION)))
+            verdict = {_REPLACED: F.struct(*PAIR), LOCATION: F.col("_name"), _DELIVERIES: F.lit(1)}
+            renamed = materialize(outdated.withColumns(verdict).drop("_name"))
+            write_parquet(_journal_entries(renamed, F.lit(label)).drop(LABEL), f"{self._journal}/{LABEL}={label}")
+            logged = renamed.select(DETECTION_ID, LOCATION_ID, F.col(_REPLACED)[LOCATION], LOCATION)
+            write_parquet(logged.toDF(*_CHANGE_LOG.names), log)
+            self.table.upsert(label, renamed)
+        return read_output(self._spark, log, _CHANGE_LOG)
+
+    def _judged(self, deliveries: DataFrame, locations: Master) -> DataFrame:
+        """Each batch's best record per id, taken if it beats the stored row and the records of all earlier batches."""
         rule, holder = EARLIEST_DETECTION, F.col("_holder")
         record = rule.record(DETECTIONS.columns)
-        arrivals = locations.lookup(keep_valid(deliveries, rule.within(BATCH_NO)), sample_from=deliveries)
-        stored = self.table.rows_for(deliveries).drop(BATCH_NO, REPLACED)
+        best = keep_valid_with_count(deliveries, rule.within(BATCH_NO), _DELIVERIES)
+        arrivals = locations.lookup(best, sample_from=deliveries)
+        stored = self.table.rows_for(deliveries).drop(BATCH_NO)
 
         # An id has one row per batch here. The stored row comes first, because it has no batch number.
         before = Window.partitionBy(DETECTION_ID).orderBy(BATCH_NO).rowsBetween(Window.unboundedPreceding, -1)
         entry = F.struct(record.alias("record"), F.struct(*PAIR).alias("pair"))
+        is_taken = holder.isNull() | rule.beats(record, holder["record"])
         return (
             stored.unionByName(arrivals, allowMissingColumns=True)
             .withColumn("_holder", rule.best(entry).over(before))
-            .filter(F.col(BATCH_NO).isNotNull() & (holder.isNull() | rule.beats(record, holder["record"])))
-            .select(*arrivals.columns, holder["pair"].alias(REPLACED))
+            .filter(F.col(BATCH_NO).isNotNull())
+            .select(*arrivals.columns, is_taken.alias(_IS_TAKEN), F.when(is_taken, holder["pair"]).alias(_REPLACED))
         )
 
 
+def _journal_entries(judged: DataFrame, label: Column) -> DataFrame:
+    """One more for the pair of every row that is taken, and one less for the pair that it replaced."""
+    taken, replacing = F.col(_IS_TAKEN).cast("bigint"), F.col(_REPLACED).isNotNull().cast("bigint")
+
+    def entry(pair: Column, *amounts: Column | int) -> Column:
+        named = (F.lit(amount).cast("bigint").alias(name) for name, amount in zip(_JOURNAL_AMOUNTS, amounts))
+        return F.struct(*(pair[name].alias(name) for name in PAIR), *named)
+
+    own = entry(F.struct(*PAIR), taken, taken - replacing, replacing, F.col(_DELIVERIES) - taken)
+    lost = F.when(replacing == 1, entry(F.col(_REPLACED), -1, 0, 0, 0))
+    entries = judged.select(label.alias(LABEL), F.inline(F.array(own, lost))).dropna(subset=[COUNT])
+    return total_by(entries, [*PAIR, LABEL], _JOURNAL_AMOUNTS)
+
+
 class StoredLocations:
     """The location master in ``folder``, in which each id carries the name of its latest update."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.table = KeyedTable(spark, f"{folder}/master", LOCATION_UPDATES.schema, [LOCATION_ID])
         self.quarantine = f"{folder}/quarantine"
+        self._start = f"{folder}/start"
 
     def load(self, locations: DataFrame) -> DataFrame:
-        """Store the first content: one row per location id. Returns it as stored."""
-        self.table.replace(INITIAL, locations.withColumns({UPDATE_ID: F.lit(None), UPDATED_AT: F.lit(None)}))
-        return self.table.written_by(INITIAL)
+        """Store the first content, one row per location id, unless there is one. Returns the first content."""
+        if not self.table.has(INITIAL):
+            start = write_parquet(locations, self._start)
+            self.table.replace(INITIAL, start.withColumns({UPDATE_ID: F.lit(None), UPDATED_AT: F.lit(None)}))
+        return read_output(locations.sparkSession, self._start, LOCATIONS.schema)
 
     def merge(self, label: str, updates: DataFrame) -> None:
         """Apply the updates that are later than what is stored, and quarantine those without a time."""
-        if label in self.table.labels():
+        if self.table.has(label):
             return
         is_dated = F.col(UPDATED_AT).isNotNull()
         write_parquet(updates.filter(~is_dated), f"{self.quarantine}/label={label}")
@@ -139,28 +198,29 @@ class StoredLocations:
 
 
 class StoredTotals:
-    """Totals per key at ``path``. Beside each of its ``measures``, a row has the last ``<measure>_change``."""
+    """Totals of the ``measures`` per key, at ``path``."""
 
     def __init__(self, spark: SparkSession, path: str, key_types: dict[str, DataType], measures: Sequence[str]):
         self._measures = list(measures)
-        self._changes = {f"{measure}_change": F.col(measure) for measure in measures}
-        types = {**key_types, **dict.fromkeys([*measures, *self._changes], LongType())}
+        types = {**key_types, **dict.fromkeys(measures, LongType())}
         self.table = KeyedTable(spark, path, schema_of(types), list(key_types))
 
     def read(self) -> DataFrame:
         """The current totals."""
-        return self.table.read().drop(*self._changes)
+        return self.table.read()
 
-    def load(self, totals: DataFrame) -> None:
-        """Store the first totals, one row per key."""
-        self.table.replace(INITIAL, totals.withColumns(self._changes))
+    def add(self, label: str, amounts: DataFrame, log: str | None = None) -> None:
+        """Add ``amounts``, which may be negative and repeat keys. Only the totals that change are written.
 
-    def add(self, label: str, amounts: DataFrame, key_filter: Column | None = None) -> None:
-        """Add ``amounts``, which may be negative and repeat keys. Only the totals that change are written."""
-        before = self.table.rows_for(amounts, key_filter).drop(*self._changes)
-        entries = before.unionByName(amounts.withColumns(self._changes), allowMissingColumns=True)
-        after = total_by(entries, self.table.keys, [*self._measures, *self._changes])
-        self.table.upsert(label, after.filter(F.exists(F.array(*self._changes), lambda change: change != 0)))
+        The folder ``log`` also gets those totals, each with its ``<measure>_change``.
+        """
+        if self.table.has(label):
+            return
+        changes = {f"{measure}_change": F.col(measure) for measure in self._measures}
+        entries = self.table.rows_for(amounts).unionByName(amounts.withColumns(changes), allowMissingColumns=True)
+        after = total_by(entries, self.table.keys, [*self._measures, *changes])
+        changed = after.filter(F.exists(F.array(*changes), lambda change: change != 0))
+        self.table.upsert(label, write_parquet(changed, log) if log else changed)
 
 
 class LiveReport:
@@ -170,6 +230,7 @@ class LiveReport:
         self.ods = StoredOds(spark, folder)
         self.counts = StoredTotals(spark, f"{folder}/counts", _PAIR_TYPES, [COUNT])
         self.report_path = f"{folder}/report"
+        self._changes_path = f"{folder}/count_changes"
         self._spark = spark
         self._report = ReportSpec(PAIR, limit)
 
@@ -178,27 +239,26 @@ class LiveReport:
         schema = schema_of({**_PAIR_TYPES, COUNT: LongType(), RANK: IntegerType()})
         return read_output(self._spark, self.report_path, schema)
 
-    def refresh(self) -> None:
+    def logged_changes(self) -> DataFrame:
+        """Per step ``label``, the pairs whose ``count`` it changed, with that ``count_change``."""
+        schema = schema_of({LABEL: StringType(), **_PAIR_TYPES, COUNT: LongType(), "count_change": LongType()})
+        return read_output(self._spark, self._changes_path, schema)
+
+    def refresh(self, log_changes: bool = False) -> None:
         """Count every step of the clean table that is not counted yet, rewriting the report after each.
 
         With no step left to count the report is still rewritten, in case a stop fell just before that.
         """
-        counted = set(self.counts.table.labels())
-        pending = [label for label in self.ods.table.labels() if label not in counted]
-        for label in pending:
+        pending = list(takewhile(lambda label: not self.counts.table.has(label), self.ods.table.labels_newest_first()))
+        for label in reversed(pending):
+            amounts = self.ods.journal(label).select(*PAIR, COUNT)
             if label == INITIAL:
-                self.counts.load(count_by(self.ods.table.written_by(INITIAL), PAIR))
+                self.counts.table.replace(label, amounts)
             else:
-                self.counts.add(label, self._count_changes(label))
+                self.counts.add(label, amounts, f"{self._changes_path}/{LABEL}={label}" if log_changes else None)
             self._publish()
         if not pending:
             self._publish()
 
-    def _count_changes(self, label: str) -> DataFrame:
-        """One more for the pair of every written row, and one less for the pair that it replaced."""
-        gained = F.struct(*PAIR, F.lit(1).alias(COUNT))
-        lost = F.when(F.col(REPLACED).isNotNull(), F.col(REPLACED).withField(COUNT, F.lit(-1)))
-        return self.ods.table.written_by(label).select(F.inline(F.array(gained, lost))).dropna(subset=[COUNT])
-
     def _publish(self) -> None:
         write_report(self.counts.read().filter(F.col(COUNT) > 0), self._report, self.report_path)

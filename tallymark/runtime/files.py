@@ -8,6 +8,8 @@ from uuid import uuid4
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from tallymark.errors import OutputError
+
 
 class StoragePath:
     """A file or folder on local disk, HDFS or an object store, resolved as Spark would resolve it."""
@@ -22,7 +24,10 @@ class StoragePath:
         return self._path.toString()
 
     def __truediv__(self, name: str) -> StoragePath:
-        return StoragePath(self._spark, f"{self}/{name}")
+        # A child lies on the same file system, and looking that up again would cost more than most uses of the path.
+        child = StoragePath.__new__(StoragePath)
+        child._spark, child._files, child._path = self._spark, self._files, self._path.suffix(f"/{name}")
+        return child
 
     def exists(self) -> bool:
         """Whether there is a file or folder here."""
@@ -46,6 +51,10 @@ class StoragePath:
         listing = jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
         return sorted(path.rpartition("/")[2] for path in listing.splitlines())
 
+    def size(self) -> int:
+        """The bytes of all files below this path."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def make_folder(self) -> None:
         """Create this folder and those above it, unless it exists."""
         self._files.mkdirs(self._path)
@@ -66,6 +75,13 @@ class StoragePath:
         finally:
             stream.close()
 
+    def publish_text(self, text: str) -> None:
+        """Like ``write_text`` for a new file, which appears whole or not at all."""
+        draft = StoragePath(self._spark, f"{self}.draft")
+        draft.write_text(text)
+        if self.exists() or not self._files.rename(draft._path, self._path):
+            raise OutputError(f"{self} has been written by another job meanwhile")
+
 
 class OwnFolder(StoragePath):
     """A uniquely named folder that this application creates, and so the only kind that it ever removes."""

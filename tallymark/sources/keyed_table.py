@@ -1,58 +1,54 @@
 """A Parquet table with one row per key that is kept current by writing only the rows that change.
 
-Every write is a folder of its own, and counts once an empty file of the same name appears in ``_commits``::
+Every write is a folder of its own, and counts once the commit log names it among the table's parts. Readers therefore
+never see half a write, and a write that was stopped is simply made again. Committed folders are never changed. There
+may be any number of readers but only one writer at a time.
 
-    _commits/000000.buckets-200.initial     000000.buckets-200.initial/part-*.parquet
-    _commits/000001.changes.batch-1         000001.changes.batch-1/part-*.parquet
-
-Readers therefore never see half a write, and a write that was stopped is simply made again. Committed folders are
-never changed. There may be any number of readers but only one writer at a time.
-
-The last full write, the base, is bucketed by a hash of the key. Lookups and reads bring the changes to the base and
-never shuffle the base itself, however many keys are involved.
+A part is merged with the newer ones only when these have reached a quarter of its size, so what is rewritten stays in
+proportion to what has changed. Large parts are bucketed by a hash of the key and sorted by the key: lookups skip most
+of them, and neither lookups nor reads shuffle the oldest one, the base.
 """
 
-import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
-from tallymark.errors import ConfigError
 from tallymark.functions.columns import column, columns
 from tallymark.operators.ranking import top_rows_per_group
 from tallymark.runtime.files import StoragePath
 from tallymark.sources.bucketed import bucket_count, read_bucketed, write_bucketed
+from tallymark.sources.commit_log import Commit, CommitLog
 from tallymark.sources.parquet import no_rows
 
 MAX_CHANGE_SETS = 16
+LARGE_CHANGE_BYTES = 64 << 20
+
+_CAUGHT_UP_SHARE = 0.25
+
+# Narrowing a lookup takes a job of its own, which a table below this size does not repay.
+_WORTH_NARROWING_BYTES = 256 << 10
+_MAX_LISTED_KEYS = 200
 
 _KEY_HASH = "_key_hash"
 _COMMIT = "_commit"
-_COMPACTION = "compacted-"
-_LABEL = r"[\w-]+"
-_COMMIT_NAME = re.compile(rf"(\d+)\.(?:buckets-(\d+)|changes)\.({_LABEL})")
 
 
-class _Commit(NamedTuple):
-    """A write of the whole table in so many ``buckets``, or with none a write of changes."""
+class _Part(NamedTuple):
+    """A folder with at most one row per key, in so many ``buckets`` or none."""
 
-    number: int
+    name: str
     buckets: int
-    label: str
-
-    @property
-    def name(self) -> str:
-        kind = f"buckets-{self.buckets}" if self.buckets else "changes"
-        return f"{self.number:06d}.{kind}.{self.label}"
+    size: int
 
 
 class KeyedTable:
     """The table at ``path``. Each write carries a label, and a label that is already recorded is not applied again.
 
-    After ``max_change_sets`` writes of changes, the table is written out in full, which keeps reads short.
+    Changes are merged when they lie in ``max_change_sets`` folders, or amount to ``large_change_bytes``.
     """
 
     def __init__(
@@ -62,103 +58,129 @@ class KeyedTable:
         schema: StructType,
         keys: Sequence[str],
         max_change_sets: int = MAX_CHANGE_SETS,
+        large_change_bytes: int = LARGE_CHANGE_BYTES,
     ):
         self.schema = schema
         self.keys = tuple(keys)
         self._spark = spark
         self._path = path
-        self._markers = StoragePath(spark, f"{path}/_commits")
+        self._log = CommitLog(spark, path)
         self._max_change_sets = max_change_sets
+        self._large_change_bytes = large_change_bytes
         self._key_hash = F.xxhash64(*columns(keys)).alias(_KEY_HASH)
         self._in_files = StructType([*schema, StructField(_KEY_HASH, LongType()), StructField(_COMMIT, IntegerType())])
 
+    def has(self, label: str) -> bool:
+        """Whether a write with this label has been applied."""
+        return self._log.find(label) is not None
+
+    def labels_newest_first(self) -> Iterator[str]:
+        """The labels that have been applied, read only as far back as they are asked for."""
+        return (commit.label for commit in self._log.newest_first() if commit.label)
+
     def labels(self) -> list[str]:
-        """The labels that have been applied, oldest first."""
-        return [commit.label for commit in self._commits() if not commit.label.startswith(_COMPACTION)]
+        """The whole history of labels, oldest first."""
+        return list(self.labels_newest_first())[::-1]
 
     def replace(self, label: str, rows: DataFrame) -> None:
         """Make ``rows``, one per key, the whole table."""
-        self._commit(label, rows, bucket_count(self._spark))
+        if not self.has(label):
+            self._commit(label, [], rows, is_bucketed=True)
 
     def upsert(self, label: str, rows: DataFrame) -> None:
         """Insert ``rows``, one per key, each in place of the stored row with its key."""
-        self._commit(label, rows, buckets=0)
-        _, change_sets = self._live_commits()
-        if len(change_sets) >= self._max_change_sets:
-            self.replace(f"{_COMPACTION}{change_sets[-1].number}", self.read())
+        if self.has(label):
+            return
+        parts = self._commit(label, self._parts(), rows, is_bucketed=False)
+        if (first := self._first_to_merge(parts)) is not None:
+            is_large = sum(part.size for part in parts[first:]) >= self._large_change_bytes
+            self._commit(None, parts[:first], self._merged(parts[first:]), is_bucketed=is_large or first == 0)
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not change the result."""
-        base, change_sets = self._live_commits()
-        changes = self._scan(change_sets)
-        if base is None:
-            return self._newest(changes, len(change_sets))
-        if not change_sets:
-            return self.written_by(base.label)
-
-        key, changed_key = F.struct(*columns(self.keys)), F.col("_changed_key")
-        changed = changes.select(F.col(_KEY_HASH).alias("_changed_hash"), key.alias("_changed_key"))
-        # Tested for equality, the key would become part of the join's partitioning and the buckets would not serve.
-        is_changed = (F.col(_KEY_HASH) == F.col("_changed_hash")) & key.between(changed_key, changed_key)
-        unchanged = self._buckets(base).join(changed, is_changed, "left_anti").select(columns(self.schema.names))
-        return unchanged.union(self._newest(changes, len(change_sets)))
+        return self._merged(self._parts())
 
-    def rows_for(self, wanted: DataFrame, key_filter: Column | None = None) -> DataFrame:
+    def rows_for(self, wanted: DataFrame) -> DataFrame:
         """The current rows whose key occurs in ``wanted`` and, rarely, another one whose key has the same hash.
 
-        ``key_filter`` is a condition that all wanted keys meet; it lets Parquet skip data that cannot hold them.
+        A few keys are looked for only in their own buckets and pages, many only in their range of the first key column.
         """
-        base, change_sets = self._live_commits()
-        stored = self._scan(change_sets) if base is None else self._buckets(base).union(self._scan(change_sets))
-        if key_filter is not None:
-            stored = stored.filter(key_filter)
-        hashes = self._conformed(wanted, self.keys).select(self._key_hash).distinct()
-        return self._newest(stored.join(hashes, _KEY_HASH, "left_semi"), len(change_sets) + (base is not None))
-
-    def written_by(self, *labels: str) -> DataFrame:
-        """The rows of the writes with these labels, also if later writes have replaced them."""
-        written = self._scan([commit for commit in self._commits() if commit.label in labels])
-        return written.select(columns(self.schema.names))
+        parts, wanted = self._parts(), self._conformed(wanted, self.keys)
+        stored = self._scan(parts)
+        if sum(part.size for part in parts) >= _WORTH_NARROWING_BYTES:
+            stored = stored.filter(self._narrowed_to(wanted))
+        return self._newest(stored.join(wanted.select(self._key_hash).distinct(), _KEY_HASH, "left_semi"), len(parts))
+
+    def written_by(self, label: str) -> DataFrame:
+        """The rows of the write with this label. Only those of the newest write outlast a retention policy."""
+        commit = self._log.find(label)
+        return self._newest(self._scan([_Part(*commit.state[-1])] if commit else []), 1)
 
     def superseded_folders(self) -> list[str]:
-        """The folders that ``read`` no longer needs. Nothing here removes them; that is for a retention policy."""
-        base, _ = self._live_commits()
-        return [self._folder(commit) for commit in self._commits() if base and commit.number < base.number]
-
-    def _commit(self, label: str, rows: DataFrame, buckets: int) -> None:
-        if not re.fullmatch(_LABEL, label):
-            raise ConfigError(f"a label may hold only letters, digits, '_' and '-', not {label!r}")
-        commits = self._commits()
-        if any(commit.label == label for commit in commits):
-            return
-        commit = _Commit(commits[-1].number + 1 if commits else 0, buckets, label)
-        rows = self._conformed(rows, self.schema.names).select("*", self._key_hash, F.lit(commit.number).alias(_COMMIT))
+        """The folders that no job will read again. Nothing here removes them; that is for a retention policy."""
+        commits = list(self._log.newest_first())
+        # A step that was stopped between two tables looks at its own write again when it is repeated.
+        newest_write = next((commit.state[-1:] for commit in commits if commit.label), [])
+        needed = {name for commit in commits[:1] for name, _, _ in commit.state + newest_write}
+        written = (commit.state[-1][0] for commit in reversed(commits))
+        return [f"{self._path}/{name}" for name in written if name not in needed]
+
+    def _parts(self) -> list[_Part]:
+        return [_Part(*part) for part in self._log.state([])]
+
+    def _commit(self, label: str | None, kept: list[_Part], rows: DataFrame, is_bucketed: bool) -> list[_Part]:
+        """Make the ``kept`` parts and a new one of ``rows`` the table."""
+        number, buckets = self._log.next_number(), bucket_count(self._spark) if is_bucketed else 0
+        name = f"{number:06d}.{label or 'merged'}"
+        folder = f"{self._path}/{name}"
+        rows = self._conformed(rows, self.schema.names).select("*", self._key_hash, F.lit(number).alias(_COMMIT))
         if buckets:
-            write_bucketed(rows, self._folder(commit), _KEY_HASH, buckets, sort_by=self.keys)
+            write_bucketed(rows, folder, _KEY_HASH, buckets, sort_by=self.keys)
         else:
-            rows.write.parquet(self._folder(commit), mode="overwrite")
-        (self._markers / commit.name).write_text("")
-
-    def _commits(self) -> list[_Commit]:
-        parts = (match.groups() for match in map(_COMMIT_NAME.fullmatch, self._markers.names()) if match)
-        return sorted(_Commit(int(number), int(buckets or 0), label) for number, buckets, label in parts)
-
-    def _live_commits(self) -> tuple[_Commit | None, list[_Commit]]:
-        """The base, if there is one, and the writes of changes since."""
-        commits = self._commits()
-        base = max((commit for commit in commits if commit.buckets), default=None)
-        return base, [commit for commit in commits if base is None or commit.number > base.number]
-
-    def _folder(self, commit: _Commit) -> str:
-        return f"{self._path}/{commit.name}"
-
-    def _buckets(self, base: _Commit) -> DataFrame:
-        return read_bucketed(self._spark, self._folder(base), self._in_files, _KEY_HASH, base.buckets)
-
-    def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
-        if not commits:
-            return no_rows(self._spark, self._in_files)
-        return self._spark.read.schema(self._in_files).parquet(*map(self._folder, commits))
+            rows.write.parquet(folder, mode="overwrite")
+        parts = [*kept, _Part(name, buckets, StoragePath(self._spark, folder).size())]
+        self._log.append(Commit(number, label, parts))
+        return parts
+
+    def _first_to_merge(self, parts: list[_Part]) -> int | None:
+        """The part from which on all are due to become one, if any."""
+        newer = [sum(part.size for part in parts[number + 1 :]) for number in range(len(parts) - 1)]
+        caught_up = [number for number, size in enumerate(newer) if size >= _CAUGHT_UP_SHARE * parts[number].size]
+        is_crowded = len(parts) - bool(parts[0].buckets) >= self._max_change_sets
+        if caught_up and (is_crowded or newer[caught_up[0]] >= self._large_change_bytes):
+            return caught_up[0]
+        if is_crowded:
+            return max(len(parts) - 2, 0)
+        return len(parts) - 1 if parts[-1].size >= self._large_change_bytes else None
+
+    def _merged(self, parts: list[_Part]) -> DataFrame:
+        if len(parts) < 2 or not parts[0].buckets:
+            return self._newest(self._scan(parts), len(parts))
+        changes, key, changed_key = self._scan(parts[1:]), F.struct(*columns(self.keys)), F.col("_changed_key")
+        changed = changes.select(F.col(_KEY_HASH).alias("_changed_hash"), key.alias("_changed_key"))
+        # Tested for equality, the key would become part of the join's partitioning and the buckets would not serve.
+        is_changed = (F.col(_KEY_HASH) == F.col("_changed_hash")) & key.between(changed_key, changed_key)
+        unchanged = self._scan(parts[:1]).join(changed, is_changed, "left_anti").select(columns(self.schema.names))
+        return unchanged.union(self._newest(changes, len(parts) - 1))
+
+    def _narrowed_to(self, wanted: DataFrame) -> Column:
+        """A condition that all ``wanted`` keys meet. Their values pass as text, and so meet no time zone."""
+        lead, lead_type = column(self.keys[0]), self.schema[self.keys[0]].dataType
+        extremes = (extreme(lead).cast("string") for extreme in (F.min, F.max))
+        rows, non_null, *ends = wanted.agg(F.count("*"), F.count(lead), *extremes).first()
+        is_wanted_null = lead.isNull() & F.lit(non_null < rows)
+        if rows > _MAX_LISTED_KEYS:
+            return lead.between(*(F.lit(end).cast(lead_type) for end in ends)) | is_wanted_null
+        keys = wanted.select(self._key_hash, lead.cast("string")).collect()
+        is_listed = lead.isin([F.lit(text).cast(lead_type) for text in {text for _, text in keys} - {None}])
+        return F.col(_KEY_HASH).isin([hashed for hashed, _ in keys]) & (is_listed | is_wanted_null)
+
+    def _scan(self, parts: Sequence[_Part]) -> DataFrame:
+        folders = {f"{self._path}/{part.name}": part.buckets for part in parts}
+        scans = [read_bucketed(self._spark, path, self._in_files, _KEY_HASH, n) for path, n in folders.items() if n]
+        if plain := [path for path, buckets in folders.items() if not buckets]:
+            scans.append(self._spark.read.schema(self._in_files).parquet(*plain))
+        return reduce(DataFrame.union, scans) if scans else no_rows(self._spark, self._in_files)
 
     def _conformed(self, rows: DataFrame, names: Sequence[str]) -> DataFrame:
         return rows.select(*(column(name).cast(self.schema[name].dataType) for name in names))

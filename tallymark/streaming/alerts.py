@@ -4,23 +4,37 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType
 
+from tallymark.errors import InputError
 from tallymark.operators.duplicates import CONFLICTING, FLAG, IDENTICAL
 from tallymark.operators.ranking import top_rows_per_group
-from tallymark.operators.running import running_min, running_total, with_running
+from tallymark.operators.running import running_max, running_min, running_total, with_running
 from tallymark.plans.stored import batch_label
 from tallymark.runtime.scratch import materialize
 from tallymark.sources.keyed_table import KeyedTable
 from tallymark.sources.parquet import read_output, write_parquet
-from tallymark.sources.tables import DELIVERY_ID, DETECTION_ID, DETECTIONS, RECEIVED_AT, output_folder, schema_of
+from tallymark.sources.tables import (
+    DELIVERY_ID,
+    DETECTION_FEED,
+    DETECTION_ID,
+    DETECTIONS,
+    RECEIVED_AT,
+    output_folder,
+    schema_of,
+)
 from tallymark.streaming.job import MicroBatchJob
 
 _FIRST = "first_delivery_id"
 _REPEAT = "repeat_no"
+_LATEST = "latest_arrival"
 _ID_HISTORY = {_FIRST: LongType(), _REPEAT: LongType()}
 _ALERT = schema_of({DELIVERY_ID: LongType(), DETECTION_ID: LongType(), FLAG: StringType(), **_ID_HISTORY})
 
 # What is remembered has no arrival time, which puts it before every new delivery in this order.
 _ARRIVAL = [RECEIVED_AT, DELIVERY_ID]
+_ARRIVAL_TYPE = schema_of({name: DETECTION_FEED.types[name] for name in _ARRIVAL})
+
+# The id comes first, because stored tables are sorted by their keys and a micro-batch brings mostly recent ids.
+_RECORD = list(dict.fromkeys([DETECTION_ID, *DETECTIONS.columns]))
 
 
 class DuplicateAlertStream(MicroBatchJob):
@@ -28,28 +42,37 @@ class DuplicateAlertStream(MicroBatchJob):
 
     Within a micro-batch, deliveries count in order of ``received_at`` and ``delivery_id``. The job remembers one row
     per id and one per different record, so an id with millions of versions is spread like any other rows.
+
+    An alert is never taken back. A delivery that precedes one of its id in an earlier micro-batch would call for that,
+    so it stops the stream before anything of its micro-batch is written.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, output: str, landing: str | None = None):
         super().__init__(spark, data_dir, output, landing)
-        ids = schema_of({DETECTION_ID: LongType(), **_ID_HISTORY})
+        ids = schema_of({DETECTION_ID: LongType(), **_ID_HISTORY, _LATEST: _ARRIVAL_TYPE})
         versions = schema_of({**DETECTIONS.types, DELIVERY_ID: LongType()})
         self._ids = KeyedTable(spark, f"{output}/ids", ids, [DETECTION_ID])
-        self._versions = KeyedTable(spark, f"{output}/versions", versions, DETECTIONS.columns)
+        self._versions = KeyedTable(spark, f"{output}/versions", versions, _RECORD)
         self._alerts = f"{output}/alerts"
 
     def apply(self, number: int, records: DataFrame) -> None:
         label = batch_label(number)
-        if label in self._ids.labels():
+        if self._ids.has(label):
             return
+        numbered = materialize(self._numbered(records))
+        if overtaken := numbered.filter("is_overtaken").first():
+            raise InputError(
+                f"delivery {overtaken[DELIVERY_ID]} landed after a later delivery of detection "
+                f"{overtaken[DETECTION_ID]} had been judged; run the stream on a new output folder to judge all anew"
+            )
         self._versions.upsert(label, self._new_versions(records))
         novel = self._versions.written_by(label).select(DELIVERY_ID, F.lit(CONFLICTING).alias(FLAG))
-        numbered = materialize(self._numbered(records))
 
         # The alerts go before the ids: until those are committed, a repeat of this micro-batch writes the same ones.
         alerts = numbered.filter(F.col(_REPEAT) > 0).join(novel, DELIVERY_ID, "left").fillna({FLAG: IDENTICAL})
         write_parquet(alerts.select(_ALERT.names), f"{self._alerts}/label={label}")
-        self._ids.upsert(label, numbered.groupBy(DETECTION_ID, _FIRST).agg(F.max(_REPEAT).alias(_REPEAT)))
+        newest = (F.max(name).alias(name) for name in (_REPEAT, _LATEST))
+        self._ids.upsert(label, numbered.groupBy(DETECTION_ID, _FIRST).agg(*newest))
 
     def result(self) -> DataFrame:
         return read_output(self.spark, self._alerts, _ALERT)
@@ -63,14 +86,23 @@ class DuplicateAlertStream(MicroBatchJob):
     def _numbered(self, deliveries: DataFrame) -> DataFrame:
         """Each delivery with the first delivery of its id and the number of deliveries of that id before it."""
         known = self._ids.rows_for(deliveries).select(
-            DETECTION_ID, F.col(_FIRST).alias(DELIVERY_ID), (F.col(_REPEAT) + 1).alias("deliveries")
+            DETECTION_ID, F.col(_FIRST).alias(DELIVERY_ID), (F.col(_REPEAT) + 1).alias("deliveries"), _LATEST
         )
-        arrived = deliveries.select(DETECTION_ID, *_ARRIVAL, F.lit(1).alias("deliveries"))
-        history = {"so_far": running_total(F.col("deliveries")), "first": running_min(F.struct(*_ARRIVAL))}
+        arrived, arrival = deliveries.select(DETECTION_ID, *_ARRIVAL, F.lit(1).alias("deliveries")), F.struct(*_ARRIVAL)
+        history = {
+            "so_far": running_total(F.col("deliveries")),
+            "first": running_min(arrival),
+            "judged_up_to": running_max(F.col(_LATEST)),
+        }
         timeline = known.unionByName(arrived, allowMissingColumns=True)
         numbered = with_running(timeline, [DETECTION_ID], _ARRIVAL, history, sample_from=deliveries)
         return numbered.dropna(subset=[RECEIVED_AT]).select(
-            DELIVERY_ID, DETECTION_ID, F.col("first")[DELIVERY_ID].alias(_FIRST), (F.col("so_far") - 1).alias(_REPEAT)
+            DELIVERY_ID,
+            DETECTION_ID,
+            F.col("first")[DELIVERY_ID].alias(_FIRST),
+            (F.col("so_far") - 1).alias(_REPEAT),
+            arrival.alias(_LATEST),
+            (arrival < F.col("judged_up_to")).alias("is_overtaken"),
         )
 
 

@@ -2,46 +2,37 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import LongType, TimestampNTZType
 
-from tallymark.functions.times import as_clock_time, as_instant
-from tallymark.sources.keyed_table import KeyedTable
-from tallymark.sources.tables import DETECTED_AT, LOCATION_ID, RECEIVED_AT, output_folder, schema_of
+from tallymark.functions.times import hour_start
+from tallymark.plans.stored import StoredTotals, batch_label
+from tallymark.sources.tables import DETECTED_AT, LOCATION_ID, RECEIVED_AT, output_folder
 from tallymark.streaming.hourly import MAX_DELAY_HOURS, is_late
-from tallymark.streaming.job import StreamJob, upsert_into
+from tallymark.streaming.job import MicroBatchJob
 
-# How long the state of an hour is kept. A file that lags further behind the newest one is not counted any more.
-_FILE_DISORDER = "7 days"
+# The hour comes first, because stored tables are sorted by their keys and only a few hours are looked up.
+_GROUP = {"arrival_hour": TimestampNTZType(), LOCATION_ID: LongType()}
+_MEASURES = ["delivery_count", "late_count", "untimed_count"]
 
 
-class ArrivalStream(StreamJob):
+class ArrivalStream(MicroBatchJob):
     """Counts per location and hour of arrival how many deliveries came, and how many were late or had no time.
 
-    The watermark follows the receiver's clock, not those of the cameras, so it only ends the state of long past hours.
+    Each micro-batch is added to stored totals, so a file counts however far it lags behind the others.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, output: str, landing: str | None = None):
         super().__init__(spark, data_dir, output, landing)
-        keys = {LOCATION_ID: LongType(), "arrival_hour": TimestampNTZType()}
-        counts = dict.fromkeys(["delivery_count", "late_count", "untimed_count"], LongType())
-        self._table = KeyedTable(spark, f"{output}/arrivals", schema_of({**keys, **counts}), list(keys))
+        self._counts = StoredTotals(spark, f"{output}/arrivals", _GROUP, _MEASURES)
+
+    def apply(self, number: int, records: DataFrame) -> None:
+        counted = (F.lit(True), is_late(MAX_DELAY_HOURS), F.col(DETECTED_AT).isNull())
+        amounts = (F.when(counts, 1).otherwise(0).alias(name) for name, counts in zip(_MEASURES, counted))
+        hour = hour_start(F.col(RECEIVED_AT)).alias("arrival_hour")
+        self._counts.add(batch_label(number), records.select(hour, LOCATION_ID, *amounts))
 
     def result(self) -> DataFrame:
-        return self._table.read()
-
-    def _writer(self, records: DataFrame) -> DataStreamWriter:
-        hours = (
-            records.withColumn("arrival", as_instant(F.col(RECEIVED_AT)))
-            .withWatermark("arrival", _FILE_DISORDER)
-            .groupBy(LOCATION_ID, F.window("arrival", "1 hour"))
-            .agg(
-                F.count("*").alias("delivery_count"),
-                F.count_if(is_late(MAX_DELAY_HOURS)).alias("late_count"),
-                F.count_if(F.col(DETECTED_AT).isNull()).alias("untimed_count"),
-            )
-        )
-        return upsert_into(self._table, hours.withColumn("arrival_hour", as_clock_time(F.col("window.start"))))
+        return self._counts.read().select(LOCATION_ID, "arrival_hour", *_MEASURES)
 
 
 def stream_arrival_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -31,7 +31,7 @@ class HourlyCountStream(MicroBatchJob):
 
     A delivery is late by its own arrival time, not by a watermark, so the counts do not depend on how the stream is
     cut or on a camera whose clock runs fast. The ids counted in each hour are stored, and a micro-batch reads only
-    those from its own earliest hour on.
+    those of its own hours.
     """
 
     def __init__(
@@ -51,22 +51,19 @@ class HourlyCountStream(MicroBatchJob):
 
     def apply(self, number: int, records: DataFrame) -> None:
         label = batch_label(number)
-        if label in self._counts.table.labels():
+        if self._counts.table.has(label):
             return
         set_aside = F.col(DETECTED_AT).isNull() | is_late(self._max_delay_hours)
         write_parquet(records.filter(set_aside), f"{self._quarantine}/label={label}")
 
         timely = records.filter(~set_aside).withColumn(_HOUR, hour_start(F.col(DETECTED_AT)))
-        earliest = timely.agg(F.min(_HOUR).cast("string")).first()[0]
-        is_recent = F.col(_HOUR) >= F.lit(earliest).cast("timestamp_ntz")
-
         ids = timely.dropna(subset=[DETECTION_ID]).select(*self._counted_ids.keys)
-        counted_before = self._counted_ids.rows_for(ids, key_filter=is_recent)
+        counted_before = self._counted_ids.rows_for(ids)
         self._counted_ids.upsert(label, without_keys(ids.distinct(), counted_before))
 
         deliveries = timely.select(*_GROUP, F.lit(1).alias("delivery_count"), F.lit(0).alias("detection_count"))
         detections = self._counted_ids.written_by(label).select(*_GROUP, F.lit(0), F.lit(1))
-        self._counts.add(label, deliveries.union(detections), is_recent)
+        self._counts.add(label, deliveries.union(detections))
 
     def result(self) -> DataFrame:
         return self._counts.read().select(LOCATION_ID, _HOUR, *_MEASURES)

@@ -9,8 +9,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallymark.errors import InputError, OutputError
 from tallymark.plans.stored import batch_label
-from tallymark.runtime.files import StoragePath
-from tallymark.runtime.scratch import scratch_scope
+from tallymark.runtime.files import StoragePath, files_digest
+from tallymark.runtime.scratch import materialize, scratch_scope
 from tallymark.runtime.session import lasting_partitions
 from tallymark.runtime.settings import SHUFFLE_PARTITIONS, unless_configured
 from tallymark.sources.keyed_table import KeyedTable
@@ -80,25 +80,31 @@ class StreamJob(ABC):
     def backfill(self, increments: int = BACKFILL_INCREMENTS) -> DataFrame:
         """Land the source table of the data folder in order of arrival, piece by piece, and return the result.
 
-        The cuts and the landed increments are noted in ``output``, so a stopped backfill can be started again.
+        The cuts and the landed increments are noted in ``output`` for each state of the source's files. A stopped
+        backfill can therefore be started again, and one on a changed source lands the rows that have not landed yet.
         """
+        state = files_digest(self.spark, [self.source.path(self.data_dir)])
         records = self.source.read(self.spark, self.data_dir)
-        notes = StoragePath(self.spark, f"{self.output}/backfill")
+        backfills = StoragePath(self.spark, f"{self.landing}/backfill")
+        if earlier := [str(backfills / name) for name in backfills.names() if name != state]:
+            records = materialize(records.exceptAll(self._landed(*earlier)))
+        notes = StoragePath(self.spark, f"{self.output}/backfill/{state}")
         if not (notes / "landed-0").exists():
             (notes / "cuts").write_text("\n".join(_even_cuts(records, self.arrival_column, increments)))
         pieces = _cut_at(records, self.arrival_column, (notes / "cuts").read_text().splitlines())
         missing = [number for number in range(len(pieces)) if not (notes / f"landed-{number}").exists()]
         for number in missing:
-            write_parquet(pieces[number], f"{self.landing}/backfill-{number}")
+            write_parquet(pieces[number], f"{backfills}/{state}/{number}")
             (notes / f"landed-{number}").write_text("")
             self.catch_up()
         if not missing:
             self.catch_up()
         return self.result()
 
-    def _landed(self) -> DataFrame:
-        """What has landed so far. A stream cannot be sampled, so heavy keys are looked for here."""
-        return self.spark.read.schema(self.source.schema).option("recursiveFileLookup", True).parquet(self.landing)
+    def _landed(self, *folders: str) -> DataFrame:
+        """What has landed so far, or in ``folders``. A stream cannot be sampled, so heavy keys are looked for here."""
+        reader = self.spark.read.schema(self.source.schema).option("recursiveFileLookup", True)
+        return reader.parquet(*(folders or [self.landing]))
 
 
 class MicroBatchJob(StreamJob):
@@ -113,8 +119,11 @@ class MicroBatchJob(StreamJob):
 
     def _writer(self, records: DataFrame) -> DataStreamWriter:
         def apply_micro_batch(batch: DataFrame, number: int) -> None:
-            with scratch_scope():
-                self.apply(number, batch)
+            try:
+                with scratch_scope():
+                    self.apply(number, batch.persist())
+            finally:
+                batch.unpersist()
 
         return records.writeStream.foreachBatch(apply_micro_batch)
 

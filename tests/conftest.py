@@ -1,13 +1,15 @@
 """The session and the data folders that the tests share."""
 
 import os
+import shutil
 from pathlib import Path
 
 import pytest
 
 from tallymark import build_session
+from tallymark.sources.keyed_table import KeyedTable
 from tests.odd_tables import odd_tables, write_tables
-from tests.support import AT_SCALE, configured
+from tests.support import AT_SCALE, bag, configured
 
 
 @pytest.fixture(scope="session")
@@ -59,6 +61,16 @@ def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture
+def run_on(spark, tmp_path):
+    """A function that runs a job on the given rows of some tables, all others empty, and returns its result."""
+
+    def run(job, **tables):
+        return bag(job(spark, write_tables(tmp_path / "data", **tables)))
+
+    return run
+
+
 @pytest.fixture
 def at_scale(spark):
     """Make small inputs take the routes of very large ones."""
@@ -70,3 +82,22 @@ def at_scale(spark):
 def either_route(request, spark):
     with configured(spark, request.param):
         yield
+
+
+@pytest.fixture
+def retention(monkeypatch):
+    """Make keyed tables merge after every write, and give a function that removes and returns what they superseded."""
+    tables, create = [], KeyedTable.__init__
+
+    def create_merging(table, *arguments):
+        create(table, *arguments, max_change_sets=1)
+        tables.append(table)
+
+    def remove_superseded():
+        folders = {folder for table in tables for folder in table.superseded_folders() if os.path.exists(folder)}
+        for folder in folders:
+            shutil.rmtree(folder)
+        return folders
+
+    monkeypatch.setattr(KeyedTable, "__init__", create_merging)
+    return remove_superseded

@@ -96,6 +96,11 @@ def odd_tables(seed):
     }
 
 
+def sightings(*rows):
+    """Detections with ids of their own, from rows of location id, camera id, item and time."""
+    return [(location, camera, number, item, time) for number, (location, camera, item, time) in enumerate(rows, 1_000)]
+
+
 def write_tables(folder, **tables):
     """Write a data folder, in which the tables that are not given have no rows, and return its path."""
     folder.mkdir(parents=True, exist_ok=True)

@@ -11,7 +11,7 @@ from pyspark.sql.types import BooleanType, DateType, DoubleType, IntegerType, Lo
 from tallymark import ConfigError
 from tallymark.functions.parsing import parse_or_default, parse_or_null
 from tallymark.functions.text import normal_form
-from tallymark.functions.times import as_clock_time, as_instant, clock_time, hour_start, seconds_between, week_start
+from tallymark.functions.times import clock_time, hour_start, seconds_between, week_start
 from tests.support import bag, listed, table
 
 # The malformed texts are made up for the test.
@@ -63,4 +63,3 @@ def test_time_expressions_ignore_the_session_zone(spark, moment, monday):
     assert value(hour_start(time)) == hour
     assert value(week_start(time)) == monday
     assert value(seconds_between(clock_time(hour), time)) == Decimal(str((moment - hour).total_seconds()))
-    assert value(as_clock_time(as_instant(time))) == moment

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from tallymark import ConfigError
 from tallymark.sources.keyed_table import KeyedTable
-from tests.support import Stop, bag, data_files, physical_plan, stopping_before, table
+from tests.support import Stop, bag, configured, data_files, physical_plan, stopping_before, table
 
 SCHEMA = "a int, b int, value int"
 
@@ -72,3 +72,49 @@ def test_the_base_is_joined_by_its_buckets_instead_of_being_shuffled(spark, stor
     for result in (stored.read(), stored.rows_for(rows)):
         join_to_base = physical_plan(result).split("SortMergeJoin", 1)[1].split("Bucketed: true")
         assert len(join_to_base) == 2 and "Exchange" not in join_to_base[0]
+
+
+@pytest.fixture
+def large(spark, tmp_path):
+    stored = KeyedTable(spark, str(tmp_path), StructType.fromDDL(SCHEMA), ["a", "b"], large_change_bytes=100_000)
+    stored.replace("base", numbers(spark, 200_000, 0))
+    return stored
+
+
+def numbers(spark, count, value):
+    return spark.range(count, numPartitions=1).selectExpr("id AS a", "0 AS b", f"{value} AS value")
+
+
+def parts_of(stored):
+    return {path.split("/")[-2] for path in stored.read().inputFiles()}
+
+
+def test_tiny_writes_are_merged_with_each_other_and_never_with_a_large_base(spark, large):
+    for step in range(1, 41):
+        large.upsert(f"step-{step}", numbers(spark, 41 - step, step))
+    assert len(parts_of(large)) <= 16 and "000000.base" in parts_of(large)
+    assert bag(large.read().filter("value > 0")) == bag((a, 0, 40 - a) for a in range(40))
+
+
+def test_large_changes_are_bucketed_and_then_folded_into_the_base(spark, large):
+    large.upsert("some", numbers(spark, 20_000, 1))
+    assert parts_of(large) == {"000000.base", "000002.merged"}
+    large.upsert("more", numbers(spark, 60_000, 2).filter("a >= 10000"))
+    assert parts_of(large) == {"000004.merged"}
+    assert bag(large.read().groupBy("value").count()) == bag([(0, 140_000), (1, 10_000), (2, 50_000)])
+
+
+@pytest.mark.parametrize(("keys", "most_rows_read"), [(1, 20_000), (1_000, 80_000)])
+def test_a_small_lookup_reads_only_part_of_the_base(spark, large, keys, most_rows_read):
+    with configured(spark, {"spark.sql.adaptive.enabled": "false"}):
+        found = large.rows_for(numbers(spark, keys, 0))
+        assert len(found.collect()) == keys
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert keys <= scan.metrics().apply("numOutputRows").value() <= most_rows_read
+
+
+def test_a_stopped_write_does_not_count_when_another_takes_its_number(spark, stored):
+    with stopping_before("_commits/000000"), pytest.raises(Stop):
+        stored.upsert("stopped", table(spark, [(1, 1, 1)], SCHEMA))
+    stored.upsert("other", table(spark, [(2, 2, 2)], SCHEMA))
+    assert (stored.has("stopped"), stored.has("other")) == (False, True)

@@ -2,6 +2,7 @@
 
 import pytest
 
+from tallymark.catalog import sql_definition
 from tallymark.jobs.feed import (
     feed_batch_reconciliation,
     feed_duplicate_screening,
@@ -12,7 +13,7 @@ from tallymark.jobs.master_updates import location_master_upsert, ods_master_ref
 from tallymark.plans import stored
 from tallymark.plans.stored import LiveReport, StoredLocations, StoredOds
 from tests.odd_tables import write_rows, write_tables
-from tests.support import Stop, at, bag, data_files, listed, stopping_before
+from tests.support import Stop, at, bag, data_files, listed, query, stopping_before
 
 LOCATIONS = [(1, "Quay"), (2, "Dock")]
 DETECTIONS = [(1, 1, 10, "car", at(50)), (1, 1, 11, "bus", at(50)), (3, 1, 12, "van", at(50))]
@@ -127,8 +128,30 @@ def test_merges_renames_and_counts_can_share_one_folder(spark, data_dir, output,
     ods_master_refresh(spark, data_dir, output)
 
     write_rows(feed, "detection_feed", FEED[3:])
-    assert listed(feed_batch_reconciliation(spark, data_dir, output)) == [(2, 3, 0, 1, 2, 4)]
+    assert listed(feed_batch_reconciliation(spark, data_dir, output)) == [(2, 3, 0, 1, 2, 4, 0)]
     assert listed(ods_master_refresh(spark, data_dir, output)) == [(11, 1, "Quay", "Harbour")]
 
     report_counts_refresh(spark, data_dir, output)
     assert listed(LiveReport(spark, output).read()) == [("Harbour", "car", 3, 1), ("Yard", "van", 1, 2)]
+
+
+def test_deliveries_that_were_never_merged_are_unaccounted(spark, data_dir, output, tmp_path):
+    assert sorted(listed(feed_batch_reconciliation(spark, data_dir, output))) == [
+        (1, 3, 1, 1, 1, 4, 0),
+        (2, 3, 0, 1, 2, 4, 0),
+    ]
+    stragglers = [(7, 1, at(100), 1, 1, 20, "car", at(60)), (8, 1, at(100), 1, 1, 21, "car", at(60))]
+    write_rows(tmp_path / "data" / "detection_feed.parquet", "detection_feed", FEED + stragglers)
+    assert min(listed(feed_batch_reconciliation(spark, data_dir, output))) == (1, 5, 1, 1, 1, 4, 2)
+
+
+def test_every_job_goes_on_without_the_superseded_folders(spark, data_dir, output, retention):
+    assert bag(ods_feed_merge(spark, data_dir, output)) == bag(FINAL_ODS)
+    assert retention()
+    for job in (report_counts_refresh, feed_batch_reconciliation, ods_master_refresh, location_master_upsert):
+        expected = bag(query(data_dir, sql_definition(job)))
+        if job is ods_master_refresh:
+            expected[13, 1, "Quay", "Harbour"] = 1
+        for _ in range(2):
+            assert bag(job(spark, data_dir, output)) == expected
+            retention()

@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from tallymark import OutputError
 from tallymark.catalog import STREAMS, all_jobs, sql_definition
-from tests.odd_tables import odd_tables, write_rows
+from tests.odd_tables import odd_tables, write_rows, write_tables
 from tests.support import assert_equals_sql, at, listed, stopping_before
 
 # The job whose definition states each stream's final result.
@@ -28,7 +28,7 @@ def assert_complete(name, result, data_dir):
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_another_order_and_a_repeated_micro_batch_change_nothing(spark, odd_dir, tmp_path, name):
+def test_another_order_and_a_repeated_micro_batch_change_nothing(spark, odd_dir, tmp_path, retention, name):
     source = STREAMS[name].source.name
     rows = odd_tables(seed=1)[source]
     random.Random(0).shuffle(rows)
@@ -38,6 +38,7 @@ def test_another_order_and_a_repeated_micro_batch_change_nothing(spark, odd_dir,
     def restarted():
         job = STREAMS[name](spark, odd_dir, f"{tmp_path}/output", f"{tmp_path}/landing")
         job.catch_up()
+        retention()
         return job
 
     write_rows(tmp_path / "landing" / "first.parquet", source, rows[:70])
@@ -99,3 +100,36 @@ def test_a_running_stream_picks_up_new_files_and_sets_late_deliveries_aside(spar
         running.stop()
     assert sorted(listed(job.result())) == [(7, at(0), 1, 1), (7, at(2 * day), 1, 1)]
     assert sorted(row[0] for row in listed(job.quarantined())) == [1, 2]
+
+
+def delivery(number, day, detection_id=1):
+    return number, 1, at(day * 86_400), 7, 1, detection_id, "car", at(0)
+
+
+def test_a_file_that_is_a_month_behind_is_counted_by_its_arrival(spark, empty_dir, tmp_path):
+    job = STREAMS["arrivals"](spark, empty_dir, str(tmp_path))
+    for number, day in enumerate([30, 30, 0]):
+        write_rows(tmp_path / "landing" / f"{number}.parquet", "detection_feed", [delivery(number, day)])
+        job.catch_up()
+    assert sorted(listed(job.result())) == [(7, at(0), 1, 0, 0), (7, at(30 * 86_400), 2, 2, 0)]
+
+
+def test_a_backfill_on_a_grown_source_lands_just_the_new_rows(spark, tmp_path):
+    def delivered(*numbers):
+        data_dir = write_tables(tmp_path / "data", detection_feed=[delivery(number, number) for number in numbers])
+        return sorted(row[0] for row in listed(STREAMS["enrich"](spark, data_dir, f"{tmp_path}/output").backfill(1)))
+
+    assert delivered(1) == [1]
+    assert delivered(1, 2) == [1, 2]
+
+
+def test_a_delivery_that_would_change_an_alert_stops_the_stream(spark, empty_dir, tmp_path):
+    job = STREAMS["alerts"](spark, empty_dir, str(tmp_path))
+    write_rows(tmp_path / "landing" / "a.parquet", "detection_feed", [delivery(1, day=1), delivery(3, day=3)])
+    job.catch_up()
+    write_rows(tmp_path / "landing" / "b.parquet", "detection_feed", [delivery(0, day=0, detection_id=2)])
+    job.catch_up()
+    write_rows(tmp_path / "landing" / "c.parquet", "detection_feed", [delivery(2, day=2)])
+    with pytest.raises(StreamingQueryException, match="delivery 2 landed after a later delivery of detection 1"):
+        job.catch_up()
+    assert listed(job.result()) == [(3, 1, "X", 1, 1)]
