@@ -30,6 +30,7 @@ _OPTION_KINDS = {
     datetime: {"type": datetime.fromisoformat},
     datetime | None: {"type": datetime.fromisoformat},
     Sequence[str]: {"nargs": "+"},
+    Sequence[int]: {"nargs": "+", "type": int},
     Sequence[date]: {"nargs": "+", "type": date.fromisoformat},
 }
 

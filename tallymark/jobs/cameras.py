@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tallymark.functions.times import clock_time, day_of, seconds_between
 from tallymark.operators.duplicates import keep_valid
-from tallymark.operators.temporal import gaps
-from tallymark.plans.network import EARLIEST_DETECTION, camera_master
+from tallymark.operators.relational import COUNT, count_by
+from tallymark.operators.temporal import echoes, gaps
+from tallymark.plans.network import EARLIEST_DETECTION, SIGHTING, camera_master, valid_detections
 from tallymark.runtime.scratch import materialize
 from tallymark.sources.tables import (
     CAMERA_ID,
@@ -16,6 +17,7 @@ from tallymark.sources.tables import (
     DETECTED_AT,
     DETECTION_FEED,
     DETECTIONS,
+    ITEM,
     LOCATION_ID,
     RECEIVED_AT,
 )
@@ -95,3 +97,16 @@ def camera_clock_faults(
     )
     faulty = cameras.filter(F.col("ahead_count") + F.col("reset_count") > 0)
     return camera_master(spark, data_dir).lookup(faulty, take=[CAMERA_MODEL], sample_from=feed)
+
+
+def camera_view_overlaps(spark: SparkSession, data_dir: str, seconds: int = 5) -> DataFrame:
+    """Cameras of one location that see the same item within ``seconds``, so that the report may count it twice.
+
+    ``echoed_count`` is how many of a camera's detections there the other camera saw too, each counted once.
+    """
+    view, sighting = [LOCATION_ID, CAMERA_ID], [LOCATION_ID, *SIGHTING]
+    moments = materialize(count_by(valid_detections(spark, data_dir).dropna(subset=sighting), sighting))
+    echoed = echoes(moments, [LOCATION_ID, ITEM], CAMERA_ID, DETECTED_AT, seconds, "other_camera_oid")
+    pairs = echoed.groupBy(*view, "other_camera_oid").agg(F.sum(COUNT).alias("echoed_count"))
+    totals = moments.groupBy(view).agg(F.sum(COUNT).alias("detection_count"))
+    return pairs.join(totals, view).withColumn("overlap_share", F.col("echoed_count") / F.col("detection_count"))

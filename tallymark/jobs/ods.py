@@ -3,11 +3,12 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallymark.functions.ordering import ascending
 from tallymark.operators.ranking import rank_rows
 from tallymark.operators.relational import filter_equal, preview, select_columns
-from tallymark.plans.network import camera_master, clean_table, valid_detections
+from tallymark.plans.network import EARLIEST_DETECTION, camera_master, clean_table, valid_detections
 from tallymark.sources.parquet import require_columns, write_parquet
 from tallymark.sources.tables import (
     CAMERA_ID,
@@ -17,9 +18,13 @@ from tallymark.sources.tables import (
     DETECTIONS,
     ITEM,
     LOCATION,
+    LOCATION_ID,
     output_folder,
 )
 
+# The columns that can be repaired, each with the column that names the origin of its value.
+_ORIGIN_OF = {LOCATION_ID: "location_source", CAMERA_ID: "camera_source", ITEM: "item_source"}
+
 
 def detection_ods_build(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store every valid detection with its location name, for other analyses to read."""
@@ -55,3 +60,31 @@ def detection_time_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 def detection_camera_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw detection with all columns of its camera's latest registration."""
     return camera_master(spark, data_dir).lookup(DETECTIONS.read(spark, data_dir), take=CAMERAS.columns)
+
+
+def detection_record_repair(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store the valid detections with their gaps filled, and the origin of each location, camera and item.
+
+    A missing value is taken from the ``duplicate`` records of its non-null id if all that have one agree. A location
+    that is still missing is that of the camera in its ``master``.
+    """
+    detections, rule = DETECTIONS.read(spark, data_dir), EARLIEST_DETECTION
+    has_id = F.col(DETECTION_ID).isNotNull()
+    agreed = (F.when(has_id & (F.min(name) == F.max(name)), F.min(name)).alias(name) for name in _ORIGIN_OF)
+    per_id = detections.groupBy(DETECTION_ID).agg(
+        rule.best(rule.record(DETECTIONS.columns)).alias("own"), F.struct(*agreed).alias("duplicate")
+    )
+    offers = {name: {origin: F.col(origin)[name] for origin in ("own", "duplicate")} for name in _ORIGIN_OF}
+    located = camera_master(spark, data_dir).lookup(
+        per_id.withColumn(CAMERA_ID, F.coalesce(*offers[CAMERA_ID].values())),
+        take={LOCATION_ID: "registered"},
+        sample_from=detections,
+    )
+    offers[LOCATION_ID]["master"] = F.when(F.col(CAMERA_ID).isNotNull(), F.col("registered"))
+
+    repaired = {DETECTED_AT: F.col("own")[DETECTED_AT]}
+    for name, offered in offers.items():
+        origins = (F.when(value.isNotNull(), origin) for origin, value in offered.items())
+        repaired |= {name: F.coalesce(*offered.values()), _ORIGIN_OF[name]: F.coalesce(*origins, F.lit("missing"))}
+    table = located.withColumns(repaired).select(*DETECTIONS.columns, *_ORIGIN_OF.values())
+    return write_parquet(table, output_folder(spark, data_dir, output))

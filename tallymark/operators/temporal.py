@@ -115,6 +115,29 @@ def gaps(rows: DataFrame, keys: Sequence[str], time: str, gap_seconds: int) -> D
     )
 
 
+def echoes(rows: DataFrame, keys: Sequence[str], source: str, time: str, seconds: int, other_as: str) -> DataFrame:
+    """Each row once for every other ``source`` that has a row with its keys at most ``seconds`` earlier or later.
+
+    Rows are joined with what each source covers of their own period of ``seconds``, never with other rows, so the
+    work follows the result however dense a burst is. Null keys, sources and times match nothing.
+    """
+    if seconds < 1:
+        raise ConfigError(f"the distance must be at least 1 second, not {seconds}")
+    moment, step, reach = column(time), F.col("_step"), F.make_dt_interval(secs=F.lit(seconds))
+    covered = (
+        _short_spans(rows, [*keys, source], moment, seconds)
+        .withColumn("_step", F.explode(F.lit([-1, 0, 1])))
+        .groupBy(*columns(keys), (F.col("_period") + step).alias("_period"), column(source).alias(other_as))
+        .agg(
+            F.max(F.when(step >= 0, F.col("_end") + reach)).alias("_until"),
+            F.min(F.when(step < 0, F.col("_start") - reach)).alias("_from"),
+        )
+    )
+    met = rows.withColumn("_period", period_number(moment, seconds)).join(covered, [*keys, "_period"])
+    is_covered = (moment <= F.col("_until")) | (moment >= F.col("_from"))
+    return met.filter(is_covered & (column(source) != column(other_as))).select(columns([*rows.columns, other_as]))
+
+
 def _short_spans(rows: DataFrame, keys: Sequence[str], moment: Column, gap_seconds: int) -> DataFrame:
     """Sum up a key's rows per period of ``gap_seconds``, which is too short to hide a gap.
 

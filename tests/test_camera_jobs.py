@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from tallymark.jobs.cameras import camera_clock_faults, camera_location_mismatches, camera_outages
+from tallymark.jobs.cameras import camera_clock_faults, camera_location_mismatches, camera_outages, camera_view_overlaps
 from tests.odd_tables import sightings
 from tests.support import at, bag
 
@@ -60,3 +60,11 @@ def test_a_mismatch_needs_two_known_locations_and_the_latest_registration(run_on
     rejected = (40, 1, 1_000, "car", at(9))
     found = run_on(camera_location_mismatches, detections=[*detections, rejected], cameras=cameras)
     assert found == bag([(1, 20, 10, 2, at(2)), (1, 30, 10, 1, None)])
+
+
+def test_an_echo_lies_within_five_seconds_and_counts_once_per_detection(run_on):
+    others = [(1, 4, "bus", at(4)), (2, 4, "car", at(4)), (1, None, "car", at(4)), (1, 1, None, at(4))]
+    detections = sightings(*seen(1, 4, 4, 100, None), *seen(2, 0, 9, 105.000001), *seen(3, 95), *others)
+    assert run_on(camera_view_overlaps, detections=detections) == bag(
+        [(1, 1, 2, 2, 3, 2 / 3), (1, 2, 1, 2, 3, 2 / 3), (1, 1, 3, 1, 3, 1 / 3), (1, 3, 1, 1, 1, 1.0)]
+    )

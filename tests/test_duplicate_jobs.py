@@ -2,6 +2,7 @@
 
 from tallymark.jobs.duplicate_causes import camera_duplicate_rates, duplicate_conflict_patterns, keep_rule_impact
 from tallymark.jobs.duplicates import run_reconciliation
+from tallymark.jobs.ods import detection_record_repair
 from tests.support import at, bag
 
 # By flag: Y X N, then Y X X, then Y N, then Y X.
@@ -43,3 +44,19 @@ def test_only_pairs_whose_count_the_rule_changes_are_listed(run_on):
     assert run_on(keep_rule_impact, detections=DETECTIONS, locations=LOCATIONS) == bag(
         [("Dock", "bus", 1, 0, -1), ("Dock", None, 0, 1, 1), ("not found", "van", 1, 0, -1), ("Nowhere", "van", 0, 1, 1)]
     )
+
+
+def test_gaps_are_filled_from_agreeing_duplicates_and_then_from_the_camera(run_on):
+    detections = [
+        *[(None, None, 1, None, at(0)), (5, 7, 1, "car", at(1)), (None, 7, 1, "bus", at(2))],
+        *[(None, None, 2, "van", at(0)), (5, 7, 2, "car", at(1)), (6, None, 2, "car", at(2))],
+        *[(None, None, None, None, at(0)), (5, 7, None, "car", at(1))],
+    ]
+    cameras = [(7, at(0), 8, "dome"), (7, at(1), 9, "dome"), (None, at(0), 4, "dome")]
+    assert run_on(detection_record_repair, detections=detections, cameras=cameras) == bag(
+        [
+            (5, 7, 1, None, at(0), "duplicate", "duplicate", "missing"),
+            (9, 7, 2, "van", at(0), "master", "duplicate", "own"),
+            (None, None, None, None, at(0), "missing", "missing", "missing"),
+        ]
+    )
