@@ -42,7 +42,12 @@ def test_null_differs_from_a_value_but_copies_are_no_conflict(run_on):
 
 def test_only_pairs_whose_count_the_rule_changes_are_listed(run_on):
     assert run_on(keep_rule_impact, detections=DETECTIONS, locations=LOCATIONS) == bag(
-        [("Dock", "bus", 1, 0, -1), ("Dock", None, 0, 1, 1), ("not found", "van", 1, 0, -1), ("Nowhere", "van", 0, 1, 1)]
+        [
+            ("Dock", "bus", 1, 0, -1),
+            ("Dock", None, 0, 1, 1),
+            ("not found", "van", 1, 0, -1),
+            ("Nowhere", "van", 0, 1, 1),
+        ]
     )
 
 
