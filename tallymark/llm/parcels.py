@@ -6,6 +6,7 @@ the records that one block sends to one bucket travel as a parcel: one row that
 
 import math
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 from itertools import groupby, pairwise
 from operator import itemgetter
 
@@ -13,24 +14,65 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallymark.llm.arrays import grouped
+from tallymark.llm.arrays import blocks_of, grouped
 from tallymark.runtime.session import lasting_partitions
 
 PARCELS = "bucket int, parcel binary"
 
+_HUB_BYTES = 8 << 20
 
-def buckets_for(spark: SparkSession, amount: float, per_bucket: int) -> int:
-    """Enough buckets for each to get at most about ``per_bucket`` of ``amount``, and equally many for every task."""
+
+@dataclass(frozen=True)
+class Post:
+    """The way of records of one ``schema`` to so many ``buckets``.
+
+    With millions of buckets, a block has at most one record for each. Records then first go to one of the ``hubs``,
+    which gathers those of many blocks for its share of the buckets. Both legs have full parcels at any size.
+    """
+
+    schema: pa.Schema
+    buckets: int
+    hubs: int = 0
+
+    def send(self, records: pa.RecordBatch, hashes: np.ndarray) -> pa.RecordBatch:
+        """The parcels that take records with equal ``hashes`` to the same bucket."""
+        buckets = hashes % self.buckets
+        if not self.hubs:
+            return _deal(records, buckets)
+        return _deal(records.append_column("bucket", pa.array(buckets, pa.uint32())), buckets % self.hubs)
+
+    def forward(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Repack the parcels that have reached a hub into parcels for its buckets."""
+        addressed = self.schema.append(pa.field("bucket", pa.uint32()))
+        for arrived in blocks_of(batches, "parcel", _HUB_BYTES):
+            records = pa.concat_batches(unpack(arrived["parcel"].to_pylist(), addressed))
+            yield _deal(records.drop_columns("bucket"), records["bucket"].to_numpy())
+
+    def contents(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """All records of one bucket at a time, from a task's share of ``delivered`` parcels."""
+        rows = (row for batch in batches for row in zip(batch["bucket"].to_pylist(), batch["parcel"]))
+        for _, parcels in groupby(rows, itemgetter(0)):
+            yield pa.concat_batches(unpack((parcel.as_buffer() for _, parcel in parcels), self.schema))
+
+
+def post_for(spark: SparkSession, schema: pa.Schema, buckets: float, most_direct: float = math.inf) -> Post:
+    """At least so many ``buckets``, equally many for every task, with hubs if they exceed ``most_direct``."""
     tasks = lasting_partitions(spark)
-    return tasks * max(math.ceil(amount / per_bucket / tasks), 1)
+    count = tasks * max(math.ceil(buckets / tasks), 1)
+    return Post(schema, count, math.isqrt(count) if count > most_direct else 0)
 
 
-def deal(records: pa.RecordBatch, buckets: np.ndarray) -> pa.RecordBatch:
-    """One parcel for each bucket that occurs, ascending, with its ``records`` in their order."""
-    order, bounds = grouped(buckets)
-    addresses = pa.array(buckets[order[bounds[:-1]]], pa.int32())
-    return pa.record_batch({"bucket": addresses, "parcel": pack(records.take(order), bounds)})
+def delivered(parcels: DataFrame, post: Post | None = None) -> DataFrame:
+    """Shuffle parcels so that tasks take the buckets in turns, and see one bucket after another."""
+    tasks = lasting_partitions(parcels.sparkSession)
+    if post and post.hubs:
+        # A hub need not be one place, so several tasks may serve it, each for some of the senders.
+        branches = parcels.withColumn("branch", F.spark_partition_id() % math.ceil(tasks / post.hubs))
+        at_hubs = branches.repartitionById(tasks, F.col("bucket") + F.col("branch") * post.hubs)
+        parcels = at_hubs.sortWithinPartitions("bucket").mapInArrow(post.forward, PARCELS)
+    return parcels.repartitionById(tasks, "bucket").sortWithinPartitions("bucket")
 
 
 def pack(records: pa.RecordBatch, bounds: np.ndarray) -> pa.Array:
@@ -46,13 +88,8 @@ def unpack(parcels: Iterable[bytes], schema: pa.Schema) -> list[pa.RecordBatch]:
     return [pa.ipc.read_record_batch(pa.py_buffer(decompress(parcel)), schema) for parcel in parcels]
 
 
-def delivered(parcels: DataFrame) -> DataFrame:
-    """Shuffle parcels so that tasks take the buckets in turns, and see one bucket after another."""
-    return parcels.repartitionById(lasting_partitions(parcels.sparkSession), "bucket").sortWithinPartitions("bucket")
-
-
-def bucket_contents(batches: Iterable[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    """All records of one bucket at a time, from a task's share of ``delivered`` parcels."""
-    rows = (row for batch in batches for row in zip(batch["bucket"].to_pylist(), batch["parcel"]))
-    for _, parcels in groupby(rows, itemgetter(0)):
-        yield pa.concat_batches(unpack((parcel.as_buffer() for _, parcel in parcels), schema))
+def _deal(records: pa.RecordBatch, buckets: np.ndarray) -> pa.RecordBatch:
+    """One parcel for each bucket that occurs, ascending, with its ``records`` in their order."""
+    order, bounds = grouped(buckets)
+    addresses = pa.array(buckets[order[bounds[:-1]]], pa.int32())
+    return pa.record_batch({"bucket": addresses, "parcel": pack(records.take(order), bounds)})

@@ -16,12 +16,15 @@ from pyspark.sql import functions as F
 
 from tallymark.llm.arrays import as_lists, blocks_of, run_bounds, scrambled, text_blocks
 from tallymark.llm.frequent_shingles import estimated_holders, frequent_shingles
-from tallymark.llm.parcels import PARCELS, bucket_contents, buckets_for, deal, delivered
+from tallymark.llm.parcels import PARCELS, Post, delivered, post_for
 from tallymark.llm.words import shingle_sets
 
 # The amount of text whose shingles fill one bucket.
 BUCKET_BYTES = 10 << 20
 
+# Beyond this, a block would have only a few dozen shingles for each bucket.
+MOST_DIRECT_BUCKETS = 8_192
+
 _ENTRIES = pa.schema({"shingle": pa.uint64(), "node": pa.int64(), "size": pa.int32(), "holders": pa.int64()})
 _SETS = "node long, size int, shared array<long>, counts array<int>"
 
@@ -42,33 +45,33 @@ def shared_sets(texts: DataFrame, text_bytes: int, width: int, percent: int, gro
     ``size`` counts all its shingles. ``shared`` lists the shared ones from rare to common, in an order that is the same
     for all texts, and ``counts`` says how many of them hash into each of the ``groups``.
     """
-    buckets = buckets_for(texts.sparkSession, text_bytes, BUCKET_BYTES)
-    by_shingle = partial(_by_shingle, width, frequent_shingles(texts, width), buckets)
-    entries = delivered(texts.select("node", "text").mapInArrow(by_shingle, PARCELS))
-    shared = delivered(entries.mapInArrow(partial(_shared_by_text, buckets), PARCELS))
-    return shared.mapInArrow(partial(_sets, percent, groups), _SETS)
+    post = post_for(texts.sparkSession, _ENTRIES, text_bytes / BUCKET_BYTES, MOST_DIRECT_BUCKETS)
+    by_shingle = partial(_by_shingle, post, width, frequent_shingles(texts, width))
+    entries = delivered(texts.select("node", "text").mapInArrow(by_shingle, PARCELS), post)
+    shared = delivered(entries.mapInArrow(partial(_shared_by_text, post), PARCELS), post)
+    return shared.mapInArrow(partial(_sets, post, percent, groups), _SETS)
 
 
 def _by_shingle(
-    width: int, frequent: Broadcast, buckets: int, batches: Iterator[pa.RecordBatch]
+    post: Post, width: int, frequent: Broadcast, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for block in blocks_of(batches, "text"):
         shingles, sizes = shingle_sets(pc.ascii_lower(block["text"]), width)
         nodes, holders = np.repeat(block["node"].to_numpy(), sizes), estimated_holders(frequent, shingles)
         entries = pa.record_batch([shingles, nodes, np.repeat(sizes.astype(np.int32), sizes), holders], _ENTRIES)
-        yield deal(entries, np.where(holders > 0, scrambled(nodes.view(np.uint64)), shingles) % buckets)
+        yield post.send(entries, np.where(holders > 0, scrambled(nodes.view(np.uint64)), shingles))
 
 
-def _shared_by_text(buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for entries in bucket_contents(batches, _ENTRIES):
+def _shared_by_text(post: Post, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for entries in post.contents(batches):
         estimated, counted = entries["holders"].to_numpy(), _occurrences(entries["shingle"].to_numpy())
         holders = np.where(estimated > 0, estimated + 1, counted)
         shared = entries.drop_columns("holders").append_column("holders", pa.array(holders)).filter(holders > 1)
-        yield deal(shared, scrambled(shared["node"].to_numpy().view(np.uint64)) % buckets)
+        yield post.send(shared, scrambled(shared["node"].to_numpy().view(np.uint64)))
 
 
-def _sets(percent: int, groups: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for entries in bucket_contents(batches, _ENTRIES):
+def _sets(post: Post, percent: int, groups: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for entries in post.contents(batches):
         needed = percent * entries["size"].to_numpy().astype(np.int64)
         entries = entries.filter(100 * _occurrences(entries["node"].to_numpy()) >= needed)
         entries = entries.sort_by([(name, "ascending") for name in ("node", "holders", "shingle")])

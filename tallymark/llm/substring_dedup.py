@@ -13,6 +13,7 @@ different window, and these meet in a second, much smaller shuffle by the window
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 from tallymark.llm.arrays import as_lists, blocks_of, bounds_of, ranges, run_bounds, scrambled, string_hashes
 from tallymark.llm.documents import WORD, boxed, given, ids_and_texts, require_positive, unboxed, whole_text
 from tallymark.llm.frequent_shingles import estimated_holders, frequent_shingles, harmless_holders
-from tallymark.llm.parcels import PARCELS, bucket_contents, buckets_for, deal, delivered
+from tallymark.llm.parcels import PARCELS, Post, delivered, post_for
 from tallymark.llm.words import Words, coded, run_hashes, split_words, window_classes, windows
 from tallymark.operators.lookup import Master
 from tallymark.runtime.scratch import materialize, materialize_measured
@@ -78,17 +79,17 @@ def _repeated_spans(texts: DataFrame, window: int) -> DataFrame:
     """Ranges of words, which may overlap, that are covered by windows of an earlier document."""
     spark, minimiser = texts.sparkSession, min(_MINIMISER_WORDS, (window + 1) // 2)
     in_transit = _TEXT_COPIES_IN_TRANSIT * (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0)
-    buckets = buckets_for(spark, in_transit, BUCKET_BYTES)
-    splitter = _Splitter(window, minimiser, buckets, frequent_shingles(texts, minimiser), harmless_holders(texts))
+    post = post_for(spark, _SUPER_KMERS, in_transit / BUCKET_BYTES)
+    splitter = _Splitter(window, minimiser, post, frequent_shingles(texts, minimiser), harmless_holders(texts))
 
     def sorted_out(parcels: DataFrame) -> DataFrame:
-        return delivered(parcels).mapInArrow(lambda batches: _findings(batches, window), _FINDINGS)
+        return delivered(parcels).mapInArrow(partial(_findings, post, window), _FINDINGS)
 
     super_kmers = texts.mapInArrow(splitter.parcels, PARCELS)
     findings, open_bytes = materialize_measured(sorted_out(super_kmers), F.sum(F.octet_length("words")))
     if open_bytes:
-        finals = buckets_for(spark, open_bytes, BUCKET_BYTES)
-        finalists = findings.dropna(subset=["words"]).mapInArrow(lambda batches: _by_window(batches, finals), PARCELS)
+        by_window = partial(_by_window, post_for(spark, _SUPER_KMERS, open_bytes / BUCKET_BYTES))
+        finalists = findings.dropna(subset=["words"]).mapInArrow(by_window, PARCELS)
         findings = findings.filter(F.col("words").isNull()).union(sorted_out(finalists))
     return findings.drop("words")
 
@@ -97,7 +98,7 @@ def _repeated_spans(texts: DataFrame, window: int) -> DataFrame:
 class _Splitter:
     window: int
     minimiser: int
-    buckets: int
+    post: Post
     frequent: Broadcast
     holders_per_salt: int
 
@@ -121,17 +122,17 @@ class _Splitter:
             places = (starts - words.bounds[owners]).astype(np.int32)
             strings = _joined(words, starts, np.diff(runs) + self.window - 1)
             records = [block["doc_id"].take(owners), keys, places, strings, least >> 44 > 1]
-            yield deal(pa.record_batch(records, _SUPER_KMERS), (scrambled(least) + salt) % self.buckets)
+            yield self.post.send(pa.record_batch(records, _SUPER_KMERS), scrambled(least) + salt)
 
 
-def _by_window(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
+def _by_window(post: Post, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in blocks_of(batches, "words"):
         records = [*block.select(_SUPER_KMERS.names[:-1]).columns, np.zeros(len(block), bool)]
-        yield deal(pa.record_batch(records, _SUPER_KMERS), string_hashes(block["words"]) % buckets)
+        yield post.send(pa.record_batch(records, _SUPER_KMERS), string_hashes(block["words"]))
 
 
-def _findings(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    for bucket in bucket_contents(batches, _SUPER_KMERS):
+def _findings(post: Post, window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for bucket in post.contents(batches):
         yield from _sort_out(bucket, window)
 
 

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from tallymark import ConfigError
-from tallymark.llm import jaccard_join
+from tallymark.llm import jaccard_join, shared_shingles
 from tallymark.llm.count_tree import Boxes, surviving_pairs
 from tallymark.llm.jaccard_join import JaccardJoin, Similarity
 from tests.llm.corpora import ODD_ROWS, assert_untouched, documents, made_up_text, made_up_words, with_clashes, words
@@ -75,6 +75,8 @@ def test_components_equal_those_of_all_pairs(spark, either_route, monkeypatch):
 
 def test_no_link_between_different_texts_is_lost(spark, monkeypatch):
     monkeypatch.setattr(jaccard_join, "TILE_NODES", 16)
+    monkeypatch.setattr(shared_shingles, "BUCKET_BYTES", 5_000)
+    monkeypatch.setattr(shared_shingles, "MOST_DIRECT_BUCKETS", 4)
     rows = [*near_copies(0, 70, 80, 3), (70, "a b c d e f g"), (71, "a b c d e f g h")]
     links = JaccardJoin(documents(spark, rows)).links()
     assert bag(links.select("text_id", "other_text_id", "overlap")) == bag(all_links(rows))

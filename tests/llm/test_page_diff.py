@@ -23,7 +23,8 @@ def unmarked_page(section, *paragraphs):
     ("html", "lines"),
     [
         ("<title>t</title><style>p{}</style><script>var t='</p>';</script><!-- <p>x --><p>a", ["a"]),
-        ("<p>a &amp;amp; &lt;b&gt;\n\t<b>bo</b>ld&#33; 1 < 2<br>next<p title='>'>last", ["a &amp; <b> bold! 1 < 2", "next", "last"]),
+        ("<p>a &amp;amp; &lt;b&gt;\n\t<b>bo</b>ld&#33; 1 < 2", ["a &amp; <b> bold! 1 < 2"]),
+        ("first<br>next<p title='>'>last", ["first", "next", "last"]),
         ("<nav>n</nav><header>h</header><p>a</p><aside>s</aside><form>f</form><footer>f", ["a"]),
         ("<p class=ad>buy<p>a <button>share</button> b<div id='user-comments'><div>x</div>y</div>c", ["a b", "c"]),
         ("<div>out</div><article><header><h1>T</h1></header><p><b>a<p>b</article><div>out</div>", ["T", "a", "b"]),
@@ -32,7 +33,7 @@ def unmarked_page(section, *paragraphs):
         ("<div class='download shadow'>a</div></span></p><p>b<a href='never closed", ["a", "b"]),
         ("<div>" * 20_000 + "deep" + "<a " * 20_000, ["deep"]),
     ],
-    ids=range(9),
+    ids=range(10),
 )
 def test_lines_that_are_no_furniture(html, lines):
     assert [text for text, kind in page_lines(html) if kind != FURNITURE] == lines

@@ -37,6 +37,6 @@ def test_the_main_text_of_a_sample_page_is_its_article(spark, medium_dir):
 
 def test_every_licence_line_of_the_sample_corpus_is_recognised(spark, medium_dir):
     texts = listed(queries.read_table(spark, medium_dir).select("doc_id", "text"))
-    expected = {(doc_id,) for doc_id, text in texts if re.search("Licensed? |License\\.|licensed|rights reserved", text)}
+    expected = {(doc_id,) for doc_id, text in texts if re.search("[Ll]icense|rights reserved", text)}
     licensed = queries.document_licenses(spark, medium_dir).filter("size(licenses) > 0")
     assert expected and set(listed(licensed.select("doc_id"))) == expected

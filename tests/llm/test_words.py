@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from tallymark.llm import words as word_arrays
 from tallymark.llm.arrays import blocks_of
-from tallymark.llm.parcels import bucket_contents, deal
+from tallymark.llm.parcels import Post
 from tallymark.llm.words import coded, shingle_sets, split_words, window_classes, windows
 from tests.llm.corpora import words
 
@@ -46,8 +46,11 @@ def test_blocks_are_bounded_and_keep_every_row_in_order():
     assert pa.concat_batches(blocks) == pa.concat_batches(batches)
 
 
-def test_parcels_bring_each_record_to_its_bucket():
+def test_parcels_bring_each_record_to_its_bucket_directly_or_through_hubs():
     records = pa.record_batch({"number": [1, None, 3, 4], "word": ["a", "b", "", "é"]})
-    parcels = deal(records, np.array([700, 2, 700, 2]))
-    assert parcels["bucket"].to_pylist() == [2, 700]
-    assert list(bucket_contents([parcels], records.schema)) == [records.take([1, 3]), records.take([0, 2])]
+    direct, relayed = Post(records.schema, buckets=1_000), Post(records.schema, buckets=1_000, hubs=2)
+    hashes = np.array([700, 2, 1_700, 2], np.uint64)
+    assert relayed.send(records, hashes)["bucket"].to_pylist() == [0]
+    for parcels in (direct.send(records, hashes), *relayed.forward([relayed.send(records, hashes)])):
+        assert parcels["bucket"].to_pylist() == [2, 700]
+        assert list(direct.contents([parcels])) == [records.take([1, 3]), records.take([0, 2])]
