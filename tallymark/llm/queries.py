@@ -18,6 +18,7 @@ from tallymark.llm.page_diff import extract_main_text
 from tallymark.llm.sharding import assign_shards
 from tallymark.llm.substring_dedup import remove_repeated_passages
 from tallymark.llm.token_counts import count_tokens, read_sentencepiece
+from tallymark.runtime.scratch import materialize
 from tallymark.sources.parquet import read_parquet
 from tallymark.sources.tables import table_path
 
@@ -102,7 +103,8 @@ def hilbert_shards(spark: SparkSession, data_dir: str, shards: int = SHARDS) ->
     text = whole_text()
     size = (F.octet_length(text).cast("bigint") + RECORD_BYTES).alias("size")
     checksum = F.crc32(text.cast("binary")).alias("text_crc32")
-    described = read_table(spark, data_dir).select("doc_id", "lang", "source", size, checksum)
+    # Sharding passes over its rows three times; stored narrow, they cost one reading of the texts.
+    described = materialize(read_table(spark, data_dir).select("doc_id", "lang", "source", size, checksum))
     return assign_shards(described, ["lang", "source", "size"], shards).select(
         "doc_id",
         "size",
