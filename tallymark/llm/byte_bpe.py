@@ -1,9 +1,10 @@
 """Byte-level BPE: encoding through a global shuffle of the different pre-tokens, and decoding through a join."""
 
 import base64
+import sys
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, partial
 from itertools import pairwise
 from pathlib import Path
 
@@ -54,7 +55,8 @@ def encode(docs: DataFrame, vocabulary: ByteBpe) -> DataFrame:
     """
     whole_input = tiktoken.Encoding("word", pat_str=r"(?s).+", mergeable_ranks=vocabulary.ranks, special_tokens={})
     merges = docs.sparkSession.sparkContext.broadcast(whole_input)
-    translation = Translation(partial(_pre_tokens, vocabulary.pattern), partial(_merge_bytes, merges))
+    split = partial(_pre_tokens, vocabulary.pattern, _too_new_characters())
+    translation = Translation(split, partial(_merge_bytes, merges))
     return translate_words(docs, translation, _id_rows, "doc_id long, ids array<int>")
 
 
@@ -76,12 +78,28 @@ def decode(encoded: DataFrame, vocabulary: ByteBpe) -> DataFrame:
     return encoded.withColumn("decoded", joined_bytes("ids"))
 
 
-def _pre_tokens(pattern: str, texts: pa.Array) -> pa.ListArray:
-    find_all = regex.compile(pattern).findall
-    matches = [pa.array(find_all(text.as_py(), concurrent=False), pa.string()) for text in texts]
+def _pre_tokens(pattern: str, too_new: str, texts: pa.Array) -> pa.ListArray:
+    narrowed = regex.sub(r"\\p\{[LN]\}", lambda known: f"[{known[0]}--{too_new}]", pattern)
+    find_all = {False: regex.compile(pattern).findall, True: regex.compile(narrowed, regex.VERSION1).findall}
+    needs_narrowed = pc.match_substring_regex(texts, too_new).to_pylist()
+    found = (find_all[needs](text.as_py(), concurrent=False) for text, needs in zip(texts, needs_narrowed))
+    matches = [pa.array(own, pa.string()) for own in found]
     return as_lists(pa.concat_arrays(matches), bounds_of(list(map(len, matches))))
 
 
+@cache
+def _too_new_characters() -> str:
+    """The class of letters and digits that ``regex`` has from a later Unicode than tiktoken, to which they are none."""
+    single_bytes = {bytes([value]): value for value in range(256)}
+    probe = tiktoken.Encoding("probe", pat_str=r"[\p{L}\p{N}]", mergeable_ranks=single_bytes, special_tokens={})
+    ours = "".join(regex.findall(r"[\p{L}\p{N}]+", "".join(map(chr, range(sys.maxunicode)))))
+    extra = set(ours) - set(bytes(probe.encode_ordinary(ours)).decode())
+    # The last code point is never a letter, and keeps the class from being empty.
+    points = np.array([*sorted(map(ord, extra)), sys.maxunicode])
+    runs = pairwise(run_bounds(points - np.arange(len(points))))
+    return "[" + "".join(f"{chr(points[start])}-{chr(points[stop - 1])}" for start, stop in runs) + "]"
+
+
 def _merge_bytes(merges: Broadcast, words: pa.Array) -> pa.ListArray:
     return pa.array(map(merges.value.encode_ordinary, words.to_numpy(zero_copy_only=False)), pa.list_(pa.int32()))
 

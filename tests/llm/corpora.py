@@ -23,6 +23,7 @@ ODD_ROWS = [
     (None, None),
     (-5, "  padded\twith\r\nwhite   space \n"),
     (9005, "no break em\u0085next\x1cfile zero\x00byte İstanbul ΟΔΟΣ é 🙂🙂 it's 1234567"),
+    (9006, "recent letters \u0c5c's \U000323b0't and digits 1\U00011de0's"),
     (2**62, "<|endoftext|> is ordinary text"),
 ]
 
