@@ -1,7 +1,8 @@
 """Preparing training corpora: cleaning, deduplicating, tokenizing, packing, sharding and searching documents.
 
 Documents are rows with a bigint ``doc_id`` and a string ``text``. Ids may repeat or be null, and a null id sorts
-greatest. A word is a run of characters other than ASCII white space. Nothing else in the library needs this package.
+greatest. A word is a run of characters other than ASCII white space, and bytes that are not UTF-8 read as U+FFFD.
+Nothing else in the library needs this package.
 """
 
 import sys

@@ -13,9 +13,9 @@ WORD = r"[^\x20\x09-\x0D]+"
 _BOX = "given"
 
 
-def whole_text() -> Column:
-    """The column ``text``, empty where it is null."""
-    return F.coalesce(F.col("text"), F.lit("")).alias("text")
+def whole_text(name: str = "text") -> Column:
+    """A text column, empty where it is null, and with U+FFFD for bytes that are not UTF-8."""
+    return F.coalesce(F.make_valid_utf8(name), F.lit("")).alias(name)
 
 
 def ids_and_texts(docs: DataFrame) -> DataFrame:

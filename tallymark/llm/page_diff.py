@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymark.functions.ordering import ascending
-from tallymark.llm.documents import boxed, unboxed
+from tallymark.llm.documents import boxed, unboxed, whole_text
 from tallymark.llm.html_lines import FURNITURE, PROSE, page_lines
 from tallymark.operators.lookup import Master
 from tallymark.operators.ranking import RANK, rank_rows
@@ -49,12 +49,12 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     Null html gives an empty text. A page with a null URL, or alone on its host, has no neighbour and is cleaned by
     its markup alone. Rows with the same address are not compared with each other.
     """
-    url = F.coalesce(F.col("url"), F.lit(""))
+    url = whole_text("url")
     parsed = boxed(
         pages,
         host=F.lower(F.regexp_extract(url, _URL, 1)),
         path=F.regexp_replace(F.regexp_extract(url, _URL, 2), _TRACKING, ""),
-        lines=F.arrow_udf(_parse, _LINES)(F.coalesce(F.col("html"), F.lit(""))),
+        lines=F.arrow_udf(_parse, _LINES)(whole_text("html")),
     )
     paired = Master(_neighbours(parsed), _ADDRESS).lookup(parsed)
     compare = F.arrow_udf(_compare, "path string, is_shared array<boolean>")

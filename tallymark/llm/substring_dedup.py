@@ -46,7 +46,7 @@ _SUPER_KMERS = pa.schema(
 _FINDINGS = "doc_id long, text_key long, start int, stop int, words string"
 
 _SPANS = pa.list_(pa.struct({"start": pa.int32(), "stop": pa.int32()}))
-_SPANS_DDL = "array<struct<start: int, stop: int>>"
+_CUT = "text string, spans array<struct<start: int, stop: int>>, words long"
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
@@ -66,7 +66,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> Dat
 
     rows = boxed(docs, doc_id=F.col("doc_id").cast("bigint"), text_key=F.xxhash64(whole_text()))
     text, is_cut = given("text"), F.col("spans").isNotNull()
-    cut = F.arrow_udf(_cut, f"text string, spans {_SPANS_DDL}, words long")(F.when(is_cut, text), "spans")
+    cut = F.arrow_udf(_cut, _CUT)(F.when(is_cut, F.make_valid_utf8(text)), "spans")
     results = {
         "text": F.when(is_cut, F.col("cut.text")).otherwise(text),
         "removed_spans": F.col("cut.spans"),

@@ -59,3 +59,9 @@ def test_unknown_and_null_ids_decode_to_the_replacement_character(spark, vocabul
 def test_a_vocabulary_must_cover_every_byte():
     with pytest.raises(ConfigError, match="256 bytes"):
         ByteBpe({b"a": 0})
+
+
+def test_bytes_that_are_not_utf_8_read_as_the_replacement_character(spark, vocabulary):
+    # The broken text is made up for the test.
+    docs = spark.range(1).selectExpr("id AS doc_id", "string(X'61FF62') AS text")
+    assert listed(decode(encode(docs, vocabulary), vocabulary).select("decoded")) == [("a\ufffdb".encode(),)]
