@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tallymark.functions.columns import column, columns
 from tallymark.operators.lookup import Master
 from tallymark.operators.skew import with_group_values
-from tallymark.runtime.scratch import materialize, materialize_measured
+from tallymark.runtime.scratch import discard, materialize, materialize_measured
 
 CLUSTER_ID = "cluster_id"
 CLUSTER_SIZE = "cluster_size"
@@ -69,7 +69,8 @@ def _as_stars(links: DataFrame, links_in_memory: int) -> DataFrame:
 
     core = materialize(_shorten_chains(core, links_in_memory))
     while not _tangled_ids(core).isEmpty():
-        core = materialize(_shorten_chains(_sweep(core), links_in_memory))
+        before, core = core, materialize(_shorten_chains(_sweep(core), links_in_memory))
+        discard(before)
 
     leaves = Master(core, ["child"]).lookup(leaves, ["parent"], take={"parent": "root"}, sample_from=links)
     return materialize(core.union(leaves.select("child", F.coalesce("root", "parent"))))

@@ -80,10 +80,14 @@ def with_running(
     def whole(light: DataFrame) -> DataFrame:
         return light.withColumns({name: result.within(keys, order) for name, result in results.items()})
 
-    return route_by_weight(rows, keys, whole, lambda heavy: _in_ranges(heavy, keys, order, results), sample_from)
+    return route_by_weight(rows, keys, whole, lambda heavy: in_ranges(heavy, keys, order_by, results), sample_from)
 
 
-def _in_ranges(rows: DataFrame, keys: Sequence[str], order: list[Column], results: Mapping[str, Running]) -> DataFrame:
+def in_ranges(
+    rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], results: Mapping[str, Running]
+) -> DataFrame:
+    """``with_running`` for rows that have only a few keys, each of which may be heavy."""
+    order = columns(order_by)
     ranges = materialize(rows.repartitionByRange(*columns(keys), *order).withColumn("_range", F.spark_partition_id()))
     piece = [*keys, "_range"]
     summaries = ranges.groupBy(columns(piece)).agg(

@@ -16,7 +16,8 @@ class StoragePath:
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        given = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._parse = spark._jvm.org.apache.hadoop.fs.Path
+        given = self._parse(path)
         self._files = given.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self._path = self._files.makeQualified(given)
 
@@ -26,7 +27,7 @@ class StoragePath:
     def __truediv__(self, name: str) -> StoragePath:
         # A child lies on the same file system, and looking that up again would cost more than most uses of the path.
         child = StoragePath.__new__(StoragePath)
-        child._spark, child._files, child._path = self._spark, self._files, self._path.suffix(f"/{name}")
+        vars(child).update(vars(self), _path=self._parse(f"{self}/{name}"))
         return child
 
     def exists(self) -> bool:

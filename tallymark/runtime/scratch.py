@@ -4,6 +4,7 @@ import tempfile
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -16,14 +17,12 @@ from tallymark.runtime.settings import SHARED_FOLDER, unless_configured
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _scope: ContextVar[list[OwnFolder] | None] = ContextVar("scratch_scope", default=None)
+_folder_of: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder below ``spark.checkpoint.dir`` that lasts until the application ends."""
-    folder = OwnFolder(spark, _shared_folder(spark), f"tallymark-{purpose}")
-    if (scope := _scope.get()) is not None:
-        scope.append(folder)
-    return str(folder)
+    return str(_new_folder(spark, purpose))
 
 
 @contextmanager
@@ -47,10 +46,17 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = (), compression:
     The shuffles that led to it are released. ``compression`` names a Parquet codec other than the session's.
     """
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'step')}/rows"
+    folder = _new_folder(spark, "step")
     with unless_configured(spark, _RELEASE_SHUFFLES):
-        rows.write.partitionBy(*partition_by).parquet(path, compression=compression)
-    return spark.read.schema(rows.schema).parquet(path)
+        rows.write.partitionBy(*partition_by).parquet(f"{folder}/rows", compression=compression)
+    stored = spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+    _folder_of[stored] = folder
+    return stored
+
+
+def discard(stored: DataFrame) -> None:
+    """Remove the files of a result of ``materialize`` that nothing will read any more."""
+    _folder_of.pop(stored).remove()
 
 
 def materialize_measured(rows: DataFrame, total: Column, compression: str | None = None) -> tuple[DataFrame, int]:
@@ -59,6 +65,13 @@ def materialize_measured(rows: DataFrame, total: Column, compression: str | None
     return stored, stored.agg(total).first()[0] or 0
 
 
+def _new_folder(spark: SparkSession, purpose: str) -> OwnFolder:
+    folder = OwnFolder(spark, _shared_folder(spark), f"tallymark-{purpose}")
+    if (scope := _scope.get()) is not None:
+        scope.append(folder)
+    return folder
+
+
 def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER, None) or spark.sparkContext.getCheckpointDir()
     if folder:

@@ -73,6 +73,7 @@ def test_scratch_space_lies_in_the_shared_folder_and_ends_with_its_scope(spark,
     with configured(spark, {"spark.test.sharedFolder": str(tmp_path)}):
         lasting = scratch.materialize(spark.range(3))
         files = data_files(tmp_path)
+        scratch.discard(scratch.materialize(spark.range(3)))
         with scratch.scratch_scope():
             scratch.materialize(spark.range(3))
             assert data_files(tmp_path).keys() > files.keys()
