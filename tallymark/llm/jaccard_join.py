@@ -16,10 +16,11 @@ from dataclasses import dataclass
 from functools import cached_property, partial
 from itertools import groupby, pairwise
 from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymark.errors import ConfigError
@@ -28,15 +29,11 @@ from tallymark.llm.arrays import run_bounds
 from tallymark.llm.count_tree import Boxes, surviving_pairs
 from tallymark.llm.documents import WORD, boxed, given, ids_and_texts, require_positive, text_key, unboxed, whole_text
 from tallymark.llm.shared_shingles import set_size, shared_sets
+from tallymark.llm.tiles import in_pairs_of_tiles, in_single_tiles, unsettled
 from tallymark.operators.clusters import least_connected
 from tallymark.operators.lookup import Master
 from tallymark.operators.ranking import top_rows_per_group
-from tallymark.runtime.scratch import materialize, materialize_measured
-
-TILE_NODES = 256
-
-# A block with so few nodes outside its largest component is cheap to search for all pairs.
-_FEW_OUTSIDERS = 32
+from tallymark.runtime.scratch import discard, materialize, materialize_measured
 
 _CELL = ["block", "low_tile", "high_tile"]
 _PAIRS = "one long, other long, bound double"
@@ -59,6 +56,13 @@ class Similarity:
             raise ConfigError(f"percent must lie between 1 and 100, not {self.percent}")
 
 
+class _Nodes(NamedTuple):
+    """Every different text's key, least id and set size, and the sets of those that may have a link."""
+
+    texts: DataFrame
+    sets: DataFrame
+
+
 class JaccardJoin:
     """The links among ``docs``. The work that the results share is done once.
 
@@ -94,40 +98,39 @@ class JaccardJoin:
 
         A group of n near copies has up to n * (n - 1) / 2 of these, which ``components`` never needs.
         """
-        verified = self._verified(self._all_candidates(self._unsettled(self._blocks())[0]))
+        verified = self._verified(self._all_candidates(unsettled(self._blocks())[0]))
         for side in ("one", "other"):
-            verified = verified.join(self._texts[0].select("node", "text_id").toDF(side, f"{side}_id"), side)
+            verified = verified.join(self._nodes.texts.select("node", "text_id").toDF(side, f"{side}_id"), side)
         ids = F.array_sort(F.array("one_id", "other_id"))
         return verified.select(ids[0].alias("text_id"), ids[1].alias("other_text_id"), "overlap", "similarity")
 
     @cached_property
-    def _texts(self) -> tuple[DataFrame, int]:
-        """The different texts, stored so that their node numbers outlast any executor, and their bytes."""
-        texts = ids_and_texts(self._docs).groupBy("text").agg(F.min("doc_id").alias("text_id"))
+    def _nodes(self) -> _Nodes:
+        """The different texts are stored until their sets are made, so that their numbers outlast any executor."""
+        rule, distinct = self._similarity, ids_and_texts(self._docs).groupBy("text")
         described = {
             "node": F.monotonically_increasing_id(),
             "text_key": text_key(F.col("text")),
             "bytes": F.octet_length("text"),
-            "n_shingles": set_size(F.col("text"), self._similarity.width),
+            "n_shingles": set_size(F.col("text"), rule.width),
         }
-        return materialize_measured(texts.withColumns(described), F.sum("bytes"), compression="zstd")
-
-    @cached_property
-    def _sets(self) -> DataFrame:
-        rule = self._similarity
-        return materialize(shared_sets(*self._texts, rule.width, rule.percent, rule.groups))
+        numbered = distinct.agg(F.min("doc_id").alias("text_id")).withColumns(described)
+        texts, text_bytes = materialize_measured(numbered, F.sum("bytes"), compression="zstd")
+        sets = materialize(shared_sets(texts, text_bytes, rule.width, rule.percent, rule.groups))
+        nodes = _Nodes(materialize(texts.drop("text", "bytes")), sets)
+        discard(texts)
+        return nodes
 
     @cached_property
     def _classes(self) -> DataFrame:
         """Each different text with the ``keeper`` of its component: the text with the least id."""
-        texts = self._texts[0].select("node", "text_key", "text_id", "n_shingles")
-        rooted = materialize(_relabelled(texts, self._stars()))
+        rooted = materialize(_relabelled(self._nodes.texts, self._stars()))
         keepers = materialize(rooted.groupBy("label").agg(F.min(sort_value("text_id", "text_key")).alias("keeper")))
         return materialize(Master(keepers, ["label"]).lookup(rooted))
 
     def _stars(self) -> DataFrame:
         """Every linked node as ``child``, with the least node of its component as ``parent``."""
-        (members, crowd), crowd_before = self._unsettled(self._blocks()), math.inf
+        (members, crowd), crowd_before = unsettled(self._blocks()), math.inf
         stars = members.select(F.col("node").alias("child"), F.col("label").alias("parent")).limit(0)
 
         def with_links(candidates: DataFrame) -> DataFrame:
@@ -135,59 +138,48 @@ class JaccardJoin:
 
         while 0 < crowd <= crowd_before * 0.75:
             stars, crowd_before = with_links(self._best_candidates(members)), crowd
-            members, crowd = self._unsettled(_relabelled(members.select("block", "node"), stars))
+            members, crowd = unsettled(_relabelled(members.select("block", "node", "is_fringe"), stars))
         return with_links(self._all_candidates(members))
 
     def _blocks(self) -> DataFrame:
-        """Nodes by ``block``. Two sets that overlap enough share one of the rarest shingles of each."""
-        prefix = F.size("shared") - F.ceil(F.col("size").cast("bigint") * self._similarity.percent / 100) + 1
-        members = self._sets.select("node", F.explode(F.slice("shared", 1, prefix.cast("int"))).alias("block"))
+        """Nodes by ``block``: the rarest shingle that two similar sets share is among the first few of each.
+
+        In the smaller set it comes even sooner. A node that has its block's shingle only later ``is_fringe``.
+        """
+        percent, size = self._similarity.percent, F.col("size").cast("bigint")
+        least_overlaps = size * percent / 100, size * 2 * percent / (100 + percent)
+        with_any, with_larger = ((F.size("shared") - F.ceil(overlap) + 1).cast("int") for overlap in least_overlaps)
+        members = self._nodes.sets.select(
+            "node", with_larger.alias("early"), F.posexplode(F.slice("shared", 1, with_any)).alias("place", "block")
+        ).select("block", "node", (F.col("place") >= F.col("early")).alias("is_fringe"))
+
         # Most shingles of a group have the very same holders, and one block serves for all of them.
-        holders = F.struct(F.count("*").alias("nodes"), F.min("node"), F.bit_xor(F.xxhash64("node"))).alias("holders")
-        contested = members.groupBy("block").agg(holders).filter(F.col("holders.nodes") > 1)
+        holders = F.struct(F.count("*"), F.min("node"), F.bit_xor(F.xxhash64("node", "is_fringe"))).alias("holders")
+        has_pairs = ((F.count("*") > 1) & ~F.bool_and("is_fringe")).alias("has_pairs")
+        contested = members.groupBy("block").agg(holders, has_pairs).filter("has_pairs")
         needed = materialize(contested.groupBy("holders").agg(F.min("block").alias("block")).select("block"))
         return materialize(members.join(needed, "block").withColumn("label", F.col("node")))
 
-    @staticmethod
-    def _unsettled(members: DataFrame) -> tuple[DataFrame, int]:
-        """The members of blocks with several labels, and how many lie outside the main label of crowded blocks."""
-        tallies = members.groupBy("block", "label").agg(F.count("*").alias("nodes"))
-        blocks = tallies.groupBy("block").agg(
-            F.max(F.struct("nodes", "label")).alias("main"), (F.sum("nodes") - F.max("nodes")).alias("outsiders")
-        )
-        outsiders = F.col("outsiders")
-        blocks, crowd = materialize_measured(
-            blocks.filter(outsiders > 0), F.sum(F.when(outsiders > _FEW_OUTSIDERS, outsiders))
-        )
-        return members.join(blocks, "block"), crowd
-
     def _best_candidates(self, members: DataFrame) -> DataFrame:
         """For each node, the partner with the highest bound among those in its own tiles."""
-        tile = _tile_among(_tiles_for(F.col("main.nodes") + F.col("outsiders")))
-        pairs = self._search(members.withColumns({"tile": tile, "other_tile": tile}), best_only=True)
+        pairs = self._search(in_single_tiles(members), best_only=True)
         return pairs.groupBy("one").agg(F.max_by("other", F.struct("bound", -F.col("other"))).alias("other"))
 
     def _all_candidates(self, members: DataFrame) -> DataFrame:
-        """All surviving pairs with different labels. Tiles of the main label meet those of outsiders only."""
-        is_outsider = F.col("label") != F.col("main.label")
-        outer, inner = _tiles_for(F.col("outsiders")), _tiles_for(F.col("main.nodes"))
-        is_small = F.col("main.nodes") + F.col("outsiders") <= TILE_NODES
-        tile = F.when(is_small, 0).when(is_outsider, _tile_among(outer)).otherwise(outer + _tile_among(inner))
-        tiles_met = F.when(is_small, 1).when(is_outsider, outer + inner).otherwise(outer)
-        tiled = members.withColumns({"tile": tile, "other_tile": F.explode(F.sequence(F.lit(0), tiles_met - 1))})
-        return self._search(tiled, best_only=False).select("one", "other").distinct()
+        """All surviving pairs with different labels."""
+        return self._search(in_pairs_of_tiles(members), best_only=False).select("one", "other").distinct()
 
     def _search(self, tiled: DataFrame, best_only: bool) -> DataFrame:
         """Search one R-tree for each cell, which is a tile or two tiles of a block."""
         tiles = {"low_tile": F.least("tile", "other_tile"), "high_tile": F.greatest("tile", "other_tile")}
         members = tiled.withColumns(tiles).select(*_CELL, "tile", "node", "label")
-        points = members.join(self._sets.select("node", "size", "counts"), "node")
+        points = members.join(self._nodes.sets.select("node", "size", "counts"), "node")
         search = partial(_search_cells, self._similarity.percent, best_only)
         return points.repartition(*_CELL).sortWithinPartitions(_CELL).mapInArrow(search, _PAIRS)
 
     def _verified(self, pairs: DataFrame) -> DataFrame:
         for side in ("one", "other"):
-            sets = self._sets.select("node", "size", "shared").toDF(side, f"{side}_size", f"{side}_shared")
+            sets = self._nodes.sets.select("node", "size", "shared").toDF(side, f"{side}_size", f"{side}_shared")
             pairs = pairs.join(sets.hint("merge"), side)
         overlap = F.col("overlap")
         union = F.col("one_size") - overlap + F.col("other_size")
@@ -203,15 +195,6 @@ def _relabelled(nodes: DataFrame, stars: DataFrame) -> DataFrame:
     return joined.select(*nodes.columns, F.coalesce("parent", "node").alias("label"))
 
 
-def _tiles_for(nodes: Column) -> Column:
-    return F.ceil(nodes / TILE_NODES)
-
-
-def _tile_among(tiles: Column) -> Column:
-    """Every block deals its nodes differently, and anew whenever some of them have been connected."""
-    return F.pmod(F.xxhash64("node", "block", "outsiders"), tiles)
-
-
 def _search_cells(percent: int, best_only: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for cell in _cells(batches):
         nodes, tiles, sizes, labels = (cell[name].to_numpy() for name in ("node", "tile", "size", "label"))

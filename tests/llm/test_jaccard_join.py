@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from tallymark import ConfigError
-from tallymark.llm import jaccard_join, shared_shingles
+from tallymark.llm import shared_shingles, tiles
 from tallymark.llm.count_tree import Boxes, surviving_pairs
 from tallymark.llm.jaccard_join import JaccardJoin, Similarity
 from tests.llm.corpora import ODD_ROWS, assert_untouched, documents, made_up_text, made_up_words, with_clashes, words
@@ -66,7 +66,7 @@ def mixed_rows():
 
 
 def test_components_equal_those_of_all_pairs(spark, either_route, monkeypatch):
-    monkeypatch.setattr(jaccard_join, "TILE_NODES", 16)
+    monkeypatch.setattr(tiles, "TILE_NODES", 16)
     rows = mixed_rows()
     found = JaccardJoin(with_clashes(documents(spark, rows), "node", "text_key", "component_id")).components()
     assert bag(found.select("doc_id", "n_shingles", "component_id")) == bag(components(rows))
@@ -74,7 +74,7 @@ def test_components_equal_those_of_all_pairs(spark, either_route, monkeypatch):
 
 
 def test_no_link_between_different_texts_is_lost(spark, monkeypatch):
-    monkeypatch.setattr(jaccard_join, "TILE_NODES", 16)
+    monkeypatch.setattr(tiles, "TILE_NODES", 16)
     monkeypatch.setattr(shared_shingles, "BUCKET_BYTES", 5_000)
     monkeypatch.setattr(shared_shingles, "MOST_DIRECT_BUCKETS", 4)
     rows = [*near_copies(0, 70, 80, 3), (70, "a b c d e f g"), (71, "a b c d e f g h")]
@@ -82,6 +82,23 @@ def test_no_link_between_different_texts_is_lost(spark, monkeypatch):
     assert bag(links.select("text_id", "other_text_id", "overlap")) == bag(all_links(rows))
 
 
+def test_links_among_texts_of_many_lengths_that_are_made_of_common_lines(spark, monkeypatch):
+    monkeypatch.setattr(tiles, "TILE_NODES", 8)
+    chance, lines = random.Random(5), [made_up_text(12, number) for number in range(12)]
+    runs = [lines[chance.randrange(4) : chance.randint(5, 12)] for _ in range(200)]
+    texts = {" ".join([*run, made_up_text(number % 25, f"own {number}")]) for number, run in enumerate(runs)}
+    rows = list(enumerate(sorted(texts)))
+    join = JaccardJoin(documents(spark, rows))
+    assert bag(join.links().select("text_id", "other_text_id", "overlap")) == bag(all_links(rows))
+    assert bag(join.components().select("doc_id", "n_shingles", "component_id")) == bag(components(rows))
+
+
+@pytest.mark.parametrize(("label", "is_fringe"), [("if(id < 3, id, 3)", "false"), ("id", "id >= 3")])
+def test_a_connected_group_or_a_shared_template_is_tiled_in_proportion_to_its_size(spark, label, is_fringe):
+    members = spark.range(50_000).selectExpr("1", "id", label, is_fringe).toDF("block", "node", "label", "is_fringe")
+    assert tiles.in_pairs_of_tiles(tiles.unsettled(members)[0]).count() < 52_000
+
+
 def test_one_row_of_each_component_stays(spark):
     text = made_up_text(100, "kept")
     rows = [(5, text), (3, f"{text} more"), (3, f"{text} more"), (None, text), (8, "alone"), (9, ""), (10, None)]
