@@ -41,7 +41,8 @@ def assign_shards(docs: DataFrame, dimensions: Sequence[str], shards: int, bits:
     # The partition lets even a flood of identical rows be cut into ranges.
     ties = {"doc_id": F.col("doc_id"), "content": F.xxhash64(*plain), "origin": F.spark_partition_id()}
     cells, total = _quantised(boxed(docs, **axes, **ties), list(axes), bits)
-    ranked = rank_rows(with_hilbert_index(cells, list(axes), bits), ascending("curve_index", *ties))
+    indexed = cells.withColumn("curve_index", hilbert_index(columns(axes), bits)).drop(*axes)
+    ranked = rank_rows(indexed, ascending("curve_index", *ties))
 
     # The first shards are one row longer than the others.
     place, (short, long_shards) = F.col(RANK) - 1, divmod(total, shards)
@@ -57,28 +58,35 @@ def write_shards(sharded: DataFrame, path: str) -> DataFrame:
     return write_parquet(sharded.repartition("shard").sortWithinPartitions("shard", "slot"), path, ["shard"])
 
 
-def with_hilbert_index(cells: DataFrame, axes: Sequence[str], bits: int) -> DataFrame:
-    """Replace the bigint coordinates ``axes``, each below ``2**bits``, by their ``curve_index``.
+def hilbert_index(axes: Sequence[Column], bits: int) -> Column:
+    """The place on the curve of the cell with these bigint coordinates, each below ``2**bits``.
 
-    This is Skilling's method ("Programming the Hilbert curve", 2004): undo the reflections and swaps of each level,
-    interleave the bits, and read them as a Gray code.
+    This is Skilling's method ("Programming the Hilbert curve", 2004): from the highest bit down, undo the reflections
+    and swaps of the lower bits, then read the interleaved bits as a Gray code.
     """
-    first = F.col(axes[0])
-    for level in range(bits - 1, 0, -1):
-        lower = (1 << level) - 1
-        for name in axes:
-            axis = F.col(name)
-            is_high, differing = F.getbit(axis, F.lit(level)) == 1, first.bitwiseXOR(axis).bitwiseAND(lower)
-            swapped = {name: axis.bitwiseXOR(F.when(is_high, 0).otherwise(differing))}
-            reflected = {axes[0]: first.bitwiseXOR(F.when(is_high, lower).otherwise(differing))}
-            cells = cells.withColumns(swapped | reflected)
-
-    digits = [F.getbit(name, F.lit(level)).cast("bigint") for level in range(bits) for name in reversed(axes)]
-    gray = sum(F.shiftleft(digit, place) for place, digit in enumerate(digits))
-    cells, index = cells.withColumn("curve_index", gray).drop(*axes), F.col("curve_index")
-    for step in range((len(digits) - 1).bit_length()):
-        cells = cells.withColumn("curve_index", index.bitwiseXOR(F.shiftright(index, 1 << step)))
-    return cells
+    steps = F.lit([[1 << level, axis] for level in reversed(range(bits)) for axis in range(len(axes))])
+
+    def is_set(point: Column, step: Column) -> Column:
+        return point[step[1]].bitwiseAND(step[0]) != 0
+
+    def turned(point: Column, step: Column) -> Column:
+        lower, axis = step[0] - 1, step[1]
+        differing = point[0].bitwiseXOR(point[axis]).bitwiseAND(lower)
+
+        def flipped(value: Column, place: Column) -> Column:
+            reflection = F.when(place == 0, lower).otherwise(0)
+            swap = F.when((place == 0) | (place == axis), differing).otherwise(0)
+            return value.bitwiseXOR(F.when(is_set(point, step), reflection).otherwise(swap))
+
+        return F.transform(point, flipped)
+
+    def decoded(point: Column) -> Column:
+        def extended(index: Column, step: Column) -> Column:
+            return 2 * index + (index + is_set(point, step).cast("int")) % 2
+
+        return F.aggregate(steps, F.lit(0).cast("bigint"), extended)
+
+    return F.aggregate(steps, F.array(*axes).cast("array<bigint>"), turned, decoded)
 
 
 def _quantised(rows: DataFrame, axes: Sequence[str], bits: int) -> tuple[DataFrame, int]:

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tallymark import ConfigError
-from tallymark.llm.sharding import assign_shards, with_hilbert_index, write_shards
+from tallymark.llm.sharding import assign_shards, hilbert_index, write_shards
 from tests.llm.corpora import assert_untouched, documents, with_clashes
 from tests.support import at, bag, listed, physical_plan, table
 
@@ -21,7 +21,7 @@ def test_the_curve_visits_every_cell_by_single_steps(spark, dimensions, bits):
     axes = [f"x{number}" for number in range(dimensions)]
     cells = [(*cell, list(cell)) for cell in product(range(2**bits), repeat=dimensions)]
     grid = table(spark, cells, ", ".join([*(f"{name} long" for name in axes), "cell array<long>"]))
-    indexes, path = zip(*sorted(listed(with_hilbert_index(grid, axes, bits).select("curve_index", "cell"))))
+    indexes, path = zip(*sorted(listed(grid.select(hilbert_index([grid[name] for name in axes], bits), "cell"))))
     assert indexes == tuple(range(len(cells)))
     assert {sum(abs(a - b) for a, b in zip(*step)) for step in pairwise(path)} == {1}
 
