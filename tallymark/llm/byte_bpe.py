@@ -2,7 +2,7 @@
 
 import base64
 import sys
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import cache, partial
 from itertools import pairwise
@@ -24,8 +24,7 @@ from tallymark.llm.word_shuffle import Translation, translate_words
 # The split pattern of the GPT-2 family of vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_UNKNOWN_TOKEN = "\N{REPLACEMENT CHARACTER}".encode()
-_IDS_AT_ONCE = 500_000
+_UNKNOWN_TOKEN = "\N{REPLACEMENT CHARACTER}".encode().hex()
 
 
 @dataclass(frozen=True)
@@ -63,19 +62,15 @@ def encode(docs: DataFrame, vocabulary: ByteBpe) -> DataFrame:
 def decode(encoded: DataFrame, vocabulary: ByteBpe) -> DataFrame:
     """Add, or replace, the binary column ``decoded``: the bytes that each row's ``ids`` stand for.
 
-    Ids are joined with the token-byte table where they lie. That table is as large as the vocabulary whatever the
-    corpus, so it is broadcast and nothing is shuffled. An id that is null or not in it gives U+FFFD, and a null
-    array no bytes.
+    The ids are joined with the token-byte table map-side. That table is as large as the vocabulary whatever the
+    corpus, so it goes to every task, and a token's id is its row there. Nothing is exploded or shuffled. An id that
+    is null or not in the table gives U+FFFD, and a null array no bytes.
     """
-    by_id = {rank: token for token, rank in vocabulary.ranks.items()}
-    token_bytes = pa.array([by_id.get(number, _UNKNOWN_TOKEN) for number in range(max(by_id) + 2)], pa.binary())
-    table = encoded.sparkSession.sparkContext.broadcast(token_bytes)
-
-    @F.arrow_udf("binary")
-    def joined_bytes(ids: pa.Array) -> pa.Array:
-        return pa.concat_arrays(list(_join_token_bytes(ids, table.value)))
-
-    return encoded.withColumn("decoded", joined_bytes("ids"))
+    by_id = {rank: token.hex() for token, rank in vocabulary.ranks.items()}
+    # In hex, a token that is half a character is still text, and as one text the table reaches Spark in one call.
+    token_bytes = F.split(F.lit(",".join(by_id.get(row, _UNKNOWN_TOKEN) for row in range(max(by_id) + 1))), ",")
+    joined = F.transform("ids", lambda token_id: F.get(token_bytes, token_id))
+    return encoded.withColumn("decoded", F.unhex(F.coalesce(F.array_join(joined, "", _UNKNOWN_TOKEN), F.lit(""))))
 
 
 def _pre_tokens(pattern: str, too_new: str, texts: pa.Array) -> pa.ListArray:
@@ -106,12 +101,3 @@ def _merge_bytes(merges: Broadcast, words: pa.Array) -> pa.ListArray:
 
 def _id_rows(doc_ids: pa.Array, ids: pa.ListArray) -> pa.RecordBatch:
     return pa.record_batch({"doc_id": doc_ids, "ids": ids})
-
-
-def _join_token_bytes(ids: pa.ListArray, token_bytes: pa.Array) -> Iterator[pa.Array]:
-    """A token's id is its row in the table; the last row stands for all unknown ids."""
-    unknown, bounds = len(token_bytes) - 1, bounds_of(ids.value_lengths().fill_null(0).to_numpy())
-    for first, stop in pairwise(run_bounds(bounds[:-1] // _IDS_AT_ONCE)):
-        flat = ids[first:stop].flatten().fill_null(unknown).to_numpy()
-        tokens = token_bytes.take(np.where((flat < 0) | (flat > unknown), unknown, flat))
-        yield pc.binary_join(as_lists(tokens, bounds[first : stop + 1] - bounds[first]), b"")

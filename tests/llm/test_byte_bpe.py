@@ -52,7 +52,8 @@ def test_tables_without_any_word(spark, vocabulary):
 
 def test_unknown_and_null_ids_decode_to_the_replacement_character(spark, vocabulary):
     letter = vocabulary.ranks[b"a"]
-    encoded = table(spark, [([letter, -1, None, 10**6, letter], "old"), (None, "old")], "ids array<int>, decoded string")
+    rows = [([letter, -1, None, 10**6, letter], "old"), (None, "old")]
+    encoded = table(spark, rows, "ids array<int>, decoded string")
     assert listed(decode(encoded, vocabulary).select("decoded")) == [("a���a".encode(),), (b"",)]
 
 
