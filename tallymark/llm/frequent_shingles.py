@@ -12,12 +12,15 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallymark.functions.ordering import descending
 from tallymark.llm.arrays import blocks_of
 from tallymark.llm.words import shingle_sets
+from tallymark.operators.ranking import top_rows_per_group
 from tallymark.runtime.settings import heavy_key_rows
 
-# Bounds what is collected and broadcast to 8 MB.
-MAX_FREQUENT = 500_000
+# The commonest of each slice of the hashes are kept, which bounds what is collected and broadcast to 8 MB.
+_SLICES = 500
+_FREQUENT_PER_SLICE = 1_000
 
 # So many documents with one shingle never hold up a bucket.
 _HARMLESS_HOLDERS = 1_000
@@ -40,17 +43,17 @@ def frequent_shingles(texts: DataFrame, width: int) -> Broadcast:
 
     harmless = harmless_holders(texts)
     fraction = min(1.0, _SAMPLED_HOLDERS / harmless)
-    commonest = (
+    common = (
         texts.select("text")
         .sample(fraction, seed=0)
         .mapInArrow(counted, "shingle long, holders long")
         .groupBy("shingle")
         .agg(F.ceil(F.sum("holders") / fraction).alias("holders"))
         .filter(F.col("holders") * 2 >= harmless)
-        .orderBy(F.desc("holders"), "shingle")
-        .limit(MAX_FREQUENT)
+        .withColumn("slice", F.pmod("shingle", F.lit(_SLICES)))
     )
-    return texts.sparkSession.sparkContext.broadcast(commonest.toArrow().combine_chunks())
+    commonest = top_rows_per_group(common, ["slice"], descending("holders", "shingle"), _FREQUENT_PER_SLICE)
+    return texts.sparkSession.sparkContext.broadcast(commonest.select("shingle", "holders").toArrow().combine_chunks())
 
 
 def estimated_holders(frequent: Broadcast, shingles: np.ndarray) -> np.ndarray:

@@ -47,14 +47,25 @@ class Post:
         """Repack the parcels that have reached a hub into parcels for its buckets."""
         addressed = self.schema.append(pa.field("bucket", pa.uint32()))
         for arrived in blocks_of(batches, "parcel", _HUB_BYTES):
-            records = pa.concat_batches(unpack(arrived["parcel"].to_pylist(), addressed))
+            records = pa.concat_batches(list(unpack(arrived["parcel"].to_pylist(), addressed)))
             yield _deal(records.drop_columns("bucket"), records["bucket"].to_numpy())
 
     def contents(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """All records of one bucket at a time, from a task's share of ``delivered`` parcels."""
+        return (records for records, _ in self.portions(batches, math.inf))
+
+    def portions(self, batches: Iterable[pa.RecordBatch], size: float) -> Iterator[tuple[pa.RecordBatch, bool]]:
+        """``contents`` in portions of about ``size`` bytes at most, each with whether it is a whole bucket."""
         rows = (row for batch in batches for row in zip(batch["bucket"].to_pylist(), batch["parcel"]))
         for _, parcels in groupby(rows, itemgetter(0)):
-            yield pa.concat_batches(unpack((parcel.as_buffer() for _, parcel in parcels), self.schema))
+            held, room, is_whole = [], size, True
+            for records in unpack((parcel.as_buffer() for _, parcel in parcels), self.schema):
+                if room <= 0:
+                    yield _taken(held), False
+                    room, is_whole = size, False
+                held.append(records)
+                room -= records.get_total_buffer_size()
+            yield _taken(held), is_whole
 
 
 def post_for(spark: SparkSession, schema: pa.Schema, buckets: float, most_direct: float = math.inf) -> Post:
@@ -82,10 +93,10 @@ def pack(records: pa.RecordBatch, bounds: np.ndarray) -> pa.Array:
     return pa.array((compress(piece.serialize()) for piece in pieces), pa.binary(), size=len(bounds) - 1)
 
 
-def unpack(parcels: Iterable[bytes], schema: pa.Schema) -> list[pa.RecordBatch]:
+def unpack(parcels: Iterable[bytes], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     """The records of each parcel."""
     decompress = zstandard.ZstdDecompressor().decompress
-    return [pa.ipc.read_record_batch(pa.py_buffer(decompress(parcel)), schema) for parcel in parcels]
+    return (pa.ipc.read_record_batch(pa.py_buffer(decompress(parcel)), schema) for parcel in parcels)
 
 
 def _deal(records: pa.RecordBatch, buckets: np.ndarray) -> pa.RecordBatch:
@@ -93,3 +104,10 @@ def _deal(records: pa.RecordBatch, buckets: np.ndarray) -> pa.RecordBatch:
     order, bounds = grouped(buckets)
     addresses = pa.array(buckets[order[bounds[:-1]]], pa.int32())
     return pa.record_batch({"bucket": addresses, "parcel": pack(records.take(order), bounds)})
+
+
+def _taken(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+    """The held records as one batch. The list is emptied, so that they do not stay in memory twice."""
+    together = pa.concat_batches(held)
+    held.clear()
+    return together

@@ -7,9 +7,11 @@ their words, so no result rests on a hash being unique.
 
 Frequent runs are put last in the order of minimisers, which keeps a common line from drawing its surroundings into one
 bucket. Windows that consist of nothing but frequent runs are salted. Each salt passes on only the first holder of each
-different window, and these meet in a second, much smaller shuffle by the window's own hash.
+different window, and these meet in a second, much smaller shuffle by the window's own hash. A bucket that is too
+large all the same is taken in portions, each of which counts as a salt.
 """
 
+import math
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -35,6 +37,7 @@ BUCKET_BYTES = 8 << 20
 
 _MINIMISER_WORDS = 4
 _TEXT_COPIES_IN_TRANSIT = 3
+_BUCKETS_PER_PORTION = 2
 _WINDOWS_AT_ONCE = 20_000
 
 # ``text_key`` tells apart the texts of one id, and ``start`` is the place of the first word in its document.
@@ -82,11 +85,11 @@ def _repeated_spans(texts: DataFrame, window: int) -> DataFrame:
     post = post_for(spark, _SUPER_KMERS, in_transit / BUCKET_BYTES)
     splitter = _Splitter(window, minimiser, post, frequent_shingles(texts, minimiser), harmless_holders(texts))
 
-    def sorted_out(parcels: DataFrame) -> DataFrame:
-        return delivered(parcels).mapInArrow(partial(_findings, post, window), _FINDINGS)
+    def sorted_out(parcels: DataFrame, portion_bytes: float = math.inf) -> DataFrame:
+        return delivered(parcels).mapInArrow(partial(_findings, post, window, portion_bytes), _FINDINGS)
 
-    super_kmers = texts.mapInArrow(splitter.parcels, PARCELS)
-    findings, open_bytes = materialize_measured(sorted_out(super_kmers), F.sum(F.octet_length("words")))
+    findings = sorted_out(texts.mapInArrow(splitter.parcels, PARCELS), _BUCKETS_PER_PORTION * BUCKET_BYTES)
+    findings, open_bytes = materialize_measured(findings, F.sum(F.octet_length("words")))
     if open_bytes:
         by_window = partial(_by_window, post_for(spark, _SUPER_KMERS, open_bytes / BUCKET_BYTES))
         finalists = findings.dropna(subset=["words"]).mapInArrow(by_window, PARCELS)
@@ -110,7 +113,9 @@ class _Splitter:
             if not len(starts):
                 continue
             hashes = run_hashes(words, np.arange(len(words.codes) - self.minimiser + 1), self.minimiser)
-            salts = np.minimum(-(-estimated_holders(self.frequent, hashes) // self.holders_per_salt), 0xFFFFF)
+            holders = estimated_holders(self.frequent, hashes)
+            # With more salts than the root of the holders, the second shuffle would gather more copies than the first.
+            salts = np.ceil(np.minimum(holders / self.holders_per_salt, np.sqrt(holders)))
             # The number of salts, 0 for all but frequent runs, leads the order and so comes out with the minimum.
             least = _sliding_minima(salts.astype(np.uint64) << 44 | hashes >> 20, self.window - self.minimiser + 1)
             runs = run_bounds(owners, least[starts])
@@ -131,12 +136,14 @@ def _by_window(post: Post, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
         yield post.send(pa.record_batch(records, _SUPER_KMERS), string_hashes(block["words"]))
 
 
-def _findings(post: Post, window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for bucket in post.contents(batches):
-        yield from _sort_out(bucket, window)
+def _findings(
+    post: Post, window: int, portion_bytes: float, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for bucket, is_whole in post.portions(batches, portion_bytes):
+        yield from _sort_out(bucket, window, bucket["is_salted"].to_numpy(zero_copy_only=False) | (not is_whole))
 
 
-def _sort_out(bucket: pa.RecordBatch, window: int) -> Iterator[pa.RecordBatch]:
+def _sort_out(bucket: pa.RecordBatch, window: int, is_salted: np.ndarray) -> Iterator[pa.RecordBatch]:
     """The spans of a bucket's windows that an earlier document has too, and its salted windows that none has."""
     words = coded(split_words(bucket["words"]))
     owners, starts = windows(words, window)
@@ -156,7 +163,7 @@ def _sort_out(bucket: pa.RecordBatch, window: int) -> Iterator[pa.RecordBatch]:
     repeated = is_repeat[runs[:-1]]
     yield rows(runs[:-1][repeated], np.diff(runs)[repeated], pa.nulls(repeated.sum(), pa.string()))
 
-    undecided = np.flatnonzero(bucket["is_salted"].to_numpy(zero_copy_only=False)[owners] & ~is_repeat)
+    undecided = np.flatnonzero(is_salted[owners] & ~is_repeat)
     for first in range(0, len(undecided), _WINDOWS_AT_ONCE):
         some = undecided[first : first + _WINDOWS_AT_ONCE]
         yield rows(some, 1, _joined(words, starts[some], np.full(len(some), window)))

@@ -48,6 +48,13 @@ def test_texts_in_which_every_minimiser_is_frequent(spark, at_scale):
     assert_equals_brute_force(spark, rows, 12)
 
 
+def test_buckets_that_a_passage_overfills_unnoticed_are_taken_in_portions(spark, monkeypatch):
+    monkeypatch.setattr(substring_dedup, "BUCKET_BYTES", 1_000)
+    common = made_up_text(70, "common")
+    rows = [(number, f"{made_up_text(30, number)} {common} {made_up_text(9, number % 5)}") for number in range(60)]
+    assert_equals_brute_force(spark, rows, 50)
+
+
 def test_white_space_spans_and_other_columns_are_kept(spark):
     rows = [(1, "a b c"), (2, " x\ta  b\nc y\n\na b c"), (3, None)]
     docs = with_clashes(documents(spark, rows), "spans", "text_key", "cut", "n_removed")

@@ -54,3 +54,11 @@ def test_parcels_bring_each_record_to_its_bucket_directly_or_through_hubs():
     for parcels in (direct.send(records, hashes), *relayed.forward([relayed.send(records, hashes)])):
         assert parcels["bucket"].to_pylist() == [2, 700]
         assert list(direct.contents([parcels])) == [records.take([1, 3]), records.take([0, 2])]
+
+
+def test_only_a_bucket_beyond_the_size_comes_in_portions():
+    records = pa.record_batch({"number": range(10)})
+    post = Post(records.schema, buckets=2)
+    parcels = [post.send(records, np.full(10, bucket)) for bucket in (0, 0, 0, 1, 1)]
+    portions = [(len(portion), is_whole) for portion, is_whole in post.portions(parcels, 150)]
+    assert portions == [(20, False), (10, False), (20, True)]
