@@ -6,6 +6,7 @@ is the one stored at its terminal node. Words are shuffled by their first letter
 """
 
 import math
+from collections import deque
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from functools import partial
@@ -25,6 +26,9 @@ from tallymark.llm.words import split_words
 WORD_START = "\N{LOWER ONE EIGHTH BLOCK}"
 UNKNOWN_PENALTY = 10.0
 
+# Deeper nodes are computed but not kept, so that a word of megabytes takes no more memory than any other.
+_MAX_SHARED_LETTERS = 1_024
+
 _ROUTING_LETTERS = 6
 
 # A start that more of a block's words have, as "https:" may, no longer keeps them together.
@@ -63,9 +67,13 @@ def count_tokens(docs: DataFrame, model: UnigramModel) -> DataFrame:
     """
     # Every ending of a piece is listed, so that the search for the pieces that end at a node can stop early.
     endings = {piece[start:]: -math.inf for piece in model.scores for start in range(len(piece))} | dict(model.scores)
-    unknown_score = min(model.scores.values(), default=0.0) - UNKNOWN_PENALTY
-    count = partial(_counts, docs.sparkSession.sparkContext.broadcast(endings), unknown_score, model.byte_fallback)
-    translation = Translation(split_words, count, _route_by_start)
+    counter = _TrieCounter(
+        docs.sparkSession.sparkContext.broadcast(endings),
+        longest_piece=max(map(len, model.scores), default=1),
+        unknown_score=min(model.scores.values(), default=0.0) - UNKNOWN_PENALTY,
+        byte_fallback=model.byte_fallback,
+    )
+    translation = Translation(split_words, counter.counts, _route_by_start)
     return translate_words(docs, translation, _totals, "doc_id long, n_words long, n_tokens long")
 
 
@@ -78,45 +86,49 @@ def _route_by_start(words: pa.Array) -> np.ndarray:
     return routes
 
 
-def _counts(endings: Broadcast, unknown_score: float, byte_fallback: bool, words: pa.Array) -> pa.ListArray:
-    order, counts = pc.sort_indices(words).to_numpy(), np.empty(len(words), np.int32)
-    marked = (WORD_START + word for word in words.take(order).to_numpy(zero_copy_only=False))
-    counts[order] = _terminal_counts(marked, endings.value, unknown_score, byte_fallback)
-    return as_lists(counts, np.arange(len(words) + 1))
-
-
-def _terminal_counts(
-    sorted_words: Iterable[str], endings: dict[str, float], unknown_score: float, byte_fallback: bool
-) -> list[int]:
-    """Insert the words into a trie of nodes ``(score, tokens, children)``, and read the count at the end of each."""
+@dataclass(frozen=True)
+class _TrieCounter:
+    """Counts through a trie of nodes ``(score, tokens, children)``."""
+
+    endings: Broadcast
+    longest_piece: int
+    unknown_score: float
+    byte_fallback: bool
+
+    def counts(self, words: pa.Array) -> pa.ListArray:
+        """Insert the words in sorted order, and read the count at the terminal node of each."""
+        order, counts = pc.sort_indices(words).to_numpy(), np.empty(len(words), np.int32)
+        root, endings = (0.0, 0, {}), self.endings.value
+        in_order = words.take(order).to_numpy(zero_copy_only=False)
+        counts[order] = [self._insert(root, WORD_START + word, endings) for word in in_order]
+        return as_lists(counts, np.arange(len(words) + 1))
+
+    def _insert(self, root: tuple, word: str, endings: dict[str, float]) -> int:
+        node, ancestors = root, deque(maxlen=self.longest_piece)
+        for end, letter in enumerate(word, 1):
+            ancestors.appendleft(node)
+            children = node[2]
+            if (node := children.get(letter)) is None:
+                node = self._new_node(word, end, ancestors, endings)
+                # In sorted order no word returns to an earlier branch, so those can go.
+                children.clear()
+                if end <= _MAX_SHARED_LETTERS:
+                    children[letter] = node
+        return node[1]
 
-    def new_node(word: str, path: list[tuple]) -> tuple:
-        end = len(path)
+    def _new_node(self, word: str, end: int, ancestors: Iterable[tuple], endings: dict[str, float]) -> tuple:
         best_score, best_tokens = -math.inf, 0
-        if endings.get(word[end - 1], -math.inf) == -math.inf:
-            best_score = path[-1][0] + unknown_score
-            best_tokens = path[-1][1] + (len(word[end - 1].encode()) if byte_fallback else 1)
-        for start in range(end - 1, -1, -1):
-            if (piece_score := endings.get(word[start:end])) is None:
+        for length, (score, tokens, _) in enumerate(ancestors, 1):
+            piece_score = endings.get(word[end - length : end])
+            if length == 1 and piece_score in (None, -math.inf):
+                best_score = score + self.unknown_score
+                best_tokens = tokens + (len(word[end - 1].encode()) if self.byte_fallback else 1)
+            if piece_score is None:
                 break
-            score, tokens = path[start][0] + piece_score, path[start][1] + 1
-            if score > best_score or (score == best_score and tokens < best_tokens):
-                best_score, best_tokens = score, tokens
+            if (score := score + piece_score) > best_score or (score == best_score and tokens + 1 < best_tokens):
+                best_score, best_tokens = score, tokens + 1
         return best_score, best_tokens, {}
 
-    root, counts = (0.0, 0, {}), []
-    for word in sorted_words:
-        path = [root]
-        for letter in word:
-            children = path[-1][2]
-            if letter not in children:
-                # In sorted order no word returns to an earlier branch, so those can go.
-                children.clear()
-                children[letter] = new_node(word, path)
-            path.append(children[letter])
-        counts.append(path[-1][1])
-    return counts
-
 
 def _totals(doc_ids: pa.Array, counts: pa.ListArray) -> pa.RecordBatch:
     bounds = counts.offsets.to_numpy().astype(np.int64)
