@@ -42,7 +42,8 @@ _BATCH = "batch-"
 LABEL = "label"
 
 # What became of a delivery.
-OUTCOMES = INSERTED, REPLACING, REJECTED = "inserted_rows", "replacing_rows", "rejected_rows"
+INSERTED = "inserted_rows"
+OUTCOMES = (INSERTED, "replacing_rows", "rejected_rows")
 
 # Of a judged record: how many deliveries it stands for, whether it enters the table, and the pair that it displaces.
 _DELIVERIES, _IS_TAKEN, _REPLACED = "deliveries", "is_taken", "replaced"
