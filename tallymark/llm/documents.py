@@ -46,11 +46,11 @@ def given(name: str) -> Column:
 
 def unboxed(rows: DataFrame, results: Mapping[str, Column]) -> DataFrame:
     """The columns that ``boxed`` put away, then the ``results``. A result takes the place of a column of its name."""
-    # Computed beside the unpacked columns, a result could take one of them for a working column of the same name.
-    computed = rows.select(_BOX, F.struct(*(value.alias(name) for name, value in results.items())).alias("results"))
-    chosen = {name.lower(): given(name).alias(name) for name in rows.schema[_BOX].dataType.names}
-    chosen.update({name.lower(): F.col("results")[name].alias(name) for name in results})
-    return computed.select(*chosen.values())
+    chosen = {name.lower(): (name, given(name)) for name in rows.schema[_BOX].dataType.names}
+    chosen.update({name.lower(): (name, value) for name, value in results.items()})
+    # Under their own names, the unpacked columns could be taken for the working columns that a result refers to.
+    numbered = rows.select(*(value.alias(f"column_{place}") for place, (_, value) in enumerate(chosen.values())))
+    return numbered.toDF(*(name for name, _ in chosen.values()))
 
 
 def require_positive(**values: float) -> None:
