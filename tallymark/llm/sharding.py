@@ -15,7 +15,7 @@ from tallymark.functions.columns import column, columns
 from tallymark.functions.ordering import ascending
 from tallymark.llm.documents import boxed, require_positive, unboxed
 from tallymark.operators.ranking import RANK, rank_rows
-from tallymark.operators.running import running_total, with_running
+from tallymark.operators.running import in_ranges, running_total
 from tallymark.runtime.scratch import materialize_measured
 from tallymark.sources.parquet import write_parquet
 
@@ -101,7 +101,7 @@ def _quantised(rows: DataFrame, axes: Sequence[str], bits: int) -> tuple[DataFra
     cell = F.floor((F.col("so_far") - F.col("rows") / 2) / max(total, 1) * 2**bits).alias("cell")
     # As text, the borders meet no time zone on their way through Python.
     borders = (
-        with_running(values, ["dimension"], axes, {"so_far": running_total(F.col("rows"))})
+        in_ranges(values, ["dimension"], axes, {"so_far": running_total(F.col("rows"))})
         .groupBy("dimension", cell)
         .agg(*(F.min(name).cast("string").alias(name) for name in axes))
         .collect()
