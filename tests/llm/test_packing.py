@@ -1,7 +1,9 @@
 """Pieces hold the tokenizer's ids, the reduction never costs a sequence, and best fit is plain best fit."""
 
+import math
 import random
 import struct
+import zlib
 from collections import Counter, defaultdict
 from functools import cache
 from itertools import accumulate
@@ -14,7 +16,7 @@ from tokenizers import Tokenizer
 from tallymark import ConfigError, InputError
 from tallymark.llm.packing import assemble_sequences, cut_pieces, place_pieces
 from tallymark.llm.packing_plan import Pattern, best_fit_decreasing, reduce_by_dominance
-from tallymark.llm.queries import tokenizer_file
+from tallymark.llm.queries import packed_sequences, read_table, tokenizer_file
 from tests.llm.corpora import assert_untouched, documents, varied_rows, with_clashes
 from tests.support import bag, listed
 
@@ -47,6 +49,13 @@ def plain_best_fit(lengths, capacity):
     return sorted(loads)
 
 
+def pieces_of(doc_id, text, tokenizer, capacity):
+    ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]
+    for piece, start in enumerate(range(0, len(ids), capacity)):
+        own = ids[start : start + capacity]
+        yield doc_id, piece, start, len(own), struct.pack(f"<{len(own)}I", *own)
+
+
 def contents(patterns):
     return [list(Counter(dict(runs)).elements()) for sequences, runs in patterns for _ in range(sequences)]
 
@@ -85,12 +94,8 @@ def test_the_plan_for_billions_of_pieces_is_small():
 
 
 def test_pieces_hold_the_ids_of_the_whole_text(spark, tokenizer, small_blocks):
-    rows, expected = [*varied_rows(), (300, "a " * 63), (301, "a " * 64)], []
-    for doc_id, text in rows:
-        ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]
-        for piece, start in enumerate(range(0, len(ids), 64)):
-            own = ids[start : start + 64]
-            expected.append((doc_id, piece, start, len(own), struct.pack(f"<{len(own)}I", *own)))
+    rows = [*varied_rows(), (300, "a " * 63), (301, "a " * 64)]
+    expected = [piece for doc_id, text in rows for piece in pieces_of(doc_id, text, tokenizer, 64)]
     docs = with_clashes(documents(spark, rows), "length", "ids", "piece")
     assert bag(cut_pieces(docs, tokenizer, end_id=1, capacity=64)) == bag(expected)
 
@@ -120,6 +125,15 @@ def test_sequences_are_assembled_in_order(spark, tokenizer):
     assert listed(assemble_sequences(place_pieces(pieces, capacity=5))) == [(0, 5, ids, [2, 1], [0, 3])]
 
 
+def test_the_sample_corpus_is_packed_within_one_sequence_of_the_lower_bound(spark, small_dir, tokenizer):
+    expected = []
+    for doc_id, text in listed(read_table(spark, small_dir).select("doc_id", "text")):
+        expected += [(*piece[:-1], zlib.crc32(piece[-1])) for piece in pieces_of(doc_id, text, tokenizer, 4096)]
+    layout = listed(packed_sequences(spark, small_dir))
+    assert bag(row[:5] for row in layout) == bag(expected)
+    assert len({row[5] for row in layout}) <= math.ceil(sum(row[3] for row in layout) / 4096) + 1
+
+
 def test_an_empty_table(spark, tokenizer):
     assert listed(place_pieces(cut_pieces(documents(spark, []), tokenizer, end_id=1))) == []
 

@@ -3,7 +3,9 @@
 from functools import cache
 from itertools import pairwise, product
 
-from tallymark.llm.queries import tokenizer_file
+import pytest
+
+from tallymark.llm.queries import read_table, tokenizer_file, unigram_token_counts
 from tallymark.llm.token_counts import UNKNOWN_PENALTY, WORD_START, UnigramModel, count_tokens, read_sentencepiece
 from tests.llm.corpora import documents, varied_rows, with_clashes, words
 from tests.support import bag, listed
@@ -11,6 +13,11 @@ from tests.support import bag, listed
 TINY = {WORD_START: -1.0, "a": -2.0, "b": -2.0, "ab": -4.0, "bb": -4.5, "aba": -3.0, f"{WORD_START}b": -3.5}
 
 
+@pytest.fixture(scope="module")
+def model():
+    return read_sentencepiece(tokenizer_file("piece_bpe_32k.model"))
+
+
 def by_trying_all(word, scores):
     def segmentations():
         for cuts in product([False, True], repeat=len(word) - 1):
@@ -21,7 +28,7 @@ def by_trying_all(word, scores):
     return len(max(possible, key=lambda pieces: (sum(map(scores.get, pieces)), -len(pieces))))
 
 
-def viterbi_counter(model):
+def counted_word_by_word(rows, model):
     unknown, longest = min(model.scores.values()) - UNKNOWN_PENALTY, max(map(len, model.scores))
 
     @cache
@@ -35,7 +42,7 @@ def viterbi_counter(model):
             best.append(max(options))
         return -best[-1][1]
 
-    return count
+    return [(doc_id, len(words(text)), sum(count(WORD_START + word) for word in words(text))) for doc_id, text in rows]
 
 
 def test_every_short_word_gets_its_best_segmentation_and_ties_take_fewer_tokens(spark):
@@ -44,13 +51,15 @@ def test_every_short_word_gets_its_best_segmentation_and_ties_take_fewer_tokens(
     assert bag(count_tokens(documents(spark, rows), UnigramModel(TINY))) == bag(expected)
 
 
-def test_odd_and_long_texts_under_a_public_vocabulary(spark, small_blocks):
-    model = read_sentencepiece(tokenizer_file("piece_bpe_32k.model"))
+def test_odd_and_long_texts_under_a_public_vocabulary(spark, model, small_blocks):
     rows = [*varied_rows(), (200, " ".join(f"https://example.org/{number}" for number in range(600)))]
-    count = viterbi_counter(model)
-    expected = [(doc_id, len(words(text)), sum(count(WORD_START + w) for w in words(text))) for doc_id, text in rows]
     docs = with_clashes(documents(spark, rows), "n_tokens", "n_words", "block")
-    assert bag(count_tokens(docs, model)) == bag(expected)
+    assert bag(count_tokens(docs, model)) == bag(counted_word_by_word(rows, model))
+
+
+def test_the_counts_of_the_sample_corpus(spark, small_dir, model):
+    rows = listed(read_table(spark, small_dir).select("doc_id", "text"))
+    assert bag(unigram_token_counts(spark, small_dir)) == bag(counted_word_by_word(rows, model))
 
 
 def test_unknown_characters_count_by_bytes_only_with_byte_fallback(spark):
