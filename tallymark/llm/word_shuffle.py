@@ -33,6 +33,9 @@ BLOCK_BYTES = 12 << 20
 # A bucket whose words and translations outgrow this starts afresh, and so translates some words a second time.
 MEMORY_BYTES = 64 << 20
 
+# The blocks on a shelf share a file and are reassembled together: more shelves even out the work, fewer save files.
+_SHELVES_PER_TASK = 4
+
 _POSITIONS_AT_ONCE = 250_000
 
 # In a parcel, words and translations are run together beside their lengths, which compress far better than offsets.
@@ -71,19 +74,20 @@ def translate_words(docs: DataFrame, translation: Translation, finish: Finish, s
     """The rows of ``schema`` that ``finish`` makes of some doc ids and, for each, the values of its words in order."""
     spark = docs.sparkSession
     explode = partial(_explode, translation, lasting_partitions(spark), BLOCK_BYTES)
-    blocks = ids_and_texts(docs).mapInArrow(explode, _BLOCKS).withColumn("origin", F.spark_partition_id())
-    blocks = materialize_bucketed(blocks, "origin", _LARGE_ROWS)
+    shelf = F.spark_partition_id() * _SHELVES_PER_TASK + F.col("block") % _SHELVES_PER_TASK
+    blocks = ids_and_texts(docs).mapInArrow(explode, _BLOCKS).withColumn("shelf", shelf)
+    blocks = materialize_bucketed(blocks, "shelf", _LARGE_ROWS)
 
     answers = (
-        delivered(blocks.select("origin", "block", F.inline("words")))
-        .mapInArrow(partial(_answer, translation.translate, MEMORY_BYTES), f"origin int, block int, {PARCELS}")
-        .repartition(bucket_count(spark), "origin")
-        .groupBy("origin", F.col("block").alias("answered"))
+        delivered(blocks.select("shelf", "block", F.inline("words")))
+        .mapInArrow(partial(_answer, translation.translate, MEMORY_BYTES), f"shelf int, block int, {PARCELS}")
+        .repartition(bucket_count(spark), "shelf")
+        .groupBy("shelf", F.col("block").alias("answered"))
         .agg(F.sort_array(F.collect_list(F.struct("bucket", "parcel")))["parcel"].alias("answers"))
-        .withColumnRenamed("origin", "asker")
+        .withColumnRenamed("shelf", "asker")
     )
     # Tested for equality, the block would become part of the join's partitioning and the buckets would not serve.
-    is_own = (F.col("origin") == F.col("asker")) & F.col("block").between(F.col("answered"), F.col("answered"))
+    is_own = (F.col("shelf") == F.col("asker")) & F.col("block").between(F.col("answered"), F.col("answered"))
     answered = blocks.join(answers.hint("merge"), is_own, "left")
     return answered.select("doc_ids", "lengths", "positions", "routes", "answers").mapInArrow(
         partial(_reassemble, finish), schema
