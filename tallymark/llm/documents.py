@@ -1,7 +1,8 @@
 """Column expressions for documents, and a way to carry a caller's columns through an operator unharmed."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,6 +34,11 @@ def words_of(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(WORD), 0)
 
 
+def once_per_row(function: Callable[..., pa.Array], result_type: str) -> Callable[..., Column]:
+    """An Arrow function of columns that Spark runs where it stands, and does not repeat inside a later filter."""
+    return F.arrow_udf(function, result_type).asNondeterministic()
+
+
 def boxed(rows: DataFrame, **working: Column) -> DataFrame:
     """The ``working`` columns beside one struct of all given columns, whose names then cannot clash with any."""
     box = F.struct(*columns(rows.columns)).alias(_BOX)

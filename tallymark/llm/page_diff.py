@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymark.functions.ordering import ascending
-from tallymark.llm.documents import boxed, unboxed, whole_text
+from tallymark.llm.documents import boxed, once_per_row, unboxed, whole_text
 from tallymark.llm.html_lines import FURNITURE, PROSE, page_lines
 from tallymark.operators.lookup import Master
 from tallymark.operators.ranking import RANK, rank_rows
@@ -57,7 +57,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
         lines=F.arrow_udf(_parse, _LINES)(whole_text("html")),
     )
     paired = Master(_neighbours(parsed), _ADDRESS).lookup(parsed)
-    compare = F.arrow_udf(_compare, "path string, is_shared array<boolean>")
+    compare = once_per_row(_compare, "path string, is_shared array<boolean>")
     compared = paired.withColumn("difference", compare("path", "lines", "neighbours"))
     is_shared = F.col("difference.is_shared")
 

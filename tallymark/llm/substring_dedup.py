@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymark.llm.arrays import as_lists, blocks_of, bounds_of, ranges, run_bounds, scrambled, string_hashes
-from tallymark.llm.documents import WORD, boxed, given, ids_and_texts, require_positive, unboxed, whole_text
+from tallymark.llm.documents import WORD, boxed, given, ids_and_texts, once_per_row, require_positive, unboxed, whole_text
 from tallymark.llm.frequent_shingles import estimated_holders, frequent_shingles, harmless_holders
 from tallymark.llm.parcels import PARCELS, Post, delivered, post_for
 from tallymark.llm.words import Words, coded, run_hashes, split_words, window_classes, windows
@@ -69,7 +69,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> Dat
 
     rows = boxed(docs, doc_id=F.col("doc_id").cast("bigint"), text_key=F.xxhash64(whole_text()))
     text, is_cut = given("text"), F.col("spans").isNotNull()
-    cut = F.arrow_udf(_cut, _CUT)(F.when(is_cut, F.make_valid_utf8(text)), "spans")
+    cut = once_per_row(_cut, _CUT)(F.when(is_cut, F.make_valid_utf8(text)), "spans")
     results = {
         "text": F.when(is_cut, F.col("cut.text")).otherwise(text),
         "removed_spans": F.col("cut.spans"),

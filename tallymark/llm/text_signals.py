@@ -7,7 +7,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tallymark.llm.arrays import bounds_of, text_blocks
-from tallymark.llm.documents import WORD
+from tallymark.llm.documents import WORD, once_per_row
 from tallymark.llm.words import coded, split_words, window_classes, windows
 
 SYMBOL = r"[#*$%&|<>]"
@@ -20,11 +20,10 @@ def word_measures(text: Column) -> Column:
     A repeat word lies in a window of eight words that the text holds twice or more.
     """
 
-    @F.arrow_udf("n_words long, word_chars long, n_repeat_words long")
     def measures(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([_word_measures(some) for some in text_blocks(texts)])
 
-    return measures(text)
+    return once_per_row(measures, "n_words long, word_chars long, n_repeat_words long")(text)
 
 
 def symbol_count(text: Column) -> Column:

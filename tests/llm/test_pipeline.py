@@ -1,8 +1,10 @@
 """Each stage's decisions reach the next one."""
 
+import pytest
+
 import corpus_pipeline
 from tests.llm.corpora import ODD_ROWS, assert_untouched, documents, made_up_text, with_clashes
-from tests.support import listed
+from tests.support import listed, physical_plan
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long"
 CLASHES = ["kept", "n_removed", "text_key", "length"]
@@ -39,3 +41,9 @@ def test_the_stages_clean_deduplicate_and_pack(spark, tmp_path):
 
 def test_an_empty_corpus(spark, tmp_path):
     assert listed(corpus_pipeline.run(spark, stored(spark, [], tmp_path))) == []
+
+
+@pytest.mark.parametrize("stage", [corpus_pipeline.apply_quality_rules, corpus_pipeline.cut_repeated_passages])
+def test_the_filter_of_a_stage_does_not_run_its_python_function_again(spark, stage):
+    docs = documents(spark, [(1, made_up_text(60, 1), "en", "site", 0)], COLUMNS)
+    assert physical_plan(stage(spark, docs, "")).count("ArrowEvalPython") == 1
