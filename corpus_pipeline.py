@@ -24,7 +24,7 @@ from tallymark.sources.tables import output_folder
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove each source's boilerplate lines, and drop documents that are short, repetitive or left depleted."""
-    judged = judge_quality(boxed(docs, text=F.col("text"), source=F.col("source")))
+    judged = judge_quality(_exposing(docs, "text", "source"))
     return _with_new_text(judged.filter("kept"), docs.columns)
 
 
@@ -35,7 +35,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out passages of 50 words or more that an earlier document has too; drop a document that was nothing else."""
-    cut = remove_repeated_passages(boxed(docs, doc_id=F.col("doc_id"), text=F.col("text")))
+    cut = remove_repeated_passages(_exposing(docs, "text", "doc_id"))
     return _with_new_text(cut.filter((F.col("n_removed") == 0) | F.col("text").rlike(WORD)), docs.columns)
 
 
@@ -64,6 +64,13 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     return docs
 
 
+def _exposing(docs: DataFrame, *names: str) -> DataFrame:
+    """The named columns beside a box that keeps all others from an operator's results. The text is not held twice."""
+    rows = boxed(docs, **{name: F.col(name) for name in names})
+    box = rows.columns[0]
+    return rows.withColumn(box, F.col(box).withField("text", F.lit("")))
+
+
 def _with_new_text(rows: DataFrame, names: list[str]) -> DataFrame:
     changed = {"text": F.col("text"), "n_chars": F.length("text").cast("bigint")}
     return unboxed(rows, {name: value for name, value in changed.items() if name in names})
