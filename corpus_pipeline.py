@@ -3,8 +3,8 @@
     python corpus_pipeline.py DATA_DIR OUTPUT
 
 Each stage takes all that the one before it kept. All but the last return the columns that they were given, whatever
-those are called, with ``n_chars`` following the text. Null and empty texts go in the first stage, of repeated rows one
-stays in the second, and an empty table passes through all four.
+those are called, with ``n_chars`` following the text. Texts of any length are taken whole, and an empty table passes
+through all four.
 """
 
 import argparse
@@ -23,24 +23,36 @@ from tallymark.sources.tables import output_folder
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove each source's boilerplate lines, and drop documents that are short, repetitive or left depleted."""
+    """Remove each source's boilerplate lines, and drop documents that are short, repetitive or left depleted.
+
+    Null and empty texts are short. Null sources form one source, and repeated rows stay or go together.
+    """
     judged = judge_quality(_exposing(docs, "text", "source"))
     return _with_new_text(judged.filter("kept"), docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of copies and near copies."""
+    """Keep the document with the least id of each group of copies and near copies.
+
+    Of repeated rows one stays, and a null id loses to any other. Texts without words are in no group and all stay.
+    """
     return JaccardJoin(docs).one_per_component()
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out passages of 50 words or more that an earlier document has too; drop a document that was nothing else."""
+    """Cut out passages of 50 words or more that an earlier document has too; drop a document that was nothing else.
+
+    Null and empty texts stay as they are. Rows with one id do not cut each other, and a null id is the latest.
+    """
     cut = remove_repeated_passages(_exposing(docs, "text", "doc_id"))
     return _with_new_text(cut.filter((F.col("n_removed") == 0) | F.col("text").rlike(WORD)), docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and give each piece its place in a sequence of 4,096 tokens."""
+    """Tokenize the documents and give each piece its place in a sequence of 4,096 tokens.
+
+    A null or empty text is one piece of one token. Repeated rows and null ids get places like any other.
+    """
     return packing_layout(docs)
 
 
@@ -72,8 +84,8 @@ def _exposing(docs: DataFrame, *names: str) -> DataFrame:
 
 
 def _with_new_text(rows: DataFrame, names: list[str]) -> DataFrame:
-    changed = {"text": F.col("text"), "n_chars": F.length("text").cast("bigint")}
-    return unboxed(rows, {name: value for name, value in changed.items() if name in names})
+    length = {"n_chars": F.length("text").cast("bigint")} if "n_chars" in names else {}
+    return unboxed(rows, {"text": F.col("text"), **length})
 
 
 if __name__ == "__main__":
