@@ -25,7 +25,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymark.llm.arrays import as_lists, blocks_of, bounds_of, ranges, run_bounds, scrambled, string_hashes
-from tallymark.llm.documents import WORD, boxed, given, ids_and_texts, once_per_row, require_positive, unboxed, whole_text
+from tallymark.llm.documents import (
+    WORD,
+    boxed,
+    given,
+    ids_and_texts,
+    once_per_row,
+    require_positive,
+    unboxed,
+    whole_text,
+)
 from tallymark.llm.frequent_shingles import estimated_holders, frequent_shingles, harmless_holders
 from tallymark.llm.parcels import PARCELS, Post, delivered, post_for
 from tallymark.llm.words import Words, coded, run_hashes, split_words, window_classes, windows

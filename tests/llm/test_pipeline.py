@@ -4,7 +4,7 @@ import pytest
 
 import corpus_pipeline
 from tests.llm.corpora import ODD_ROWS, assert_untouched, documents, made_up_text, with_clashes
-from tests.support import listed, physical_plan
+from tests.support import bag, listed, physical_plan
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long"
 CLASHES = ["kept", "n_removed", "text_key", "length"]
@@ -39,6 +39,14 @@ def test_the_stages_clean_deduplicate_and_pack(spark, tmp_path):
     assert {doc_id for doc_id, in listed(packed.select("doc_id"))} == set(own)
 
 
+def test_each_later_stage_takes_odd_rows_on_its_own(spark, tmp_path):
+    docs = spark.read.parquet(f"{stored(spark, ODD_ROWS, tmp_path)}/documents.parquet")
+    assert bag(corpus_pipeline.drop_near_duplicates(spark, docs, "").select("doc_id", "text")) == bag(set(ODD_ROWS))
+    cut = corpus_pipeline.cut_repeated_passages(spark, docs, "").select("doc_id", "text", "n_chars")
+    assert bag(cut) == bag((doc_id, text, None if text is None else len(text)) for doc_id, text in ODD_ROWS)
+    assert bag(corpus_pipeline.pack_sequences(spark, docs, "").select("doc_id")) == bag(row[:1] for row in ODD_ROWS)
+
+
 def test_an_empty_corpus(spark, tmp_path):
     assert listed(corpus_pipeline.run(spark, stored(spark, [], tmp_path))) == []
 
