@@ -35,7 +35,10 @@ def words_of(text: Column) -> Column:
 
 
 def once_per_row(function: Callable[..., pa.Array], result_type: str) -> Callable[..., Column]:
-    """An Arrow function of columns that Spark runs where it stands, and does not repeat inside a later filter."""
+    """An Arrow function of columns that Spark runs where it stands, and does not repeat inside a later filter.
+
+    The price is that Spark no longer prunes the fields of a box on their way to it.
+    """
     return F.arrow_udf(function, result_type).asNondeterministic()
 
 

@@ -8,8 +8,9 @@ from hypothesis import strategies as st
 
 from tallymark.llm.html_lines import FURNITURE, page_lines
 from tallymark.llm.page_diff import aligned, extract_main_text
+from tallymark.llm.queries import page_main_texts
 from tests.llm.corpora import assert_untouched, documents, made_up_text, with_clashes
-from tests.support import bag, listed
+from tests.support import bag, configured, listed
 
 PAGES = "page_id long, url string, html string"
 
@@ -86,5 +87,13 @@ def test_copies_shared_paragraphs_and_odd_rows(spark):
     assert bag(found.select("page_id", "text")) == bag((row[0], text) for row, text in cases)
 
 
+def test_html_that_the_caller_drops_is_not_shuffled(spark, small_dir):
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        step = page_main_texts(spark, small_dir)._jdf.queryExecution().optimizedPlan()
+    while step.nodeName() != "Join":
+        step = step.child()
+    assert "html" not in step.schema().catalogString()
+
+
 def test_an_empty_table(spark):
     assert listed(extract_main_text(documents(spark, [], PAGES))) == []
