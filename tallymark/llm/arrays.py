@@ -1,6 +1,8 @@
 """Small NumPy and Arrow helpers with which a task works on a bounded block of rows at once."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +37,19 @@ def text_blocks(texts: pa.Array) -> Iterator[pa.Array]:
     return (block["text"] for block in blocks_of(pa.table({"text": texts}).to_batches(), "text"))
 
 
+def groups_of(batches: Iterable[pa.RecordBatch], names: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    """One batch for each run of rows that are equal in the non-null number columns ``names``."""
+
+    def parts() -> Iterator[tuple[list, pa.RecordBatch]]:
+        for batch in batches:
+            keys = [batch[name].to_numpy() for name in names]
+            for start, stop in pairwise(run_bounds(*keys)):
+                yield [key[start] for key in keys], batch.slice(start, stop - start)
+
+    for _, same_group in groupby(parts(), itemgetter(0)):
+        yield pa.concat_batches([part for _, part in same_group])
+
+
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
     """Where each of consecutive runs of these lengths starts, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

@@ -14,8 +14,6 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property, partial
-from itertools import groupby, pairwise
-from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -25,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tallymark.errors import ConfigError
 from tallymark.functions.ordering import ascending, sort_value
-from tallymark.llm.arrays import run_bounds
+from tallymark.llm.arrays import groups_of, run_bounds
 from tallymark.llm.count_tree import Boxes, surviving_pairs
 from tallymark.llm.documents import WORD, boxed, given, ids_and_texts, require_positive, text_key, unboxed, whole_text
 from tallymark.llm.shared_shingles import set_size, shared_sets
@@ -196,7 +194,7 @@ def _relabelled(nodes: DataFrame, stars: DataFrame) -> DataFrame:
 
 
 def _search_cells(percent: int, best_only: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for cell in _cells(batches):
+    for cell in groups_of(batches, _CELL):
         nodes, tiles, sizes, labels = (cell[name].to_numpy() for name in ("node", "tile", "size", "label"))
         counts = cell["counts"].flatten().to_numpy()
         counts = counts.astype(np.min_scalar_type(counts.max())).reshape(len(cell), -1)
@@ -207,14 +205,3 @@ def _search_cells(percent: int, best_only: bool, batches: Iterator[pa.RecordBatc
         else:
             wanted = (tiles[ones] != tiles[others]) | (cell["low_tile"][0] == cell["high_tile"][0])
         yield pa.record_batch({"one": nodes[ones[wanted]], "other": nodes[others[wanted]], "bound": bounds[wanted]})
-
-
-def _cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def parts() -> Iterator[tuple[list, pa.RecordBatch]]:
-        for batch in batches:
-            keys = [batch[name].to_numpy() for name in _CELL]
-            for start, stop in pairwise(run_bounds(*keys)):
-                yield [key[start] for key in keys], batch.slice(start, stop - start)
-
-    for _, same_cell in groupby(parts(), itemgetter(0)):
-        yield pa.concat_batches([part for _, part in same_cell])
