@@ -4,14 +4,21 @@ The index is cut into shards and the queries into blocks, both by a hash of id a
 number of each however many vectors are alike. Each query widens its Hamming radius until a vector as near as its
 k-th best would lie inside with the wanted confidence. The radius therefore follows the data: it stays small where
 neighbours are close, and grows where they are hardly nearer than anything else.
+
+A block of queries goes on tours through the index, each of many shards in turn, and carries its best neighbours from
+one shard to the next. Queries and results are thus shuffled once per tour, and later shards need a smaller radius.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby
 from statistics import NormalDist
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +26,7 @@ from pyspark.sql.types import StructType
 
 from tallymark.errors import ConfigError
 from tallymark.functions.ordering import ascending
+from tallymark.llm.arrays import groups_of
 from tallymark.llm.documents import require_positive
 from tallymark.llm.multi_index import CODE_BITS, BinaryCoder, MultiIndex, learn_coder
 from tallymark.operators.ranking import top_rows_per_group
@@ -26,7 +34,12 @@ from tallymark.runtime.session import lasting_partitions
 from tallymark.sources.parquet import no_rows
 
 _RESULT = "query_id long, rank int, vec_id long, score double"
-_FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
+_FOUND = "query_id long, vec_id long, score double"
+
+_STOP = ["tour", "shard"]
+
+# A tour's queries sort before its shards.
+_QUERIES = -1
 
 
 @dataclass(frozen=True)
@@ -34,16 +47,19 @@ class SearchSettings:
     """``confidence`` is the chance of finding the k-th neighbour; nearer ones are likelier.
 
     The rotation is learned from at most ``training_rows`` vectors, chosen by hash, and every vector is indexed.
-    A task searches about ``shard_rows`` vectors for about ``block_rows`` queries.
+    A task holds about ``shard_rows`` vectors and ``block_rows`` queries at a time, and a tour has at most
+    ``tour_shards`` shards.
     """
 
     confidence: float = 0.95
     training_rows: int = 10_000
     shard_rows: int = 16_384
     block_rows: int = 4_096
+    tour_shards: int = 64
 
     def __post_init__(self) -> None:
         require_positive(training_rows=self.training_rows, shard_rows=self.shard_rows, block_rows=self.block_rows)
+        require_positive(tour_shards=self.tour_shards)
         if not 0 < self.confidence < 1:
             raise ConfigError(f"confidence must lie between 0 and 1, not {self.confidence}")
 
@@ -73,18 +89,27 @@ def nearest_neighbours(
         sample = vectors.orderBy(_identity()).limit(1).toArrow()
     coder = spark.sparkContext.broadcast(tuple(learn_coder(np.unique(_matrix(sample), axis=0))))
 
-    shards = math.ceil(commonest["count"] / settings.shard_rows)
-    blocks = max(math.ceil(queries.count() / settings.block_rows), 1)
-    indexed = vectors.distinct().withColumns({"shard": _part_among(shards), "block": _each_of(blocks)})
-    asking = queries.distinct().withColumns({"shard": _each_of(shards), "block": _part_among(blocks)})
-    # Cells are few bytes for much work, so the partition count is explicit, or Spark would merge them.
-    cell, tasks = ["shard", "block"], lasting_partitions(spark)
-    indexed, asking = (side.repartition(tasks, *cell).groupBy(cell) for side in (indexed, asking))
     search = _Search(coder, k, NormalDist().inv_cdf(settings.confidence))
-    found = indexed.cogroup(asking).applyInArrow(
-        lambda shard, block: search.in_shard(shard, block), "query_id long, vec_id long, score double"
+    return _best(_tours(vectors, commonest["count"], queries, settings).mapInArrow(search.on_tours, _FOUND), k)
+
+
+def _tours(vectors: DataFrame, vector_count: int, queries: DataFrame, settings: SearchSettings) -> DataFrame:
+    """One ``tour`` after another, each a block of queries and then its shards. Every block meets every shard once."""
+    tasks, shards = lasting_partitions(vectors.sparkSession), math.ceil(vector_count / settings.shard_rows)
+    blocks = max(math.ceil(queries.count() / settings.block_rows), 1)
+    per_block = min(math.ceil(max(shards / settings.tour_shards, tasks / blocks)), shards)
+    indexed = (
+        vectors.distinct()
+        .withColumns({"shard": _part_among(shards), "block": _each_of(blocks)})
+        .withColumn("turn", F.col("shard") % per_block)
+    )
+    asking = queries.distinct().withColumns(
+        {"shard": F.lit(_QUERIES), "block": _part_among(blocks), "turn": _each_of(per_block)}
     )
-    return _best(found, k)
+    tour = (F.col("block") * per_block + F.col("turn")).alias("tour")
+    stops = indexed.unionByName(asking).select(tour, "shard", "vec_id", "embedding")
+    # Tours are few bytes for much work, so tasks take them in turns, and Spark may not merge those tasks.
+    return stops.repartitionById(tasks, (F.col("tour") % tasks).cast("int")).sortWithinPartitions(_STOP)
 
 
 def _usable(rows: DataFrame) -> DataFrame:
@@ -113,8 +138,25 @@ def _best(found: DataFrame, k: int) -> DataFrame:
     return ranked.select("query_id", "rank", "vec_id", "score")
 
 
-def _matrix(rows: pa.Table) -> np.ndarray:
-    return rows["embedding"].combine_chunks().flatten().to_numpy().astype(np.float64).reshape(len(rows), -1)
+def _matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+    return pc.list_flatten(rows["embedding"]).to_numpy().astype(np.float64).reshape(len(rows), -1)
+
+
+class _Nearest(NamedTuple):
+    """The best neighbours that a query has so far, nearest first."""
+
+    ids: np.ndarray
+    scores: np.ndarray
+
+    def with_candidates(self, ids: np.ndarray, scores: np.ndarray, k: int) -> "_Nearest":
+        """The best ``k`` of these and the candidates, each id at its least score."""
+        may_enter = scores <= (self.scores[-1] if len(self.ids) == k else np.inf)
+        if not may_enter.any():
+            return self
+        ids, scores = np.concatenate([self.ids, ids[may_enter]]), np.concatenate([self.scores, scores[may_enter]])
+        order = np.lexsort((ids, scores))
+        order = order[np.sort(np.unique(ids[order], return_index=True)[1])[:k]]
+        return _Nearest(ids[order], scores[order])
 
 
 @dataclass(frozen=True)
@@ -123,33 +165,31 @@ class _Search:
     k: int
     deviations: float
 
-    def in_shard(self, shard: pa.Table, block: pa.Table) -> pa.Table:
-        """The best ``k`` of one shard for each query of one block."""
-        if not shard or not block:
-            return _FOUND.empty_table()
+    def on_tours(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """For each query of each tour, the best ``k`` in the shards of that tour."""
+        for _, stops in groupby(groups_of(batches, _STOP), lambda stop: stop["tour"][0].as_py()):
+            block = next(stops)
+            if block["shard"][0].as_py() != _QUERIES:
+                continue
+            found = [_Nearest(np.empty(0, np.int64), np.empty(0))] * len(block)
+            for shard in stops:
+                found = list(self._in_shard(shard, block, found))
+            query_ids = np.repeat(block["vec_id"].to_numpy(), [len(nearest.ids) for nearest in found])
+            yield pa.record_batch([query_ids, *map(np.concatenate, zip(*found))], ["query_id", "vec_id", "score"])
+
+    def _in_shard(self, shard: pa.RecordBatch, block: pa.RecordBatch, found: list[_Nearest]) -> Iterator[_Nearest]:
         coder, vectors, ids = BinaryCoder(*self.coder.value), _matrix(shard), shard["vec_id"].to_numpy()
         index, norms = MultiIndex(coder.codes(vectors)), np.linalg.norm(vectors - coder.centre, axis=1)
-        norm_range, queries, found = (norms.min(), norms.max()), _matrix(block), []
-        for query_id, query, code in zip(block["vec_id"].to_numpy(), queries, coder.codes(queries)):
-            best, scores = np.empty(0, np.int64), np.empty(0)
+        norm_range, queries = (norms.min(), norms.max()), _matrix(block)
+        for query_id, query, code, nearest in zip(block["vec_id"].to_numpy(), queries, coder.codes(queries), found):
             norm = np.linalg.norm(query - coder.centre)
             for radius, ring in enumerate(index.rings(code)):
                 if len(ring := ring[ids[ring] != query_id]):
                     distances = np.sqrt(np.square(vectors[ring] - query).sum(axis=1))
-                    best, scores = self._top(best, scores, ids[ring], distances)
-                if len(best) == self.k and radius >= self._radius_for(scores[-1], norm, *norm_range):
+                    nearest = nearest.with_candidates(ids[ring], distances, self.k)
+                if len(nearest.ids) == self.k and radius >= self._radius_for(nearest.scores[-1], norm, *norm_range):
                     break
-            found.append(pa.record_batch([np.full(len(best), query_id), best, scores], _FOUND))
-        return pa.Table.from_batches(found).combine_chunks()
-
-    def _top(
-        self, best: np.ndarray, scores: np.ndarray, ids: np.ndarray, distances: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        may_enter = distances <= (scores[-1] if len(best) == self.k else np.inf)
-        ids, distances = np.concatenate([best, ids[may_enter]]), np.concatenate([scores, distances[may_enter]])
-        order = np.lexsort((ids, distances))
-        order = order[np.sort(np.unique(ids[order], return_index=True)[1])[: self.k]]
-        return ids[order], distances[order]
+            yield nearest
 
     def _radius_for(self, distance: float, norm: float, least_norm: float, greatest_norm: float) -> float:
         """The Hamming radius that, with the wanted confidence, holds a vector at this distance from a query.

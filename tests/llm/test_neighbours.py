@@ -5,11 +5,12 @@ import math
 import numpy as np
 import pytest
 
+from tallymark.llm import neighbours
 from tallymark.llm.multi_index import MultiIndex
 from tallymark.llm.neighbours import SearchSettings, nearest_neighbours
 from tallymark.llm.queries import embedding_neighbours, read_table
 from tests.llm.corpora import documents, with_clashes
-from tests.support import listed
+from tests.support import configured, listed
 
 VECTORS = "vec_id long, embedding array<float>"
 
@@ -48,18 +49,36 @@ def test_recall_on_uniform_and_clustered_vectors(spark, dimensions, spread):
     assert recall(listed(nearest_neighbours(stored, stored.filter("vec_id % 100 = 0"), settings=small)), rows) >= 0.9
 
 
+def test_a_tour_of_many_shards_keeps_the_recall_and_passes_on_one_list_per_query(spark, monkeypatch):
+    rows = list(enumerate(np.random.default_rng(1).standard_normal((4_000, 16)).tolist()))
+    stored, passed_on, best = documents(spark, rows, VECTORS), [], neighbours._best
+
+    def counting(found, k):
+        passed_on.append(found.count())
+        return best(found, k)
+
+    monkeypatch.setattr(neighbours, "_best", counting)
+    two_tours = SearchSettings(shard_rows=100, block_rows=8, tour_shards=20)
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "64"}):
+        found = listed(nearest_neighbours(stored, stored.filter("vec_id % 100 = 0"), settings=two_tours))
+    assert recall(found, rows) >= 0.9
+    assert passed_on == [40 * 2 * 10]
+
+
 def test_recall_on_the_sample_embeddings(spark, data_root):
     data_dir = str(data_root / "sf0.1")
     rows = listed(read_table(spark, data_dir, "embeddings").select("vec_id", "embedding"))
     assert recall(listed(embedding_neighbours(spark, data_dir)), rows) >= 0.9
 
 
-def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
+@pytest.mark.parametrize("block_rows", [1, 4_096])
+def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark, block_rows):
     usable = [(0, [1, 0]), (0, [1, 0]), (5, [1, 1]), (5, [9, 9]), (3, [1, -1]), (4, [1, 0]), (-7, [-2, 4])]
     odd = [None, [], [0, 0], [1, None], [1, math.nan], [math.inf, 1], [1, 0, 0]]
     rows = [*usable, (None, [1, 0]), *((100 * number, vector) for number, vector in enumerate(odd, 1))]
     stored = with_clashes(documents(spark, rows, VECTORS), "shard", "score", "rank")
-    found = nearest_neighbours(stored, stored.filter("vec_id % 100 = 0"), settings=SearchSettings(shard_rows=2))
+    tiny = SearchSettings(shard_rows=2, block_rows=block_rows)
+    found = nearest_neighbours(stored, stored.filter("vec_id % 100 = 0"), settings=tiny)
     assert sorted(listed(found)) == [(0, 1, 4, 0.0), (0, 2, 3, 1.0), (0, 3, 5, 1.0), (0, 4, -7, 5.0)]
 
 
