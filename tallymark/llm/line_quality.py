@@ -1,8 +1,9 @@
 """Quality rules that look across documents: a line that many documents of one host share is boilerplate.
 
 Only hashes of lines are shuffled, and counts are combined before every shuffle, so a host or a line may make up any
-share of the corpus. Exact copies count as one document. Their lines are no boilerplate, and which copy stays is left
-to deduplication.
+share of the corpus. Exact copies count as one document, and so do near copies, which differ by edits within lines.
+Their lines are no boilerplate, and which copy stays is left to deduplication. Documents that add lines of their own to
+a template count one by one, however little they add.
 """
 
 from dataclasses import dataclass
@@ -19,18 +20,26 @@ from tallymark.runtime.scratch import materialize
 _DOCUMENT = ["host", "text_key"]
 _LINE = ["host", "line_key"]
 
+# Lines are versions of each other if they begin or end alike: for half their words, within these bounds.
+_MIN_END_WORDS, _MAX_END_WORDS = 4, 8
+
+# What one document weighs. Near copies split it in whole numbers, whose sum does not depend on their order.
+_WHOLE = 2**30
+
 
 @dataclass(frozen=True)
 class QualityLimits:
     """When a line is boilerplate, and when a document is rejected.
 
-    A line goes if more than ``line_documents`` different documents of its host have it, and more than
-    ``line_share`` of them. A document needs ``min_words`` before and after that, may have ``max_repeat_percent`` of
-    its words in repeated windows, and must keep ``min_percent_left`` of its words.
+    A line goes if more than ``line_documents`` different documents of its host have it, whatever the host's size.
+    A document needs ``min_words`` before and after that, may have ``max_repeat_percent`` of its words in repeated
+    windows, and must keep ``min_percent_left`` of its words.
+
+    A ``line_share`` above 0 also spares lines that at most this share of a host has, so large hosts then keep more.
     """
 
     line_documents: int = 4
-    line_share: float = 0.002
+    line_share: float = 0.0
     min_words: int = 20
     max_repeat_percent: int = 30
     min_percent_left: int = 30
@@ -76,26 +85,70 @@ def judge_quality(docs: DataFrame, host: str = "source", limits: QualityLimits =
 def _removals(texts: DataFrame, limits: QualityLimits) -> DataFrame:
     """For each different document with boilerplate, the numbers of those lines and how many words they hold."""
     lines = materialize(_hashed_lines(texts).distinct())
-    documents = F.count_distinct("text_key")
-    host_sizes = Master(materialize(lines.groupBy("host").agg(documents.alias("host_documents"))), ["host"])
-    common = lines.groupBy(_LINE).agg(documents.alias("documents")).filter(F.col("documents") > limits.line_documents)
-    is_widespread = F.col("documents") > limits.line_share * F.col("host_documents")
-    boilerplate = materialize(host_sizes.lookup(common, sample_from=lines).filter(is_widespread).select(_LINE))
+    boilerplate = _boilerplate(lines, limits.line_documents)
+    if limits.line_share:
+        host_sizes = _holders(lines, ["host"], "host_documents")
+        is_widespread = F.col("documents") > limits.line_share * F.col("host_documents")
+        boilerplate = host_sizes.lookup(boilerplate, sample_from=lines).filter(is_widespread)
+    boilerplate = materialize(boilerplate.select(_LINE))
 
     removed = Master(boilerplate, _LINE).lookup(lines, matched_as="is_removed").filter("is_removed")
     totals = F.collect_list("line_no").alias("removed_lines"), F.sum("words").alias("removed_words")
     return materialize(removed.groupBy(_DOCUMENT).agg(*totals))
 
 
+def _boilerplate(lines: DataFrame, limit: int) -> DataFrame:
+    """The lines that more than ``limit`` different texts have, and how many ``documents`` those are.
+
+    A line is spared as the content of near copies if more of its texts edit shared lines than add their own, and all
+    of them together weigh no more than ``limit`` documents. Each of n texts that share most of their words weighs 1/n.
+    """
+    counted = lines
+    for part in ("line", "head", "tail"):
+        counted = _holders(lines, ["host", f"{part}_key"], f"{part}_texts", limit).lookup(counted, sample_from=lines)
+    is_common, versions = F.col("line_texts").isNotNull(), F.greatest("head_texts", "tail_texts")
+
+    def words_if(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("words")).otherwise(0))
+
+    own_words, edited_words = words_if(versions.isNull()), words_if(versions.isNotNull() & ~is_common)
+    copies = F.when(2 * own_words < F.sum("words"), F.min(versions)).otherwise(1)
+    texts = counted.groupBy(_DOCUMENT).agg(
+        F.collect_set(F.when(is_common, F.col("line_key"))).alias("common"),
+        F.call_function("div", F.lit(_WHOLE), copies).alias("weight"),
+        F.signum(edited_words - own_words).alias("edits"),
+    )
+    return (
+        texts.withColumn("line_key", F.explode("common"))
+        .groupBy(_LINE)
+        .agg(F.count("*").alias("documents"), F.sum("weight").alias("weight"), F.sum("edits").alias("edits"))
+        .filter((F.col("edits") <= 0) | (F.col("weight") > limit * _WHOLE))
+    )
+
+
+def _holders(lines: DataFrame, keys: list[str], name: str, above: int = 0) -> Master:
+    """The ``keys`` that more than ``above`` different texts have, with their number as ``name``."""
+    counts = lines.groupBy(keys).agg(F.count_distinct("text_key").alias(name))
+    return Master(materialize(counts.filter(F.col(name) > above)), keys)
+
+
 def _hashed_lines(texts: DataFrame) -> DataFrame:
     line = F.col("line")
     single_spaced = F.trim(F.regexp_replace(line, r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
     spaces = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" ")))
+    end_words = F.least(F.greatest((F.col("words") / 2).cast("int"), F.lit(_MIN_END_WORDS)), F.lit(_MAX_END_WORDS))
+    keys = {
+        "line_key": F.xxhash64(line),
+        "head_key": F.xxhash64(F.call_function("substring_index", line, F.lit(" "), end_words)),
+        "tail_key": F.xxhash64(F.call_function("substring_index", line, F.lit(" "), -end_words)),
+    }
     return (
         texts.select(*_DOCUMENT, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
         .filter(line.rlike(WORD))
         .withColumn("line", F.regexp_replace(F.lower(single_spaced), "[0-9]+", "0"))
-        .select(*_DOCUMENT, "line_no", F.xxhash64(line).alias("line_key"), (spaces + 1).alias("words"))
+        .withColumn("words", spaces + 1)
+        .withColumns(keys)
+        .drop("line")
     )
 
 

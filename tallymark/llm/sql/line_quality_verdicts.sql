@@ -3,15 +3,41 @@ WITH texts AS (
            regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
     FROM documents
 ), lines AS (
-    SELECT doc_id, source, md5(text) AS text_key, line, regexp_extract_all(line, '[^\x20\x09-\x0D]+') AS line_words,
+    SELECT doc_id, source, md5(text) AS text_key, line_no, line,
+           regexp_extract_all(line, '[^\x20\x09-\x0D]+') AS line_words,
            regexp_replace(lower(array_to_string(line_words, ' ')), '[0-9]+', '0', 'g') AS normalised
-    FROM (SELECT doc_id, source, text, unnest(string_split(text, chr(10))) AS line FROM texts)
+    FROM (
+        SELECT doc_id, source, text, unnest(string_split(text, chr(10))) AS line,
+               generate_subscripts(string_split(text, chr(10)), 1) AS line_no
+        FROM texts
+    )
     WHERE len(line_words) > 0
+), line_ends AS (
+    SELECT source, text_key, normalised, string_split(normalised, ' ') AS parts, len(parts) AS n_words,
+           least(greatest(n_words // 2, 4), 8) AS width, parts[1:width] AS head,
+           parts[greatest(n_words - width + 1, 1):n_words] AS tail
+    FROM (SELECT DISTINCT source, text_key, line_no, normalised FROM lines)
+), counted_lines AS (
+    SELECT source, text_key, normalised, n_words,
+           count(DISTINCT text_key) OVER (PARTITION BY source, normalised) AS holders,
+           greatest(count(DISTINCT text_key) OVER (PARTITION BY source, head),
+                    count(DISTINCT text_key) OVER (PARTITION BY source, tail)) AS versions
+    FROM line_ends
+), weighed_texts AS (
+    SELECT source, text_key, coalesce(sum(n_words) FILTER (versions <= 4), 0) AS own_words,
+           coalesce(sum(n_words) FILTER (versions > 4 AND holders <= 4), 0) AS edited_words,
+           CASE WHEN 2 * own_words < sum(n_words) THEN min(versions) FILTER (versions > 4) ELSE 1 END AS copies,
+           list(DISTINCT normalised) FILTER (holders > 4) AS common
+    FROM counted_lines
+    GROUP BY source, text_key
+), boilerplate AS (
+    SELECT source AS host, common_line
+    FROM (SELECT source, own_words, edited_words, copies, unnest(common) AS common_line FROM weighed_texts)
+    GROUP BY source, common_line
+    HAVING sum(sign(edited_words - own_words)) <= 0 OR sum(1073741824 // copies) > 4 * 1073741824::BIGINT
 ), judged_lines AS (
-    SELECT doc_id, line, len(line_words) AS n_words,
-           count(DISTINCT text_key) OVER (PARTITION BY source, normalised)
-               > greatest(4, 0.002 * count(DISTINCT text_key) OVER (PARTITION BY source)) AS is_boilerplate
-    FROM lines
+    SELECT doc_id, line, len(line_words) AS n_words, common_line IS NOT NULL AS is_boilerplate
+    FROM lines LEFT JOIN boilerplate ON source IS NOT DISTINCT FROM host AND normalised = common_line
 ), line_totals AS (
     SELECT doc_id, count(*) - count(DISTINCT line) AS duplicates, count(*) FILTER (is_boilerplate) AS removed_lines,
            sum(n_words) FILTER (is_boilerplate) AS removed_words

@@ -2,10 +2,11 @@
 
 from collections import Counter
 
+from tallymark.catalog import sql_definition
 from tallymark.llm.line_quality import QualityLimits, judge_quality
 from tallymark.llm.queries import line_quality_verdicts
 from tests.llm.corpora import assert_untouched, documents, made_up_text, varied_rows, with_clashes, words
-from tests.support import bag, configured, listed, physical_plan
+from tests.support import assert_equals_sql, bag, configured, listed, physical_plan
 
 HOSTED = "doc_id long, text string, source string"
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
@@ -25,6 +26,12 @@ def numbered(prefix, count):
     return " ".join(f"{prefix}{chr(0x4E00 + number)}" for number in range(count))
 
 
+def near_copies(prefix, count):
+    """A text of six lines, then copies of it that each have another word changed."""
+    text = "\n".join(numbered(prefix + letter, 20) for letter in "abcdef")
+    return [text, *(text.replace(words(text)[n * 7 % 120], f"edit{chr(0x4E00 + n)}") for n in range(1, count))]
+
+
 def test_measures_equal_a_plain_count(spark):
     eight, fifteen = numbered("e", 8), numbered("f", 15)
     rows = [
@@ -59,6 +66,30 @@ def test_lines_that_many_documents_of_one_host_share_are_removed(spark, either_r
     assert bag(judged) == bag(expected)
 
 
+def test_a_group_gets_the_same_verdict_in_a_small_and_a_large_host(spark):
+    template, copies = [f"{numbered('t', 200)}\n{numbered(letter, 10)}" for letter in "uvwxy"], near_copies("c", 6)
+    rows = [(n, text, host) for host in ("small", "large") for n, text in enumerate(template + copies)]
+    rows += [(n, made_up_text(25, n), "large") for n in range(100, 4100)]
+    judged = judge_quality(documents(spark, rows, HOSTED)).filter("doc_id < 100")
+    expected = [(n, 1, False) for n in range(5)] + [(n, 0, True) for n in range(5, 11)]
+    assert bag(judged.select("doc_id", "n_lines_removed", "kept")) == bag(expected * 2)
+
+
+def test_near_copies_count_as_one_document(spark, either_route, tmp_path):
+    footer = "\nSubscribe today"
+    cases = [(text, text, "one group") for text in near_copies("g", 300)]
+    cases += [(text + footer, text + footer, "three groups") for name in "ghi" for text in near_copies(name, 8)]
+    cases += [(text + footer, text, "five groups") for name in "ghijk" for text in near_copies(name, 8)]
+    cases += [(text + footer, text, None) for text in near_copies("g", 30) + [numbered(name, 30) for name in "wxyz"]]
+    docs = documents(spark, [(n, text, host) for n, (text, _, host) in enumerate(cases)], HOSTED)
+    expected = [(n, cleaned, True) for n, (_, cleaned, _) in enumerate(cases)]
+    assert bag(judge_quality(docs).select("doc_id", "text", "kept")) == bag(expected)
+
+    docs.coalesce(1).write.parquet(str(tmp_path / "documents.parquet"))
+    definition = sql_definition(line_quality_verdicts, shared_rules=False)
+    assert_equals_sql(line_quality_verdicts(spark, str(tmp_path)), str(tmp_path), definition)
+
+
 def test_a_line_must_also_exceed_its_share_of_the_host(spark):
     rows = [(n, f"{made_up_text(30, n)}\n{'often' if n < 6 else 'seldom' if n < 11 else ''}", "a") for n in range(20)]
     judged = judge_quality(documents(spark, rows, HOSTED), limits=QualityLimits(line_share=0.25))
