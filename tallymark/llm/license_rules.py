@@ -4,13 +4,21 @@ Patterns are Java regular expressions on normalised sentences: lower case, "lice
 in place of all punctuation but the dot in a version.
 """
 
-# A sentence without any of these says nothing about licences.
+# A normalised sentence with one of these is a legal one, even if no pattern below knows it.
 LEGAL_TERMS = (
-    "licens", "licenc", "copyright", "©", "rights reserved", "permission", "redistribut", "warrant", "liab", "endorse",
-    "advertising materials", "public domain", "creative commons", "cc by", "cc-by", "cc0", "gpl",
+    "licens", "copyright", "rights reserved", "permission", "redistribut", "warrant", "liab", "endorse",
+    "advertising materials", "public domain", "creative commons", "cc by", "cc0", "gpl",
     "released under", "distributed under", "available under", "published under",
 )
 
+# Only text with one of these is normalised, so whatever LEGAL_TERMS, CLAUSES or GRANT match must hold one. Each lies
+# within a single word, where no line break or punctuation can split it.
+CUES = (
+    "licens", "licenc", "copyright", "©", "reserved", "permission", "distribut", "warrant", "liab", "endorse",
+    "advertising", "domain", "commons", "cc", "gpl", "gnu", "unencumbered", "provided", "shall",
+    "under", "terms", "governed", "covered",
+)
+
 # A sentence that says this grants nothing, whatever licence it names.
 DENIAL = (
     r"\b(?:not|never|no longer|isn t|wasn t) (?:be |been )?"

@@ -1,6 +1,6 @@
 """Recognising licences by their sentences, with DataFrame functions only and without a shuffle.
 
-A text is cut into sentences. Those with a legal term are normalised and mapped to the identifiers of known licence
+A text is cut into sentences. Those that may be legal are normalised and mapped to the identifiers of known licence
 sentences, and ordered rules then turn sequences of identifiers into licences (German, Manabe and Inoue, "A
 sentence-matching method for automatic license identification of source code files", 2010).
 """
@@ -31,12 +31,12 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     ``none``, as for a null or empty text. Every row is judged on its own, so repeats and ids do not matter.
     """
     lowered = F.col("lowered")
-    legal = F.filter(F.split(lowered, _SENTENCE_END), _has_legal_term)
+    legal = F.filter(F.split(lowered, _SENTENCE_END), _has_cue)
     identifiers = F.flatten(F.transform(F.transform(legal, _normalised), _identifiers))
     sentences, declared = F.col("sentences"), F.col("declared")
     rows = (
         boxed(docs, lowered=F.lower(whole_text()))
-        .withColumn("sentences", F.when(_has_legal_term(lowered), identifiers).otherwise(F.array()))
+        .withColumn("sentences", F.when(_has_cue(lowered), identifiers).otherwise(F.array()))
         .withColumn("declared", F.when(F.size(sentences) > 0, _with_rules_applied(sentences)).otherwise(""))
     )
     strictest = F.array_max(F.regexp_extract_all(declared, F.lit(r"<(\d+)="))).cast("int")
@@ -49,8 +49,12 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     return unboxed(rows, results)
 
 
-def _has_legal_term(lowered: Column) -> Column:
-    return reduce(or_, map(lowered.contains, known.LEGAL_TERMS))
+def _has_cue(lowered: Column) -> Column:
+    return reduce(or_, map(lowered.contains, known.CUES))
+
+
+def _has_legal_term(sentence: Column) -> Column:
+    return reduce(or_, map(sentence.contains, known.LEGAL_TERMS))
 
 
 def _normalised(sentence: Column) -> Column:
@@ -60,12 +64,17 @@ def _normalised(sentence: Column) -> Column:
 
 
 def _identifiers(sentence: Column) -> Column:
-    """The identifiers of a normalised sentence: usually one, but it may name two licences or join two clauses."""
+    """The identifiers of a normalised sentence: usually one, but it may name two licences or join two clauses.
+
+    A sentence that is not known and has no legal term has none.
+    """
     says = sentence.rlike
     names = [F.when(says(pattern), _versioned(sentence, name, pattern)) for name, pattern in known.NAMES.items()]
     clauses = [F.when(says(pattern), name) for name, pattern in known.CLAUSES.items()]
     found = F.concat_ws(" ", F.when(says(known.GRANT), F.array(*names)), *clauses)
-    return F.split(F.when(says(known.DENIAL), "denial").otherwise(F.regexp_replace(found, "^$", UNKNOWN)), " ")
+    legal = F.regexp_replace(found, F.lit("^$"), F.when(_has_legal_term(sentence), UNKNOWN).otherwise(""))
+    unless_denied = F.regexp_replace(legal, F.lit(".+"), F.when(says(known.DENIAL), "denial").otherwise("$0"))
+    return F.array_remove(F.split(unless_denied, " "), "")
 
 
 def _versioned(sentence: Column, name: str, pattern: str) -> Column:

@@ -2,6 +2,7 @@
 
 import pytest
 
+from tallymark.llm import license_rules as known
 from tallymark.llm.licenses import scan_licenses
 from tests.llm.corpora import assert_untouched, documents, made_up_text, with_clashes
 from tests.support import listed, physical_plan, table
@@ -41,6 +42,14 @@ CASES = [
     ("© 2024 Example. All rights reserved.", ["All-Rights-Reserved"], "proprietary"),
     ("Licensed under CC BY 4.0. Photos: all rights reserved.", ["CC-BY-4.0", "All-Rights-Reserved"], "proprietary"),
     (f"{made_up_text(80_000, 1)}\nLicensed under the Apache License, Version 2.0.", ["Apache-2.0"], "permissive"),
+    ("Copyright 2020 Acme. All rights\nreserved.", ["All-Rights-Reserved"], "proprietary"),
+    ("This code is placed in the public\ndomain.", ["Public-Domain"], "public_domain"),
+    ("# Offered\r\n# under Creative\r\n# Commons  Attribution 4.0", ["CC-BY-4.0"], "permissive"),
+    ("Provided under Apache 2.0.", ["Apache-2.0"], "permissive"),
+    ("Subject to the terms of MPL 2.0.", ["MPL-2.0"], "copyleft"),
+    ("Use is governed by BSD. The rest is covered by ISC.", ["BSD", "ISC"], "permissive"),
+    ("This code is not covered by Apache 2.0.", [], "unknown"),
+    ("The seats reserved under the roof are not covered by the ticket.", [], "none"),
     ("This code is not licensed under the MIT License.", [], "unknown"),
     ("She wrote an essay on the GNU General Public License.", [], "unknown"),
     ("Er kam mit dem Apache-Hubschrauber.", [], "none"),
@@ -64,6 +73,22 @@ def test_sentences_are_listed_in_order(scanned):
     assert scanned[0]["license_sentences"] == ["copyright", "rights_reserved", "bsd_grant", "bsd_source", "bsd_binary"]
 
 
+def test_every_clause_and_legal_term_is_found_with_a_line_break_after_each_word(spark):
+    wordings = known.CLAUSES | {
+        "copyright": "copyright 2020",
+        "rights_reserved": "all rights reserved",
+        "isc_grant": "permission to use copy modify and distribute this software for any purpose with or without",
+        "gnu_details": "see the gnu general public license for more details",
+        "public_domain": "is in the public domain",
+        "as_is": "provided as is",
+        "no_liability": "in no event shall",
+    }
+    cases = [*wordings.items(), ("as_is", "distributed as is"), *(("unknown", term) for term in known.LEGAL_TERMS)]
+    docs = documents(spark, [(number, text.replace(" ", "\n * ")) for number, (_, text) in enumerate(cases)])
+    found = sorted(listed(scan_licenses(docs).select("doc_id", "license_sentences")))
+    assert found == [(number, [name]) for number, (name, _) in enumerate(cases)]
+
+
 def test_repeated_rows_and_other_columns_pass_through_without_python_or_a_shuffle(spark):
     docs = table(spark, [(None, "All rights reserved.")] * 2, "doc_id long, text string")
     found = scan_licenses(with_clashes(docs, "sentences", "lowered", "licenses"))
