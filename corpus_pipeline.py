@@ -16,7 +16,7 @@ from tallymark import build_session, write_parquet
 from tallymark.llm.documents import WORD, boxed, unboxed
 from tallymark.llm.jaccard_join import JaccardJoin
 from tallymark.llm.line_quality import judge_quality
-from tallymark.llm.queries import packing_layout, read_table
+from tallymark.llm.queries import packed_pieces, read_table
 from tallymark.llm.substring_dedup import remove_repeated_passages
 from tallymark.runtime.scratch import scratch_scope
 from tallymark.sources.tables import output_folder
@@ -49,11 +49,11 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and give each piece its place in a sequence of 4,096 tokens.
+    """Tokenize the documents, and return each piece with its token ``ids`` and its place in a sequence of 4,096.
 
     A null or empty text is one piece of one token. Repeated rows and null ids get places like any other.
     """
-    return packing_layout(docs)
+    return packed_pieces(docs)
 
 
 STAGES = [

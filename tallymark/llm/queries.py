@@ -62,9 +62,19 @@ def unigram_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str
 
 def packing_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of ``docs`` lies in sequences of 4,096 tokens, with a checksum in place of its ids."""
+    return place_pieces(_checksummed_pieces(docs, tokenizer_dir).drop("ids"))
+
+
+def packed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The ``packing_layout`` of ``docs`` with the token ``ids`` of every piece, as ``assemble_sequences`` takes it."""
+    # Placing stores its rows twice, so the ids wait aside. They rejoin by a number, as ``doc_id`` may repeat.
+    pieces = materialize(_checksummed_pieces(docs, tokenizer_dir).withColumn("row", F.monotonically_increasing_id()))
+    return place_pieces(pieces.drop("ids")).join(pieces.select("row", "ids").hint("merge"), "row").drop("row")
+
+
+def _checksummed_pieces(docs: DataFrame, tokenizer_dir: str | None) -> DataFrame:
     tokenizer = Tokenizer.from_file(tokenizer_file("word_bpe_49k.json", tokenizer_dir))
-    pieces = cut_pieces(docs, tokenizer, END_OF_DOCUMENT)
-    return place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return cut_pieces(docs, tokenizer, END_OF_DOCUMENT).withColumn("ids_crc32", F.crc32("ids"))
 
 
 def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -1,8 +1,12 @@
 """Each stage's decisions reach the next one."""
 
+import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
+from tallymark.llm.packing import CAPACITY, assemble_sequences
+from tallymark.llm.queries import END_OF_DOCUMENT, tokenizer_file
 from tests.llm.corpora import ODD_ROWS, assert_untouched, documents, made_up_text, with_clashes
 from tests.support import bag, listed, physical_plan
 
@@ -47,6 +51,20 @@ def test_each_later_stage_takes_odd_rows_on_its_own(spark, tmp_path):
     assert bag(corpus_pipeline.pack_sequences(spark, docs, "").select("doc_id")) == bag(row[:1] for row in ODD_ROWS)
 
 
+def test_the_packed_sequences_hold_every_token(spark):
+    rows = [(1, made_up_text(3_000, 1)), (2, "twice"), (2, "twice"), (2, "other text"), (None, "no id"), (3, None)]
+    tokenizer, expected = Tokenizer.from_file(tokenizer_file("word_bpe_49k.json")), []
+    for doc_id, text in rows:
+        ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, END_OF_DOCUMENT], "<u4")
+        expected += [(doc_id, start, ids[start : start + CAPACITY].tobytes()) for start in range(0, len(ids), CAPACITY)]
+    packed = corpus_pipeline.pack_sequences(spark, documents(spark, rows), "")
+    assert bag(packed.select("doc_id", "start", "ids")) == bag(expected)
+
+    sequences = dict(listed(assemble_sequences(packed).select("sequence_id", "ids")))
+    for sequence_id, offset, ids in listed(packed.select("sequence_id", "offset", "ids")):
+        assert sequences[sequence_id][4 * offset :].startswith(ids)
+
+
 def test_an_empty_corpus(spark, tmp_path):
     assert listed(corpus_pipeline.run(spark, stored(spark, [], tmp_path))) == []
 
