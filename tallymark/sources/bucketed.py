@@ -14,17 +14,30 @@ from pyspark.sql.types import StructType
 from tallymark.runtime.files import StoragePath
 from tallymark.runtime.scratch import scratch_folder
 from tallymark.runtime.session import lasting_partitions
+from tallymark.runtime.settings import unless_configured
 
+# A task sorts so many rows without spilling them.
+ROWS_PER_BUCKET = 1_000_000
 
-def bucket_count(spark: SparkSession) -> int:
-    """The number of buckets for a new table, within what Spark allows."""
-    return min(lasting_partitions(spark), int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+# Left alone, Spark reads a bucketed folder by files unless a join needs its buckets, and a rewrite would split them.
+_READ_WHOLE_BUCKETS = {"spark.sql.sources.bucketing.autoBucketedScan.enabled": "false"}
+
+
+def bucket_count(spark: SparkSession, rows: int = 0) -> int:
+    """The number of buckets for so many ``rows``, within what Spark allows. It grows by doubling, and so seldom."""
+    buckets = lasting_partitions(spark)
+    while buckets * ROWS_PER_BUCKET < rows:
+        buckets *= 2
+    return min(buckets, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
 
 
 def write_bucketed(rows: DataFrame, path: str, key: str, buckets: int, sort_by: Sequence[str]) -> None:
-    """Write one file per bucket of the column ``key``, sorted so that filters on ``sort_by`` can skip data."""
-    writer = rows.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(*sort_by)
-    with _catalog_name(rows.sparkSession) as name:
+    """Write the buckets of the column ``key`` without a shuffle, sorted so that filters on ``sort_by`` can skip data.
+
+    Each task writes a file for every bucket that it has rows of, so ``rows`` should be partitioned by bucket already.
+    """
+    writer = rows.write.bucketBy(buckets, key).sortBy(*sort_by)
+    with _catalog_name(rows.sparkSession) as name, unless_configured(rows.sparkSession, _READ_WHOLE_BUCKETS):
         writer.saveAsTable(name, format="parquet", mode="overwrite", path=_absolute(rows.sparkSession, path))
 
 

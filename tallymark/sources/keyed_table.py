@@ -9,7 +9,7 @@ proportion to what has changed. Large parts are bucketed by a hash of the key an
 of them, and neither lookups nor reads shuffle the oldest one, the base.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
 from typing import NamedTuple
 
@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from tallymark.functions.columns import column, columns
+from tallymark.operators.duplicates import KeepRule, keep_valid
 from tallymark.operators.ranking import top_rows_per_group
+from tallymark.operators.skew import route_by_weight
 from tallymark.runtime.files import StoragePath
 from tallymark.sources.bucketed import bucket_count, read_bucketed, write_bucketed
 from tallymark.sources.commit_log import Commit, CommitLog
@@ -36,6 +38,9 @@ _MAX_LISTED_KEYS = 200
 _KEY_HASH = "_key_hash"
 _COMMIT = "_commit"
 
+# Sets columns other than the keys, drops none and leaves every row in its task, as a lookup in a broadcast master does.
+RowChange = Callable[[DataFrame], DataFrame]
+
 
 class _Part(NamedTuple):
     """A folder with at most one row per key, in so many ``buckets`` or none."""
@@ -67,7 +72,7 @@ class KeyedTable:
         self._log = CommitLog(spark, path)
         self._max_change_sets = max_change_sets
         self._large_change_bytes = large_change_bytes
-        self._key_hash = F.xxhash64(*columns(keys)).alias(_KEY_HASH)
+        self._key_hash = F.xxhash64(*(column(key).cast(schema[key].dataType) for key in keys))
         self._in_files = StructType([*schema, StructField(_KEY_HASH, LongType()), StructField(_COMMIT, IntegerType())])
 
     def has(self, label: str) -> bool:
@@ -85,16 +90,42 @@ class KeyedTable:
     def replace(self, label: str, rows: DataFrame) -> None:
         """Make ``rows``, one per key, the whole table."""
         if not self.has(label):
-            self._commit(label, [], rows, is_bucketed=True)
+            buckets = bucket_count(self._spark)
+            self._commit(label, [], self._spread(rows, buckets), buckets)
+
+    def load(self, label: str, records: DataFrame, rule: KeepRule, complete: RowChange) -> None:
+        """Make the valid ``records`` the whole table, under a ``rule`` that has the table's keys.
+
+        One shuffle serves both the rule and the buckets, and the columns that ``complete`` adds stay out of it.
+        """
+        if self.has(label):
+            return
+        buckets = bucket_count(self._spark, records.count())
+        thinned = route_by_weight(records, self.keys, lambda light: light, lambda heavy: keep_valid(heavy, rule))
+        valid = keep_valid(self._spread(thinned, buckets), rule.within(_KEY_HASH))
+        self._commit(label, [], complete(valid), buckets)
+
+    def is_worth_rewriting(self, changed_rows: int) -> bool:
+        """Whether so many changes are enough to be merged with the base, which ``rewrite`` does for less."""
+        return changed_rows > _CAUGHT_UP_SHARE * self._scan(self._parts()).count()
+
+    def rewrite(self, label: str, change: RowChange) -> None:
+        """Pass the whole table through ``change``, bucket by bucket."""
+        if not self.has(label):
+            parts = self._parts()
+            buckets = self._buckets_for(parts)
+            self._commit(label, [], change(self._merged(parts, buckets)), buckets)
 
     def upsert(self, label: str, rows: DataFrame) -> None:
         """Insert ``rows``, one per key, each in place of the stored row with its key."""
         if self.has(label):
             return
-        parts = self._commit(label, self._parts(), rows, is_bucketed=False)
+        parts = self._commit(label, self._parts(), rows, buckets=0)
         if (first := self._first_to_merge(parts)) is not None:
             is_large = sum(part.size for part in parts[first:]) >= self._large_change_bytes
-            self._commit(None, parts[:first], self._merged(parts[first:]), is_bucketed=is_large or first == 0)
+            buckets = bucket_count(self._spark) if is_large or first == 0 else 0
+            merged = self._merged(parts[first:])
+            self._commit(None, parts[:first], self._spread(merged, buckets) if buckets else merged, buckets)
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not change the result."""
@@ -109,7 +140,8 @@ class KeyedTable:
         stored = self._scan(parts)
         if sum(part.size for part in parts) >= _WORTH_NARROWING_BYTES:
             stored = stored.filter(self._narrowed_to(wanted))
-        return self._newest(stored.join(wanted.select(self._key_hash).distinct(), _KEY_HASH, "left_semi"), len(parts))
+        hashes = wanted.select(self._key_hash.alias(_KEY_HASH)).distinct()
+        return self._newest(stored.join(hashes, _KEY_HASH, "left_semi"), len(parts))
 
     def written_by(self, label: str) -> DataFrame:
         """The rows of the write with this label. Only those of the newest write outlast a retention policy."""
@@ -128,12 +160,21 @@ class KeyedTable:
     def _parts(self) -> list[_Part]:
         return [_Part(*part) for part in self._log.state([])]
 
-    def _commit(self, label: str | None, kept: list[_Part], rows: DataFrame, is_bucketed: bool) -> list[_Part]:
-        """Make the ``kept`` parts and a new one of ``rows`` the table."""
-        number, buckets = self._log.next_number(), bucket_count(self._spark) if is_bucketed else 0
+    def _buckets_for(self, parts: list[_Part]) -> int:
+        """The buckets of the oldest of the ``parts``, or more if together they have outgrown them."""
+        return max(bucket_count(self._spark, self._scan(parts).count()), parts[0].buckets if parts else 0)
+
+    def _spread(self, rows: DataFrame, buckets: int) -> DataFrame:
+        """``rows`` with one task per bucket. Their key's hash, which does not compress, is added after the shuffle."""
+        return rows.drop(_KEY_HASH).repartition(buckets, self._key_hash).select(self._key_hash.alias(_KEY_HASH), "*")
+
+    def _commit(self, label: str | None, kept: list[_Part], rows: DataFrame, buckets: int) -> list[_Part]:
+        """Make the ``kept`` parts and a new one of ``rows`` the table. Given ``buckets``, the rows come spread."""
+        number = self._log.next_number()
         name = f"{number:06d}.{label or 'merged'}"
         folder = f"{self._path}/{name}"
-        rows = self._conformed(rows, self.schema.names).select("*", self._key_hash, F.lit(number).alias(_COMMIT))
+        hashed = rows if buckets else rows.withColumn(_KEY_HASH, self._key_hash)
+        rows = self._conformed(hashed.withColumn(_COMMIT, F.lit(number)), self._in_files.names)
         if buckets:
             write_bucketed(rows, folder, _KEY_HASH, buckets, sort_by=self.keys)
         else:
@@ -153,15 +194,18 @@ class KeyedTable:
             return max(len(parts) - 2, 0)
         return len(parts) - 1 if parts[-1].size >= self._large_change_bytes else None
 
-    def _merged(self, parts: list[_Part]) -> DataFrame:
-        if len(parts) < 2 or not parts[0].buckets:
-            return self._newest(self._scan(parts), len(parts))
+    def _merged(self, parts: list[_Part], buckets: int = 0) -> DataFrame:
+        """The current rows of ``parts``, in so many ``buckets`` if given. A base that has as many stays in place."""
+        if not parts or not parts[0].buckets or buckets not in (0, parts[0].buckets):
+            return self._newest(self._scan(parts), len(parts), buckets)
+        if len(parts) == 1:
+            return self._scan(parts).select(self._columns(buckets))
         changes, key, changed_key = self._scan(parts[1:]), F.struct(*columns(self.keys)), F.col("_changed_key")
         changed = changes.select(F.col(_KEY_HASH).alias("_changed_hash"), key.alias("_changed_key"))
         # Tested for equality, the key would become part of the join's partitioning and the buckets would not serve.
         is_changed = (F.col(_KEY_HASH) == F.col("_changed_hash")) & key.between(changed_key, changed_key)
-        unchanged = self._scan(parts[:1]).join(changed, is_changed, "left_anti").select(columns(self.schema.names))
-        return unchanged.union(self._newest(changes, len(parts) - 1))
+        unchanged = self._scan(parts[:1]).join(changed, is_changed, "left_anti").select(self._columns(buckets))
+        return unchanged.union(self._newest(changes, len(parts) - 1, buckets))
 
     def _narrowed_to(self, wanted: DataFrame) -> Column:
         """A condition that all ``wanted`` keys meet. Their values pass as text, and so meet no time zone."""
@@ -183,10 +227,17 @@ class KeyedTable:
         return reduce(DataFrame.union, scans) if scans else no_rows(self._spark, self._in_files)
 
     def _conformed(self, rows: DataFrame, names: Sequence[str]) -> DataFrame:
-        return rows.select(*(column(name).cast(self.schema[name].dataType) for name in names))
+        return rows.select(*(column(name).cast(self._in_files[name].dataType) for name in names))
 
-    def _newest(self, stored: DataFrame, writes: int) -> DataFrame:
+    def _newest(self, stored: DataFrame, writes: int, buckets: int = 0) -> DataFrame:
         """The last row per key among the ``stored`` rows of so many ``writes``; a single one has no others."""
+        keys = self.keys
+        if buckets:
+            stored, keys = self._spread(stored, buckets), (*keys, _KEY_HASH)
         if writes > 1:
-            stored = top_rows_per_group(stored, self.keys, [F.desc(_COMMIT)], 1, "_age")
-        return stored.select(columns(self.schema.names))
+            stored = top_rows_per_group(stored, keys, [F.desc(_COMMIT)], 1, "_age")
+        return stored.select(self._columns(buckets))
+
+    def _columns(self, buckets: int) -> list[Column]:
+        """The table's columns. Rows in ``buckets`` keep their hash, by which Spark knows where they lie."""
+        return columns([*self.schema.names, _KEY_HASH] if buckets else self.schema.names)

@@ -1,6 +1,7 @@
 """Helpers for comparing results and looking into plans."""
 
 import math
+import re
 from collections import Counter
 from contextlib import contextmanager
 from datetime import datetime, timedelta
@@ -135,6 +136,12 @@ def executed_plans(spark):
     plans.extend(description.split("== Initial Plan ==")[0] for description in described)
 
 
+def shuffles_for(plans, folder):
+    """For each shuffle in the one of ``plans`` that wrote ``folder``, the first column that it goes by."""
+    (plan,) = (plan for plan in plans if re.search(rf"InsertIntoHadoopFsRelationCommand [^,]*{folder},", plan))
+    return re.findall(r"(?<!Reused)Exchange hashpartitioning\([^#]*?(\w+)#", plan)
+
+
 def data_files(folder):
     """The Parquet files below a folder, with their times of change."""
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("part-*.parquet")}

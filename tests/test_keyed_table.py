@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallymark import ConfigError
+from tallymark.operators.duplicates import KeepRule
+from tallymark.sources import bucketed
 from tallymark.sources.keyed_table import KeyedTable
 from tests.support import Stop, bag, configured, data_files, physical_plan, stopping_before, table
 
@@ -44,6 +46,25 @@ def test_keys_with_the_same_hash_do_not_replace_each_other(spark, stored, either
     assert bag(stored.rows_for(wanted)) == bag([(None, None, 1), (2, 2, 0)])
 
 
+def test_a_load_keeps_the_valid_records_in_as_many_buckets_as_they_need(spark, stored, either_route, monkeypatch):
+    monkeypatch.setattr(bucketed, "ROWS_PER_BUCKET", 50)
+    valid = [(None, 1, 0), (1, None, 0), *((a, 0, 0) for a in range(200))]
+    records = table(spark, [*((None, 1, value) for value in range(20)), (5, 0, None), *valid], SCHEMA)
+    stored.load("first", records, KeepRule(("a", "b")), lambda rows: rows)
+    assert bag(stored.read()) == bag(valid)
+    assert len(stored.read().inputFiles()) == 8
+
+
+def test_a_rewrite_takes_in_the_changes_before_it(spark, stored, either_route):
+    stored.replace("first", table(spark, [(None, 1, 0), (1, None, 0), (2, 2, 0)], SCHEMA))
+    stored.upsert("second", table(spark, [(None, 1, 1), (3, 3, 1)], SCHEMA))
+    stored.upsert("third", table(spark, [(3, 3, 2)], SCHEMA))
+    for _ in range(2):
+        stored.rewrite("raised", lambda rows: rows.withColumn("value", F.col("value") + 10))
+    stored.upsert("fourth", table(spark, [(2, 2, 4)], SCHEMA))
+    assert bag(stored.read()) == bag([(None, 1, 11), (1, None, 10), (2, 2, 4), (3, 3, 12)])
+
+
 def test_a_label_is_applied_once(spark, stored, tmp_path):
     stored.upsert("load", table(spark, [(1, 1, 1)], SCHEMA))
     files = data_files(tmp_path)

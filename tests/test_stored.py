@@ -13,7 +13,7 @@ from tallymark.jobs.master_updates import location_master_upsert, ods_master_ref
 from tallymark.plans import stored
 from tallymark.plans.stored import LiveReport, StoredLocations, StoredOds
 from tests.odd_tables import write_rows, write_tables
-from tests.support import Stop, at, bag, data_files, listed, query, stopping_before
+from tests.support import Stop, at, bag, data_files, executed_plans, listed, query, shuffles_for, stopping_before
 
 LOCATIONS = [(1, "Quay"), (2, "Dock")]
 DETECTIONS = [(1, 1, 10, "car", at(50)), (1, 1, 11, "bus", at(50)), (3, 1, 12, "van", at(50))]
@@ -121,6 +121,23 @@ def test_a_refresh_changes_only_names_and_a_second_one_nothing(spark, data_dir,
     assert bag(StoredOds(spark, output).read()) == renamed
 
 
+def test_renaming_much_of_the_table_rewrites_it_without_moving_a_row(spark, data_dir, output):
+    with executed_plans(spark) as plans:
+        ods_master_refresh(spark, data_dir, output)
+    (part,) = {path.split("/")[-2] for path in StoredOds(spark, output).read().inputFiles()}
+    assert shuffles_for(plans, part) == ["geographical_location_oid"]
+    assert shuffles_for(plans, "000000.initial") == ["detection_oid", "geographical_location_oid"]
+
+
+def test_renaming_a_few_rows_leaves_the_base_alone(spark, data_dir, output, tmp_path, either_route):
+    others = [(2, 1, number, "car", at(50)) for number in range(20, 40)]
+    write_rows(tmp_path / "data" / "detections.parquet", "detections", DETECTIONS + others)
+    assert ods_master_refresh(spark, data_dir, output).count() == 3
+    ods = StoredOds(spark, output)
+    assert ods.table.superseded_folders() == []
+    assert bag(ods.read().groupBy("geographical_location").count()) == bag([("Harbour", 2), ("Yard", 1), ("Dock", 20)])
+
+
 def test_merges_renames_and_counts_can_share_one_folder(spark, data_dir, output, tmp_path):
     feed = tmp_path / "data" / "detection_feed.parquet"
     write_rows(feed, "detection_feed", FEED[:3])
