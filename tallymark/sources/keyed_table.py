@@ -6,7 +6,7 @@ may be any number of readers but only one writer at a time.
 
 A part is merged with the newer ones only when these have reached a quarter of its size, so what is rewritten stays in
 proportion to what has changed. Large parts are bucketed by a hash of the key and sorted by the key: lookups skip most
-of them, and neither lookups nor reads shuffle the oldest one, the base.
+of them, and lookups, reads and merges leave the oldest one, the base, unshuffled until it outgrows its buckets.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -113,7 +113,7 @@ class KeyedTable:
         """Pass the whole table through ``change``, bucket by bucket."""
         if not self.has(label):
             parts = self._parts()
-            buckets = self._buckets_for(parts)
+            buckets = self._buckets_for(parts, 0)
             self._commit(label, [], change(self._merged(parts, buckets)), buckets)
 
     def upsert(self, label: str, rows: DataFrame) -> None:
@@ -123,9 +123,8 @@ class KeyedTable:
         parts = self._commit(label, self._parts(), rows, buckets=0)
         if (first := self._first_to_merge(parts)) is not None:
             is_large = sum(part.size for part in parts[first:]) >= self._large_change_bytes
-            buckets = bucket_count(self._spark) if is_large or first == 0 else 0
-            merged = self._merged(parts[first:])
-            self._commit(None, parts[:first], self._spread(merged, buckets) if buckets else merged, buckets)
+            buckets = self._buckets_for(parts, first) if is_large or first == 0 else 0
+            self._commit(None, parts[:first], self._merged(parts[first:], buckets), buckets)
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not change the result."""
@@ -160,9 +159,10 @@ class KeyedTable:
     def _parts(self) -> list[_Part]:
         return [_Part(*part) for part in self._log.state([])]
 
-    def _buckets_for(self, parts: list[_Part]) -> int:
-        """The buckets of the oldest of the ``parts``, or more if together they have outgrown them."""
-        return max(bucket_count(self._spark, self._scan(parts).count()), parts[0].buckets if parts else 0)
+    def _buckets_for(self, parts: list[_Part], first: int) -> int:
+        """The buckets for merging the ``parts`` from ``first`` on: those of the base, or more for a grown new base."""
+        present = parts[0].buckets if parts else 0
+        return present if present and first else max(present, bucket_count(self._spark, self._scan(parts).count()))
 
     def _spread(self, rows: DataFrame, buckets: int) -> DataFrame:
         """``rows`` with one task per bucket. Their key's hash, which does not compress, is added after the shuffle."""

@@ -136,10 +136,15 @@ def executed_plans(spark):
     plans.extend(description.split("== Initial Plan ==")[0] for description in described)
 
 
-def shuffles_for(plans, folder):
-    """For each shuffle in the one of ``plans`` that wrote ``folder``, the first column that it goes by."""
+def plan_writing(plans, folder):
+    """The one of ``plans`` that wrote a path ending in ``folder``."""
     (plan,) = (plan for plan in plans if re.search(rf"InsertIntoHadoopFsRelationCommand [^,]*{folder},", plan))
-    return re.findall(r"(?<!Reused)Exchange hashpartitioning\([^#]*?(\w+)#", plan)
+    return plan
+
+
+def shuffles_for(plans, folder):
+    """For each shuffle on the way into ``folder``, the first column that it goes by."""
+    return re.findall(r"Exchange hashpartitioning\([^#]*?(\w+)#", plan_writing(plans, folder))
 
 
 def data_files(folder):

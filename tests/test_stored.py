@@ -13,7 +13,18 @@ from tallymark.jobs.master_updates import location_master_upsert, ods_master_ref
 from tallymark.plans import stored
 from tallymark.plans.stored import LiveReport, StoredLocations, StoredOds
 from tests.odd_tables import write_rows, write_tables
-from tests.support import Stop, at, bag, data_files, executed_plans, listed, query, shuffles_for, stopping_before
+from tests.support import (
+    Stop,
+    at,
+    bag,
+    data_files,
+    executed_plans,
+    listed,
+    plan_writing,
+    query,
+    shuffles_for,
+    stopping_before,
+)
 
 LOCATIONS = [(1, "Quay"), (2, "Dock")]
 DETECTIONS = [(1, 1, 10, "car", at(50)), (1, 1, 11, "bus", at(50)), (3, 1, 12, "van", at(50))]
@@ -88,6 +99,15 @@ def test_a_replay_changes_no_count_but_makes_up_for_a_missed_report(spark, data_
     assert listed(LiveReport(spark, output).read()) == FINAL_REPORT
 
 
+def test_folding_a_batch_into_the_counts_shuffles_only_that_batch(spark, data_dir, output, retention, at_scale):
+    with executed_plans(spark) as plans:
+        assert bag(report_counts_refresh(spark, data_dir, output)) == bag(COUNT_CHANGES)
+    assert listed(LiveReport(spark, output).read()) == FINAL_REPORT
+    for folder in ("ods/000002.merged", "counts/000002.merged", "counts/000004.merged"):
+        above_the_base, _ = plan_writing(plans, folder).split("Bucketed: true")
+        assert "Exchange" not in above_the_base
+
+
 def test_screening_exports_what_needs_a_look(spark, data_dir, output):
     statuses = dict(listed(feed_duplicate_screening(spark, data_dir, output).select("delivery_id", "status")))
     assert statuses == {1: "identical", 2: "supersedes", 3: "new", 4: "supersedes", 5: "new", 6: "conflicting"}
