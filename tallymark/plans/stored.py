@@ -161,6 +161,8 @@ class StoredOds:
         is_taken = holder.isNull() | rule.beats(record, holder["record"])
         return (
             stored.unionByName(arrivals, allowMissingColumns=True)
+            # The window's own shuffle would carry ``entry`` too, and so every value twice.
+            .repartition(DETECTION_ID)
             .withColumn("_holder", rule.best(entry).over(before))
             .filter(F.col(BATCH_NO).isNotNull())
             .select(*arrivals.columns, is_taken.alias(_IS_TAKEN), F.when(is_taken, holder["pair"]).alias(_REPLACED))

@@ -79,6 +79,13 @@ def test_a_stopped_merge_shows_whole_batches_and_resumes_without_the_history(spa
     assert data_files(output) == files
 
 
+def test_a_merge_shuffles_the_values_of_a_delivery_without_a_copy_for_comparing(spark, data_dir, output):
+    with executed_plans(spark) as plans:
+        assert bag(ods_feed_merge(spark, data_dir, output)) == bag(FINAL_ODS)
+    compared, shuffled = plan_writing(plans, "/rows").split("Exchange", 1)
+    assert "struct(record" in compared and "struct(record" not in shuffled
+
+
 def test_counts_are_taken_back_also_after_a_stop_between_table_and_counts(spark, data_dir, output):
     with stopping_before("counts/_commits/000002"), pytest.raises(Stop):
         report_counts_refresh(spark, data_dir, output)
