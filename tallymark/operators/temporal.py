@@ -1,6 +1,8 @@
 """Operators on rows that follow each other in time."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -13,6 +15,9 @@ from tallymark.operators.skew import route_by_weight
 
 VALID_FROM = "valid_from"
 
+# Two periods of each block are shuffled twice.
+_PERIODS_PER_BLOCK = 64
+
 
 def validity_periods(
     versions: DataFrame, keys: Sequence[str], value: str, sample_from: DataFrame | None = None
@@ -118,12 +123,53 @@ def gaps(rows: DataFrame, keys: Sequence[str], time: str, gap_seconds: int) -> D
 def echoes(rows: DataFrame, keys: Sequence[str], source: str, time: str, seconds: int, other_as: str) -> DataFrame:
     """Each row once for every other ``source`` that has a row with its keys at most ``seconds`` earlier or later.
 
-    Rows are joined with what each source covers of their own period of ``seconds``, never with other rows, so the
-    work follows the result however dense a burst is. Null keys, sources and times match nothing.
+    Rows are compared with what each source covers of the periods of ``seconds`` around them, never with other rows,
+    so the work follows the result however dense a burst is. They are shuffled once, in blocks of many periods; only a
+    block too heavy for one task takes more. Null keys, sources and times match nothing.
     """
     if seconds < 1:
         raise ConfigError(f"the distance must be at least 1 second, not {seconds}")
-    moment, step, reach = column(time), F.col("_step"), F.make_dt_interval(secs=F.lit(seconds))
+    period, block = F.col("_period"), [*keys, "_block"]
+    before, own, after = (F.floor((period + step) / _PERIODS_PER_BLOCK) for step in (-1, 0, 1))
+    is_complete = reduce(and_, (value.isNotNull() for value in columns([*keys, source, time])))
+    # The rows of a block's first and last period are also lent to the block beside it.
+    placed = (
+        rows.filter(is_complete)
+        .withColumn("_period", period_number(column(time), seconds))
+        .withColumn("_block", F.explode(F.sequence(before, after)))
+    )
+    echoed = route_by_weight(
+        placed,
+        block,
+        light=lambda light: _echoes_by_window(light, block, source, column(time), seconds, other_as),
+        heavy=lambda heavy: _echoes_by_join(heavy, block, source, column(time), seconds, other_as),
+    )
+    return echoed.filter(F.col("_block") == own).select(columns([*rows.columns, other_as]))
+
+
+def _echoes_by_window(
+    rows: DataFrame, keys: Sequence[str], source: str, moment: Column, seconds: int, other_as: str
+) -> DataFrame:
+    """The first row of a source in each ``_period`` carries its span, and every row sees those of three periods."""
+    reach = F.make_dt_interval(secs=F.lit(seconds))
+    in_period = Window.partitionBy(columns([*keys, "_period", source])).orderBy(moment)
+    end = F.max(moment).over(in_period.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    span = F.struct(column(source).alias("source"), (moment - reach).alias("from"), (end + reach).alias("until"))
+    nearby = Window.partitionBy(columns(keys)).orderBy("_period").rangeBetween(-1, 1)
+    covering = F.filter("_spans", lambda it: (it["source"] != column(source)) & moment.between(it["from"], it["until"]))
+    return (
+        rows.repartition(*columns(keys))
+        .withColumn("_span", F.when(F.row_number().over(in_period) == 1, span))
+        .withColumn("_spans", F.collect_list("_span").over(nearby))
+        .select(*columns(rows.columns), F.explode(F.array_distinct(covering["source"])).alias(other_as))
+    )
+
+
+def _echoes_by_join(
+    rows: DataFrame, keys: Sequence[str], source: str, moment: Column, seconds: int, other_as: str
+) -> DataFrame:
+    """Never gathers a key's rows: they are joined with what each source covers of their own ``_period``."""
+    step, reach = F.col("_step"), F.make_dt_interval(secs=F.lit(seconds))
     covered = (
         _short_spans(rows, [*keys, source], moment, seconds)
         .withColumn("_step", F.explode(F.lit([-1, 0, 1])))
@@ -133,7 +179,7 @@ def echoes(rows: DataFrame, keys: Sequence[str], source: str, time: str, seconds
             F.min(F.when(step < 0, F.col("_start") - reach)).alias("_from"),
         )
     )
-    met = rows.withColumn("_period", period_number(moment, seconds)).join(covered, [*keys, "_period"])
+    met = rows.join(covered, [*keys, "_period"])
     is_covered = (moment <= F.col("_until")) | (moment >= F.col("_from"))
     return met.filter(is_covered & (column(source) != column(other_as))).select(columns([*rows.columns, other_as]))
 

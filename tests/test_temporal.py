@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from tallymark import ConfigError
 from tallymark.operators.running import Over, running_max, running_min, running_total, with_running
-from tallymark.operators.temporal import episodes, gaps, lookup_as_of, validity_periods
-from tests.support import at, bag, largest_partition_share, table
+from tallymark.operators.temporal import echoes, episodes, gaps, lookup_as_of, validity_periods
+from tests.support import at, bag, largest_partition_share, physical_plan, table
 
 # The rows per key: two keys that count as heavy at scale and one that does not.
 SIZES = {None: 40, 1: 25, 2: 3}
@@ -106,3 +106,29 @@ def test_gaps_lie_between_episodes(sightings, runs):
 def test_the_gap_must_be_positive(sightings):
     with pytest.raises(ConfigError):
         episodes(sightings, ["key"], "time", 0, "rows")
+
+
+@pytest.mark.parametrize("seconds", [1, 5])
+def test_echoes_are_found_across_periods_and_blocks(spark, either_route, seconds):
+    draw, steps = random.Random(3), (0, 0, 0.000001, 0.5)
+    taking_turns = [(1, step % 2, at(step * seconds)) for step in range(140)]
+    scattered = [
+        (draw.choice([None, 2, 2, 3]), draw.choice([None, 1, 2, 3]), at(draw.randrange(span) + draw.choice(steps)))
+        for span in (3 * seconds, 140 * seconds, 3_000 * seconds)
+        for _ in range(150)
+    ]
+    rows = [*taking_turns, *scattered, *scattered[:20], (2, 1, None)]
+    complete = [row for row in rows if None not in row]
+
+    def echoing(key, source, time):
+        near = (row for row in complete if row[0] == key and abs((row[2] - time).total_seconds()) <= seconds)
+        return {row[1] for row in near} - {source}
+
+    frame = table(spark, rows, "key int, source int, time timestamp_ntz")
+    found = echoes(frame, ["key"], "source", "time", seconds, "other")
+    assert bag(found) == bag((*row, other) for row in complete for other in echoing(*row))
+
+
+def test_echoes_take_one_shuffle(spark):
+    frame = table(spark, [(1, 1, at(0)), (1, 2, at(1))], "key int, source int, time timestamp_ntz")
+    assert physical_plan(echoes(frame, ["key"], "source", "time", 5, "other")).count("Exchange") == 1
