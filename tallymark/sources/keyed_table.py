@@ -22,6 +22,7 @@ from tallymark.operators.duplicates import KeepRule, keep_valid
 from tallymark.operators.ranking import top_rows_per_group
 from tallymark.operators.skew import route_by_weight
 from tallymark.runtime.files import StoragePath
+from tallymark.runtime.settings import unless_configured
 from tallymark.sources.bucketed import bucket_count, read_bucketed, write_bucketed
 from tallymark.sources.commit_log import Commit, CommitLog
 from tallymark.sources.parquet import no_rows
@@ -35,6 +36,9 @@ _CAUGHT_UP_SHARE = 0.25
 _WORTH_NARROWING_BYTES = 256 << 10
 _MAX_LISTED_KEYS = 200
 
+# The values of a large table outgrow Parquet's dictionaries, and Spark's default codec does little for plain ones.
+_DENSE_FILES = {"spark.sql.parquet.compression.codec": "zstd"}
+
 _KEY_HASH = "_key_hash"
 _COMMIT = "_commit"
 
@@ -175,10 +179,11 @@ class KeyedTable:
         folder = f"{self._path}/{name}"
         hashed = rows if buckets else rows.withColumn(_KEY_HASH, self._key_hash)
         rows = self._conformed(hashed.withColumn(_COMMIT, F.lit(number)), self._in_files.names)
-        if buckets:
-            write_bucketed(rows, folder, _KEY_HASH, buckets, sort_by=self.keys)
-        else:
-            rows.write.parquet(folder, mode="overwrite")
+        with unless_configured(rows.sparkSession, _DENSE_FILES):
+            if buckets:
+                write_bucketed(rows, folder, _KEY_HASH, buckets, sort_by=self.keys)
+            else:
+                rows.write.parquet(folder, mode="overwrite")
         parts = [*kept, _Part(name, buckets, StoragePath(self._spark, folder).size())]
         self._log.append(Commit(number, label, parts))
         return parts

@@ -1,5 +1,6 @@
 """Merging batches and updates into stored tables, with stops and replays."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from tallymark.catalog import sql_definition
@@ -17,6 +18,7 @@ from tests.support import (
     Stop,
     at,
     bag,
+    configured,
     data_files,
     executed_plans,
     listed,
@@ -189,6 +191,16 @@ def test_deliveries_that_were_never_merged_are_unaccounted(spark, data_dir, outp
     assert min(listed(feed_batch_reconciliation(spark, data_dir, output))) == (1, 5, 1, 1, 1, 4, 2)
 
 
+@pytest.mark.parametrize(
+    ("settings", "codec"), [({}, "ZSTD"), ({"spark.sql.parquet.compression.codec": "gzip"}, "GZIP")]
+)
+def test_the_reconciled_table_is_stored_densely_unless_a_codec_is_chosen(spark, data_dir, output, settings, codec):
+    with configured(spark, settings):
+        assert feed_batch_reconciliation(spark, data_dir, output).count() == 2
+    files = [pq.read_metadata(path) for path in data_files(f"{output}/ods")]
+    assert {file.row_group(0).column(0).compression for file in files if file.num_rows} == {codec}
+
+
 def test_every_job_goes_on_without_the_superseded_folders(spark, data_dir, output, retention):
     assert bag(ods_feed_merge(spark, data_dir, output)) == bag(FINAL_ODS)
     assert retention()
